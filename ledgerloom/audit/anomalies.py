@@ -1,0 +1,100 @@
+"""Changes that do not look like the others in their audit trail.
+
+Each trail teaches what is usual for it: how large a change is, at what hour it is made, and how
+often a value is erased. A change's score adds up its surprise on all three counts, in natural
+logarithms, so that 7 means about a thousand times rarer than an ordinary change.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.ordering import assign_keys
+from ledgerloom.sources.scratch import materialize, materialize_all
+
+# Keeps a trail whose changes are nearly all alike from flagging every slight difference.
+_MIN_SPREAD = 0.01
+
+
+def scored_changes(changes: DataFrame) -> DataFrame:
+    """Every change with its `score`, and the `reason` that contributes most to it."""
+    sized = materialize(
+        _with_size(changes).selectExpr(
+            "*",
+            "hour(change_date) AS hour",
+            "old_value IS NOT NULL AND new_value IS NULL AS erased",
+        )
+    )
+    # Sizes are rounded logarithms or marks, so the exact quartiles come from a small histogram.
+    usual = (
+        sized.groupBy("trail", "size", "erased")
+        .count()
+        .groupBy("trail")
+        .agg(
+            F.expr("percentile(size, array(0.25, 0.5, 0.75), count) AS quartiles"),
+            F.expr("sum(IF(erased, count, 0)) / sum(count) AS erased_share"),
+        )
+    )
+    busiest_hour = F.max("count").over(Window.partitionBy("trail"))
+    hours = (
+        sized.groupBy("trail", "hour")
+        .count()
+        .select("trail", "hour", F.log(busiest_hour / F.col("count")).alias("odd_hour"))
+    )
+    usual, hours = materialize_all(usual, hours)
+    # Sizes have heavy tails, so they are measured against Student's t with four degrees of freedom.
+    deviation = f"(size - quartiles[1]) / greatest(quartiles[2] - quartiles[0], {_MIN_SPREAD})"
+    return (
+        sized.join(usual, "trail")
+        .join(hours, ["trail", "hour"])
+        .selectExpr(
+            "*",
+            f"nvl(2.5 * log1p(pow(1.48 * {deviation}, 2) / 4), 0) AS odd_size",
+            "IF(erased, -ln(erased_share), 0) AS odd_erasure",
+        )
+        .selectExpr(
+            *changes.columns,
+            "round(odd_size + odd_hour + odd_erasure, 4) AS score",
+            """CASE greatest(odd_size, odd_hour, odd_erasure)
+                   WHEN odd_size THEN 'SIZE' WHEN odd_hour THEN 'HOUR' ELSE 'ERASED'
+               END AS reason""",
+        )
+    )
+
+
+def unusual_changes(changes: DataFrame, min_score: float = 7.0) -> DataFrame:
+    """The changes that reach `min_score`, most unusual first, each with its author's standing.
+
+    Authors are ranked by how far their flagged changes exceed what their workload would explain.
+    """
+    scored = scored_changes(changes).withColumn("flagged", F.col("score") >= min_score)
+    flagged, authors = materialize_all(
+        scored.where("flagged").drop("flagged"),
+        scored.groupBy("trail", "changed_by").agg(
+            F.count("*").alias("author_changes"), F.count_if("flagged").alias("author_flagged")
+        ),
+    )
+    rates = authors.groupBy("trail").agg(F.expr("sum(author_flagged) / sum(author_changes) AS rate"))
+    suspects = lookup(authors.where("author_flagged > 0"), rates, "trail").selectExpr(
+        "*", "(author_flagged - rate * author_changes) / sqrt(rate * author_changes + 1) AS excess"
+    )
+    standing = assign_keys(suspects, "author_rank", [-F.col("excess"), "trail", "changed_by"])
+    ranked = assign_keys(flagged, "anomaly_rank", [-F.col("score"), "trail", "audit_id"])
+    return ranked.join(standing, ["trail", "changed_by"]).select(
+        "anomaly_rank", *flagged.columns, "author_rank", "author_flagged", "author_changes"
+    )
+
+
+def _with_size(changes: DataFrame) -> DataFrame:
+    """Add `size`: relative for salaries, absolute for marks, and for stock against the product."""
+    stepped = changes.selectExpr("*", "double(new_value - old_value) AS step").selectExpr(
+        "*", "log1p(abs(step)) AS bulk", "struct(trail, record_id, step > 0 AS rises) AS habit"
+    )
+    habits = stepped.where("trail = 'stock'").groupBy("habit").agg(F.avg("bulk").alias("usual"))
+    return lookup(stepped, habits, "habit", "left").selectExpr(
+        *changes.columns,
+        """round(CASE trail WHEN 'salary' THEN asinh(new_value) - asinh(old_value)
+                            WHEN 'stock' THEN bulk - usual ELSE step END, 3) AS size""",
+    )
