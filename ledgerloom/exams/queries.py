@@ -48,7 +48,7 @@ def exam_processing(spark: SparkSession, folder: str) -> DataFrame:
 def validate_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Every submission, with the reason if it is refused."""
     subjects, students, requests = exam_inputs(spark, folder)
-    submitted = results.submissions(requests).drop("ts", "actor")
+    submitted = results.submissions(requests).select("seq", "student_id", "subject_id", "marks")
     checked = results.validate_submissions(subjects, students, submitted).drop("max_marks")
     return stored_outcomes(checked, "exams.valid_submissions", job.QUARANTINE)
 

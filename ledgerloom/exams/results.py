@@ -43,7 +43,7 @@ def grade_marks(rows: DataFrame, marks: str = "marks", max_marks: str = "max_mar
 
 def submissions(requests: DataFrame) -> DataFrame:
     """The submissions in an exam log."""
-    return requests.where("kind = 'RECORD'").drop("kind", "target_seq")
+    return requests.where("kind = 'RECORD'")
 
 
 def corrections(requests: DataFrame) -> DataFrame:

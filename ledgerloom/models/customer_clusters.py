@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import money_sum
-from ledgerloom.models.kmeans import fit_kmeans
+from ledgerloom.models.kmeans import fit_centres, nearest_centre
 
 FEATURES = ("recency_days", "transaction_count", "total_value")
 
@@ -38,33 +38,33 @@ def fit_clusters(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     means, deviations = profiles.agg(
         F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
-    points = profiles.select("customer_id", F.array(*_scaled(means, deviations)).alias("point"))
-    fitted = fit_kmeans(points, "customer_id", starts=3, k=clusters, maxIter=60, tol=5e-3)
+    points = profiles.select("customer_id", _point(means, deviations))
+    centres = fit_centres(points, "customer_id", starts=3, k=clusters, maxIter=60, tol=5e-3)
     rows = [
         {"cluster_no": number, "centre": centre, "means": means, "deviations": deviations}
-        for number, centre in enumerate(sorted(map(list, fitted.clusterCenters())) if fitted else [])
+        for number, centre in enumerate(centres)
     ]
     return profiles.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _MODEL_SCHEMA))
 
 
 def assign_clusters(profiles: DataFrame, model: DataFrame) -> DataFrame:
     """Add the `cluster_no` of the nearest centre, for old and new customers alike."""
-    choices = [F.lit(None).cast("struct<distance: double, cluster_no: int>")]
-    for cluster in model.collect():
-        point = _scaled(cluster.means, cluster.deviations)
-        distance = sum((own - centre) ** 2 for own, centre in zip(point, cluster.centre))
-        number = F.lit(cluster.cluster_no)
-        choices.append(F.struct(distance.alias("distance"), number.alias("cluster_no")))
-    return profiles.withColumn("cluster_no", F.array_min(F.array(*choices))["cluster_no"])
+    clusters = sorted(model.collect())
+    if not clusters:
+        return profiles.withColumn("cluster_no", F.lit(None).cast("int"))
+    placed = profiles.select("*", _point(clusters[0].means, clusters[0].deviations))
+    nearest = nearest_centre([cluster.centre for cluster in clusters])
+    return placed.select(*profiles.columns, nearest.alias("cluster_no"))
 
 
 def _logarithms() -> list[Column]:
     return [F.expr(f"log1p(double(greatest({name}, 0)))") for name in FEATURES]
 
 
-def _scaled(means: list[float | None], deviations: list[float | None]) -> list[Column]:
-    """Standardised features. One that is the same for everybody becomes 0."""
-    return [
+def _point(means: list[float | None], deviations: list[float | None]) -> Column:
+    """The standardised features. One that is the same for everybody becomes 0."""
+    scaled = (
         (value - mean) / deviation if (deviation or 0) > 1e-12 else F.lit(0.0)
         for value, mean, deviation in zip(_logarithms(), means, deviations)
-    ]
+    )
+    return F.array(*scaled).alias("point")

@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import together
 
 
-def fit_kmeans(points: DataFrame, key: str, starts: int = 1, **params) -> KMeansModel | None:
-    """The best of `starts` fits to the array column `point`, or None if there are no rows.
+def fit_centres(points: DataFrame, key: str, starts: int = 1, **params) -> list[list[float]]:
+    """The sorted centres of the best of `starts` fits to the array column `point`.
 
     Seeding draws rows by position, so they are first put in an order that only `key` decides.
     """
     spark = points.sparkSession
-    rows = (
-        points.repartition(spark.sparkContext.defaultParallelism, key)
-        .sortWithinPartitions(key)
-        .withColumn("features", array_to_vector("point"))
-        .drop("point")
-        .persist()
-    )
+    rows = points.repartition(spark.sparkContext.defaultParallelism, key).sortWithinPartitions(key)
+    rows.persist()
     try:
-        if rows.count() == 0:
-            return None
-        fits = (partial(KMeans(seed=seed, **params).fit, rows) for seed in range(starts))
-        return min(together(spark, *fits), key=lambda fit: round(fit.summary.trainingCost, 3))
+        lowest, highest = rows.agg(F.min("point"), F.max("point")).first()
+        # MLlib needs two distinct points.
+        if lowest == highest:
+            return [lowest] if lowest else []
+        vectors = rows.withColumn("features", array_to_vector("point"))
+        fits = (partial(KMeans(seed=seed, **params).fit, vectors) for seed in range(starts))
+        best = min(together(spark, *fits), key=lambda fit: round(fit.summary.trainingCost, 3))
+        return sorted(centre.tolist() for centre in best.clusterCenters())
     finally:
         rows.unpersist()
+
+
+def nearest_centre(centres: list[list[float]]) -> Column:
+    """The number, from 0, of the centre closest to the array column `point`."""
+
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda own, other: (own - other) ** 2)
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    ranked = F.transform(listed, lambda centre, n: F.struct(distance(centre), n.alias("number")))
+    return F.array_min(ranked)["number"]

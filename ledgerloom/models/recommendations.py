@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.models.kmeans import fit_kmeans
+from ledgerloom.models.kmeans import fit_centres, nearest_centre
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import Ordering
 from ledgerloom.sources.scratch import materialize
@@ -62,11 +61,8 @@ def taste_groups(owned: DataFrame, groups: int = 32) -> DataFrame:
         .selectExpr("*", "sqrt(aggregate(offset, 1e-12D, (total, x) -> total + x * x)) AS length")
         .selectExpr("product_id", "buyers", "transform(offset, x -> x / length) AS point")
     )
-    fitted = fit_kmeans(points, "product_id", k=groups, weightCol="buyers", maxIter=8)
-    if fitted is None:
-        return points.selectExpr("product_id", "buyers", "0 AS taste")
-    grouped = fitted.transform(points.withColumn("features", array_to_vector("point")))
-    return grouped.selectExpr("product_id", "buyers", "prediction AS taste")
+    centres = fit_centres(points, "product_id", k=groups, weightCol="buyers", maxIter=8)
+    return points.select("product_id", "buyers", nearest_centre(centres).alias("taste"))
 
 
 def best_offers(owned: DataFrame, products: DataFrame, offers: int = 10) -> DataFrame:

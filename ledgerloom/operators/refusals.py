@@ -16,6 +16,7 @@ OnError = Literal["raise", "quarantine"]
 
 NOT_FOUND = "NOT_FOUND"
 MISSING_PARENT = "FK"
+LATE = "LATE"
 
 
 class Refused(Exception):

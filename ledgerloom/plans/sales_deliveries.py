@@ -12,17 +12,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.constraints import NULL_KEY
 from ledgerloom.operators.joins import lookup
-from ledgerloom.plans.sales_refresh import FACT_SALES, read_staged
+from ledgerloom.plans.sales_refresh import (
+    FACT_SALES,
+    LOADED_FILES,
+    files_of,
+    read_staged,
+    store_staged,
+)
 from ledgerloom.sales import marts, staging
 from ledgerloom.sales.customers import current_customers
-from ledgerloom.sales.staging import CUSTOMERS, FEEDS, Feed
-from ledgerloom.sources.scratch import materialize, materialize_all
+from ledgerloom.sales.staging import CUSTOMERS, FEEDS
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Run, Warehouse
 
 CURRENT_CUSTOMERS = "production.current_customers"
-
-_FILE = ["file_name", "landed_at"]
+CUSTOMER_FILES = "production.current_customer_files"
+CUSTOMER_QUARANTINE = "quarantine.current_customers"
 
 
 def merge_delivery(
@@ -35,18 +42,15 @@ def merge_delivery(
     in sales that had no match before.
     """
     with warehouse.run() as run:
-        typed = materialize_all(
-            *(_new_lines(run, feed.name, feed, delivery[feed.name], now) for feed in FEEDS)
-        )
-        arrived = {}
-        for feed, lines in zip(FEEDS, typed):
-            arrived[feed.name] = lines.where("reason IS NULL").select(*feed.columns)
-            run.append(f"staging.{feed.name}", arrived[feed.name])
-            _record(run, feed.name, lines, delivery[feed.name].columns)
+        new = {name: _not_loaded(run, LOADED_FILES, name, rows) for name, rows in delivery.items()}
+        for feed in FEEDS:
+            store_staged(run, feed, new[feed.name], now, append=True)
+        run.append(LOADED_FILES, files_of(new))
 
         staged = read_staged(run)
         transactions = staged["transactions"]
         if run.has(FACT_SALES):
+            arrived = {name: run.read_appended(f"staging.{name}") for name in staged}
             transactions = _touched_by(transactions, arrived)
         facts = marts.fact_sales(transactions, staged["customers"], staged["products"])
         run.upsert(FACT_SALES, facts, marts.FACT_KEY)
@@ -55,31 +59,25 @@ def merge_delivery(
 def upsert_customers(warehouse: Warehouse, lines: DataFrame) -> None:
     """Keep one current row per customer. Bad lines and rows without an id are quarantined."""
     with warehouse.run() as run:
-        reason = F.expr("coalesce(reason, IF(customer_id IS NULL, 'NULL_KEY', NULL))")
-        typed = materialize(
-            _new_lines(run, "current_customers", CUSTOMERS, lines).withColumn("reason", reason)
-        )
-        _record(run, "current_customers", typed, lines.columns)
+        new = _not_loaded(run, CUSTOMER_FILES, CUSTOMERS.name, lines)
+        run.append(CUSTOMER_FILES, files_of({CUSTOMERS.name: new}))
+        reason = F.expr(f"coalesce(reason, IF(customer_id IS NULL, '{NULL_KEY}', NULL))")
+        typed = staging.type_lines(new, CUSTOMERS).withColumn("reason", reason)
+        typed = materialize(typed.drop("document"))
+        rejected = typed.where(staging.is_rejected()).select(*staging.QUARANTINE_COLUMNS)
+        run.append(CUSTOMER_QUARANTINE, rejected)
+
         stored = run.read(CURRENT_CUSTOMERS) if run.has(CURRENT_CUSTOMERS) else None
         latest = current_customers(typed.where("reason IS NULL"), stored)
         run.upsert(CURRENT_CUSTOMERS, latest, ["customer_id"])
 
 
-def _new_lines(
-    run: Run, target: str, feed: Feed, lines: DataFrame, now: datetime | None = None
-) -> DataFrame:
-    """The typed lines of files not yet loaded into `target`. Only rejected ones keep their text."""
-    if run.has(f"loaded_files.{target}"):
-        lines = lines.join(run.read(f"loaded_files.{target}"), _FILE, "left_anti")
-    needs_text = F.isnotnull("reason") | F.isnull(next(iter(feed.fields)))
-    typed = staging.type_lines(lines, feed, now).drop("document")
-    return typed.withColumn("raw_data", F.when(needs_text, F.col("raw_data")))
-
-
-def _record(run: Run, target: str, typed: DataFrame, line_columns: list[str]) -> None:
-    rejected = typed.where(staging.is_rejected()).select(*line_columns, "reason", "bad_key")
-    run.append(f"quarantine.{target}", rejected)
-    run.append(f"loaded_files.{target}", typed.select(*_FILE).distinct())
+def _not_loaded(run: Run, register: str, feed: str, lines: DataFrame) -> DataFrame:
+    """The lines of those files that the table `register` does not list for the feed."""
+    if not run.has(register):
+        return lines
+    loaded = run.read(register).where(F.col("feed") == feed)
+    return lines.join(loaded, ["file_name", "landed_at"], "left_anti")
 
 
 def _touched_by(transactions: DataFrame, arrived: Mapping[str, DataFrame]) -> DataFrame:

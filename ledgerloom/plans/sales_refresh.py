@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ FACT_SALES = "production.fact_sales"
 DIM_CUSTOMERS = "production.dim_customers"
 LOAD_LOG = "production.load_log"
 STAGING_CHECKS = "staging.checks"
+LOADED_FILES = "staging.loaded_files"
 
 
 def refresh_sales(
@@ -38,8 +40,10 @@ def refresh_sales(
     with warehouse.run() as run:
         for feed in FEEDS:
             store_raw(run, feed, read_lines(spark, f"{source}/{feed.name}"), append=False)
+        raw = {feed.name: run.read(f"raw.{feed.name}") for feed in FEEDS}
         for feed in FEEDS:
-            store_staged(run, feed, run.read(f"raw.{feed.name}"), run_time, append=False)
+            store_staged(run, feed, raw[feed.name], run_time, append=False)
+        run.replace(LOADED_FILES, files_of(raw))
 
         staged = read_staged(run)
         customers, transactions = staged["customers"], staged["transactions"]
@@ -87,14 +91,20 @@ def store_staged(
     run: Run, feed: Feed, lines: DataFrame, now: datetime | None, *, append: bool
 ) -> None:
     """Type lines or raw rows into the feed's staging table and quarantine the rest, in one pass."""
-    origin = [name for name in lines.columns if name != "document"]
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
     routes = {
         f"staging.{feed.name}": Route(F.isnull("reason"), feed.columns),
-        f"quarantine.{feed.name}": Route(staging.is_rejected(), [*origin, "reason", "bad_key"]),
+        f"quarantine.{feed.name}": Route(staging.is_rejected(), staging.QUARANTINE_COLUMNS),
     }
     run.route(staging.type_lines(lines, feed, now), routes, append=append)
 
 
+def files_of(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """`feed, file_name, landed_at` for every file that the lines of the feeds came from."""
+    return labelled(feeds, "feed").select("feed", "file_name", "landed_at").distinct()
+
+
 def read_staged(tables: Run | Warehouse) -> dict[str, DataFrame]:
     return {feed.name: tables.read(f"staging.{feed.name}") for feed in FEEDS}
 
@@ -106,15 +116,14 @@ def raw_load_report(warehouse: Warehouse) -> DataFrame:
         "malformed_lines": "quarantine.raw_",
         "blank_lines": "raw.blank_",
     }
-    outcomes = {
-        outcome: labelled(
-            {feed.name: warehouse.read(prefix + feed.name).select("file_name") for feed in FEEDS},
-            "feed",
-        )
-        for outcome, prefix in prefixes.items()
-    }
-    counts = (F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in outcomes)
-    return labelled(outcomes, "outcome").groupBy("feed", "file_name").agg(*counts)
+    published = warehouse.table_names()
+    lines = warehouse.spark.range(0).selectExpr("'' AS feed", "'' AS file_name", "'' AS outcome")
+    for feed, (outcome, prefix) in product(FEEDS, prefixes.items()):
+        if prefix + feed.name in published:
+            table = warehouse.read(prefix + feed.name)
+            lines = lines.union(table.select(F.lit(feed.name), "file_name", F.lit(outcome)))
+    counts = (F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in prefixes)
+    return lines.groupBy("feed", "file_name").agg(*counts)
 
 
 def define_views(warehouse: Warehouse) -> list[str]:

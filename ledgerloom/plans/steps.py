@@ -4,17 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import together
 from ledgerloom.sources.warehouse import Route, Run, Warehouse
 
 
-def pending(run: Run, log_name: str, requests: DataFrame) -> DataFrame:
-    """The requests after the last one that an earlier run applied from the log `log_name`."""
+def is_pending(run: Run, log_name: str) -> Column:
+    """Whether a request comes after the last one that an earlier run applied from its log."""
     last_seq = run.counters.get(f"{log_name}.last_seq")
-    return requests if last_seq is None else requests.where(F.col("seq") > last_seq)
+    return F.lit(True) if last_seq is None else F.col("seq") > last_seq
+
+
+def carried_over(run: Run, table: str, given: DataFrame, key: str) -> DataFrame:
+    """The stored rows of `table`, and as `is_new` the `given` rows that it does not hold yet."""
+    if not run.has(table):
+        return given.withColumn("is_new", F.lit(True))
+    held = run.read(table)
+    added = given.join(held, key, "left_anti").withColumn("is_new", F.lit(True))
+    return held.withColumn("is_new", F.lit(False)).unionByName(added)
+
+
+def store_changed(run: Run, table: str, updated: DataFrame, key: str) -> None:
+    """Write back those `carried_over` rows that are new or have a `change_count`."""
+    changed = updated.where("is_new OR change_count > 0")
+    run.upsert(table, changed.drop("is_new", "change_count"), [key])
 
 
 def next_id(run: Run, table: str) -> int:

@@ -24,6 +24,7 @@ MALFORMED = "MALFORMED"
 BAD_VALUE = "BAD_VALUE"
 
 ARRIVAL_ORDER = ("landed_at", "file_name", "line_no")
+QUARANTINE_COLUMNS = ("file_name", "line_no", "landed_at", "raw_data", "reason", "bad_key")
 
 
 class Feed(NamedTuple):

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ledgerloom.operators.ordering import Ordering
+from ledgerloom.sources.scratch import materialize
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One `file_name, landed_at, raw_data` row per line of the files under `folder`.
@@ -16,12 +19,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _lines(spark.read, folder)
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_lines` with `line_no`, from 1 in each file. Unlike plain reading, this shuffles."""
+    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+    lines = materialize(_lines(spark.read, folder, f"{position} AS position"))
+    numbered = Ordering.fit(lines, ["position"], "file_name").number(lines, "line_no")
+    return numbered.select("file_name", "line_no", "landed_at", "raw_data")
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`read_lines` for files that keep arriving."""
     return _lines(spark.readStream, folder)
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str, *extra: str) -> DataFrame:
     # Paths come URI-encoded, and a partition folder's value is escaped once more on top of that.
     parted_name = "nullif(regexp_extract(_metadata.file_path, '/file_name=([^/]+)/[^/]+$'), '')"
     name = _unescaped(f"coalesce({_unescaped(parted_name)}, _metadata.file_name)")
@@ -29,6 +40,7 @@ def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame
         f"{name} AS file_name",
         "CAST(_metadata.file_modification_time AS timestamp_ntz) AS landed_at",
         "value AS raw_data",
+        *extra,
     )
 
 

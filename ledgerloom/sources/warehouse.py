@@ -108,13 +108,17 @@ class Run:
     def has(self, name: str) -> bool:
         return name in self.writes or name in self._published
 
-    def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
-        """The table with this run's changes so far, or `default` if it does not exist yet."""
-        if default is not None and not self.has(name):
-            return default
+    def read(self, name: str) -> DataFrame:
+        """The table with this run's changes so far. Waits until they are written."""
         table = self.writes[name].result() if name in self.writes else self._published[name]
         return _scan(self._warehouse, table)
 
+    def read_appended(self, name: str) -> DataFrame:
+        """The rows that this run has added to a table it only appends to."""
+        table = self.writes[name].result()
+        earlier = len(self._published[name].paths) if name in self._published else 0
+        return _scan(self._warehouse, table._replace(paths=table.paths[earlier:]))
+
     def replace(self, name: str, rows: DataFrame) -> None:
         self._change(name, lambda _: self._write(name, rows))
 

@@ -20,7 +20,8 @@ from ledgerloom.streaming.batches import follow
 DAILY_SALES = "production.daily_sales"
 DAILY_BUYERS = "production.daily_buyers"
 UNIQUE_TRANSACTIONS = "staging.unique_transactions"
-QUARANTINE = "quarantine.transaction_stream"
+DAILY_SALES_QUARANTINE = "quarantine.daily_sales"
+DEDUP_QUARANTINE = "quarantine.unique_transactions"
 
 
 def load_json_stream(warehouse: Warehouse, source: str, every: str | None = None) -> StreamingQuery:
@@ -48,7 +49,7 @@ def daily_sales_stream(
     """
 
     def apply_batch(run: Run, typed: DataFrame) -> None:
-        run.append(QUARANTINE, _rejected(typed))
+        run.append(DAILY_SALES_QUARANTINE, _rejected(typed))
         sales = typed.where("rejected IS NULL")
         visits = materialize(
             marts.fact_sales(sales, customers, products)
@@ -101,7 +102,7 @@ def transaction_dedup_stream(
         total = staging.transaction_total().alias("transaction_total")
         staged = new.where("rejected IS NULL").select(*TRANSACTIONS.fields, total, "first_landed_at")
         run.append(UNIQUE_TRANSACTIONS, staged)
-        run.append(QUARANTINE, _rejected(new))
+        run.append(DEDUP_QUARANTINE, _rejected(new))
 
     return follow(seen, warehouse, "transaction_dedup", apply_batch, every, output_mode="update")
 

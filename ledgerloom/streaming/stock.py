@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.inventory.ledger import stock_ledger_quarantine
-from ledgerloom.operators.refusals import NOT_FOUND
+from ledgerloom.operators.refusals import LATE, NOT_FOUND
+from ledgerloom.plans.steps import carried_over
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Run, Warehouse
 from ledgerloom.streaming.batches import follow
@@ -16,8 +17,6 @@ LEDGER = "inventory.ledger"
 BALANCES = "inventory.balances"
 HOURLY_FLOWS = "inventory.hourly_flows"
 
-LATE = "LATE"
-
 
 def stock_ledger_stream(
     warehouse: Warehouse, products: DataFrame, moves: DataFrame, every: str | None = None
@@ -37,44 +36,41 @@ def post_moves(run: Run, balances: str, products: DataFrame, moves: DataFrame) -
     `LATE`. Balances are kept in a table, not in per-key stream state, because that would hand all
     of a busy product's moves to one task.
     """
-    state = products.selectExpr("product_id", "quantity", "bigint(NULL) AS last_seq")
-    if run.has(balances):
-        moved = run.read(balances)
-        state = state.join(moved, "product_id", "left_anti").unionByName(moved)
-    copy = F.row_number().over(Window.partitionBy("product_id", "seq").orderBy(*moves.columns))
-    placed = materialize(
-        moves.withColumn("copy", copy)
-        .join(state.selectExpr("product_id", "struct(*) AS state"), "product_id", "left")
-        .selectExpr(
-            *moves.columns,
-            "state.quantity AS opening",
-            "(state IS NOT NULL AND (seq <= state.last_seq OR copy > 1)) IS TRUE AS is_late",
-        )
-    )
-    # Passed on without a type, a late move changes nothing but still shows the balance it met.
-    neutral = placed.drop("opening").withColumns(
-        {
-            "given_type": F.col("movement_type"),
-            "movement_type": F.expr("IF(is_late, NULL, movement_type)"),
-        }
-    )
-    entries = materialize(
-        stock_ledger_quarantine(state, neutral)
-        .withColumns(
-            {
-                "movement_type": F.col("given_type"),
-                "error_code": F.expr(f"IF(is_late, '{LATE}', error_code)"),
-            }
-        )
-        .drop("given_type", "is_late")
-    )
+    openings = products.selectExpr("product_id", "quantity", "bigint(NULL) AS last_seq")
+    state = carried_over(run, balances, openings, "product_id")
+    on_time, late = _split_off_late(moves, state)
+    entries = materialize(stock_ledger_quarantine(state, on_time))
     closing = (
-        entries.where(f"error_code IS NULL OR error_code NOT IN ('{NOT_FOUND}', '{LATE}')")
+        entries.where(f"error_code IS DISTINCT FROM '{NOT_FOUND}'")
         .groupBy("product_id")
         .agg(F.max_by("new_quantity", "seq").alias("quantity"), F.max("seq").alias("last_seq"))
     )
     run.upsert(balances, closing, ["product_id"])
-    return entries
+    standing = state.selectExpr("product_id", "quantity AS old_quantity", "quantity AS new_quantity")
+    refusals = late.join(standing, "product_id").withColumn("error_code", F.lit(LATE))
+    return entries.unionByName(refusals)
+
+
+def _split_off_late(moves: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of several copies of a move in one batch, the first is on time and the others are late."""
+    turn = ["product_id", "seq"]
+    suspect = materialize(
+        moves.groupBy(*turn)
+        .count()
+        .join(state, "product_id")
+        .where("seq <= last_seq OR count > 1")
+        .selectExpr(*turn, "(seq <= last_seq) IS TRUE AS has_passed")
+    )
+    if suspect.isEmpty():
+        return moves, moves.limit(0)
+    firsts = (
+        moves.join(suspect.where("NOT has_passed"), turn, "left_semi")
+        .groupBy(*turn)
+        .agg(F.min(F.struct(*moves.columns)).alias("move"))
+        .select("move.*")
+    )
+    late = moves.join(suspect, turn, "left_semi").select(*moves.columns).exceptAll(firsts)
+    return firsts.unionByName(moves.join(suspect, turn, "left_anti")), late
 
 
 def stock_flow_stream(
