@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.audit import anomalies, trails
 from ledgerloom.concurrency import together
+from ledgerloom.exams import results
 from ledgerloom.exams.queries import exam_inputs, grade_audit
+from ledgerloom.inventory import ledger
 from ledgerloom.inventory.queries import stock_audit
 from ledgerloom.operators.summaries import labelled
+from ledgerloom.payroll import salaries
 from ledgerloom.payroll.queries import salary_audit
 from ledgerloom.plans.batch_gate import run_strictly
 from ledgerloom.plans.exam_processing import post_exams
@@ -20,11 +23,6 @@ from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.warehouse import Warehouse
 
 
-def _changes(spark: SparkSession, folder: str) -> DataFrame:
-    audits = (partial(audit, spark, folder) for audit in (salary_audit, stock_audit, grade_audit))
-    return trails.all_changes(*together(spark, *audits))
-
-
 def strict_batch_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each request log passes as one batch, and if not, where it stops."""
     table = partial(read_table, spark, folder)
@@ -43,9 +41,20 @@ def strict_batch_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Changes per trail, author and month."""
-    return trails.audit_activity(_changes(spark, folder))
+    table = partial(read_table, spark, folder)
+    subjects, students, exam_log = exam_inputs(spark, folder)
+    raises = salaries.salary_changes(table("payroll_requests"))
+    entries = ledger.stock_ledger_quarantine(table("stock_products"), table("stock_moves"))
+    recorded = results.new_results(subjects, students, exam_log)
+    changes = trails.all_changes(
+        salaries.salary_audit(table("employees"), raises),
+        ledger.stock_changes(entries),
+        results.grade_audit(recorded, results.corrections(exam_log)),
+    )
+    return trails.audit_activity(changes)
 
 
 def audit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Unusual salary, stock and marks changes, ranked, with the standing of their authors."""
-    return anomalies.unusual_changes(_changes(spark, folder))
+    audits = (partial(audit, spark, folder) for audit in (salary_audit, stock_audit, grade_audit))
+    return anomalies.unusual_changes(trails.all_changes(*together(spark, *audits)))

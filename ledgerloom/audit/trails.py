@@ -10,11 +10,11 @@ from ledgerloom.operators.summaries import labelled
 
 
 def all_changes(salary: DataFrame, stock: DataFrame, marks: DataFrame) -> DataFrame:
-    """`trail, audit_id, record_id, old_value, new_value, change_date, changed_by`."""
+    """`trail, record_id, old_value, new_value, change_date, changed_by`, and any `audit_id`."""
 
     def shaped(audit: DataFrame, record: str, value: str) -> DataFrame:
         return audit.selectExpr(
-            "audit_id",
+            *(["audit_id"] if "audit_id" in audit.columns else []),
             f"{record} AS record_id",
             f"CAST(old_{value} AS decimal(21,2)) AS old_value",
             f"CAST(new_{value} AS decimal(21,2)) AS new_value",

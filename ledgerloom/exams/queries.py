@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.exams import analysis, reports, results
 from ledgerloom.exams.results import RESULT_COLUMNS
-from ledgerloom.operators.refusals import refused
 from ledgerloom.plans import exam_processing as job
-from ledgerloom.plans.steps import advance, stored_outcomes
+from ledgerloom.plans.steps import advance, stored_outcomes, use_ids
 from ledgerloom.sources import tables
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table
@@ -33,11 +32,6 @@ def graded(spark: SparkSession, folder: str) -> DataFrame:
     return results.graded_submissions(subjects, students, results.submissions(requests))
 
 
-def _recorded(spark: SparkSession, folder: str) -> DataFrame:
-    subjects, students, requests = exam_inputs(spark, folder)
-    return results.record_results(subjects, students, results.submissions(requests), "quarantine")
-
-
 def exam_processing(spark: SparkSession, folder: str) -> DataFrame:
     """The results that the whole exam job leaves."""
     warehouse = Warehouse.temporary(spark)
@@ -60,13 +54,13 @@ def grade_marks(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_results(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered results as first recorded, before any correction."""
-    recorded = materialize(_recorded(spark, folder))
-    added = results.as_results(recorded)
+    subjects, students, requests = exam_inputs(spark, folder)
     warehouse = Warehouse.temporary(spark)
     with warehouse.run() as run:
-        run.append(job.RESULTS, added)
-        run.append(job.QUARANTINE, refused(recorded).drop("max_marks", "result_id", "grade"))
-        advance(run, job.LOG, recorded, {job.RESULTS: added})
+        job.quarantine_submissions(run, subjects, students, requests, "quarantine")
+        run.append(job.RESULTS, results.new_results(subjects, students, requests))
+        advance(run, job.LOG, requests)
+        use_ids(run, job.RESULTS, run.read_appended(job.RESULTS).count())
     return warehouse.read(job.RESULTS).select(*RESULT_COLUMNS)
 
 
@@ -77,9 +71,9 @@ def correct_marks(spark: SparkSession, folder: str) -> DataFrame:
 
 def grade_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The old and new marks, time and author of every correction."""
-    recorded = materialize(results.as_results(_recorded(spark, folder)).drop("exam_date", "grade"))
-    corrections = results.corrections(read_table(spark, folder, "exam_requests"))
-    return stored(job.GRADE_AUDIT, results.grade_audit(recorded, corrections))
+    subjects, students, requests = exam_inputs(spark, folder)
+    recorded = results.new_results(subjects, students, requests).drop("exam_date", "grade")
+    return stored(job.GRADE_AUDIT, results.grade_audit(recorded, results.corrections(requests)))
 
 
 def fail_notifications(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,9 +107,8 @@ def stale_grades(spark: SparkSession, folder: str) -> DataFrame:
 def subject_grade_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts, grades, mean and median per subject."""
     subjects, students, requests = exam_inputs(spark, folder)
-    final = results.final_results(subjects, students, requests)
-    marks = materialize(final.select("subject_id", "student_id", "marks_obtained", "grade"))
-    return analysis.subject_grade_summary(subjects, marks)
+    final = results.final_marks(subjects, students, requests)
+    return analysis.subject_grade_summary(subjects, final)
 
 
 def subject_merit_list(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ordering import Ordering, running_total
+from ledgerloom.operators.ordering import assign_keys
 from ledgerloom.operators.refusals import MISSING_PARENT, NOT_FOUND, OnError, accepted, enforce
 from ledgerloom.operators.updates import change_set, updated_table
 
@@ -29,11 +29,10 @@ RESULT_COLUMNS = ("result_id", "student_id", "subject_id", "exam_date", "marks_o
 
 def grade_of(marks: str, max_marks: str, scale: Sequence[tuple[int, str]] = GRADE_SCALE) -> Column:
     """The grade for two columns. Nothing is divided, so boundaries are exact; null fails."""
-    bands = (
-        F.when(F.expr(f"{max_marks} > 0 AND {marks} * 100 >= {percent} * {max_marks}"), grade)
-        for percent, grade in scale
+    bands = " ".join(
+        f"WHEN {marks} * 100 >= {percent} * {max_marks} THEN '{grade}'" for percent, grade in scale
     )
-    return F.coalesce(*bands, F.lit(FAIL))
+    return F.expr(f"CASE WHEN {max_marks} <= 0 THEN '{FAIL}' {bands} ELSE '{FAIL}' END")
 
 
 def grade_marks(rows: DataFrame, marks: str = "marks", max_marks: str = "max_marks") -> DataFrame:
@@ -87,21 +86,14 @@ def record_results(
     """Every submission with its `result_id` and `grade`, or with its `error_code`."""
     checked = enforce(validate_submissions(subjects, students, submitted), on_error)
     passes = F.isnull("error_code")
-    counted = Ordering.fit(submitted, ["seq"]).scan(
-        checked, result_id=running_total(passes.cast("int"))
-    )
-    return counted.withColumns(
-        {
-            "result_id": F.when(passes, F.col("result_id") + (first_id - 1)),
-            "grade": F.when(passes, grade_of("marks", "max_marks")),
-        }
-    )
+    numbered = assign_keys(checked, "result_id", ["seq"], first_id, where=passes, like=submitted)
+    return numbered.withColumn("grade", F.when(passes, grade_of("marks", "max_marks")))
 
 
-def as_results(recorded: DataFrame) -> DataFrame:
-    """The rows that `record_results` adds to the result table."""
-    return accepted(recorded).selectExpr(
-        "result_id",
+def as_results(graded: DataFrame) -> DataFrame:
+    """Graded submissions as rows of the result table, with a `result_id` if they have one."""
+    return graded.where("grade IS NOT NULL").selectExpr(
+        *(["result_id"] if "result_id" in graded.columns else []),
         "student_id",
         "subject_id",
         "ts AS exam_date",
@@ -112,6 +104,14 @@ def as_results(recorded: DataFrame) -> DataFrame:
     )
 
 
+def new_results(
+    subjects: DataFrame, students: DataFrame, requests: DataFrame, first_id: int = 1
+) -> DataFrame:
+    """The numbered results that an exam log adds, before any correction."""
+    valid = accepted(validate_submissions(subjects, students, submissions(requests)))
+    return as_results(grade_marks(assign_keys(valid, "result_id", ["seq"], first_id, like=requests)))
+
+
 def correct_marks(results: DataFrame, changes: DataFrame, key: str = "recorded_seq") -> DataFrame:
     """Results with the marks of their last correction. `key` may also be `result_id`."""
     return (
@@ -124,9 +124,9 @@ def correct_marks(results: DataFrame, changes: DataFrame, key: str = "recorded_s
 def grade_audit(
     results: DataFrame, changes: DataFrame, key: str = "recorded_seq", first_id: int = 1
 ) -> DataFrame:
-    """The old and new marks of every correction that hits one of the stored `results`."""
+    """The old and new marks of every correction that hits one of the `results`."""
     hits = change_set(results, changes, key, "marks_obtained")
-    numbered = Ordering.fit(changes, ["seq"]).number(hits, "audit_id", first_id)
+    numbered = assign_keys(hits, "audit_id", ["seq"], first_id, like=changes, compute_once=True)
     return numbered.selectExpr(
         "audit_id",
         "result_id",
@@ -146,5 +146,10 @@ def fail_notifications(graded: DataFrame) -> DataFrame:
 
 def final_results(subjects: DataFrame, students: DataFrame, requests: DataFrame) -> DataFrame:
     """The result table after a whole exam log, passing over refused submissions."""
-    recorded = record_results(subjects, students, submissions(requests), "quarantine")
-    return correct_marks(as_results(recorded), corrections(requests))
+    return correct_marks(new_results(subjects, students, requests), corrections(requests))
+
+
+def final_marks(subjects: DataFrame, students: DataFrame, requests: DataFrame) -> DataFrame:
+    """`final_results` without `result_id`, which saves sorting the log."""
+    graded = graded_submissions(subjects, students, submissions(requests))
+    return correct_marks(as_results(graded), corrections(requests))

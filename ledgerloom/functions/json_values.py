@@ -1,38 +1,115 @@
 """Typed values from the top-level keys of a JSON line.
 
-The expressions read two columns: `raw_data`, the line's text, and `document`, its parsed variant.
+The SQL expressions read two columns: `raw_data`, the line's text, and `document`, its parsed variant.
 Keys are case-sensitive. A missing key, a JSON null and an unreadable value all give null; an
 unreadable value is the one for which `field_text` is not null.
+
+Senders write nearly all their lines in one way: the declared keys in order, with plain values. One
+pattern proves such a *regular* line valid, and its values are then cut straight out of the text,
+which is several times faster than parsing it. The shortcut never changes a result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+_TIME_TYPES = ("date", "timestamp_ntz")
 
 _PLAIN_NUMBER = r"^[+-]?\d+(?:\.\d+)?\z"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_LOCAL_TIME = (
-    rf"^(?!0000)(\d{{4}}-\d\d-\d\d(?:\z|[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?))"
-    rf"(?:Z|[+-]{_HOUR_MINUTE})?\z"
-)
+_TIME_OF_DAY = rf"[T ]{_HOUR_MINUTE}:[0-5]\d"
+_LOCAL_TIME = rf"^({_DATE}(?:\z|{_TIME_OF_DAY}(?:\.\d+)?))(?:Z|[+-]{_HOUR_MINUTE})?\z"
 _STRING_OR_NUMBER_TOKEN = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*)'
 
+# How a regular line writes a value of each column type. A plain cast reads all of these.
+_INTEGER = r"-?(?:0|[1-9]\d{0,17}+)"
+_REGULAR_VALUE = {
+    "bigint": _INTEGER,
+    "decimal": rf"{_INTEGER}(?:\.\d{{1,18}}+)?",
+    "string": r'"[^"\\\x00-\x1f]*+"',
+    "date": f'"{_DATE}"',
+    "timestamp_ntz": f'"{_DATE}{_TIME_OF_DAY}"',
+}
+
+
+def with_document(lines: DataFrame, unless: str = "false") -> DataFrame:
+    """Add `document`. It is null if the line is not exactly one JSON value, or meets `unless`.
+
+    Spark's parser ignores whatever follows the first value. Nothing can follow an object whose only
+    closing brace ends the line. Any other line is parsed as the head of an array that ends in the
+    line's own hash, which comes second only if nothing else does.
+    """
+    is_flat = "raw_data LIKE '{%}' AND NOT contains(left(raw_data, length(raw_data) - 1), '}')"
+    sealed = "concat('[', raw_data, ',', _seal, ']')"
+    return (
+        lines.selectExpr("*", f"IF({unless} OR {is_flat}, NULL, xxhash64(raw_data)) AS _seal")
+        .selectExpr("*", f"IF({unless}, NULL, try_parse_json(nvl({sealed}, raw_data))) AS _parsed")
+        .selectExpr(
+            "* EXCEPT (_seal, _parsed)",
+            """CASE WHEN _seal IS NULL THEN _parsed
+                    WHEN try_variant_get(_parsed, '$[1]', 'bigint') = _seal
+                    THEN variant_get(_parsed, '$[0]') END AS document""",
+        )
+    )
+
+
+def regular_pieces(fields: Mapping[str, str]) -> str:
+    """A regular line split at its quotes, and null for any other line."""
+    members = ", ?".join(
+        f'"{re.escape(key)}": ?{_REGULAR_VALUE[sql_type.partition("(")[0]]}'
+        for key, sql_type in fields.items()
+    )
+    return rf"""IF(raw_data RLIKE r'^\{{{members}\}}\z', split(raw_data, '"'), NULL)"""
+
+
+def regular_texts(fields: Mapping[str, str], pieces: str) -> dict[str, str]:
+    """Each key's `field_text` in a regular line. `pieces` names its `regular_pieces`."""
+    texts, place = {}, 0
+    for key, sql_type in fields.items():
+        if sql_type in ("string", *_TIME_TYPES):
+            texts[key] = f"get({pieces}, {place + 3})"
+            place += 4
+        else:
+            end = "}" if len(texts) == len(fields) - 1 else ","
+            texts[key] = f"substring_index(substr(get({pieces}, {place + 2}), 2), '{end}', 1)"
+            place += 2
+    return texts
 
-def field_text(key: str) -> Column:
-    """The value of `key` as a string, for the typed readers below to work on."""
-    return F.expr(f"try_variant_get(document, '$.{key}', 'string')")
 
+def field_text(key: str) -> str:
+    """The value of `key` as a string, for `typed_value` to work on."""
+    return f"try_variant_get(document, '$.{key}', 'string')"
 
-def as_string(key: str, text: str) -> Column:
+
+def typed_value(key: str, text: str, sql_type: str) -> str:
+    """The value of `key` as `sql_type`. `text` names the column that holds its `field_text`."""
+    if sql_type == "string":
+        return _as_string(key, text)
+    if sql_type in _TIME_TYPES:
+        return _as_time(text, sql_type)
+    return _as_number(key, text, sql_type)
+
+
+def json_type(variant_type: str) -> str:
+    """`string`, `number`, `boolean`, `null`, `array` or `object`, from a `schema_of_variant`."""
+    return f"""CASE WHEN {variant_type} IN ('STRING', 'BOOLEAN') THEN lower({variant_type})
+                    WHEN {variant_type} = 'VOID' THEN 'null'
+                    WHEN {variant_type} LIKE 'ARRAY%' THEN 'array'
+                    WHEN {variant_type} LIKE 'OBJECT%' THEN 'object'
+                    ELSE 'number' END"""
+
+
+def _as_string(key: str, text: str) -> str:
     """A string as it is. Any other value as compact JSON, with its keys in written order."""
-    return F.expr(
-        f"""CASE WHEN {_variant_type(key)} = 'STRING' THEN {text}
-                 WHEN {text} IS NOT NULL THEN get_json_object(raw_data, '$.{key}') END"""
-    )
+    return f"""CASE WHEN {_variant_type(key)} = 'STRING' THEN {text}
+                    WHEN {text} IS NOT NULL THEN get_json_object(raw_data, '$.{key}') END"""
 
 
-def as_number(key: str, text: str, sql_type: str) -> Column:
+def _as_number(key: str, text: str, sql_type: str) -> str:
     """A JSON number or a quoted plain one, rounded half away from zero to `sql_type`."""
     # A variant holds exponents and very long numbers as doubles, so those are read from the line.
     numbers_quoted = f"""regexp_replace(raw_data, r'{_STRING_OR_NUMBER_TOKEN}', '"$1$2"')"""
@@ -40,22 +117,12 @@ def as_number(key: str, text: str, sql_type: str) -> Column:
                       THEN get_json_object({numbers_quoted}, '$.{key}')
                       WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text} END"""
     decimal_type = "decimal(19,0)" if sql_type == "bigint" else sql_type
-    return F.expr(f"try_cast(try_cast({digits} AS {decimal_type}) AS {sql_type})")
+    return f"try_cast(try_cast({digits} AS {decimal_type}) AS {sql_type})"
 
 
-def as_time(text: str, sql_type: str) -> Column:
+def _as_time(text: str, sql_type: str) -> str:
     """An ISO date with an optional time, as `date` or `timestamp_ntz`. A zone is dropped."""
-    return F.expr(f"try_cast(regexp_extract({text}, r'{_LOCAL_TIME}') AS {sql_type})")
-
-
-def json_type(value: Column) -> Column:
-    """`string`, `number`, `boolean`, `null`, `array` or `object`, for a variant."""
-    name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(name.isin("string", "boolean", "array", "object"), name)
-        .when(F.is_variant_null(value), "null")
-        .otherwise("number")
-    )
+    return f"try_cast(regexp_extract({text}, r'{_LOCAL_TIME}') AS {sql_type})"
 
 
 def _variant_type(key: str) -> str:

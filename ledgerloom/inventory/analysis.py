@@ -12,6 +12,7 @@ from ledgerloom.functions.dates import month_of
 from ledgerloom.inventory.ledger import INSUFFICIENT_STOCK, LOW_STOCK_LEVEL
 from ledgerloom.operators.ordering import Ordering, following, previous
 from ledgerloom.operators.refusals import accepted
+from ledgerloom.sources.scratch import materialize
 
 _UNITS = "decimal(19,0)"
 _SKETCH_MERGE_TASKS = 256
@@ -75,19 +76,22 @@ def stock_value_by_month(products: DataFrame, moves: DataFrame, ledger: DataFram
 
 
 def low_stock_spells(ledger: DataFrame, low_level: int = LOW_STOCK_LEVEL) -> DataFrame:
-    """Each unbroken run of a product's accepted moves that left it low, from a stored ledger.
+    """Each unbroken run of a product's accepted moves that left it low.
 
     The moves of a spell all look ahead to the same recovery, which therefore identifies it.
     """
-    relevant = ledger.where(f"error_code IS NULL OR error_code = '{INSUFFICIENT_STOCK}'")
-    marked = relevant.selectExpr(
-        "product_id",
-        "seq",
-        "ts",
-        "new_quantity",
-        f"IF(error_code IS NULL, (new_quantity <= {low_level}) IS TRUE, NULL) AS is_low",
+    marked = materialize(
+        ledger.where(f"error_code IS NULL OR error_code = '{INSUFFICIENT_STOCK}'")
+        .where(f"least(old_quantity, new_quantity) <= {low_level}")
+        .selectExpr(
+            "product_id",
+            "seq",
+            "ts",
+            "new_quantity",
+            f"IF(error_code IS NULL, (new_quantity <= {low_level}) IS TRUE, NULL) AS is_low",
+        )
     )
-    placed = Ordering.fit(ledger, ["seq"], "product_id").scan(
+    placed = Ordering.fit(marked, ["seq"], "product_id").scan(
         marked,
         was_low=previous(F.col("is_low")),
         recovery=following(F.when(~F.col("is_low"), F.struct("seq", "ts"))),

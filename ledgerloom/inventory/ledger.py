@@ -22,6 +22,8 @@ INSUFFICIENT_STOCK = "-20002"
 LOW_STOCK_LEVEL = 20
 
 _SIGNED = "CASE movement_type WHEN 'IN' THEN quantity WHEN 'OUT' THEN -quantity ELSE 0 END"
+_BAD_TYPE = "(movement_type IN ('IN', 'OUT')) IS NOT TRUE"
+_CHANGE = ("product_id", "old_quantity", "new_quantity", "ts AS change_date", "actor AS changed_by")
 
 
 def stock_level(quantity: Column, low_level: int = LOW_STOCK_LEVEL) -> Column:
@@ -59,7 +61,10 @@ def stock_ledger_quarantine(products: DataFrame, moves: DataFrame) -> DataFrame:
 
 def stock_ledger(products: DataFrame, moves: DataFrame) -> DataFrame:
     """The ledger of `moves` as one all-or-nothing batch. The first refusal raises `Refused`."""
-    return _posted(enforce(_trial_balance(products, moves), "raise"), products, moves)
+    # No balance is needed to spot a bad type, and nothing after it can be the first refusal.
+    doomed_at = moves.where(_BAD_TYPE).agg(F.min("seq")).first()[0]
+    reached = moves if doomed_at is None else moves.where(F.col("seq") <= doomed_at)
+    return _posted(enforce(_trial_balance(products, reached), "raise"), products, moves)
 
 
 def failed_blocks(products: DataFrame, moves: DataFrame) -> DataFrame:
@@ -105,7 +110,7 @@ def _posted(trial: DataFrame, products: DataFrame, moves: DataFrame) -> DataFram
 
 def _error_code(known: str, overdrawn: str) -> str:
     return f"""CASE WHEN NOT ({known}) THEN '{NOT_FOUND}'
-                    WHEN (movement_type IN ('IN', 'OUT')) IS NOT TRUE THEN '{BAD_MOVEMENT_TYPE}'
+                    WHEN {_BAD_TYPE} THEN '{BAD_MOVEMENT_TYPE}'
                     WHEN {overdrawn} THEN '{INSUFFICIENT_STOCK}' END AS error_code"""
 
 
@@ -115,10 +120,16 @@ def closing_stock(products: DataFrame, ledger: DataFrame) -> DataFrame:
     return updated_table(products, balances, "product_id", "quantity")
 
 
-def stock_movements(ledger: DataFrame, first_id: int = 1) -> DataFrame:
-    """The numbered journal of a stored ledger's accepted moves, with quantities as given."""
-    return assign_keys(accepted(ledger), "movement_id", ["seq"], first_id).selectExpr(
-        "movement_id",
+def number_postings(ledger: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add `posting_no` to the ledger of `moves`. It counts accepted moves across all products."""
+    is_posted = F.isnull("error_code")
+    return assign_keys(ledger, "posting_no", ["seq"], where=is_posted, like=moves, compute_once=True)
+
+
+def stock_movements(postings: DataFrame, first_id: int = 1) -> DataFrame:
+    """The journal of the accepted moves in a numbered ledger, with quantities as given."""
+    return accepted(postings).selectExpr(
+        f"posting_no + {first_id - 1} AS movement_id",
         "product_id",
         "ts AS movement_date",
         "movement_type",
@@ -126,16 +137,14 @@ def stock_movements(ledger: DataFrame, first_id: int = 1) -> DataFrame:
     )
 
 
-def stock_audit(ledger: DataFrame, first_id: int = 1) -> DataFrame:
-    """The quantity before and after each accepted move of a stored ledger, and who made it."""
-    return assign_keys(accepted(ledger), "audit_id", ["seq"], first_id).selectExpr(
-        "audit_id",
-        "product_id",
-        "old_quantity",
-        "new_quantity",
-        "ts AS change_date",
-        "actor AS changed_by",
-    )
+def stock_audit(postings: DataFrame, first_id: int = 1) -> DataFrame:
+    """The quantity before and after each accepted move in a numbered ledger, and who made it."""
+    return accepted(postings).selectExpr(f"posting_no + {first_id - 1} AS audit_id", *_CHANGE)
+
+
+def stock_changes(ledger: DataFrame) -> DataFrame:
+    """The rows of `stock_audit` without their ids, which saves sorting the ledger."""
+    return accepted(ledger).selectExpr(*_CHANGE)
 
 
 def low_stock_alerts(ledger: DataFrame, low_level: int = LOW_STOCK_LEVEL) -> DataFrame:

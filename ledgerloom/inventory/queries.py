@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.inventory import analysis, ledger, reports
-from ledgerloom.operators.refusals import accepted
 from ledgerloom.plans import stock_posting as job
-from ledgerloom.plans.steps import advance, next_id, stored_outcomes
+from ledgerloom.plans.steps import advance, stored_outcomes, use_ids
 from ledgerloom.sources import tables
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table
@@ -64,18 +63,21 @@ def closing_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered journal of accepted moves."""
-    entries = materialize(_ledger(spark, folder, "actor").drop("old_quantity", "new_quantity"))
+    moves = read_table(spark, folder, "stock_moves")
+    entries = _ledger(spark, folder, "actor").drop("old_quantity", "new_quantity")
     warehouse = Warehouse.temporary(spark)
     with warehouse.run() as run:
-        run.append(job.JOURNAL, ledger.stock_movements(entries, next_id(run, job.JOURNAL)))
-        advance(run, job.LOG, entries, {job.JOURNAL: accepted(entries)})
+        run.append(job.JOURNAL, ledger.stock_movements(ledger.number_postings(entries, moves)))
+        advance(run, job.LOG, moves)
+        use_ids(run, job.JOURNAL, run.read_appended(job.JOURNAL).count())
     return warehouse.read(job.JOURNAL)
 
 
 def stock_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The old and new quantity, time and author of every accepted move."""
-    entries = materialize(_ledger(spark, folder).drop("movement_type", "quantity"))
-    return stored(job.STOCK_AUDIT, ledger.stock_audit(entries))
+    entries = _ledger(spark, folder).drop("movement_type", "quantity")
+    postings = ledger.number_postings(entries, read_table(spark, folder, "stock_moves"))
+    return stored(job.STOCK_AUDIT, ledger.stock_audit(postings))
 
 
 def low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,8 +109,7 @@ def stock_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def low_stock_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Every stretch in which a product stayed low."""
-    entries = _ledger(spark, folder, "actor").drop("movement_type", "quantity")
-    return analysis.low_stock_spells(materialize(entries))
+    return analysis.low_stock_spells(_ledger(spark, folder, "actor"))
 
 
 def busiest_products_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,9 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ordering import Ordering, running_total
-
 _INTERCEPT = "(intercept)"
 # Hides the last digits, which vary with the order in which tasks add up their gradients.
 _DECIMALS = 6
@@ -59,9 +57,8 @@ def quality(scored: DataFrame, label: str) -> DataFrame:
         F.expr(f"double(count_if({label})) AS hits"),
         F.expr(f"double(count_if(NOT {label})) AS misses"),
     )
-    ranked = Ordering(None, (F.col("probability"),)).scan(
-        levels, misses_so_far=running_total(F.col("misses"))
-    )
+    rising = Window.partitionBy(F.isnull("probability")).orderBy("probability")
+    ranked = levels.withColumn("misses_so_far", F.sum("misses").over(rising))
     return ranked.selectExpr(
         "bigint(nvl(sum(hits + misses), 0)) AS row_count",
         "try_divide(sum(hits * (misses_so_far - misses / 2)), sum(hits) * sum(misses)) AS roc_auc",

@@ -12,6 +12,6 @@ def opaque(rows: DataFrame, *names: str) -> DataFrame:
     would parse a JSON line once per mention of any of its fields. Nothing is pushed past a
     generator's output, so the value is computed once, still inside whole-stage code generation.
     """
-    others = [f"`{name}`" for name in rows.columns if name not in names]
-    fields = ", ".join(f"`{name}`" for name in names)
-    return rows.selectExpr(*others, f"inline(array(struct({fields})))").select(*rows.columns)
+    fields = ", ".join(f"`{name}` AS `_opaque_{name}`" for name in names)
+    restored = (f"`_opaque_{c}` AS `{c}`" if c in names else f"`{c}`" for c in rows.columns)
+    return rows.selectExpr("*", f"inline(array(struct({fields})))").selectExpr(*restored)

@@ -22,10 +22,13 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.ledgerloom.minSliceRows"
 
 _MIN_SLICE_ROWS = 100_000
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 20
-# Bounds the list of cuts and the broadcast table of slice summaries, whatever the input's size.
-_MAX_SLICES = 32_768
+# Slices of groups are hashed to tasks, so a task gets several small ones to even out collisions.
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_TASK = 80
+# Bounds the sample, the cuts and the broadcast slice summaries, whatever the input's size.
+_MAX_TASKS = 8_192
+# The low bits of a monotonically increasing id, which count the rows of a partition.
+_PLACE_IN_PARTITION = 2**33 - 1
 
 
 class Measure(NamedTuple):
@@ -79,7 +82,8 @@ def nulls_last(name: str) -> list[Column]:
 class Ordering:
     """An order of rows within each `key`, and the points at which large groups are cut.
 
-    `by` is ascending with nulls first, and must tell all rows of a group apart.
+    `by` is ascending with nulls first, and must tell all rows of a group apart. Without a key the
+    whole table is cut, which serves `assign_keys`.
     """
 
     key: str | None
@@ -96,45 +100,58 @@ class Ordering:
         """
         uncut = cls(key, tuple(F.col(term) if isinstance(term, str) else term for term in by))
         total = rows.count()
-        slice_rows = _slice_rows(rows.sparkSession, total)
+        per_task = 1 if key is None else _SLICES_PER_TASK
+        fair_share = total // _task_count(rows.sparkSession) + 1
+        floor = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+        slice_rows = max(floor, fair_share // per_task)
         if total < 2 * slice_rows:
             return uncut
-        step = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(uncut._point().alias("point")).sample(step / slice_rows, seed=0)
-        group = Window.partitionBy("point.key").orderBy("point")
-        ranked = opaque(sample, "point").select(
-            "point",
-            F.row_number().over(group).alias("place"),
-            F.lead("point", step).over(group).alias("a_slice_later"),
+
+        step = min(_SAMPLES_PER_TASK // per_task, slice_rows)
+        group_key = F.lit(0) if key is None else F.col(key)
+        points = rows.select(group_key.alias("key"), uncut.position().alias("position"))
+        sample = points.sample(step / slice_rows, seed=0).where("position IS NOT NULL")
+        ranked = opaque(sample, "key").selectExpr(
+            "struct(key, position) AS point",
+            "row_number() OVER (PARTITION BY key ORDER BY position) AS place",
+            "count(*) OVER (PARTITION BY key) AS size",
         )
-        chosen = ranked.where(f"place % {step} = 0 AND a_slice_later IS NOT NULL")
-        points = chosen.agg(F.sort_array(F.collect_set("point")).alias("points"))
-        text, keys = points.select(F.to_json("points"), "points.key").first()
+        is_large = f"size >= {step * fair_share // slice_rows}"
+        chosen = ranked.where(f"{is_large} AND place % {step} = 0 AND size - place > {step // 2}")
+        cuts = chosen.selectExpr("sort_array(collect_set(point)) AS cuts")
+        text, keys = cuts.selectExpr("to_json(cuts)", "cuts.key").first()
         if not keys:
             return uncut
-        return cls(key, uncut.by, F.from_json(F.lit(text), points.schema[0].dataType), tuple(keys))
+        return cls(key, uncut.by, F.from_json(F.lit(text), cuts.schema[0].dataType), tuple(keys))
+
+    def position(self) -> Column:
+        """One value that sorts like `by`."""
+        return self.by[0] if len(self.by) == 1 else F.struct(*_numbered(self.by))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`: the number of cuts at or before each row, found by binary search."""
-        rows = rows.withColumn(SLICE, F.lit(0))
+        if not self.cut_keys:
+            return rows.withColumn(SLICE, F.lit(0))
+        key = "0" if self.key is None else f"`{self.key}`"
+        rows = rows.withColumns({SLICE: F.lit(0), "_cuts": self.cuts, "_position": self.position()})
         for power in reversed(range(len(self.cut_keys).bit_length())):
-            probe = F.col(SLICE) + 2**power
-            passed = F.try_element_at(self.cuts, probe) <= self._point()
-            rows = rows.withColumn(SLICE, F.when(passed, probe).otherwise(F.col(SLICE)))
-        return opaque(rows, SLICE)
+            probe = f"{SLICE} + {2**power}"
+            cut_key, cut = (f"get(_cuts.{field}, {probe} - 1)" for field in ("key", "position"))
+            passed = f"""CASE WHEN {probe} > {len(self.cut_keys)} THEN false
+                              WHEN {cut_key} <=> {key} THEN {cut} <= _position
+                              ELSE {cut_key} IS NULL OR {cut_key} < {key} END"""
+            rows = rows.withColumn(SLICE, F.expr(f"IF({passed}, {probe}, {SLICE})"))
+        return opaque(rows.drop("_cuts", "_position"), SLICE)
 
     def is_cut(self) -> Column:
         """Whether a row belongs to a group that has more than one slice."""
-        if self.key is None:
-            return F.lit(True)
         keys = set(self.cut_keys)
         listed = F.col(self.key).isin(list(keys - {None}))
         return listed | F.isnull(self.key) if None in keys else listed
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. The rows of groups that are cut are computed twice."""
-        group = [SLICE] if self.key is None else [self.key, SLICE]
-        sliced = self.sliced(rows)
+        group = [self.key, SLICE] if self.cut_keys else [self.key]
         local = {
             name: measure.accumulate(measure.value).over(
                 _window(group, self.by, measure.backwards, measure.includes_own_row)
@@ -142,63 +159,82 @@ class Ordering:
             for name, measure in measures.items()
         }
         if not self.cut_keys:
-            return sliced.withColumns(local).drop(SLICE)
+            return rows.withColumns(local)
 
-        # Without an explicit shuffle, input already partitioned by the key would stay as it is.
-        if self.key is None:
-            dealt = sliced.repartitionById(len(self.cut_keys) + 1, SLICE)
-        else:
-            dealt = sliced.repartition(*group)
-        carried = self._carried(sliced, group, measures)
+        sliced = self.sliced(rows)
+        carried = self._carried(sliced, measures)
         same_slice = " AND ".join(f"`{name}` <=> `_carried_{name}`" for name in group)
         combined = {
             name: measure.combine(F.col(name), F.col(f"_carried_{name}"))
             for name, measure in measures.items()
         }
+        # Without an explicit shuffle, input already partitioned by the key would stay as it is.
         return (
-            dealt.withColumns(local)
+            sliced.repartition(*group)
+            .withColumns(local)
             .join(F.broadcast(carried), F.expr(same_slice), "left")
             .withColumns(combined)
             .drop(SLICE, *carried.columns)
         )
 
-    def number(self, rows: DataFrame, name: str, start: int = 1) -> DataFrame:
-        """Number the rows of each group consecutively from `start`."""
-        counted = self.scan(rows, **{name: running_total(F.lit(1))})
-        return counted.withColumn(name, F.col(name) + (start - 1))
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number the rows of each group consecutively from 1."""
+        return self.scan(rows, **{name: running_total(F.lit(1))})
 
-    def _carried(
-        self, sliced: DataFrame, group: list[str], measures: dict[str, Measure]
-    ) -> DataFrame:
+    def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each slice of a cut group inherits from the others: at most two rows per cut."""
-        position = self.by[0] if len(self.by) == 1 else F.struct(*self.by)
+        position = self.position()
         summaries = (
             sliced.where(self.is_cut())
-            .groupBy(*group)
+            .groupBy(self.key, SLICE)
             .agg(*(m.summarize(m.value, position).alias(name) for name, m in measures.items()))
         )
-        owner = [F.col(SLICE) >= 0] if self.key is None else [self.key]
         inherited = [
-            m.accumulate(F.col(name)).over(_window(owner, [F.col(SLICE)], m.backwards, False))
+            m.accumulate(F.col(name)).over(_window([self.key], [F.col(SLICE)], m.backwards, False))
             for name, m in measures.items()
         ]
-        names = [f"_carried_{name}" for name in (*group, *measures)]
-        return summaries.select(*group, *inherited).toDF(*names)
-
-    def _point(self) -> Column:
-        key = F.lit(0) if self.key is None else F.col(self.key)
-        terms = (term.alias(f"by_{place}") for place, term in enumerate(self.by))
-        return F.struct(key.alias("key"), *terms)
+        names = [f"_carried_{name}" for name in (self.key, SLICE, *measures)]
+        return summaries.select(self.key, SLICE, *inherited).toDF(*names)
 
 
 def assign_keys(
-    rows: DataFrame, name: str, order_by: Sequence[str | Column], start: int = 1
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[str | Column],
+    start: int = 1,
+    *,
+    where: Column | None = None,
+    like: DataFrame | None = None,
+    compute_once: bool = False,
 ) -> DataFrame:
-    """Give all rows consecutive ids in the given order, as a database sequence would.
+    """Give rows consecutive ids in the given order, as a database sequence would.
+
+    Rows that fail `where` get a null and use up no id. `like` is a cheaper frame in which
+    `order_by` is distributed as in `rows`, such as the log that they derive from.
 
-    `rows` is read several times, so materialize it first if it is costly to compute.
+    Counting the slices computes `rows` a second time, for their order alone. Where that saves
+    nothing, as behind a Python function, `compute_once` counts them from the shuffle instead.
     """
-    return Ordering.fit(rows, order_by).number(rows, name, start)
+    ordering = Ordering.fit(rows if like is None else like, order_by)
+    wanted = F.lit(True) if where is None else where
+    dealt = ordering.sliced(rows).repartitionById(len(ordering.cut_keys) + 1, SLICE)
+    if compute_once:
+        # Neither reader can prune columns now, so both have the same shuffle and Spark reuses it.
+        dealt = opaque(dealt, *rows.columns)
+
+    order = ordering.by if where is None else [F.when(where, ordering.position()).asc_nulls_last()]
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
+    placed = dealt.sortWithinPartitions(*order).withColumn(name, place)
+    key = F.col(name) + start
+    if ordering.cut_keys:
+        earlier_slices = _window([F.col(SLICE) >= 0], [F.col(SLICE)], False, False)
+        offsets = (
+            dealt.groupBy(SLICE)
+            .agg(F.count_if(wanted).alias("size"))
+            .select(SLICE, F.zeroifnull(F.sum("size").over(earlier_slices)).alias("_offset"))
+        )
+        placed, key = placed.join(F.broadcast(offsets), SLICE, "left"), key + F.col("_offset")
+    return placed.select(*rows.columns, F.when(wanted, key).alias(name))
 
 
 def consecutive_ranges(rows: DataFrame, by: str, parts: int) -> list[DataFrame]:
@@ -215,12 +251,13 @@ def split_at(rows: DataFrame, by: str, cuts: Sequence[Column]) -> list[DataFrame
     return [rows.where(so_far & ~earlier) for earlier, so_far in pairwise(before)]
 
 
-def _slice_rows(spark: SparkSession, total: int) -> int:
+def _task_count(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, spark.sparkContext.defaultParallelism)
-    slices = min(_SLICES_PER_PARTITION * tasks, _MAX_SLICES)
-    floor = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    return max(floor, total // slices + 1)
+    return min(max(partitions, spark.sparkContext.defaultParallelism), _MAX_TASKS)
+
+
+def _numbered(terms: Sequence[Column]) -> list[Column]:
+    return [term.alias(f"by_{place}") for place, term in enumerate(terms)]
 
 
 def _window(

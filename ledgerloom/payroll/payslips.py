@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ordering import Ordering, following, previous, running_total
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.ordering import Ordering, assign_keys, following, previous
 from ledgerloom.operators.refusals import NOT_FOUND, OnError, enforce
 
 PAY = "PAY"
@@ -21,7 +22,8 @@ SET_SALARY = "SET_SALARY"
 
 # Eight places hold a two-place salary times a four-place percentage exactly.
 AMOUNT = "decimal(24,8)"
-PAYSLIP_COLUMNS = ("payslip_id", "employee_id", "pay_date", "hra", "bonus", "tax", "net_salary")
+AMOUNT_COLUMNS = ("hra", "bonus", "tax", "net_salary")
+PAYSLIP_COLUMNS = ("payslip_id", "employee_id", "pay_date", *AMOUNT_COLUMNS)
 
 
 class TaxRule(NamedTuple):
@@ -45,6 +47,19 @@ def salary_tax(employees: DataFrame, tax: TaxRule = STANDARD_TAX) -> DataFrame:
     return employees.select("employee_id", "basic_salary", due.alias("tax"))
 
 
+def refused_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
+    """The pay requests for a null or unknown employee, with their `error_code`."""
+    unknown = _pay_requests(requests).join(employees, "employee_id", "left_anti")
+    return unknown.selectExpr(*requests.columns, f"'{NOT_FOUND}' AS error_code")
+
+
+def amounts_due(
+    employees: DataFrame, requests: DataFrame, tax: TaxRule = STANDARD_TAX
+) -> DataFrame:
+    """The amounts of every payslip ever issued, for uses that need no payslip id."""
+    return _priced(_with_salary_in_force(employees, requests).where("error_code IS NULL"), tax)
+
+
 def run_payroll(
     employees: DataFrame,
     requests: DataFrame,
@@ -58,61 +73,89 @@ def run_payroll(
     `reset_seq` and `reset_date` name the salary change that later cancels the payslip, if any.
     Ids are given before that happens, so cancelled payslips leave gaps.
     """
-    salaries = employees.selectExpr("employee_id", "struct(basic_salary AS salary) AS opening")
-    calls = requests.where(F.col("kind").isin(PAY, SET_SALARY)).join(
-        salaries, "employee_id", "left"
-    )
-    is_change = F.expr(f"kind = '{SET_SALARY}' AND opening IS NOT NULL")
-    timeline = Ordering.fit(requests, ["seq"], "employee_id").scan(
-        calls,
-        changed=previous(F.when(is_change, F.expr("struct(new_salary AS salary)"))),
-        reset=following(F.when(is_change, F.struct("seq", "ts"))),
-    )
-    numbered = Ordering.fit(requests, ["seq"]).scan(
-        timeline.where(F.col("kind") == PAY),
-        issued=running_total(F.expr("int(opening IS NOT NULL)")),
+    enforce(refused_requests(employees, requests), on_error)
+    asked = _with_salary_in_force(employees, requests)
+    numbered = assign_keys(
+        asked, "payslip_id", ["seq"], first_id, where=F.isnull("error_code"), like=requests
     )
-    priced = (
-        numbered.selectExpr("*", "coalesce(changed, opening).salary AS basic_salary")
-        .selectExpr("*", f"CAST(basic_salary * hra_pct * 0.01 AS {AMOUNT}) AS hra")
-        .withColumn("tax", tax.on(F.col("basic_salary")))
-    )
-    payslips = priced.selectExpr(
+    return _priced(numbered, tax).select(
         "seq",
-        f"IF(opening IS NULL, NULL, issued + {first_id - 1}) AS payslip_id",
+        "payslip_id",
         "employee_id",
-        "ts AS pay_date",
+        "pay_date",
         "basic_salary",
-        "hra",
-        f"CAST(bonus AS {AMOUNT}) AS bonus",
-        "tax",
-        f"CAST(basic_salary + hra + bonus - tax AS {AMOUNT}) AS net_salary",
-        f"IF(opening IS NULL, '{NOT_FOUND}', NULL) AS error_code",
-        "reset.seq AS reset_seq",
-        "reset.ts AS reset_date",
-    )
-    return enforce(payslips, on_error)
-
-
-def standing_payslips(pay_run: DataFrame) -> DataFrame:
-    """The payslips of `run_payroll` that no later salary change cancelled."""
-    return pay_run.where("error_code IS NULL AND reset_seq IS NULL").select(*PAYSLIP_COLUMNS, "seq")
-
-
-def cancelled_payslips(pay_run: DataFrame) -> DataFrame:
-    """The payslips of `run_payroll` that were cancelled, with the change that did it."""
-    return pay_run.where("reset_seq IS NOT NULL").select(
-        "payslip_id", "employee_id", "pay_date", "net_salary", "reset_seq", "reset_date"
+        *AMOUNT_COLUMNS,
+        "error_code",
+        "reset_seq",
+        "reset_date",
     )
 
 
 def payroll_replay(
-    employees: DataFrame, requests: DataFrame, on_error: OnError = "raise"
+    employees: DataFrame,
+    requests: DataFrame,
+    on_error: OnError = "raise",
+    *,
+    first_id: int = 1,
+    tax: TaxRule = STANDARD_TAX,
 ) -> DataFrame:
-    """The payslips left after a whole log of pay runs and salary changes."""
-    return standing_payslips(run_payroll(employees, requests, on_error)).drop("seq")
+    """The payslips left after a whole log, each with the `seq` of its request.
+
+    Only those after an employee's last change survive, and they all rest on the closing salary.
+    So, unlike `run_payroll`, this need not follow each salary through the log.
+    """
+    enforce(refused_requests(employees, requests), on_error)
+    last_changes = (
+        requests.where(f"kind = '{SET_SALARY}'")
+        .groupBy("employee_id")
+        .agg(F.expr("max(seq) AS changed_seq"), F.expr("max_by(new_salary, seq) AS changed_to"))
+    )
+    closing = employees.join(last_changes, "employee_id", "left").selectExpr(
+        "employee_id",
+        "changed_seq",
+        "IF(changed_seq IS NULL, basic_salary, changed_to) AS basic_salary",
+    )
+    issued = lookup(_pay_requests(requests), closing, "employee_id")
+    numbered = assign_keys(issued, "payslip_id", ["seq"], first_id, like=requests)
+    standing = numbered.where("changed_seq IS NULL OR changed_seq < seq")
+    return _priced(standing, tax).select(*PAYSLIP_COLUMNS, "seq")
 
 
 def reset_payslips(payslips: DataFrame, changes: DataFrame) -> DataFrame:
     """What is left of existing `payslips` once the salary `changes` have been made."""
     return payslips.join(changes, "employee_id", "left_anti").select(*payslips.columns)
+
+
+def _pay_requests(requests: DataFrame) -> DataFrame:
+    return requests.where(f"kind = '{PAY}'")
+
+
+def _with_salary_in_force(employees: DataFrame, requests: DataFrame) -> DataFrame:
+    """Pay requests with their `basic_salary` or `error_code`, and the next salary change."""
+    salaries = employees.selectExpr("employee_id", "struct(basic_salary AS salary) AS opening")
+    calls = requests.where(f"kind IN ('{PAY}', '{SET_SALARY}')")
+    is_change = F.expr(f"kind = '{SET_SALARY}' AND opening IS NOT NULL")
+    timeline = Ordering.fit(requests, ["seq"], "employee_id").scan(
+        calls.join(salaries, "employee_id", "left"),
+        changed=previous(F.when(is_change, F.expr("struct(new_salary AS salary)"))),
+        reset=following(F.when(is_change, F.struct("seq", "ts"))),
+    )
+    return _pay_requests(timeline).selectExpr(
+        *requests.columns,
+        "coalesce(changed, opening).salary AS basic_salary",
+        f"IF(opening IS NULL, '{NOT_FOUND}', NULL) AS error_code",
+        "reset.seq AS reset_seq",
+        "reset.ts AS reset_date",
+    )
+
+
+def _priced(asked: DataFrame, tax: TaxRule) -> DataFrame:
+    """Add the pay date and the amounts to pay requests that have their `basic_salary`."""
+    parts = {
+        "pay_date": F.col("ts"),
+        "hra": F.expr(f"CAST(basic_salary * hra_pct * 0.01 AS {AMOUNT})"),
+        "bonus": F.expr(f"CAST(bonus AS {AMOUNT})"),
+        "tax": tax.on(F.col("basic_salary")),
+    }
+    net_salary = f"CAST(basic_salary + hra + bonus - tax AS {AMOUNT}) AS net_salary"
+    return asked.withColumns(parts).selectExpr("*", net_salary)

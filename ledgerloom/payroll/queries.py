@@ -8,12 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.ordering import consecutive_ranges
-from ledgerloom.operators.refusals import accepted
 from ledgerloom.payroll import payslips, reports, salaries
 from ledgerloom.plans import payroll_cycle as job
 from ledgerloom.plans.steps import stored_outcomes
 from ledgerloom.sources import tables
-from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.warehouse import Warehouse, stored
 
@@ -57,12 +55,11 @@ def run_payroll(spark: SparkSession, folder: str) -> DataFrame:
 
 def reset_payslips(spark: SparkSession, folder: str) -> DataFrame:
     """The payslips that salary changes cancelled, which the stored payslip table goes without."""
-    pay_run = materialize(payslips.run_payroll(*_inputs(spark, folder), "quarantine"))
+    pay_run = payslips.run_payroll(*_inputs(spark, folder), "quarantine")
     warehouse = Warehouse.temporary(spark)
     with warehouse.run() as run:
-        run.replace(job.PAYSLIPS, payslips.standing_payslips(pay_run))
-        run.append("payroll.cancelled_payslips", payslips.cancelled_payslips(pay_run))
-    return warehouse.read("payroll.cancelled_payslips")
+        job.store_with_cancellations(run, pay_run)
+    return warehouse.read(job.CANCELLED_PAYSLIPS)
 
 
 def apply_salary_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +87,7 @@ def department_report(
 ) -> DataFrame:
     """The standing payslips of every department, or of one."""
     employees, requests = _inputs(spark, folder)
-    standing = materialize(payslips.payroll_replay(employees, requests, "quarantine"))
+    standing = payslips.payroll_replay(employees, requests, "quarantine")
     departments = _departments(spark, folder)
     return reports.department_report(departments, employees, standing, department_id)
 
@@ -98,7 +95,7 @@ def department_report(
 def department_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The printed salary statement of every department."""
     employees, requests = _inputs(spark, folder)
-    standing = materialize(payslips.payroll_replay(employees, requests, "quarantine"))
+    standing = payslips.payroll_replay(employees, requests, "quarantine")
     warehouse = Warehouse.temporary(spark)
     with warehouse.run() as run:
         job.print_statements(run, _departments(spark, folder), employees, standing)
@@ -108,5 +105,4 @@ def department_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 def payroll_cost_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cost per department of all payslips ever issued."""
     employees, requests = _inputs(spark, folder)
-    issued = accepted(payslips.run_payroll(employees, requests, "quarantine"))
-    return reports.cost_by_month(employees, issued)
+    return reports.cost_by_month(employees, payslips.amounts_due(employees, requests))

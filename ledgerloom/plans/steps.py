@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.concurrency import together
 from ledgerloom.sources.warehouse import Route, Run, Warehouse
 
 
@@ -37,17 +36,25 @@ def next_id(run: Run, table: str) -> int:
     return run.counters.get(f"{table}.next_id", 1)
 
 
+def use_ids(run: Run, table: str, count: int) -> None:
+    """Take the next `count` ids of `table` out of circulation."""
+    run.counters[f"{table}.next_id"] = next_id(run, table) + count
+
+
 def advance(
-    run: Run, log_name: str, requests: DataFrame, numbered: Mapping[str, DataFrame]
+    run: Run, log_name: str, requests: DataFrame, takes_id: Mapping[str, str] | None = None
 ) -> None:
-    """Mark `requests` as applied, and use up one id per row that was `numbered` for a table."""
-    (last_seq,), *counts = together(
-        run.spark, requests.agg(F.max("seq")).first, *(rows.count for rows in numbered.values())
-    )
+    """Mark `requests` as applied.
+
+    `takes_id` maps a table to the SQL condition under which a request used up one of its ids.
+    """
+    takes_id = takes_id or {}
+    tallies = (f"count_if({condition})" for condition in takes_id.values())
+    last_seq, *counts = requests.selectExpr("max(seq)", *tallies).first()
     if last_seq is not None:
         run.counters[f"{log_name}.last_seq"] = last_seq
-    for table, count in zip(numbered, counts):
-        run.counters[f"{table}.next_id"] = next_id(run, table) + count
+    for table, count in zip(takes_id, counts):
+        use_ids(run, table, count)
 
 
 def append_or_quarantine(run: Run, checked: DataFrame, table: str, quarantine: str) -> None:

@@ -16,13 +16,13 @@ from ledgerloom.operators.ordering import split_at
 from ledgerloom.plans import sales_deliveries, sales_refresh
 from ledgerloom.sales import analysis, customers, estimates, marts, staging
 from ledgerloom.sales.staging import ARRIVAL_ORDER, CUSTOMERS, FEEDS, PRODUCTS, TRANSACTIONS, Feed
-from ledgerloom.sources.tables import read_table, spread
+from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.warehouse import Warehouse, stored
 
 
 def feed_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The landed lines of a feed, ready for parsing."""
-    return spread(read_table(spark, folder, f"raw_{feed.name}"))
+    """The landed lines of a feed."""
+    return read_table(spark, folder, f"raw_{feed.name}")
 
 
 def staged(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -62,9 +62,7 @@ def _deliveries(
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first five lines of each feed, in arrival order."""
     firsts = {
-        feed.name: summaries.preview(
-            read_table(spark, folder, f"raw_{feed.name}"), order_by=ARRIVAL_ORDER
-        )
+        feed.name: summaries.preview(feed_lines(spark, folder, feed), order_by=ARRIVAL_ORDER)
         for feed in FEEDS
     }
     return summaries.labelled(firsts, "feed")

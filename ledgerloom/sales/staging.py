@@ -82,20 +82,14 @@ def transaction_total() -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `document`, the variant in `raw_data`, and `reason` if there is none."""
-    # Spark's parser ignores whatever follows the first value. So the line is parsed as the head of
-    # an array that ends in the line's own hash, which comes second only if nothing else follows.
-    parsed = (
-        lines.selectExpr("*", "xxhash64(raw_data) AS _seal")
-        .selectExpr("*", "try_parse_json(concat('[', raw_data, ',', _seal, ']')) AS _sealed")
-        .selectExpr(
-            *lines.columns,
-            """CASE WHEN try_variant_get(_sealed, '$[1]', 'bigint') = _seal
-                    THEN variant_get(_sealed, '$[0]') END AS document""",
-        )
-    )
-    return opaque(parsed, "document").selectExpr(
+    return opaque(_parse(lines), "document", "reason")
+
+
+def _parse(lines: DataFrame, unless: str = "false") -> DataFrame:
+    """`parse_lines`, with nulls in both columns for the lines that meet the condition `unless`."""
+    return json_values.with_document(lines, unless).selectExpr(
         "*",
-        rf"""CASE WHEN document IS NOT NULL THEN NULL
+        rf"""CASE WHEN {unless} OR document IS NOT NULL THEN NULL
                   WHEN btrim(raw_data, ' \t') = '' THEN '{BLANK}'
                   ELSE '{MALFORMED}' END AS reason""",
     )
@@ -104,33 +98,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def type_lines(lines: DataFrame, feed: Feed, now: datetime | None = None) -> DataFrame:
     """Add the staging columns to every line, with `reason` and `bad_key` if it is left out.
 
-    `lines` has `raw_data`. If it is a raw table, which has `document` too, it is not parsed again.
+    `lines` has `raw_data`, and may be a raw table.
     """
-    if "document" in lines.columns:
-        parsed = lines.withColumn("reason", F.lit(None).cast("string"))
-    else:
-        parsed = parse_lines(lines)
-    text = {key: f"_text_{key}" for key in feed.fields}
-    strings, values = {}, {}
+    lines = lines.drop("document")
+    regular = "_pieces IS NOT NULL"
+    cut_out = json_values.regular_texts(feed.fields, "_pieces")
+    texts, values, bad_keys = [], [], []
     for key, sql_type in feed.fields.items():
-        if sql_type == "string":
-            strings[key] = json_values.as_string(key, text[key])
-        elif sql_type in ("date", "timestamp_ntz"):
-            values[key] = json_values.as_time(text[key], sql_type)
-        else:
-            values[key] = json_values.as_number(key, text[key], sql_type)
-
-    extracted = parsed.withColumns({text[key]: json_values.field_text(key) for key in text})
-    typed = opaque(extracted.withColumns(strings | values), *values)
-    first_bad = " ".join(f"WHEN {k} IS NULL AND {text[k]} IS NOT NULL THEN '{k}'" for k in values)
+        text = f"_text_{key}"
+        checked = json_values.typed_value(key, text, sql_type)
+        texts.append(f"IF({regular}, {cut_out[key]}, {json_values.field_text(key)}) AS {text}")
+        values.append(f"IF(_regular, try_cast({text} AS {sql_type}), {checked}) AS {key}")
+        bad_keys.append(f"WHEN {key} IS NULL AND {text} IS NOT NULL THEN '{key}'")
+
+    split = lines.selectExpr("*", f"{json_values.regular_pieces(feed.fields)} AS _pieces")
+    extracted = _parse(split, unless=regular).selectExpr("*", f"{regular} AS _regular", *texts)
+    typed = opaque(extracted, "_regular").selectExpr("*", *values)
+    judged = typed.selectExpr(
+        *lines.columns, *feed.fields, "reason", f"CASE {' '.join(bad_keys)} END AS bad_key"
+    )
     derived = {
         "reason": F.expr(f"IF(bad_key IS NULL, reason, '{BAD_VALUE}')"),
         "loaded_at": wall_clock(now),
     }
     if "transaction_total" in feed.columns:
         derived["transaction_total"] = transaction_total()
-    judged = typed.selectExpr("*", f"CASE {first_bad} END AS bad_key").withColumns(derived)
-    return judged.drop(*text.values())
+    return opaque(judged, *feed.fields, "reason", "bad_key").withColumns(derived)
 
 
 def good_lines(lines: DataFrame, feed: Feed, now: datetime | None = None) -> DataFrame:
@@ -192,9 +185,9 @@ def key_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
         "landed_at",
         "explode(try_cast(document AS map<string, variant>)) AS (json_key, json_value)",
     )
-    json_type = json_values.json_type(F.col("json_value"))
     return (
-        entries.withColumn("json_type", json_type)
+        entries.selectExpr("*", "schema_of_variant(json_value) AS variant_type")
+        .selectExpr("*", f"{json_values.json_type('variant_type')} AS json_type")
         .groupBy("feed", "json_key", "json_type")
         .agg(
             F.count("*").alias("line_count"),

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 from ledgerloom.operators.ordering import Ordering
 from ledgerloom.sources.scratch import materialize
 
+_PARTS_PREFIX = "file_name="
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One `file_name, landed_at, raw_data` row per line of the files under `folder`.
@@ -33,19 +35,22 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, folder: str, *extra: str) -> DataFrame:
-    # Paths come URI-encoded, and a partition folder's value is escaped once more on top of that.
-    parted_name = "nullif(regexp_extract(_metadata.file_path, '/file_name=([^/]+)/[^/]+$'), '')"
-    name = _unescaped(f"coalesce({_unescaped(parted_name)}, _metadata.file_name)")
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"{name} AS file_name",
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "substring_index(_metadata.file_path, '/', -2) AS file_name",
         "CAST(_metadata.file_modification_time AS timestamp_ntz) AS landed_at",
         "value AS raw_data",
         *extra,
     )
+    # Paths come URI-encoded, and a partition folder's value is escaped once more on top of that.
+    parted_name = f"substr(substring_index(file_name, '/', 1), {len(_PARTS_PREFIX) + 1})"
+    name = f"""IF(startswith(file_name, '{_PARTS_PREFIX}'),
+                  {_unescaped(parted_name)}, substring_index(file_name, '/', -1))"""
+    named = lines.withColumn("file_name", F.expr(name))
+    return named.withColumn("file_name", F.expr(_unescaped("file_name")))
 
 
 def _unescaped(sql: str) -> str:
-    return f"url_decode(replace({sql}, '+', '%2B'))"
+    return f"IF(contains({sql}, '%'), url_decode(replace({sql}, '+', '%2B')), {sql})"
 
 
 def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,15 +44,6 @@ def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(inbox)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of few splits out to all cores before costly per-row work.
-
-    A scan that already has a split per core is returned as it is, so large input is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def departments(code_lists: DataFrame) -> DataFrame:
     """`department_id, department_name`."""
     return _code_list(code_lists, "department")

@@ -76,7 +76,7 @@ class Warehouse:
         try:
             yield run
         finally:
-            wait(run.writes.values())
+            run.wait()
         written = {name: write.result() for name, write in run.writes.items()}
         if written or run.counters != before["counters"]:
             version = before["version"] + 1
@@ -102,6 +102,7 @@ class Run:
         self.spark = warehouse.spark
         self.counters = dict(counters)
         self.writes: dict[str, Future[_Table]] = {}
+        self._started: list[Future] = []
         self._warehouse = warehouse
         self._published = {name: _Table(*table) for name, table in tables.items()}
 
@@ -120,10 +121,18 @@ class Run:
         return _scan(self._warehouse, table._replace(paths=table.paths[earlier:]))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._change(name, lambda _: self._write(name, rows))
+        """Make `rows` the whole table."""
+        written = self._start_write(name, rows)
+        self._change(name, lambda _: written.result())
+
+    def replace_text(self, name: str, lines: DataFrame) -> None:
+        """Store one string column as text files. Sorted rows stay sorted across the parts."""
+        self._change(name, lambda _: self._write(name, lines, "text"))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._change(name, lambda current: _combined(current, self._write(name, rows)))
+        """Add `rows` to the table, which need not exist yet."""
+        added = self._start_write(name, rows)
+        self._change(name, lambda current: _combined(current, added.result()))
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Drop the stored rows that equal a row of `keys` in all its columns."""
@@ -132,46 +141,55 @@ class Run:
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert `rows`, replacing the stored rows that have the same key."""
+        added = self._start_write(name, rows)
 
         def change(current: _Table | None) -> _Table:
-            added = self._write(name, rows)
-            if current is None:
-                return added
-            keys = _scan(self._warehouse, added).select(*key)
-            return _combined(self._without(name, current, keys), added)
+            if current is not None:
+                keys = _scan(self._warehouse, added.result()).select(*key)
+                current = self._without(name, current, keys)
+            return _combined(current, added.result())
 
         self._change(name, change)
 
-    def replace_text(self, name: str, lines: DataFrame) -> None:
-        """Store one string column as text files. Sorted rows stay sorted across the parts."""
-        self._change(name, lambda _: self._write(name, lines, "text"))
-
     def route(self, rows: DataFrame, routes: Mapping[str, Route], *, append: bool) -> None:
         """Write each row to the first table whose condition it meets, in one pass over `rows`."""
         root, folder = self._warehouse.root, f"{next(iter(routes))}/{uuid4().hex}"
-        target = F.coalesce(*(F.when(route.condition, name) for name, route in routes.items()))
-        routed = rows.withColumn("table", target).where("table IS NOT NULL")
+        numbered = list(enumerate(routes.values()))
+        target = F.coalesce(*(F.when(route.condition, number) for number, route in numbered))
         columns = []
         for column in rows.columns:
-            if users := [name for name, route in routes.items() if column in route.columns]:
-                columns.append(F.when(F.col("table").isin(users), F.col(column)).alias(column))
-        writer = routed.select(*columns, "table").write.partitionBy("table")
-        write = in_background(self.spark, lambda: writer.parquet(f"{root}/{folder}"))
+            if users := [str(number) for number, route in numbered if column in route.columns]:
+                columns.append(f"IF(route IN ({', '.join(users)}), `{column}`, NULL) AS `{column}`")
+        routed = rows.withColumn("route", target).where("route IS NOT NULL")
+        writer = routed.selectExpr(*columns, "route").write.partitionBy("route")
+        write = self._start(lambda: writer.parquet(f"{root}/{folder}"))
 
-        def change(name: str, current: _Table | None) -> _Table:
+        def change(number: int, current: _Table | None) -> _Table:
             write.result()
-            path = f"{folder}/table={name}"
+            path = f"{folder}/route={number}"
             paths = [path] if FileSystem(self.spark, root).exists(f"{root}/{path}") else []
-            added = _Table(rows.select(*routes[name].columns).schema.jsonValue(), paths)
+            schema = StructType([rows.schema[column] for column in numbered[number][1].columns])
+            added = _Table(schema.jsonValue(), paths)
             return _combined(current, added) if append else added
 
-        for name in routes:
-            self._change(name, partial(change, name))
+        for number, name in enumerate(routes):
+            self._change(name, partial(change, number))
+
+    def wait(self) -> None:
+        """Return once nothing is being written any more, whether or not all writes succeeded."""
+        wait(self._started)
+
+    def _start[T](self, action: Callable[[], T]) -> Future[T]:
+        self._started.append(started := in_background(self.spark, action))
+        return started
+
+    def _start_write(self, name: str, rows: DataFrame) -> Future[_Table]:
+        return self._start(partial(self._write, name, rows))
 
     def _change(self, name: str, change: Callable[[_Table | None], _Table]) -> None:
         earlier = self.writes.get(name)
-        self.writes[name] = in_background(
-            self.spark, lambda: change(earlier.result() if earlier else self._published.get(name))
+        self.writes[name] = self._start(
+            lambda: change(earlier.result() if earlier else self._published.get(name))
         )
 
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> _Table:
