@@ -69,3 +69,35 @@ LEFT JOIN usable AS d
   ON d.object_kind = 'DATABASE' AND d.object_name = database_name AND d.user_name = s.user_name
 GROUP BY 1, 2, 3
 """
+
+DANGLING_GRANTS = f"""
+WITH {_OBJECTS}, grants AS (
+    FROM access_statements WHERE verb IN ('GRANT_ROLE', 'GRANT_PRIVILEGE')
+), mentions(seq, named_as, object_kind, object_name) AS (
+    SELECT seq, 'GRANTEE', grantee_kind, grantee_name FROM grants
+    UNION ALL
+    SELECT seq, 'OBJECT',
+           CASE WHEN verb = 'GRANT_ROLE' OR coalesce(grant_scope, '') NOT IN ('ALL', 'FUTURE')
+                    THEN object_kind
+                WHEN object_kind = 'TABLE' THEN 'SCHEMA'
+                WHEN object_kind = 'SCHEMA' THEN 'DATABASE' END,
+           object_name
+    FROM grants
+)
+SELECT mentions.*, objects.seq AS created_seq
+FROM mentions LEFT JOIN objects USING (object_kind, object_name)
+WHERE object_kind IS NOT NULL AND object_name IS NOT NULL
+  AND (objects.seq < mentions.seq) IS NOT TRUE
+"""
+
+REDUNDANT_ROLE_GRANTS = f"""
+WITH RECURSIVE {_EDGES}, reach(origin, role_name) AS (
+    FROM edges UNION SELECT origin, inherits FROM reach JOIN edges USING (role_name)
+), direct AS ({USER_GRANTS})
+SELECT user_name, own.role_name, min(other.role_name) AS implied_by
+FROM direct AS own JOIN direct AS other USING (user_name)
+JOIN reach AS there ON there.origin = other.role_name AND there.role_name = own.role_name
+LEFT JOIN reach AS back ON back.origin = own.role_name AND back.role_name = other.role_name
+WHERE back.origin IS NULL OR other.role_name < own.role_name
+GROUP BY ALL
+"""

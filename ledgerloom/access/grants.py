@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import lookup
+
 
 def objects(statements: DataFrame) -> DataFrame:
     """Each object once. Its first `CREATE` fixes its parent and its place in the log."""
@@ -59,6 +61,32 @@ def user_grants(
     return direct
 
 
+def dangling_grants(statements: DataFrame) -> DataFrame:
+    """Each object or grantee that did not exist when a grant named it: a typo or a wrong order.
+
+    `created_seq` is null if it never came to exist.
+    """
+    container = "CASE object_kind WHEN 'TABLE' THEN 'SCHEMA' WHEN 'SCHEMA' THEN 'DATABASE' END"
+    target_kind = f"""IF(verb = 'GRANT_PRIVILEGE' AND grant_scope IN ('ALL', 'FUTURE'),
+                         {container}, object_kind)"""
+    mentions = (
+        statements.where("verb IN ('GRANT_ROLE', 'GRANT_PRIVILEGE')")
+        .selectExpr(
+            "seq",
+            f"""stack(2, 'OBJECT', {target_kind}, object_name, 'GRANTEE', grantee_kind, grantee_name)
+                AS (named_as, object_kind, object_name)""",
+        )
+        .dropna()
+    )
+    identity = "struct(object_kind, object_name) AS object"
+    created = objects(statements).selectExpr(identity, "created_seq")
+    return (
+        lookup(mentions.selectExpr("*", identity), created, "object", "left")
+        .where("created_seq IS NULL OR created_seq > seq")
+        .drop("object")
+    )
+
+
 def _role_grants(statements: DataFrame, grantee_kind: str) -> DataFrame:
     return statements.where(
         f"verb = 'GRANT_ROLE' AND grantee_kind = '{grantee_kind}' AND grantee_name IS NOT NULL"

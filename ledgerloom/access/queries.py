@@ -28,6 +28,13 @@ def access_setup(
     return grants.user_grants(warehouse.read(job.USER_ROLES), user, role_like)
 
 
+def user_grants(
+    spark: SparkSession, folder: str, user: str | None = None, role_like: str | None = None
+) -> DataFrame:
+    """The direct role grants straight from the log, optionally narrowed."""
+    return grants.user_grants(grants.user_roles(_statements(spark, folder)), user, role_like)
+
+
 def role_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Every role each user holds, directly or by inheritance."""
     log = _statements(spark, folder)
@@ -47,3 +54,14 @@ def effective_privileges(spark: SparkSession, folder: str) -> DataFrame:
 def table_readers(spark: SparkSession, folder: str) -> DataFrame:
     """How many users can read each table, and how many lack only usage rights."""
     return rights.table_readers(*_held_and_granted(spark, folder))
+
+
+def dangling_grants(spark: SparkSession, folder: str) -> DataFrame:
+    """The grants that name an object, role or user which did not exist at the time."""
+    return grants.dangling_grants(_statements(spark, folder))
+
+
+def redundant_role_grants(spark: SparkSession, folder: str) -> DataFrame:
+    """The direct role grants that can be revoked without any effect."""
+    log = _statements(spark, folder)
+    return rights.redundant_role_grants(grants.user_roles(log), grants.role_edges(log))

@@ -12,6 +12,8 @@ from ledgerloom.sources.scratch import materialize, materialize_all
 ALL_PRIVILEGES = "ALL PRIVILEGES"
 
 _RIGHT = ("privilege_name", "object_kind", "object_name")
+# Users with at most this many roles are compared with each other. The others stand alone.
+_MOST_ROLES_COMPARED = 256
 
 
 def role_closure(user_roles: DataFrame, role_edges: DataFrame) -> DataFrame:
@@ -19,16 +21,32 @@ def role_closure(user_roles: DataFrame, role_edges: DataFrame) -> DataFrame:
 
     The graph is walked once per granted role, not once per user.
     """
-    sources = user_roles.selectExpr("role_name AS source").distinct()
-    inherited = reachable(role_edges.toDF("src", "dst"), sources)
     return (
         user_roles.selectExpr("user_name", "role_name AS source")
-        .join(inherited, "source")
+        .join(_inherited(user_roles, role_edges), "source")
         .groupBy("user_name", F.col("node").alias("role_name"))
         .agg(F.min("hops").alias("hops"))
     )
 
 
+def redundant_role_grants(user_roles: DataFrame, role_edges: DataFrame) -> DataFrame:
+    """Direct grants of a role that the user also inherits from another one, `implied_by`.
+
+    All of them can be revoked at once without taking a role from anyone. To that end, of two
+    granted roles that inherit each other only the later by name is listed.
+    """
+    paths = _inherited(user_roles, role_edges).where("source != node").select("source", "node")
+    way_back = paths.where("source < node").selectExpr("node AS source", "source AS node")
+    implies = paths.join(way_back, ["source", "node"], "left_anti")
+    return (
+        user_roles.selectExpr("user_name", "role_name AS source")
+        .join(implies.withColumnRenamed("node", "role_name"), "source")
+        .join(user_roles, ["user_name", "role_name"], "left_semi")
+        .groupBy("user_name", "role_name")
+        .agg(F.min("source").alias("implied_by"))
+    )
+
+
 def role_cycles(role_edges: DataFrame) -> DataFrame:
     """Roles that inherit themselves, each with the first name and the size of its circle."""
     members = cycles(role_edges.toDF("src", "dst"))
@@ -70,7 +88,11 @@ def effective_privileges(closure: DataFrame, grants: DataFrame, objects: DataFra
 
 
 def table_readers(closure: DataFrame, grants: DataFrame, objects: DataFrame) -> DataFrame:
-    """Per table, the users with `SELECT`, and how many of them may use its schema and database."""
+    """Per table, the users with `SELECT`, and how many of them may use its schema and database.
+
+    Users with the same roles have the same rights, so one of them is checked for all. A table that
+    everybody can read then costs a row per combination of roles, not per user.
+    """
     needed = F.expr(
         """CASE WHEN object_kind = 'TABLE' THEN 'SELECT'
                 WHEN object_kind IN ('SCHEMA', 'DATABASE') THEN 'USAGE' END"""
@@ -83,14 +105,16 @@ def table_readers(closure: DataFrame, grants: DataFrame, objects: DataFrame) ->
         return of_kind.selectExpr(f"object_name AS {name}", f"parent_name AS {parent}")
 
     schemas = named("SCHEMA", "schema_name", "database_name")
-    rights, tables = materialize_all(
-        effective_privileges(closure, relevant, objects),
+    held, covered, tables = materialize_all(
+        closure.select("user_name", "role_name").join(relevant, "role_name", "left_semi"),
+        role_privileges(relevant, objects),
         named("TABLE", "table_name", "schema_name").join(schemas, "schema_name", "left"),
     )
+    rights = materialize(_stand_ins(held).join(covered, "role_name").drop("role_name").distinct())
 
     def holders(kind: str) -> DataFrame:
         return rights.where(F.col("object_kind") == kind.upper()).selectExpr(
-            "user_name", f"object_name AS {kind}_name", f"true AS on_{kind}"
+            "user_name", f"object_name AS {kind}_name", f"users AS on_{kind}"
         )
 
     return (
@@ -101,8 +125,29 @@ def table_readers(closure: DataFrame, grants: DataFrame, objects: DataFrame) ->
         .unionByName(tables, allowMissingColumns=True)
         .groupBy("table_name", "schema_name", "database_name")
         .agg(
-            F.expr("count(on_table) AS granted_users"),
-            F.expr("count_if(on_schema AND on_database) AS reading_users"),
+            F.expr("sum(nvl(on_table, 0)) AS granted_users"),
+            F.expr("sum(IF(on_schema > 0 AND on_database > 0, on_table, 0)) AS reading_users"),
         )
         .selectExpr("*", "granted_users - reading_users AS blocked_users")
     )
+
+
+def _inherited(user_roles: DataFrame, role_edges: DataFrame) -> DataFrame:
+    """`source, node, hops` from every role that is granted to a user."""
+    sources = user_roles.selectExpr("role_name AS source").distinct()
+    return reachable(role_edges.toDF("src", "dst"), sources)
+
+
+def _stand_ins(held: DataFrame) -> DataFrame:
+    """`user_name, role_name, users` for one user out of each set of `users` with the same roles."""
+    unusual = held.groupBy("user_name").count().where(f"count > {_MOST_ROLES_COMPARED}")
+    alone = lookup(held, unusual, "user_name").selectExpr("user_name", "role_name", "1L AS users")
+    return (
+        held.join(unusual, "user_name", "left_anti")
+        .groupBy("user_name")
+        .agg(F.sort_array(F.collect_list("role_name")).alias("roles"))
+        .groupBy("roles")
+        .agg(F.min("user_name").alias("user_name"), F.count("*").alias("users"))
+        .selectExpr("user_name", "explode(roles) AS role_name", "users")
+        .union(alone)
+    )

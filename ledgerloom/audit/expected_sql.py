@@ -37,3 +37,17 @@ SELECT trail, changed_by, {month_of("change_date")} AS change_month, count(*) AS
        count(*) FILTER (step IS NULL) AS with_null
 FROM changes GROUP BY ALL
 """
+
+REPEATED_CALLS = " UNION ALL ".join(
+    f"""(
+SELECT '{log}' AS log_name, seq, ts, actor, lag(seq) OVER copies AS earlier_seq,
+       date_sub('second', lag(ts) OVER copies, ts) AS seconds_apart
+FROM {log} WINDOW copies AS (PARTITION BY {contents}, actor ORDER BY seq)
+QUALIFY seconds_apart BETWEEN -600 AND 600
+)"""
+    for log, contents in [
+        ("payroll_requests", "kind, employee_id, hra_pct, bonus, new_salary"),
+        ("stock_moves", "product_id, movement_type, quantity"),
+        ("exam_requests", "kind, student_id, subject_id, marks, target_seq"),
+    ]
+)

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.audit import anomalies, trails
+from ledgerloom.audit import anomalies, repeats, trails
 from ledgerloom.concurrency import together
 from ledgerloom.exams import results
 from ledgerloom.exams.queries import exam_inputs, grade_audit
@@ -58,3 +58,10 @@ def audit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Unusual salary, stock and marks changes, ranked, with the standing of their authors."""
     audits = (partial(audit, spark, folder) for audit in (salary_audit, stock_audit, grade_audit))
     return anomalies.unusual_changes(trails.all_changes(*together(spark, *audits)))
+
+
+def repeated_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The payroll, stock and exam calls that look like a second copy of an earlier one."""
+    logs = ("payroll_requests", "stock_moves", "exam_requests")
+    found = {log: repeats.repeated_calls(read_table(spark, folder, log)) for log in logs}
+    return labelled(found, "log_name")

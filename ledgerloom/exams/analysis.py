@@ -85,6 +85,25 @@ def subject_merit_list(results: DataFrame) -> DataFrame:
     )
 
 
+def resit_outcomes(results: DataFrame) -> DataFrame:
+    """Per subject, what became of the students whose first attempt was graded a fail."""
+    students = (
+        results.where("student_id IS NOT NULL")
+        .groupBy("subject_id", "student_id")
+        .agg(
+            F.expr("count(*) AS attempts"),
+            F.expr(f"min_by(grade = '{FAIL}', recorded_seq) AS began_badly"),
+            F.expr(f"bool_or(grade != '{FAIL}') AS has_passed"),
+        )
+    )
+    return students.groupBy("subject_id").agg(
+        F.expr("count(*) AS student_count"),
+        F.expr("count_if(began_badly) AS failed_first"),
+        F.expr("count_if(began_badly AND attempts > 1) AS resat"),
+        F.expr("count_if(began_badly AND has_passed) AS passed_later"),
+    )
+
+
 def _marks_histogram(rows: DataFrame) -> DataFrame:
     """Per subject and mark: its `holders`, the rows `below` it, and all `marked` rows."""
     subject = Window.partitionBy("subject_id")

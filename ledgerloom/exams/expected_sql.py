@@ -15,7 +15,8 @@ _RESULT = "result_id, student_id, subject_id, exam_date, marks_obtained, grade"
 
 def _grade(marks: str) -> str:
     """The grade, looked up by the number of whole tenths of the maximum that were reached."""
-    tenths = f"CAST({marks} * 1000 AS BIGINT) // CAST(IF(max_marks > 0, max_marks, NULL) * 100 AS INT)"
+    most = "CAST(IF(max_marks > 0, max_marks, NULL) * 100 AS INT)"
+    tenths = f"CAST({marks} * 1000 AS BIGINT) // {most}"
     place = f"least(greatest(coalesce({tenths}, 0), 3), 9) - 2"
     return f"['F', 'E', 'D', 'C', 'B', 'A', 'A+'][{place}]"
 
@@ -133,3 +134,14 @@ SELECT *, rank() OVER (PARTITION BY subject_id ORDER BY marks_obtained DESC) AS
 FROM latest WHERE marks_obtained IS NOT NULL
 UNION ALL SELECT *, NULL, NULL FROM latest WHERE marks_obtained IS NULL
 """
+
+RESIT_OUTCOMES = f"""
+{_WITH_RESULTS}, careers AS (
+    SELECT subject_id, list(grade = 'F' ORDER BY seq) AS fails
+    FROM recorded WHERE student_id IS NOT NULL GROUP BY subject_id, student_id
+)
+SELECT subject_id, count(*) AS student_count, count(*) FILTER (fails[1]) AS failed_first,
+       count(*) FILTER (fails[1] AND len(fails) > 1) AS resat,
+       count(*) FILTER (fails[1] AND list_contains(fails, false)) AS passed_later
+FROM careers GROUP BY ALL
+"""

@@ -114,3 +114,8 @@ def subject_grade_summary(spark: SparkSession, folder: str) -> DataFrame:
 def subject_merit_list(spark: SparkSession, folder: str) -> DataFrame:
     """All students of each subject, ranked by their latest attempt."""
     return analysis.subject_merit_list(results.final_results(*exam_inputs(spark, folder)))
+
+
+def resit_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many students of each subject failed at first, tried again and passed."""
+    return analysis.resit_outcomes(results.final_marks(*exam_inputs(spark, folder)))

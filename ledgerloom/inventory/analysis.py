@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import MONEY
-from ledgerloom.functions.dates import month_of
+from ledgerloom.functions.dates import month_of, wall_clock
 from ledgerloom.inventory.ledger import INSUFFICIENT_STOCK, LOW_STOCK_LEVEL
 from ledgerloom.operators.ordering import Ordering, following, previous
 from ledgerloom.operators.refusals import accepted
@@ -120,6 +121,40 @@ def low_stock_spells(ledger: DataFrame, low_level: int = LOW_STOCK_LEVEL) -> Dat
     )
 
 
+def reorder_list(
+    ledger: DataFrame,
+    now: datetime,
+    history_days: int = 90,
+    cover_days: int = 30,
+    low_level: int = LOW_STOCK_LEVEL,
+) -> DataFrame:
+    """The products that would run low within `cover_days` at their recent rate of withdrawals.
+
+    `order_units` is the least that keeps a product above `low_level` until then.
+    """
+    since = wall_clock(now - timedelta(days=history_days))
+    is_demand = (
+        F.expr("movement_type = 'OUT'") & (F.col("ts") >= since) & (F.col("ts") < wall_clock(now))
+    )
+    expected = f"(units_issued * {cover_days} + {history_days - 1}) DIV {history_days}"
+    return (
+        accepted(ledger)
+        .groupBy("product_id")
+        .agg(
+            F.max_by("new_quantity", "seq").alias("quantity"),
+            F.sum(F.when(is_demand, F.col("quantity").cast(_UNITS))).alias("units_issued"),
+        )
+        .where("units_issued > 0")
+        .selectExpr(
+            "product_id",
+            "quantity",
+            "bigint(units_issued) AS units_issued",
+            f"{expected} + {low_level + 1} - quantity AS order_units",
+        )
+        .where("order_units > 0")
+    )
+
+
 def busiest_products(moves: DataFrame, share: float = 0.001) -> DataFrame:
     """All products with `share` of the moves, none with under half of it, and estimated counts.
 

@@ -148,3 +148,14 @@ SELECT *, (
 ) AS refused_moves
 FROM spells
 """
+
+REORDER_LIST = f"""
+WITH {_LEDGER}, recent AS (
+    SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units_issued FROM posted
+    WHERE movement_type = 'OUT' AND ts >= '2023-12-06' AND ts < '2024-03-05' GROUP BY ALL
+), closing AS (
+    SELECT product_id, last(new_quantity ORDER BY seq) AS quantity FROM posted GROUP BY ALL
+)
+SELECT *, 21 - (quantity - CAST(ceil(units_issued / 3) AS BIGINT)) AS order_units
+FROM closing JOIN recent USING (product_id) WHERE units_issued > 0 AND order_units > 0
+"""

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.dates import REPORTING_TIME
 from ledgerloom.inventory import analysis, ledger, reports
 from ledgerloom.plans import stock_posting as job
 from ledgerloom.plans.steps import advance, stored_outcomes, use_ids
@@ -112,6 +113,11 @@ def low_stock_spells(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.low_stock_spells(_ledger(spark, folder, "actor"))
 
 
+def reorder_list(spark: SparkSession, folder: str) -> DataFrame:
+    """What to order so that no product runs low in the next thirty days."""
+    return analysis.reorder_list(_ledger(spark, folder, "actor"), REPORTING_TIME)
+
+
 def busiest_products_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The products with a thousandth or more of all moves."""
     return analysis.busiest_products(read_table(spark, folder, "stock_moves"))

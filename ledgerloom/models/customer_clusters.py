@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import money_sum
-from ledgerloom.models.kmeans import fit_centres, nearest_centre
+from ledgerloom.models.kmeans import fit_centres, with_nearest_centre
 
 FEATURES = ("recency_days", "transaction_count", "total_value")
 
@@ -53,8 +53,8 @@ def assign_clusters(profiles: DataFrame, model: DataFrame) -> DataFrame:
     if not clusters:
         return profiles.withColumn("cluster_no", F.lit(None).cast("int"))
     placed = profiles.select("*", _point(clusters[0].means, clusters[0].deviations))
-    nearest = nearest_centre([cluster.centre for cluster in clusters])
-    return placed.select(*profiles.columns, nearest.alias("cluster_no"))
+    centres = [cluster.centre for cluster in clusters]
+    return with_nearest_centre(placed, centres, "cluster_no").drop("point")
 
 
 def _logarithms() -> list[Column]:

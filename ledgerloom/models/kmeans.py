@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import json
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import together
+from ledgerloom.operators.barrier import opaque
 
 
 def fit_centres(points: DataFrame, key: str, starts: int = 1, **params) -> list[list[float]]:
@@ -34,13 +34,11 @@ def fit_centres(points: DataFrame, key: str, starts: int = 1, **params) -> list[
         rows.unpersist()
 
 
-def nearest_centre(centres: list[list[float]]) -> Column:
-    """The number, from 0, of the centre closest to the array column `point`."""
-
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda own, other: (own - other) ** 2)
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-    listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-    ranked = F.transform(listed, lambda centre, n: F.struct(distance(centre), n.alias("number")))
-    return F.array_min(ranked)["number"]
+def with_nearest_centre(points: DataFrame, centres: list[list[float]], name: str) -> DataFrame:
+    """Add the number, from 0, of the centre closest to the array column `point`."""
+    if not centres:
+        return points.withColumn(name, F.lit(None).cast("int"))
+    listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
+    squares = " + ".join(f"pow(point[{n}] - centre[{n}], 2)" for n in range(len(centres[0])))
+    ranked = f"transform(array({listed}), (centre, n) -> struct({squares} AS distance, n AS number))"
+    return opaque(points, "point").selectExpr("*", f"array_min({ranked}).number AS {name}")

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.models.kmeans import fit_centres, nearest_centre
+from ledgerloom.models.kmeans import fit_centres, with_nearest_centre
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import Ordering
 from ledgerloom.sources.scratch import materialize
@@ -54,15 +54,9 @@ def taste_groups(owned: DataFrame, groups: int = 32) -> DataFrame:
         )
         placed = owned.join(products, "product_id")
 
-    centre = products.selectExpr(*(f"nvl(sum({x} * buyers) / sum(buyers), 0)" for x in axes)).first()
-    offsets = ", ".join(f"{axis} - {middle:.7f}D" for axis, middle in zip(axes, centre))
-    points = (
-        products.selectExpr("product_id", "buyers", f"array({offsets}) AS offset")
-        .selectExpr("*", "sqrt(aggregate(offset, 1e-12D, (total, x) -> total + x * x)) AS length")
-        .selectExpr("product_id", "buyers", "transform(offset, x -> x / length) AS point")
-    )
+    points = materialize(_directions(products, axes))
     centres = fit_centres(points, "product_id", k=groups, weightCol="buyers", maxIter=8)
-    return points.select("product_id", "buyers", nearest_centre(centres).alias("taste"))
+    return with_nearest_centre(points, centres, "taste").drop("point")
 
 
 def best_offers(owned: DataFrame, products: DataFrame, offers: int = 10) -> DataFrame:
@@ -114,6 +108,20 @@ def offer_hits(offered: DataFrame, bought_later: DataFrame) -> DataFrame:
     )
 
 
+def _directions(products: DataFrame, axes: list[str]) -> DataFrame:
+    """Each product's direction from the mean of all purchases, as a `point` of length 1."""
+    means = (f"nvl(sum({axis} * buyers) / sum(buyers), 0)" for axis in axes)
+    middle = products.selectExpr(*means).first()
+    offsets = (f"{axis} - {mean:.7f}D AS {axis}" for axis, mean in zip(axes, middle))
+    length = f"sqrt(1e-12D + {' + '.join(f'{axis} * {axis}' for axis in axes)})"
+    point = f"array({', '.join(f'{axis} / length' for axis in axes)})"
+    return (
+        products.selectExpr("product_id", "buyers", *offsets)
+        .selectExpr("*", f"{length} AS length")
+        .selectExpr("product_id", "buyers", f"{point} AS point")
+    )
+
+
 def _each_place(heads: DataFrame, page: int = 4096) -> DataFrame:
     """One row per `place` from 1 to `depth`. A very deep head is dealt out in pages first."""
     return (

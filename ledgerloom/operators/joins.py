@@ -29,6 +29,18 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by(rows, keys, "left_anti")
 
 
+def within_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out the rows that lie outside the range which the first column of `keys` spans.
+
+    The bounds reach the scan as plain values, so Parquet skips the row groups beyond them.
+    """
+    name, data_type = keys.schema[0].name, keys.schema[0].dataType
+    bounds = (f"string({extreme}(`{name}`))" for extreme in ("min", "max"))
+    low, high, has_null = keys.selectExpr(*bounds, f"bool_or(`{name}` IS NULL)").first()
+    inside = F.col(name).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
+    return rows.where(inside | F.isnull(name) if has_null else inside)
+
+
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     names = [f"_key_{name}" for name in keys.columns]
     same = " AND ".join(f"`{name}` <=> `_key_{name}`" for name in keys.columns)

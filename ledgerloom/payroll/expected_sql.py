@@ -39,7 +39,7 @@ ASOF LEFT JOIN ({_CHANGES}) AS change
   ON change.employee_id = slip.employee_id AND change.seq > slip.seq
 """
 
-STANDING_PAYSLIPS = f"""
+PAYROLL_REPLAY = f"""
 SELECT payslip_id, employee_id, pay_date, hra, bonus, tax, net_salary
 FROM ({_ISSUED}) WHERE reset_seq IS NULL
 """
@@ -82,7 +82,7 @@ DEPARTMENT_REPORT = f"""
 SELECT department_id, department_name,
        row_number() OVER (PARTITION BY department_id ORDER BY pay_date, payslip_id) AS row_no,
        payslip_id, {FULL_NAME} AS employee_name, net_salary, pay_date
-FROM ({STANDING_PAYSLIPS}) JOIN employees USING (employee_id)
+FROM ({PAYROLL_REPLAY}) JOIN employees USING (employee_id)
 JOIN ({code_list("department")}) USING (department_id)
 """
 

@@ -53,6 +53,11 @@ def run_payroll(spark: SparkSession, folder: str) -> DataFrame:
     return stored_outcomes(pay_run.drop("reset_seq", "reset_date"), job.PAYSLIPS, job.QUARANTINE)
 
 
+def payroll_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The payslips left after the whole log, worked out without storing anything."""
+    return payslips.payroll_replay(*_inputs(spark, folder), "quarantine").drop("seq")
+
+
 def reset_payslips(spark: SparkSession, folder: str) -> DataFrame:
     """The payslips that salary changes cancelled, which the stored payslip table goes without."""
     pay_run = payslips.run_payroll(*_inputs(spark, folder), "quarantine")

@@ -46,12 +46,12 @@ def refresh_sales(
         run.replace(LOADED_FILES, files_of(raw))
 
         staged = read_staged(run)
-        customers, transactions = staged["customers"], staged["transactions"]
+        built = production_tables(staged)
+        for name, rows in built.items():
+            run.replace(f"production.{name}", rows)
         run.replace(STAGING_CHECKS, staging.staging_checks(staged))
-        run.replace(FACT_SALES, marts.fact_sales(transactions, customers, staged["products"]))
-        run.replace(DIM_CUSTOMERS, marts.dim_customers(customers, transactions))
 
-        production = {"fact_sales": run.read(FACT_SALES), "dim_customers": run.read(DIM_CUSTOMERS)}
+        production = {name: run.read(f"production.{name}") for name in built}
         run.append(LOAD_LOG, load_audit({"staging": staged, "production": production}, run_time))
 
     views = define_views(warehouse)
@@ -106,9 +106,18 @@ def files_of(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def read_staged(tables: Run | Warehouse) -> dict[str, DataFrame]:
+    """The staging table of each feed."""
     return {feed.name: tables.read(f"staging.{feed.name}") for feed in FEEDS}
 
 
+def production_tables(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The fact table and the customer summary that follow from the staging tables."""
+    return {
+        "fact_sales": marts.fact_sales(**staged),
+        "dim_customers": marts.dim_customers(staged["customers"], staged["transactions"]),
+    }
+
+
 def raw_load_report(warehouse: Warehouse) -> DataFrame:
     """Per feed and file, how many lines were loaded, malformed and blank."""
     prefixes = {

@@ -2,6 +2,13 @@
 
 from ledgerloom.functions.expected_sql import code_list, report_date, short_number
 from ledgerloom.sales.expected_sql import STAGE_CUSTOMERS, STAGE_PRODUCTS
+from ledgerloom.sources.tables import SCHEMAS
+
+ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in SCHEMAS
+)
+
+ASSIGN_KEYS = "SELECT *, row_number() OVER (ORDER BY seq) AS call_no FROM stock_moves"
 
 COLUMN_CONFORMANCE = " UNION ALL ".join(
     f"""
@@ -23,7 +30,8 @@ FROM {table} WHERE length({column}) > {limit}"""
 
 ORPHAN_ROWS = " UNION ALL ".join(
     f"""
-SELECT '{table}' AS table_name, '{column}' AS column_name, {row_id} AS row_id, {column} AS missing_id
+SELECT '{table}' AS table_name, '{column}' AS column_name, {row_id} AS row_id,
+       {column} AS missing_id
 FROM {table} ANTI JOIN ({parent}) USING ({column}) WHERE {column} IS NOT NULL"""
     for table, row_id, column, parent in [
         ("employees", "employee_id", "department_id", code_list("department")),

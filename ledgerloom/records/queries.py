@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.dates import REPORTING_TIME
-from ledgerloom.operators import constraints
+from ledgerloom.operators import constraints, ordering, summaries
 from ledgerloom.operators.summaries import labelled
 from ledgerloom.plans import record_loads
 from ledgerloom.records import roster, specs
@@ -77,6 +77,16 @@ def text_document_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of rows in every input table."""
+    return summaries.row_counts({name: read_table(spark, folder, name) for name in tables.SCHEMAS})
+
+
+def assign_keys(spark: SparkSession, folder: str, log: str = "stock_moves") -> DataFrame:
+    """A request log with `call_no`, which numbers its calls from 1 without the gaps of `seq`."""
+    return ordering.assign_keys(read_table(spark, folder, log), "call_no", ["seq"])
+
+
 def column_conformance(spark: SparkSession, folder: str) -> DataFrame:
     """Every value that is longer than its declared column."""
     declared = {spec.name: spec for spec in (specs.CODE_LISTS, *record_loads.MASTERS)}

@@ -116,6 +116,24 @@ def segment_migration(transactions: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohorts(transactions: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase, and how many came back in each later one."""
+    monthly = (
+        transactions.dropna(subset=["customer_id", "transaction_date"])
+        .groupBy("customer_id", month_of("transaction_date").alias("sales_month"))
+        .agg(F.sum("transaction_total").alias("sales"))
+    )
+    # Both windows hold one row per month.
+    customer, cohort = Window.partitionBy("customer_id"), Window.partitionBy("cohort_month")
+    return (
+        monthly.withColumn("cohort_month", F.min("sales_month").over(customer))
+        .groupBy("cohort_month", "sales_month")
+        .agg(F.count("*").alias("active_customers"), money_sum("sales").alias("month_sales"))
+        .withColumn("cohort_size", F.max("active_customers").over(cohort))
+        .selectExpr("*", "active_customers / cohort_size AS retention")
+    )
+
+
 def products_bought_together(transactions: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products sold in at least `min_baskets` common transactions, with their lift."""
     contents = materialize(

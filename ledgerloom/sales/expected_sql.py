@@ -272,3 +272,34 @@ WITH RECURSIVE {_CUSTOMERS}, {_SALES}, addresses AS (
 SELECT customer_id, min(other) AS group_id, count(*) AS group_size, sum(spent) AS group_value
 FROM linked LEFT JOIN spending USING (other) GROUP BY ALL
 """
+
+TABLE_SIZES = " UNION ALL ".join(
+    f"""SELECT '{stage}' AS stage_name, '{table}' AS table_name, count(*) AS row_count,
+               true AS success_indicator
+        FROM ({rows})"""
+    for stage, table, rows in [
+        ("staging", "customers", STAGE_CUSTOMERS),
+        ("staging", "transactions", STAGE_TRANSACTIONS),
+        ("staging", "products", STAGE_PRODUCTS),
+        ("production", "fact_sales", FACT_SALES),
+        ("production", "dim_customers", DIM_CUSTOMERS),
+    ]
+)
+
+LOAD_AUDIT = f"SELECT TIMESTAMP '2024-03-05' AS load_timestamp, * FROM ({TABLE_SIZES})"
+
+NULL_KEY_COUNT = f"WITH {_SALES} SELECT count(*) AS row_count FROM sales WHERE customer_id IS NULL"
+
+CUSTOMER_COHORTS = f"""
+WITH {_SALES}, dated AS (
+    SELECT *, {month_of("transaction_date")} AS sales_month,
+           min(sales_month) OVER (PARTITION BY customer_id) AS cohort_month
+    FROM sales WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+), sizes AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM dated GROUP BY ALL
+)
+SELECT cohort_month, sales_month, count(DISTINCT customer_id) AS active_customers,
+       sum(transaction_total) AS month_sales, cohort_size,
+       active_customers / cohort_size AS retention
+FROM dated JOIN sizes USING (cohort_month) GROUP BY cohort_month, sales_month, cohort_size
+"""

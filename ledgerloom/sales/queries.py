@@ -16,13 +16,15 @@ from ledgerloom.operators.ordering import split_at
 from ledgerloom.plans import sales_deliveries, sales_refresh
 from ledgerloom.sales import analysis, customers, estimates, marts, staging
 from ledgerloom.sales.staging import ARRIVAL_ORDER, CUSTOMERS, FEEDS, PRODUCTS, TRANSACTIONS, Feed
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.scratch import materialize_all
+from ledgerloom.sources.tables import read_table, spread
 from ledgerloom.sources.warehouse import Warehouse, stored
 
 
 def feed_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The landed lines of a feed."""
-    return read_table(spark, folder, f"raw_{feed.name}")
+    """The landed lines of a feed, ready for parsing."""
+    lines = read_table(spark, folder, f"raw_{feed.name}")
+    return spread(lines, "line_no") if feed is TRANSACTIONS else lines
 
 
 def staged(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -61,10 +63,8 @@ def _deliveries(
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first five lines of each feed, in arrival order."""
-    firsts = {
-        feed.name: summaries.preview(feed_lines(spark, folder, feed), order_by=ARRIVAL_ORDER)
-        for feed in FEEDS
-    }
+    feeds = {feed.name: read_table(spark, folder, f"raw_{feed.name}") for feed in FEEDS}
+    firsts = {name: summaries.preview(rows, order_by=ARRIVAL_ORDER) for name, rows in feeds.items()}
     return summaries.labelled(firsts, "feed")
 
 
@@ -94,6 +94,19 @@ def staging_checks(spark: SparkSession, folder: str) -> DataFrame:
     return staging.staging_checks({feed.name: staged(spark, folder, feed) for feed in FEEDS})
 
 
+def null_key_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of staged transactions without a customer."""
+    return summaries.null_key_count(staged(spark, folder, TRANSACTIONS), "customer_id")
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The load log rows that a refresh would add, worked out without publishing anything."""
+    tables = materialize_all(*(staged(spark, folder, feed) for feed in FEEDS))
+    layer = {feed.name: table for feed, table in zip(FEEDS, tables)}
+    layers = {"staging": layer, "production": sales_refresh.production_tables(layer)}
+    return sales_refresh.load_audit(layers, REPORTING_TIME)
+
+
 def json_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and value types that each feed has carried."""
     return staging.key_profile({feed.name: feed_lines(spark, folder, feed) for feed in FEEDS})
@@ -168,6 +181,11 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.segment_migration(staged(spark, folder, TRANSACTIONS))
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention and revenue by the month in which customers first bought."""
+    return analysis.customer_cohorts(staged(spark, folder, TRANSACTIONS))
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that share three or more transactions."""
     return analysis.products_bought_together(staged(spark, folder, TRANSACTIONS))

@@ -23,6 +23,10 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of the folder's entries."""
+        return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
+
     def read_text(self, path: str) -> str:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()

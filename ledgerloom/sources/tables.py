@@ -44,6 +44,15 @@ def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(inbox)
 
 
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal a scan that would leave most cores idle out by the column `by`, before costly work.
+
+    Any other scan is returned as it is, so large input is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(by) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def departments(code_lists: DataFrame) -> DataFrame:
     """`department_id, department_name`."""
     return _code_list(code_lists, "department")

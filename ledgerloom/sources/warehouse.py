@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.concurrency import in_background
-from ledgerloom.operators.joins import matching, without
+from ledgerloom.operators.joins import matching, within_range, without
 from ledgerloom.sources.filesystem import FileSystem
 from ledgerloom.sources.scratch import scratch_path
 
@@ -53,6 +53,7 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def table_names(self) -> list[str]:
+        """The names of the published tables, in order."""
         return sorted(self._manifest()["tables"])
 
     def read(self, name: str) -> DataFrame:
@@ -84,6 +85,29 @@ class Warehouse:
             after = {"version": version, "tables": tables, "counters": run.counters}
             self._files.create_text(f"{self.root}/_manifests/{version:012}.json", json.dumps(after))
 
+    def compact(self, most_parts: int = 16) -> list[str]:
+        """Rewrite the tables that many small runs have left in pieces, and return their names."""
+        with self.run() as run:
+            scattered = [n for n in self.table_names() if len(self.locations(n)) > most_parts]
+            for name in scattered:
+                run.replace(name, run.read(name))
+        return scattered
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded versions and stopped runs, for an operator to clear out."""
+        used = {
+            "/".join(path.split("/")[:2])
+            for table in self._manifest()["tables"].values()
+            for path in _Table(*table).paths
+        }
+        return sorted(
+            f"{self.root}/{name}/{folder}"
+            for name in self.table_names()
+            if self._files.exists(f"{self.root}/{name}")
+            for folder in self._files.names_in(f"{self.root}/{name}")
+            if f"{name}/{folder}" not in used
+        )
+
     def _manifest(self) -> dict:
         newest = self._files.last_match(f"{self.root}/_manifests/*.json")
         if newest is None:
@@ -107,6 +131,7 @@ class Run:
         self._published = {name: _Table(*table) for name, table in tables.items()}
 
     def has(self, name: str) -> bool:
+        """Whether the table is published or this run has written to it."""
         return name in self.writes or name in self._published
 
     def read(self, name: str) -> DataFrame:
@@ -114,6 +139,10 @@ class Run:
         table = self.writes[name].result() if name in self.writes else self._published[name]
         return _scan(self._warehouse, table)
 
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The table's rows that equal a row of `keys` in all its columns."""
+        return matching(_narrowed(self.read(name), keys), keys)
+
     def read_appended(self, name: str) -> DataFrame:
         """The rows that this run has added to a table it only appends to."""
         table = self.writes[name].result()
@@ -200,7 +229,7 @@ class Run:
     def _without(self, name: str, current: _Table, keys: DataFrame) -> _Table:
         """Rewrite only the files that hold one of `keys`."""
         rows = _scan(self._warehouse, current)
-        located = rows.select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
+        located = _narrowed(rows, keys).selectExpr(*keys.columns, "_metadata.file_name AS _file")
         touched = {row[0] for row in matching(located, keys).select("_file").distinct().collect()}
         if not touched:
             return current
@@ -225,6 +254,12 @@ def _scan(warehouse: Warehouse, table: _Table) -> DataFrame:
     return reader.format(table.file_format).load(paths)
 
 
+def _narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Skip what cannot match `keys`, if the table is large enough for that to pay."""
+    is_large = len(table.inputFiles()) > 2 * table.sparkSession.sparkContext.defaultParallelism
+    return within_range(table, keys) if is_large else table
+
+
 def _files_of(table: _Table, uris: Sequence[str]) -> Iterator[str]:
     """The table's files, each as a path below the warehouse root."""
     listed = set(table.paths)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.amounts import money_sum
-from ledgerloom.operators.joins import matching, without
+from ledgerloom.operators.joins import without
 from ledgerloom.operators.summaries import labelled
 from ledgerloom.plans.sales_refresh import store_raw
 from ledgerloom.sales import marts, staging
@@ -60,10 +60,12 @@ def daily_sales_stream(
         parts = visits.selectExpr("sales_date", "daily_total", "units AS units_sold")
         if run.has(DAILY_SALES):
             days = visits.select("sales_date").distinct()
-            buyers = materialize(without(buyers, matching(run.read(DAILY_BUYERS), days)))
-            so_far = matching(run.read(DAILY_SALES), days)
+            buyers = without(buyers, run.read_matching(DAILY_BUYERS, days))
+            so_far = run.read_matching(DAILY_SALES, days)
             parts = parts.unionByName(so_far, allowMissingColumns=True)
-        newcomers = buyers.selectExpr("sales_date", "1L AS unique_customers")
+        run.append(DAILY_BUYERS, buyers)
+        first_visits = run.read_appended(DAILY_BUYERS)
+        newcomers = first_visits.selectExpr("sales_date", "1L AS unique_customers")
         totals = (
             parts.unionByName(newcomers, allowMissingColumns=True)
             .groupBy("sales_date")
@@ -73,7 +75,6 @@ def daily_sales_stream(
                 F.sum("units_sold").alias("units_sold"),
             )
         )
-        run.append(DAILY_BUYERS, buyers)
         run.upsert(DAILY_SALES, marts.with_order_value(totals), ["sales_date"])
 
     return follow(_typed(lines), warehouse, "daily_sales", apply_batch, every)
@@ -100,8 +101,8 @@ def transaction_dedup_stream(
     def apply_batch(run: Run, touched: DataFrame) -> None:
         new = touched.where("is_new")
         total = staging.transaction_total().alias("transaction_total")
-        staged = new.where("rejected IS NULL").select(*TRANSACTIONS.fields, total, "first_landed_at")
-        run.append(UNIQUE_TRANSACTIONS, staged)
+        good = new.where("rejected IS NULL")
+        run.append(UNIQUE_TRANSACTIONS, good.select(*TRANSACTIONS.fields, total, "first_landed_at"))
         run.append(DEDUP_QUARANTINE, _rejected(new))
 
     return follow(seen, warehouse, "transaction_dedup", apply_batch, every, output_mode="update")

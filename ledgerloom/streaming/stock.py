@@ -17,6 +17,8 @@ LEDGER = "inventory.ledger"
 BALANCES = "inventory.balances"
 HOURLY_FLOWS = "inventory.hourly_flows"
 
+_TURN = ["product_id", "seq"]
+
 
 def stock_ledger_stream(
     warehouse: Warehouse, products: DataFrame, moves: DataFrame, every: str | None = None
@@ -24,13 +26,14 @@ def stock_ledger_stream(
     """Append arriving moves to the ledger, each with its balances or its error code."""
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
-        run.append(LEDGER, post_moves(run, BALANCES, products, batch))
+        run.append(LEDGER, continue_ledger(run, BALANCES, products, batch))
+        keep_balances(run, BALANCES, run.read_appended(LEDGER))
 
     return follow(moves, warehouse, "stock_ledger", apply_batch, every)
 
 
-def post_moves(run: Run, balances: str, products: DataFrame, moves: DataFrame) -> DataFrame:
-    """The ledger of one batch, continuing from and updating the table `balances`.
+def continue_ledger(run: Run, balances: str, products: DataFrame, moves: DataFrame) -> DataFrame:
+    """The ledger of one batch of `moves`, starting from the table `balances`.
 
     A move at or before its product's last `seq` can no longer take its turn and is refused as
     `LATE`. Balances are kept in a table, not in per-key stream state, because that would hand all
@@ -38,39 +41,41 @@ def post_moves(run: Run, balances: str, products: DataFrame, moves: DataFrame) -
     """
     openings = products.selectExpr("product_id", "quantity", "bigint(NULL) AS last_seq")
     state = carried_over(run, balances, openings, "product_id")
-    on_time, late = _split_off_late(moves, state)
-    entries = materialize(stock_ledger_quarantine(state, on_time))
+    suspect = (
+        moves.groupBy(*_TURN)
+        .count()
+        .join(state, "product_id")
+        .where("seq <= last_seq OR count > 1")
+        .selectExpr(*_TURN, "(seq <= last_seq) IS TRUE AS has_passed")
+    )
+    if suspect.isEmpty():
+        return stock_ledger_quarantine(state, moves)
+    on_time, late = _split_off_late(moves, materialize(suspect))
+    held = state.selectExpr("product_id", "quantity AS old_quantity", "quantity AS new_quantity")
+    refusals = late.join(held, "product_id").withColumn("error_code", F.lit(LATE))
+    return stock_ledger_quarantine(state, on_time).unionByName(refusals)
+
+
+def keep_balances(run: Run, balances: str, entries: DataFrame) -> None:
+    """Bring the table `balances` up to the end of the stored ledger `entries`."""
     closing = (
-        entries.where(f"error_code IS DISTINCT FROM '{NOT_FOUND}'")
+        entries.where(f"error_code IS NULL OR error_code NOT IN ('{NOT_FOUND}', '{LATE}')")
         .groupBy("product_id")
         .agg(F.max_by("new_quantity", "seq").alias("quantity"), F.max("seq").alias("last_seq"))
     )
     run.upsert(balances, closing, ["product_id"])
-    standing = state.selectExpr("product_id", "quantity AS old_quantity", "quantity AS new_quantity")
-    refusals = late.join(standing, "product_id").withColumn("error_code", F.lit(LATE))
-    return entries.unionByName(refusals)
 
 
-def _split_off_late(moves: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_off_late(moves: DataFrame, suspect: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Of several copies of a move in one batch, the first is on time and the others are late."""
-    turn = ["product_id", "seq"]
-    suspect = materialize(
-        moves.groupBy(*turn)
-        .count()
-        .join(state, "product_id")
-        .where("seq <= last_seq OR count > 1")
-        .selectExpr(*turn, "(seq <= last_seq) IS TRUE AS has_passed")
-    )
-    if suspect.isEmpty():
-        return moves, moves.limit(0)
+    doubtful = moves.join(suspect, _TURN, "left_semi").select(*moves.columns)
     firsts = (
-        moves.join(suspect.where("NOT has_passed"), turn, "left_semi")
-        .groupBy(*turn)
+        doubtful.join(suspect.where("NOT has_passed"), _TURN, "left_semi")
+        .groupBy(*_TURN)
         .agg(F.min(F.struct(*moves.columns)).alias("move"))
         .select("move.*")
     )
-    late = moves.join(suspect, turn, "left_semi").select(*moves.columns).exceptAll(firsts)
-    return firsts.unionByName(moves.join(suspect, turn, "left_anti")), late
+    return firsts.unionByName(moves.join(suspect, _TURN, "left_anti")), doubtful.exceptAll(firsts)
 
 
 def stock_flow_stream(
