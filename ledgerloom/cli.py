@@ -6,31 +6,24 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
-from datetime import datetime
-from importlib import import_module
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from ledgerloom import commands
 from ledgerloom.operators.refusals import Refused
-from ledgerloom.plans import record_loads, sales_deliveries, sales_refresh
-from ledgerloom.plans.access_setup import run_access_setup
-from ledgerloom.plans.exam_processing import run_exam_processing
-from ledgerloom.plans.payroll_cycle import run_payroll_cycle
-from ledgerloom.plans.stock_posting import run_stock_posting
-from ledgerloom.sales.staging import FEEDS
 from ledgerloom.session import build_session
-from ledgerloom.sources import tables
-from ledgerloom.sources.files import read_lines
+from ledgerloom.sources.tables import InputFolder
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming import requests, sales, stock
 
 _OPTIONS = {
     "source": {"required": True, "help": "folder of files to load"},
+    "inbox": {"required": True, "help": "folder with a subfolder of arriving Parquet per log"},
     "tables": {"required": True, "help": "folder of input tables, each as <name>.parquet"},
     "warehouse": {"required": True, "help": "folder in which tables are published"},
     "manifest": {"required": True, "help": "Parquet table of doc_id and doc_name"},
-    "name": {"required": True, "help": "name of the table or query, with its area in front"},
+    "name": {"required": True, "help": "name of the query or model"},
+    "statement": {"required": True, "help": "a Spark SQL query"},
     "output": {"help": "new folder for the result as Parquet; without it, a preview is printed"},
     "run_time": {"type": datetime.fromisoformat, "help": "time to stamp on rows; default: now"},
     "every": {"help": "keep running at this interval, like '1 minute'; default: catch up and stop"},
@@ -42,140 +35,32 @@ _OPTIONS = {
 }
 
 
-class Commands:
-    """Each public method is a command, and its parameters are the command's options."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-
-    def refresh_sales(self, source, warehouse, run_time) -> None:
-        """Rebuild the sales warehouse from the JSON feeds."""
-        sales_refresh.refresh_sales(self._spark, source, warehouse.root, run_time).show()
-
-    def merge_sales(self, source, warehouse, run_time) -> None:
-        """Merge feed files that are not loaded yet into the sales fact table."""
-        delivery = {feed.name: read_lines(self._spark, f"{source}/{feed.name}") for feed in FEEDS}
-        sales_deliveries.merge_delivery(warehouse, delivery, run_time)
-
-    def payroll(self, tables, warehouse, on_error) -> None:
-        """Apply new pay runs and salary changes, and print department statements."""
-        inputs = tables("departments"), tables("employees"), tables("payroll_requests")
-        run_payroll_cycle(warehouse, *inputs, on_error)
-
-    def stock(self, tables, warehouse, on_error) -> None:
-        """Post new stock moves, and print category sheets."""
-        inputs = tables("categories"), tables("stock_products"), tables("stock_moves")
-        run_stock_posting(warehouse, *inputs, on_error)
-
-    def exams(self, tables, warehouse, on_error) -> None:
-        """Record and correct new exam results, and print report cards."""
-        inputs = tables("subjects"), tables("students"), tables("exam_requests")
-        run_exam_processing(warehouse, *inputs, on_error)
-
-    def load_masters(self, tables, warehouse, on_error) -> None:
-        """Insert employees, products and students under their constraints."""
-        offered = {spec.name: tables(spec.name) for spec in record_loads.MASTERS}
-        record_loads.load_master_data(warehouse, tables("code_lists"), offered, on_error)
-
-    def load_roster(self, tables, warehouse, on_error) -> None:
-        """Add students to the roster, and print its listing."""
-        record_loads.load_roster(warehouse, tables("roster_requests"), on_error)
-
-    def load_files(self, source, manifest, warehouse, on_error, run_time) -> None:
-        """Store the files that a manifest names in the document table."""
-        listed = self._spark.read.parquet(manifest).select("doc_id", "doc_name")
-        record_loads.load_binary_documents(warehouse, source, listed, on_error, run_time)
-
-    def access(self, tables, warehouse) -> None:
-        """Rebuild the object, role and grant tables."""
-        run_access_setup(warehouse, tables("access_statements"))
-
-    def follow_feeds(self, source, warehouse, every) -> None:
-        """Load JSON feed files into the raw tables as they arrive."""
-        sales.load_json_stream(warehouse, source, every).awaitTermination()
-
-    def follow_stock(self, source, tables, warehouse, every) -> None:
-        """Post stock moves as they arrive."""
-        moves = self._stream(source, "stock_moves")
-        query = stock.stock_ledger_stream(warehouse, tables("stock_products"), moves, every)
-        query.awaitTermination()
-
-    def follow_payroll(self, source, tables, warehouse, every) -> None:
-        """Apply payroll requests as they arrive."""
-        log = self._stream(source, "payroll_requests")
-        requests.payroll_stream(warehouse, tables("employees"), log, every).awaitTermination()
-
-    def follow_exams(self, source, tables, warehouse, every) -> None:
-        """Apply exam requests as they arrive."""
-        inputs = tables("subjects"), tables("students"), self._stream(source, "exam_requests")
-        requests.exam_results_stream(warehouse, *inputs, every).awaitTermination()
-
-    def query(self, name, tables, output) -> None:
-        """Run a ready-made query such as sales.daily_sales."""
-        area, _, function = name.partition(".")
-        query = getattr(import_module(f"ledgerloom.{area}.queries"), function)
-        result = query(self._spark, tables.folder)
-        if output:
-            result.write.parquet(output)
-        else:
-            result.show(truncate=False)
-
-    def show(self, name, warehouse) -> None:
-        """Print the first rows of a published table."""
-        warehouse.read(name).show(truncate=False)
-
-    def list_tables(self, warehouse) -> None:
-        """Print the names of the published tables."""
-        print("\n".join(warehouse.table_names()))
-
-    def _stream(self, inbox: str, name: str) -> DataFrame:
-        return tables.stream_table(self._spark, inbox, name)
-
-
-class _InputTables:
-    """Reads an input table, or one of the three lists in `code_lists`, by name."""
-
-    _LISTS = {
-        "departments": tables.departments,
-        "categories": tables.categories,
-        "subjects": tables.subjects,
-    }
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self.folder = spark, folder
-
-    def __call__(self, name: str) -> DataFrame:
-        if name in self._LISTS:
-            return self._LISTS[name](self("code_lists"))
-        return tables.read_table(self._spark, self.folder, name)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, method in vars(Commands).items():
-        if not name.startswith("_"):
-            about = method.__doc__
-            command = subparsers.add_parser(name.replace("_", "-"), help=about, description=about)
-            command.set_defaults(command=method)
-            for option in list(inspect.signature(method).parameters)[1:]:
-                command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Returns 0, or 1 if a request was refused and nothing was published."""
     options = vars(_parser().parse_args(arguments))
-    command: Callable[..., None] = options.pop("command")
+    command = options.pop("command")
     logging.basicConfig()
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    for name, opener in (("tables", _InputTables), ("warehouse", Warehouse)):
+    for name, opener in (("tables", InputFolder), ("warehouse", Warehouse)):
         if name in options:
             options[name] = opener(spark, options[name])
     try:
-        command(Commands(spark), **options)
+        command(**options)
     except Refused as refusal:
         print(f"{refusal}. Nothing was published.", file=sys.stderr)
         return 1
     return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, function in vars(commands).items():
+        if getattr(function, "__module__", None) == commands.__name__ and not name.startswith("_"):
+            about = function.__doc__
+            command = subparsers.add_parser(name.replace("_", "-"), help=about, description=about)
+            command.set_defaults(command=function)
+            for option in inspect.signature(function).parameters:
+                command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+    return parser

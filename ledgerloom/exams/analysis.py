@@ -25,7 +25,7 @@ def stale_grades(subjects: DataFrame, results: DataFrame) -> DataFrame:
             "subject_id",
             "marks_obtained",
             "grade",
-            grade_of("marks_obtained", "max_marks").alias("due_grade"),
+            F.expr(grade_of("marks_obtained", "max_marks")).alias("due_grade"),
             F.expr("(marks_obtained < 0 OR marks_obtained > max_marks) IS TRUE AS out_of_range"),
         )
         .where("due_grade != grade OR out_of_range")

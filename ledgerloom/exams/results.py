@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ordering import assign_keys
@@ -27,17 +27,17 @@ NO_PERCENTAGE = "DIV_ZERO"
 RESULT_COLUMNS = ("result_id", "student_id", "subject_id", "exam_date", "marks_obtained", "grade")
 
 
-def grade_of(marks: str, max_marks: str, scale: Sequence[tuple[int, str]] = GRADE_SCALE) -> Column:
-    """The grade for two columns. Nothing is divided, so boundaries are exact; null fails."""
+def grade_of(marks: str, max_marks: str, scale: Sequence[tuple[int, str]] = GRADE_SCALE) -> str:
+    """SQL for the grade of two columns. Nothing is divided, so boundaries are exact; null fails."""
     bands = " ".join(
         f"WHEN {marks} * 100 >= {percent} * {max_marks} THEN '{grade}'" for percent, grade in scale
     )
-    return F.expr(f"CASE WHEN {max_marks} <= 0 THEN '{FAIL}' {bands} ELSE '{FAIL}' END")
+    return f"CASE WHEN {max_marks} <= 0 THEN '{FAIL}' {bands} ELSE '{FAIL}' END"
 
 
 def grade_marks(rows: DataFrame, marks: str = "marks", max_marks: str = "max_marks") -> DataFrame:
     """Add `grade` to any table with marks and their maximum."""
-    return rows.withColumn("grade", grade_of(marks, max_marks))
+    return rows.withColumn("grade", F.expr(grade_of(marks, max_marks)))
 
 
 def submissions(requests: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def record_results(
     checked = enforce(validate_submissions(subjects, students, submitted), on_error)
     passes = F.isnull("error_code")
     numbered = assign_keys(checked, "result_id", ["seq"], first_id, where=passes, like=submitted)
-    return numbered.withColumn("grade", F.when(passes, grade_of("marks", "max_marks")))
+    return grade_marks(numbered).withColumn("grade", F.when(passes, F.col("grade")))
 
 
 def as_results(graded: DataFrame) -> DataFrame:
@@ -109,7 +109,8 @@ def new_results(
 ) -> DataFrame:
     """The numbered results that an exam log adds, before any correction."""
     valid = accepted(validate_submissions(subjects, students, submissions(requests)))
-    return as_results(grade_marks(assign_keys(valid, "result_id", ["seq"], first_id, like=requests)))
+    numbered = assign_keys(valid, "result_id", ["seq"], first_id, like=requests)
+    return as_results(grade_marks(numbered))
 
 
 def correct_marks(results: DataFrame, changes: DataFrame, key: str = "recorded_seq") -> DataFrame:

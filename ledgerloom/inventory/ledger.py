@@ -6,7 +6,7 @@ one reverses the direction, and a null one passes and leaves the balance null fo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.balances import guarded_balances
@@ -26,14 +26,15 @@ _BAD_TYPE = "(movement_type IN ('IN', 'OUT')) IS NOT TRUE"
 _CHANGE = ("product_id", "old_quantity", "new_quantity", "ts AS change_date", "actor AS changed_by")
 
 
-def stock_level(quantity: Column, low_level: int = LOW_STOCK_LEVEL) -> Column:
-    return F.when(quantity <= low_level, "Low Stock").otherwise("In Stock")
+def stock_level(quantity: str, low_level: int = LOW_STOCK_LEVEL) -> str:
+    """SQL for the stock status of the column `quantity`."""
+    return f"IF({quantity} <= {low_level}, 'Low Stock', 'In Stock')"
 
 
 def stock_status(products: DataFrame, low_level: int = LOW_STOCK_LEVEL) -> DataFrame:
     """Whether each product is low on stock. An unknown quantity counts as in stock."""
-    status = stock_level(F.col("quantity"), low_level)
-    return products.select("product_id", "quantity", status.alias("stock_status"))
+    status = stock_level("quantity", low_level)
+    return products.selectExpr("product_id", "quantity", f"{status} AS stock_status")
 
 
 def stock_ledger_quarantine(products: DataFrame, moves: DataFrame) -> DataFrame:
@@ -122,8 +123,8 @@ def closing_stock(products: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def number_postings(ledger: DataFrame, moves: DataFrame) -> DataFrame:
     """Add `posting_no` to the ledger of `moves`. It counts accepted moves across all products."""
-    is_posted = F.isnull("error_code")
-    return assign_keys(ledger, "posting_no", ["seq"], where=is_posted, like=moves, compute_once=True)
+    posted = F.isnull("error_code")
+    return assign_keys(ledger, "posting_no", ["seq"], where=posted, like=moves, compute_once=True)
 
 
 def stock_movements(postings: DataFrame, first_id: int = 1) -> DataFrame:

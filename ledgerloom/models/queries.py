@@ -6,6 +6,7 @@ warehouse or else in a temporary one.
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from ledgerloom.sales.staging import TRANSACTIONS
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def customer_clusters(
     spark: SparkSession,
@@ -73,7 +76,7 @@ def category_demand_forecast(
     with warehouse.run() as run:
         run.replace("models.demand", forecast_demand(facts(spark, folder), start))
         run.replace("models.demand.quality", forecast_errors(run.read("models.demand")))
-    return warehouse.read("models.demand").drop("baseline_units")
+    return _reported(warehouse, "models.demand").drop("baseline_units")
 
 
 def product_recommendations(
@@ -92,7 +95,7 @@ def product_recommendations(
         run.replace("models.offers", recommendations.best_offers(owned, groups))
         hits = recommendations.offer_hits(run.read("models.offers"), later)
         run.replace("models.offers.quality", hits)
-    return warehouse.read("models.offers")
+    return _reported(warehouse, "models.offers")
 
 
 def _publish_scores(
@@ -103,4 +106,11 @@ def _publish_scores(
         run.replace(f"{name}.model", model.to_table(run.spark))
         run.replace(name, scores)
         run.replace(f"{name}.quality", quality(run.read(name), label))
+    return _reported(warehouse, name)
+
+
+def _reported(warehouse: Warehouse, name: str) -> DataFrame:
+    """Log the quality of the published model `name`, and return its output."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s on held-out data: %s", name, warehouse.read(f"{name}.quality").first())
     return warehouse.read(name)

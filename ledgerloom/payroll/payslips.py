@@ -10,7 +10,7 @@ from __future__ import annotations
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
@@ -33,9 +33,10 @@ class TaxRule(NamedTuple):
     lower_rate: Decimal = Decimal("0.10")
     higher_rate: Decimal = Decimal("0.20")
 
-    def on(self, salary: Column) -> Column:
-        rate = F.when(salary <= self.threshold, self.lower_rate).otherwise(self.higher_rate)
-        return (salary * rate).cast(AMOUNT)
+    def on(self, salary: str) -> str:
+        """SQL for the tax on the column `salary`."""
+        rate = f"IF({salary} <= {self.threshold:f}, {self.lower_rate:f}, {self.higher_rate:f})"
+        return f"CAST({salary} * {rate} AS {AMOUNT})"
 
 
 STANDARD_TAX = TaxRule()
@@ -43,8 +44,7 @@ STANDARD_TAX = TaxRule()
 
 def salary_tax(employees: DataFrame, tax: TaxRule = STANDARD_TAX) -> DataFrame:
     """The tax on every employee's basic salary."""
-    due = tax.on(F.col("basic_salary"))
-    return employees.select("employee_id", "basic_salary", due.alias("tax"))
+    return employees.selectExpr("employee_id", "basic_salary", f"{tax.on('basic_salary')} AS tax")
 
 
 def refused_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def _priced(asked: DataFrame, tax: TaxRule) -> DataFrame:
         "pay_date": F.col("ts"),
         "hra": F.expr(f"CAST(basic_salary * hra_pct * 0.01 AS {AMOUNT})"),
         "bonus": F.expr(f"CAST(bonus AS {AMOUNT})"),
-        "tax": tax.on(F.col("basic_salary")),
+        "tax": F.expr(tax.on("basic_salary")),
     }
     net_salary = f"CAST(basic_salary + hra + bonus - tax AS {AMOUNT}) AS net_salary"
     return asked.withColumns(parts).selectExpr("*", net_salary)

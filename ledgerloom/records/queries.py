@@ -62,9 +62,7 @@ def list_students(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_document_load(spark: SparkSession, folder: str) -> DataFrame:
     """The length and digest of every text as the document table stores it."""
-    texts = read_table(spark, folder, "documents").selectExpr(
-        "doc_id", "source AS doc_name", "text AS doc_content"
-    )
+    texts = tables.texts(read_table(spark, folder, "documents"))
     warehouse = Warehouse.temporary(spark)
     record_loads.load_text_documents(warehouse, texts, "quarantine", REPORTING_TIME)
     return warehouse.read(record_loads.table_name(specs.DOCUMENTS)).selectExpr(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,37 @@ def subjects(code_lists: DataFrame) -> DataFrame:
     return _code_list(code_lists, "subject", "max_marks")
 
 
+def texts(documents: DataFrame) -> DataFrame:
+    """`doc_id, doc_name, doc_content`."""
+    return documents.selectExpr("doc_id", "source AS doc_name", "text AS doc_content")
+
+
+_DERIVED = {
+    "departments": (departments, "code_lists"),
+    "categories": (categories, "code_lists"),
+    "subjects": (subjects, "code_lists"),
+    "texts": (texts, "documents"),
+}
+
+
+@dataclass(frozen=True)
+class InputFolder:
+    """The input tables in a folder by name, along with those that are parts of them."""
+
+    spark: SparkSession
+    path: str
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in _DERIVED:
+            derive, source = _DERIVED[name]
+            return derive(self[source])
+        return read_table(self.spark, self.path, name)
+
+    def read(self, *names: str) -> list[DataFrame]:
+        """Several tables at once."""
+        return [self[name] for name in names]
+
+
 def _code_list(code_lists: DataFrame, noun: str, *extra: str) -> DataFrame:
     return code_lists.where(F.col("list_name") == noun.upper()).selectExpr(
         f"code_id AS {noun}_id", f"code_name AS {noun}_name", *extra

@@ -1,5 +1,7 @@
 """The users, roles and objects in this file are made up for the tests."""
 
+import pytest
+
 from ledgerloom.access import grants, rights
 from ledgerloom.plans import access_setup as job
 from tests.support import NOW, frame, rows
@@ -63,3 +65,36 @@ def test_privileges_follow_inheritance_and_the_time_of_each_grant(spark):
         ("early", "courses", "campus", 2, 1, 1),
         ("late", "courses", "campus", 1, 1, 0),
     ]
+
+
+@pytest.mark.parametrize("most_roles_compared", [1, 256])
+def test_users_with_the_same_roles_all_count_as_readers(spark, monkeypatch, most_roles_compared):
+    monkeypatch.setattr(rights, "_MOST_ROLES_COMPARED", most_roles_compared)
+    held = [(f"tutor{n}", "TUTOR") for n in range(3)]
+    held += [(f"dean{n}", role) for n in range(2) for role in ("DEAN", "TUTOR")]
+    closure, statements = frame("user_name string, role_name string", *held), log(*CAMPUS)
+    known = grants.privilege_grants(statements), grants.objects(statements)
+    assert rows(rights.table_readers(closure, *known)) == [
+        ("early", "courses", "campus", 5, 2, 3),
+        ("late", "courses", "campus", 2, 2, 0),
+    ]
+
+
+def test_a_grant_dangles_until_what_it_names_is_created(spark):
+    statements = log(
+        create("ROLE", "TUTOR"),
+        allow("TUTOR", "SELECT", "ALL", "TABLE", "courses"),
+        create("SCHEMA", "courses", "campus"),
+        allow("TUTOR", "SELECT", "FUTURE", "TABLE", "courses"),
+        give("TUTOR", "USER", "tom"),
+    )
+    assert rows(grants.dangling_grants(statements)) == [
+        (2, "OBJECT", "SCHEMA", "courses", 3),
+        (5, "GRANTEE", "USER", "tom", None),
+    ]
+
+
+def test_one_grant_of_a_circle_is_never_redundant(spark):
+    direct = frame("user_name string, role_name string", *(("u", role) for role in "ABC"), ("v", "C"))
+    edges = frame("role_name string, inherits string", ("A", "B"), ("B", "A"), ("B", "C"))
+    assert rows(rights.redundant_role_grants(direct, edges)) == [("u", "B", "A"), ("u", "C", "A")]

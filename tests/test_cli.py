@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from ledgerloom.cli import main
@@ -22,5 +24,64 @@ def test_a_job_stops_at_a_refusal_unless_told_to_quarantine(tables, warehouse, c
 
 def test_a_query_is_written_to_a_new_folder(spark, tables, tmp_path):
     output = str(tmp_path / "tax")
-    assert main(["query", "--name", "payroll.salary_tax", "--tables", tables, "--output", output]) == 0
+    query = ["query", "--name", "payroll.salary_tax"]
+    assert main([*query, "--tables", tables, "--output", output]) == 0
     assert spark.read.parquet(output).columns == ["employee_id", "basic_salary", "tax"]
+
+
+@pytest.mark.parametrize(
+    ("command", "published"),
+    [
+        ("post-payroll --on-error quarantine", "payroll.statements"),
+        ("post-stock --on-error quarantine", "inventory.category_sheets"),
+        ("post-exams --on-error quarantine", "exams.report_cards"),
+        ("load-masters --on-error quarantine", "records.students"),
+        ("load-texts --on-error quarantine", "records.documents"),
+        ("load-grants", "access.user_roles"),
+        ("train --name exam_fail_risk", "models.fail_risk.quality"),
+    ],
+)
+def test_a_job_publishes_its_tables(tables, warehouse, command, published):
+    assert main([*command.split(), "--tables", tables, "--warehouse", warehouse.root]) == 0
+    assert not warehouse.read(published).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("command", "published"),
+    [
+        ("follow-stock", "inventory.ledger"),
+        ("follow-flows", "inventory.hourly_flows"),
+        ("follow-payroll", "payroll.payslips"),
+        ("follow-exams", "exams.results"),
+        ("follow-alerts", "alerts.feed"),
+    ],
+)
+def test_a_stream_catches_up_with_its_inbox(tables, warehouse, tmp_path, command, published):
+    for log in ("stock_moves", "payroll_requests", "exam_requests"):
+        (tmp_path / log).mkdir()
+        shutil.copy(f"{tables}/{log}.parquet", tmp_path / log)
+    folders = ["--inbox", str(tmp_path), "--tables", tables, "--warehouse", warehouse.root]
+    assert main([command, *folders]) == 0
+    assert not warehouse.read(published).isEmpty()
+
+
+def test_feed_files_reach_sql(spark, warehouse, tmp_path, capsys):
+    # A made-up shop with a single sale.
+    feeds = {
+        "customers": '{"customer_id": 1}',
+        "products": '{"product_id": 2}',
+        "transactions": '{"customer_id": 1, "product_id": 2, "quantity": 3, "unit_price": 20000}',
+    }
+    for feed, line in feeds.items():
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "first.json").write_text(line)
+    jobs = "refresh-sales merge-sales upsert-customers follow-daily-sales follow-transactions"
+    for command in jobs.split():
+        assert main([command, "--source", str(tmp_path), "--warehouse", warehouse.root]) == 0
+
+    statement = """
+        SELECT concat_ws(' ', salary_tax(daily_total), exam_grade(units_sold, 4),
+                         stock_status((SELECT sum(quantity) FROM staging_unique_transactions)))
+        FROM (TABLE vw_daily_sales INTERSECT TABLE production_daily_sales)"""
+    assert main(["sql", "--statement", statement, "--warehouse", warehouse.root]) == 0
+    assert "12000.00000000 B Low Stock" in capsys.readouterr().out

@@ -71,6 +71,37 @@ def test_keys_are_consecutive_under_any_partitioning(partitions):
     assert rows(numbered) == list(zip(seqs, range(41, 41 + len(seqs))))
 
 
+@pytest.mark.parametrize("compute_once", [False, True])
+def test_rows_that_are_passed_over_use_up_no_key(spark, compute_once):
+    log = spark.range(500)
+    numbered = assign_keys(
+        log.where("id < 100 OR id >= 300"),
+        "n",
+        ["id"],
+        where=F.expr("nullif(id % 3, 2) = 0"),
+        like=log,
+        compute_once=compute_once,
+    )
+    ids = [*range(100), *range(300, 500)]
+    wanted = {n: key for key, n in enumerate((n for n in ids if n % 3 == 0), 1)}
+    assert rows(numbered) == [(n, wanted.get(n)) for n in ids]
+
+
+def test_costly_rows_can_be_numbered_with_one_computation(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    log = spark.range(500).selectExpr("id", "id * 2 AS twice")
+    costly = log.mapInArrow(counting, log.schema)
+    numbered = assign_keys(costly, "n", ["id"], like=log, compute_once=True)
+    assert rows(numbered) == [(n, 2 * n, n + 1) for n in range(500)]
+    assert computed.value == 500
+
+
 def test_order_by_text_and_microseconds():
     names = ["", " ", "B", "a", 'quo"te\\', "é", "ｚ", "😀", None]
     records = [(name, NOW + timedelta(microseconds=tick)) for name in names for tick in range(20)]

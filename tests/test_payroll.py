@@ -103,6 +103,14 @@ def test_setting_the_same_salary_still_audits_and_resets(employees):
     assert column(salaries.salary_audit(employees, changes), "old_basic_salary") == [60000]
 
 
+def test_every_issued_payslip_either_stands_or_is_cancelled(warehouse, employees):
+    with warehouse.run() as run:
+        job.store_with_cancellations(run, payslips.run_payroll(employees, log(*MONTH_END)))
+    standing = payslips.payroll_replay(employees, log(*MONTH_END))
+    assert rows(warehouse.read(job.PAYSLIPS)) == rows(standing)
+    assert rows(warehouse.read(job.CANCELLED_PAYSLIPS)) == [(1, 1, NOW, 59000, 6, NOW)]
+
+
 def test_later_runs_pay_nobody_twice_and_reuse_no_id(warehouse, employees):
     calls = [pay(2), pay(1), set_salary(1, 1000), pay(9), set_salary(2, 2000), pay(1), pay(2)]
 

@@ -1,12 +1,14 @@
 """The lines in this file, including the deliberately broken ones, are made up for the tests."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from ledgerloom.functions.json_values import regular_pieces
 from ledgerloom.sales import staging
-from ledgerloom.sales.staging import CUSTOMERS, TRANSACTIONS
+from ledgerloom.sales.staging import CUSTOMERS, FEEDS, TRANSACTIONS
 from ledgerloom.sources.scratch import materialize
 from tests.support import NOW, column, frame, rows
 
@@ -21,7 +23,7 @@ def lines(*texts):
 
 def assert_reads(feed, key, expected):
     typed = staging.type_lines(lines(*(f'{{"{key}": {value}}}' for value in expected)), feed)
-    found = [BAD if bad_key else value for _, value, bad_key in rows(typed, "line_no", key, "bad_key")]
+    found = [BAD if bad else value for _, value, bad in rows(typed, "line_no", key, "bad_key")]
     assert dict(zip(expected, found)) == expected
 
 
@@ -37,6 +39,9 @@ def test_a_line_must_be_exactly_one_json_value():
         '{"a": 1} x': "MALFORMED",
         '{"a": 1}{"a": 2}': "MALFORMED",
         '{"a": 1}, 2': "MALFORMED",
+        '{"a": 1}}': "MALFORMED",
+        '{"a": "}': "MALFORMED",
+        '{"a": "}"}': None,
         "1] [2": "MALFORMED",
         "[1": "MALFORMED",
         '{"a": {"b": 1, "\\u0062": 2}}': "MALFORMED",
@@ -140,6 +145,33 @@ def test_a_rejected_line_names_its_first_bad_key_in_column_order():
     assert rows(report) == [("transactions", "a.json", 0, 2, "BAD_VALUE", "customer_id", text)]
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_a_regular_line_is_read_as_the_parser_would_read_it(feed):
+    numbers = ["0", "-0", "7", "-12", "9" * 18] * 4 + ["9" * 19, "01", "1.", "null"]
+    choices = {
+        "bigint": numbers,
+        "decimal(10,2)": [*numbers, *["1.005", "-0.004", "99999999.995", "0." + "9" * 18] * 4],
+        "string": [*['""', '" a, b: {c} "', '"é😀"', '"null"'] * 4, '"\\u0041\\""', '"\t"', "7"],
+        "date": [*['"2024-02-29"', '"0001-01-01"'] * 3, '"2023-02-29"', '"0000-01-01"'],
+        "timestamp_ntz": ['"2024-03-10T02:30:00"', '"2024-13-01 00:00:00"', '"2024-03-10"'],
+    }
+    dice = random.Random(0)
+    texts = []
+    for _ in range(400):
+        colon, comma = dice.choice([":", ": "]), dice.choice([",", ", "])
+        members = (f'"{k}"{colon}{dice.choice(choices[kind])}' for k, kind in feed.fields.items())
+        texts.append("{" + comma.join(members) + "}")
+    # A leading blank means nothing in JSON, but makes a line irregular.
+    plain, indented = lines(*texts), lines(*(f" {text}" for text in texts))
+    is_regular = f"{regular_pieces(feed.fields)} IS NOT NULL"
+    assert plain.where(is_regular).count() > 80
+    assert indented.where(is_regular).count() == 0
+
+    outcome = ("line_no", *feed.columns, "reason", "bad_key")
+    fast, slow = (rows(staging.type_lines(t, feed, NOW), *outcome) for t in (plain, indented))
+    assert fast == slow
+
+
 def test_a_line_is_parsed_once_however_many_fields_are_filtered_on():
     staged = staging.stage_transactions(materialize(lines("{}"))).dropna()
     plan = staged._jdf.queryExecution().optimizedPlan().toString()

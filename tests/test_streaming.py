@@ -139,7 +139,7 @@ def test_streamed_payroll_equals_one_replay(warehouse, deliver):
         log = deliver("payroll_requests", batch)
         requests.payroll_stream(warehouse, employees, log).awaitTermination()
     expected = payroll_replay(employees, table("payroll_requests"), "quarantine")
-    assert rows(warehouse.read(payroll_cycle.PAYSLIPS).drop("seq")) == rows(expected)
+    assert rows(warehouse.read(payroll_cycle.PAYSLIPS)) == rows(expected)
     held = column(payroll_cycle.employee_standing(warehouse), "payslips_held")
     assert (len(held), sum(held)) == (employees.count(), expected.count())
 

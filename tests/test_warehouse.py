@@ -54,6 +54,34 @@ def test_an_upsert_rewrites_only_the_files_it_touches(warehouse):
     assert (2, "old") in rows(before)
 
 
+def test_a_large_table_is_searched_only_within_the_range_of_the_keys(spark, warehouse):
+    files = 2 * spark.sparkContext.defaultParallelism + 1
+    table = spark.range(0, 1000, 1, files).selectExpr("nullif(int(id), 999) AS id", "'old' AS note")
+    news = frame(SCHEMA, (10, "new"), (20, "new"), (None, "new"))
+    with warehouse.run() as run:
+        run.replace("a", table)
+        found = run.read_matching("a", news.select("id"))
+        run.upsert("a", news, ["id"])
+    assert column(found, "id") == [None, 10, 20]
+    assert "LessThanOrEqual(id,20)" in found._jdf.queryExecution().executedPlan().toString()
+    assert rows(warehouse.read("a").groupBy("note").count()) == [("new", 3), ("old", 997)]
+
+
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(warehouse):
+    with warehouse.run() as run:
+        run.replace("tidy", frame(SCHEMA, (0, "x")))
+        for number in range(3):
+            run.append("scattered", frame(SCHEMA, (number, "x")))
+    pieces = warehouse.locations("scattered")
+    assert warehouse.unused_folders() == []
+
+    assert warehouse.compact(most_parts=2) == ["scattered"]
+    assert len(warehouse.locations("scattered")) == 1
+    assert column(warehouse.read("scattered"), "id") == [0, 1, 2]
+    assert warehouse.unused_folders() == sorted(pieces)
+    assert all(Path(piece).exists() for piece in pieces)
+
+
 def test_routed_tables_keep_their_own_columns_and_may_be_empty(warehouse):
     routes = {
         "small": Route(F.col("id") < 3, ["id"]),
