@@ -73,7 +73,8 @@ def dangling_grants(statements: DataFrame) -> DataFrame:
         statements.where("verb IN ('GRANT_ROLE', 'GRANT_PRIVILEGE')")
         .selectExpr(
             "seq",
-            f"""stack(2, 'OBJECT', {target_kind}, object_name, 'GRANTEE', grantee_kind, grantee_name)
+            f"""stack(2, 'OBJECT', {target_kind}, object_name,
+                         'GRANTEE', grantee_kind, grantee_name)
                 AS (named_as, object_kind, object_name)""",
         )
         .dropna()

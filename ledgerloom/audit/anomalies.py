@@ -76,7 +76,9 @@ def unusual_changes(changes: DataFrame, min_score: float = 7.0) -> DataFrame:
             F.count("*").alias("author_changes"), F.count_if("flagged").alias("author_flagged")
         ),
     )
-    rates = authors.groupBy("trail").agg(F.expr("sum(author_flagged) / sum(author_changes) AS rate"))
+    rates = authors.groupBy("trail").agg(
+        F.expr("sum(author_flagged) / sum(author_changes) AS rate")
+    )
     suspects = lookup(authors.where("author_flagged > 0"), rates, "trail").selectExpr(
         "*", "(author_flagged - rate * author_changes) / sqrt(rate * author_changes + 1) AS excess"
     )

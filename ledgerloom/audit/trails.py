@@ -32,7 +32,8 @@ def all_changes(salary: DataFrame, stock: DataFrame, marks: DataFrame) -> DataFr
 
 def audit_activity(changes: DataFrame) -> DataFrame:
     """Who changed how much in each trail and month, and in which direction."""
-    return changes.groupBy("trail", "changed_by", month_of("change_date").alias("change_month")).agg(
+    month = month_of("change_date").alias("change_month")
+    return changes.groupBy("trail", "changed_by", month).agg(
         F.expr("count(*) AS change_count"),
         F.expr("count(DISTINCT record_id) AS records_touched"),
         F.expr("count_if(new_value > old_value) AS raised"),

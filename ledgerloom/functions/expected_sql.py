@@ -8,10 +8,12 @@ FULL_NAME = "concat(first_name, ' ', last_name)"
 
 
 def month_of(moment: str) -> str:
+    """The first day of the month."""
     return f"CAST(date_trunc('month', {moment}) AS DATE)"
 
 
 def report_date(moment: str) -> str:
+    """Like `05-MAR-2024`."""
     return f"upper(strftime({moment}, '%d-%b-%Y'))"
 
 
@@ -23,6 +25,7 @@ def rounded_mean(total: str, count: str) -> str:
 
 
 def short_number(number: str) -> str:
+    """A decimal without needless zeros."""
     digits = f"rtrim(trim(CAST(abs({number}) AS VARCHAR), '0'), '.')"
     return f"CASE sign({number}) WHEN 0 THEN '0' WHEN 1 THEN {digits} ELSE '-' || {digits} END"
 
@@ -52,5 +55,6 @@ FROM (
 
 
 def code_list(noun: str) -> str:
+    """The departments, categories or subjects."""
     return f"""SELECT code_id AS {noun}_id, code_name AS {noun}_name, max_marks
         FROM code_lists WHERE list_name = '{noun.upper()}'"""

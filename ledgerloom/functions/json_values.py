@@ -1,6 +1,6 @@
 """Typed values from the top-level keys of a JSON line.
 
-The SQL expressions read two columns: `raw_data`, the line's text, and `document`, its parsed variant.
+The SQL expressions read two columns: `raw_data`, the line's text, and `document`, its variant.
 Keys are case-sensitive. A missing key, a JSON null and an unreadable value all give null; an
 unreadable value is the one for which `field_text` is not null.
 

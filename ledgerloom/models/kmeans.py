@@ -40,5 +40,5 @@ def with_nearest_centre(points: DataFrame, centres: list[list[float]], name: str
         return points.withColumn(name, F.lit(None).cast("int"))
     listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
     squares = " + ".join(f"pow(point[{n}] - centre[{n}], 2)" for n in range(len(centres[0])))
-    ranked = f"transform(array({listed}), (centre, n) -> struct({squares} AS distance, n AS number))"
+    ranked = f"transform(array({listed}), (centre, number) -> struct({squares}, number))"
     return opaque(points, "point").selectExpr("*", f"array_min({ranked}).number AS {name}")

@@ -18,6 +18,8 @@ _DECIMALS = 6
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """A fitted model: its intercept, and a weight for each feature column."""
+
     intercept: float
     weights: Mapping[str, float]
 

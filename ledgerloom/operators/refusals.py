@@ -29,10 +29,12 @@ class Refused(Exception):
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The rows that passed, without `error_code`."""
     return checked.where("error_code IS NULL").drop("error_code")
 
 
 def refused(checked: DataFrame) -> DataFrame:
+    """The rows that did not pass, with their `error_code`."""
     return checked.where("error_code IS NOT NULL")
 
 

@@ -58,7 +58,8 @@ GROUP BY 1, 2, 3, 4, 5, employees.basic_salary
 """
 
 _BEFORE_AND_AFTER = f"""
-SELECT *, lag(new_salary, 1, basic_salary) OVER (PARTITION BY employee_id ORDER BY seq) AS old_salary
+SELECT *, lag(new_salary, 1, basic_salary) OVER (PARTITION BY employee_id ORDER BY seq)
+              AS old_salary
 FROM ({_CHANGES}) JOIN employees USING (employee_id)
 """
 
@@ -108,7 +109,8 @@ DEPARTMENT_REPORT_LINES = framed(
 )
 
 PAYROLL_COST_BY_MONTH = f"""
-SELECT department_id, pay_month, count(*) AS payslips, count(DISTINCT employee_id) AS employees_paid,
+SELECT department_id, pay_month, count(*) AS payslips,
+       count(DISTINCT employee_id) AS employees_paid,
        count(DISTINCT employee_id) FILTER (slips > 1) AS paid_repeatedly,
        count(*) - count(net_salary) AS null_net_payslips, sum(hra) AS hra_total,
        sum(bonus) AS bonus_total, sum(tax) AS tax_total, sum(net_salary) AS net_total

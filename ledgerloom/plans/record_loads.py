@@ -27,10 +27,12 @@ ROSTER_LISTING = "records.roster_listing"
 
 
 def table_name(spec: TableSpec) -> str:
+    """The table that holds the accepted rows."""
     return f"records.{spec.name}"
 
 
 def quarantine_name(spec: TableSpec) -> str:
+    """The table that holds the refused rows with their error codes."""
     return f"quarantine.{spec.name}"
 
 

@@ -77,6 +77,7 @@ FEEDS = (CUSTOMERS, TRANSACTIONS, PRODUCTS)
 
 
 def transaction_total() -> Column:
+    """The rounded quantity times the rounded price paid."""
     return (F.col("quantity") * F.col("unit_price")).cast(MONEY)
 
 
@@ -137,14 +138,17 @@ def stage(lines: DataFrame, feed: Feed, now: datetime | None = None) -> DataFram
 
 
 def stage_customers(lines: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Typed customers, one row per usable line."""
     return stage(lines, CUSTOMERS, now)
 
 
 def stage_transactions(lines: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Typed transaction lines, each with its `transaction_total`."""
     return stage(lines, TRANSACTIONS, now)
 
 
 def stage_products(lines: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Typed catalogue entries, one row per usable line."""
     return stage(lines, PRODUCTS, now)
 
 

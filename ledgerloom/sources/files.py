@@ -23,7 +23,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`read_lines` with `line_no`, from 1 in each file. Unlike plain reading, this shuffles."""
-    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+    split = "_metadata.file_path, _metadata.file_block_start"
+    position = f"struct({split}, monotonically_increasing_id())"
     lines = materialize(_lines(spark.read, folder, f"{position} AS position"))
     numbered = Ordering.fit(lines, ["position"], "file_name").number(lines, "line_no")
     return numbered.select("file_name", "line_no", "landed_at", "raw_data")

@@ -95,6 +95,6 @@ def test_a_grant_dangles_until_what_it_names_is_created(spark):
 
 
 def test_one_grant_of_a_circle_is_never_redundant(spark):
-    direct = frame("user_name string, role_name string", *(("u", role) for role in "ABC"), ("v", "C"))
+    direct = frame("user_name string, role_name string", *zip("uuuv", "ABCC"))
     edges = frame("role_name string, inherits string", ("A", "B"), ("B", "A"), ("B", "C"))
     assert rows(rights.redundant_role_grants(direct, edges)) == [("u", "B", "A"), ("u", "C", "A")]

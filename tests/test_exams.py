@@ -129,7 +129,8 @@ def test_later_runs_correct_stored_results_and_record_nothing_twice(warehouse, s
     post(5)
     post(5)
     stored = warehouse.read(job.RESULTS)
-    assert rows(stored, "result_id", "marks_obtained", "correction_count") == [(1, 45, 2), (2, 60, 0)]
+    corrected = rows(stored, "result_id", "marks_obtained", "correction_count")
+    assert corrected == [(1, 45, 2), (2, 60, 0)]
     audit = warehouse.read(job.GRADE_AUDIT)
     assert rows(audit, "audit_id", "old_marks", "new_marks") == [(1, 30, None), (2, None, 45)]
 

@@ -48,7 +48,14 @@ def test_prices():
 
 def test_short_numbers():
     short = formats.short_number(F.col("x"))
-    expected = {"72.50": "72.5", "100": "100", "0.5": ".5", "-0.5": "-.5", "0": "0", "10.05": "10.05"}
+    expected = {
+        "72.50": "72.5",
+        "100": "100",
+        "0.5": ".5",
+        "-0.5": "-.5",
+        "0": "0",
+        "10.05": "10.05",
+    }
     assert_formats("decimal(6,2)", short, expected)
     assert_formats("bigint", short, {0: "0", 100: "100", -20: "-20"})
 

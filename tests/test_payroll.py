@@ -20,7 +20,8 @@ def set_salary(employee, salary):
 
 
 def log(*calls):
-    return frame("payroll_requests", *((n, NOW, *call, "tester") for n, call in enumerate(calls, 1)))
+    numbered = enumerate(calls, 1)
+    return frame("payroll_requests", *((seq, NOW, *call, "tester") for seq, call in numbered))
 
 
 MONTH_END = [

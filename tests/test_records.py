@@ -67,7 +67,9 @@ def test_without_an_order_all_copies_of_a_key_are_refused():
 
 def test_a_second_master_load_adds_nothing(warehouse):
     code_lists = frame("code_lists", (1, "DEPARTMENT", "IT"), (2, "CATEGORY", "Tools"))
-    staff = frame("employees", (1, "Ada", None, 1), (2, "x" * 51, None, 2), (3, "Cy", None, 2), (4,))
+    staff = frame(
+        "employees", (1, "Ada", None, 1), (2, "x" * 51, None, 2), (3, "Cy", None, 2), (4,)
+    )
     outcomes = [
         loads.load_master_data(warehouse, code_lists, {"employees": staff}, "quarantine")
         for _ in range(2)

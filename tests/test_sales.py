@@ -100,7 +100,8 @@ def test_the_raw_load_accounts_for_every_line_and_keeps_unknown_keys(spark, sour
     assert rows(report) == [
         (feed, "week 1+%.json", len(DOCUMENTS[feed]), 2, 1) for feed in sorted(DOCUMENTS)
     ]
-    units = warehouse.read("raw.products").selectExpr("variant_get(document, '$.case.units', 'int')")
+    raw = warehouse.read("raw.products")
+    units = raw.selectExpr("variant_get(document, '$.case.units', 'int')")
     assert rows(units) == [(None,), (12,)]
     assert warehouse.read("raw.preview").count() == 5 + 5 + 2
 
@@ -149,7 +150,8 @@ def test_a_merge_continues_from_a_refresh(spark, source, warehouse):
 
 
 def test_the_latest_customer_version_wins_in_whatever_order_deliveries_come(warehouse):
-    old = landed([{"customer_id": 1, "name": "Old", "country": "IN"}, {}], "a", datetime(2023, 1, 1))
+    first_version = {"customer_id": 1, "name": "Old", "country": "IN"}
+    old = landed([first_version, {}], "a", datetime(2023, 1, 1))
     new = landed([{"customer_id": 1, "name": "Draft"}, {"customer_id": 1, "name": "New"}], "b")
     for delivery in (new, old, old):
         sales_deliveries.upsert_customers(warehouse, delivery)

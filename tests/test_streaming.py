@@ -73,7 +73,7 @@ def test_a_move_that_has_missed_its_turn_is_late(warehouse, deliver):
     products = frame("product_id bigint, quantity bigint", (1, 10), (2, 10))
 
     def post(*moves):
-        batch = frame("stock_moves", *((seq, NOW, product, "OUT", 1, "a") for seq, product in moves))
+        batch = frame("stock_moves", *((seq, NOW, item, "OUT", 1, "a") for seq, item in moves))
         stream = deliver("stock_moves", batch)
         stock.stock_ledger_stream(warehouse, products, stream).awaitTermination()
 
