@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graphs import cycles, reachable
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import fan_out, lookup, matching, without
 from ledgerloom.sources.scratch import materialize, materialize_all
 
 ALL_PRIVILEGES = "ALL PRIVILEGES"
@@ -83,7 +83,7 @@ def role_privileges(grants: DataFrame, objects: DataFrame) -> DataFrame:
 
 def effective_privileges(closure: DataFrame, grants: DataFrame, objects: DataFrame) -> DataFrame:
     """Every privilege each user has on each object, through any role they hold."""
-    held = closure.join(role_privileges(grants, objects), "role_name")
+    held = fan_out(closure, materialize(role_privileges(grants, objects)), "role_name")
     return held.select("user_name", *_RIGHT).distinct()
 
 
@@ -106,7 +106,7 @@ def table_readers(closure: DataFrame, grants: DataFrame, objects: DataFrame) ->
 
     schemas = named("SCHEMA", "schema_name", "database_name")
     held, covered, tables = materialize_all(
-        closure.select("user_name", "role_name").join(relevant, "role_name", "left_semi"),
+        matching(closure.select("user_name", "role_name"), relevant.select("role_name").distinct()),
         role_privileges(relevant, objects),
         named("TABLE", "table_name", "schema_name").join(schemas, "schema_name", "left"),
     )
@@ -143,7 +143,7 @@ def _stand_ins(held: DataFrame) -> DataFrame:
     unusual = held.groupBy("user_name").count().where(f"count > {_MOST_ROLES_COMPARED}")
     alone = lookup(held, unusual, "user_name").selectExpr("user_name", "role_name", "1L AS users")
     return (
-        held.join(unusual, "user_name", "left_anti")
+        without(held, unusual.select("user_name"))
         .groupBy("user_name")
         .agg(F.sort_array(F.collect_list("role_name")).alias("roles"))
         .groupBy("roles")

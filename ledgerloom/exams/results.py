@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import assign_keys
 from ledgerloom.operators.refusals import MISSING_PARENT, NOT_FOUND, OnError, accepted, enforce
 from ledgerloom.operators.updates import change_set, updated_table
@@ -58,7 +59,7 @@ def validate_submissions(
     """Add the subject's `max_marks` and an `error_code`. Null marks and a null student pass."""
     limits = subjects.selectExpr("subject_id", "max_marks", "true AS has_subject")
     enrolled = students.selectExpr("student_id", "true AS has_student")
-    joined = submitted.join(limits, "subject_id", "left").join(enrolled, "student_id", "left")
+    joined = lookup(submitted.join(limits, "subject_id", "left"), enrolled, "student_id", "left")
     return joined.selectExpr(
         *submitted.columns,
         "max_marks",

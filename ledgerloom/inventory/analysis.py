@@ -15,10 +15,33 @@ from ledgerloom.operators.ordering import Ordering, following, previous
 from ledgerloom.operators.refusals import accepted
 from ledgerloom.sources.scratch import materialize
 
+FLOW_KEY = ("hour_start", "category_id")
+
 _UNITS = "decimal(19,0)"
 _SKETCH_MERGE_TASKS = 256
 
 
+def hourly_flows(products: DataFrame, moves: DataFrame) -> DataFrame:
+    """The moves and units asked for per hour and category, whether or not stock sufficed."""
+    per_product = (
+        moves.where("movement_type IN ('IN', 'OUT')")
+        .withColumn("hour_start", F.window("ts", "1 hour").start)
+        .groupBy("hour_start", "product_id")
+        .agg(
+            F.expr("count(*) AS move_count"),
+            F.expr("sum(IF(movement_type = 'IN', nvl(quantity, 0), 0)) AS units_in"),
+            F.expr("sum(IF(movement_type = 'OUT', nvl(quantity, 0), 0)) AS units_out"),
+        )
+    )
+    return total_flows(per_product.join(products.select("product_id", "category_id"), "product_id"))
+
+
+def total_flows(flows: DataFrame) -> DataFrame:
+    """Add up partial `hourly_flows`."""
+    measures = ("move_count", "units_in", "units_out")
+    return flows.groupBy(*FLOW_KEY).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def stock_value_by_month(products: DataFrame, moves: DataFrame, ledger: DataFrame) -> DataFrame:
     """Flows and month-end stock per category, for every month in which a move was requested.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.balances import guarded_balances
+from ledgerloom.operators.barrier import opaque
 from ledgerloom.operators.ordering import Ordering, assign_keys, running_total
 from ledgerloom.operators.refusals import NOT_FOUND, accepted, enforce, refused
 from ledgerloom.operators.updates import updated_table
@@ -87,7 +88,7 @@ def _trial_balance(products: DataFrame, moves: DataFrame, how: str = "left") ->
     """Balances as if nothing were refused: a running sum, true up to a product's first refusal."""
     wide = f"decimal(28,{getattr(moves.schema['quantity'].dataType, 'scale', 0)})"
     openings = products.selectExpr("product_id", "quantity AS opening", "true AS known")
-    entries = moves.join(openings, "product_id", how).selectExpr(
+    entries = moves.join(opaque(openings, "product_id"), "product_id", how).selectExpr(
         "*", f"CAST({_SIGNED} AS {wide}) AS amount"
     )
     summed = Ordering.fit(moves, ["seq"], "product_id").scan(

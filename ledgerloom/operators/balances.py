@@ -55,13 +55,14 @@ def guarded_balances(
     )
     amount_type = entries.schema["amount"].dataType
     unit = 10 ** getattr(amount_type, "scale", 0)
-    entries = ordering.sliced(entries.withColumn("amount", (F.col("amount") * unit).cast("long")))
+    entries = entries.withColumn("amount", (F.col("amount") * unit).cast("long"))
+    sliced = ordering.sliced(entries)
     if ordering.cut_keys:
         restarts = _slice_openings(entries, ordering, order)
-        entries = entries.unionByName(restarts, allowMissingColumns=True)
+        sliced = sliced.unionByName(restarts, allowMissingColumns=True)
 
     # An opening has no position, so it sorts ahead of the changes in its slice.
-    arranged = entries.repartition(key, SLICE).sortWithinPartitions(key, SLICE, order).drop(SLICE)
+    arranged = sliced.repartition(key, SLICE).sortWithinPartitions(key, SLICE, order).drop(SLICE)
     result = arranged.drop("amount", "_opens").selectExpr(
         "*", "CAST(NULL AS boolean) AS has_account", "CAST(NULL AS bigint) AS balance"
     )
@@ -147,7 +148,7 @@ class _Slice:
 def _slice_openings(entries: DataFrame, ordering: Ordering, order: str) -> DataFrame:
     """One opening entry for every slice that follows a cut."""
     key = ordering.key
-    cut = entries.where(ordering.is_cut())
+    cut = ordering.sliced(entries.where(ordering.is_cut()))
     first_openings = dict(cut.where("_opens").select(key, "amount").collect())
     chains: dict[object, list[_Slice]] = {account: [] for account in first_openings}
     for number, account in enumerate(ordering.cut_keys):
@@ -174,7 +175,7 @@ def _slice_openings(entries: DataFrame, ordering: Ordering, order: str) -> DataF
                     piece.learn(guesses[piece.number], outcomes[piece.number])
     finally:
         amounts.unpersist()
-    schema = entries.select(key, SLICE, "amount").schema.toNullable()
+    schema = cut.select(key, SLICE, "amount").schema.toNullable()
     return entries.sparkSession.createDataFrame(openings, schema).withColumn("_opens", F.lit(True))
 
 

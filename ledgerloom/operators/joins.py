@@ -19,13 +19,27 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return opaque(rows.join(opaque(table, key), key, how), key)
 
 
+def fan_out(rows: DataFrame, table: DataFrame, key: str, block_rows: int = 128) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides.
+
+    Spark sizes tasks by their input, which says nothing about such a key's output. So the key's
+    rows in `table` are dealt into blocks, and its `rows` meet each block in a task of its own.
+    """
+    blocks = table.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    own_block = F.pmod(F.xxhash64(*table.columns), "_blocks")
+    every_block = F.expr("explode(sequence(0, _blocks - 1))")
+    dealt = lookup(table, blocks, key).select(*table.columns, own_block.alias("_block"))
+    copied = lookup(rows, blocks, key).select(*rows.columns, every_block.alias("_block"))
+    return copied.join(dealt, [key, "_block"]).drop("_block")
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of `keys` in all its columns. Nulls equal each other."""
+    """The rows that equal one of the distinct `keys` in all its columns, nulls included."""
     return _filter_by(rows, keys, "left_semi")
 
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal no row of `keys` in all its columns. Nulls equal each other."""
+    """The rows that equal none of the distinct `keys` in all its columns, nulls included."""
     return _filter_by(rows, keys, "left_anti")
 
 

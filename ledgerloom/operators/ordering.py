@@ -141,7 +141,8 @@ class Ordering:
                               WHEN {cut_key} <=> {key} THEN {cut} <= _position
                               ELSE {cut_key} IS NULL OR {cut_key} < {key} END"""
             rows = rows.withColumn(SLICE, F.expr(f"IF({passed}, {probe}, {SLICE})"))
-        return opaque(rows.drop("_cuts", "_position"), SLICE)
+        # Were the key left visible, later steps would make do with a partitioning by key alone.
+        return opaque(rows.drop("_cuts", "_position"), SLICE, *filter(None, [self.key]))
 
     def is_cut(self) -> Column:
         """Whether a row belongs to a group that has more than one slice."""
@@ -161,16 +162,15 @@ class Ordering:
         if not self.cut_keys:
             return rows.withColumns(local)
 
-        sliced = self.sliced(rows)
-        carried = self._carried(sliced, measures)
+        carried = self._carried(rows, measures)
         same_slice = " AND ".join(f"`{name}` <=> `_carried_{name}`" for name in group)
         combined = {
             name: measure.combine(F.col(name), F.col(f"_carried_{name}"))
             for name, measure in measures.items()
         }
-        # Without an explicit shuffle, input already partitioned by the key would stay as it is.
         return (
-            sliced.repartition(*group)
+            self.sliced(rows)
+            .repartition(*group)
             .withColumns(local)
             .join(F.broadcast(carried), F.expr(same_slice), "left")
             .withColumns(combined)
@@ -181,11 +181,11 @@ class Ordering:
         """Number the rows of each group consecutively from 1."""
         return self.scan(rows, **{name: running_total(F.lit(1))})
 
-    def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each slice of a cut group inherits from the others: at most two rows per cut."""
         position = self.position()
         summaries = (
-            sliced.where(self.is_cut())
+            self.sliced(rows.where(self.is_cut()))
             .groupBy(self.key, SLICE)
             .agg(*(m.summarize(m.value, position).alias(name) for name, m in measures.items()))
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.barrier import opaque
 from ledgerloom.operators.ordering import Ordering, previous
 
 
@@ -34,7 +35,7 @@ def change_set(
     The other columns of both frames are kept, so their names must differ.
     """
     hits = updates.withColumnRenamed(column, "new_value").join(
-        table.withColumnRenamed(column, "old_value"), key
+        opaque(table, key).withColumnRenamed(column, "old_value"), key
     )
     chained = Ordering.fit(updates, [order], key).scan(
         hits, _earlier=previous(F.struct("new_value"))

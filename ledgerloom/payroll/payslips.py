@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, without
 from ledgerloom.operators.ordering import Ordering, assign_keys, following, previous
 from ledgerloom.operators.refusals import NOT_FOUND, OnError, enforce
 
@@ -123,7 +123,7 @@ def payroll_replay(
 
 def reset_payslips(payslips: DataFrame, changes: DataFrame) -> DataFrame:
     """What is left of existing `payslips` once the salary `changes` have been made."""
-    return payslips.join(changes, "employee_id", "left_anti").select(*payslips.columns)
+    return without(payslips, changes.select("employee_id").dropna().distinct())
 
 
 def _pay_requests(requests: DataFrame) -> DataFrame:

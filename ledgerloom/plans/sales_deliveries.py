@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import NULL_KEY
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, without
 from ledgerloom.plans.sales_refresh import (
     FACT_SALES,
     LOADED_FILES,
@@ -42,10 +42,9 @@ def merge_delivery(
     in sales that had no match before.
     """
     with warehouse.run() as run:
-        new = {name: _not_loaded(run, LOADED_FILES, name, rows) for name, rows in delivery.items()}
+        new = _register(run, LOADED_FILES, delivery)
         for feed in FEEDS:
             store_staged(run, feed, new[feed.name], now, append=True)
-        run.append(LOADED_FILES, files_of(new))
 
         staged = read_staged(run)
         transactions = staged["transactions"]
@@ -59,8 +58,7 @@ def merge_delivery(
 def upsert_customers(warehouse: Warehouse, lines: DataFrame) -> None:
     """Keep one current row per customer. Bad lines and rows without an id are quarantined."""
     with warehouse.run() as run:
-        new = _not_loaded(run, CUSTOMER_FILES, CUSTOMERS.name, lines)
-        run.append(CUSTOMER_FILES, files_of({CUSTOMERS.name: new}))
+        new = _register(run, CUSTOMER_FILES, {CUSTOMERS.name: lines})[CUSTOMERS.name]
         reason = F.expr(f"coalesce(reason, IF(customer_id IS NULL, '{NULL_KEY}', NULL))")
         typed = staging.type_lines(new, CUSTOMERS).withColumn("reason", reason)
         typed = materialize(typed.drop("document"))
@@ -72,12 +70,16 @@ def upsert_customers(warehouse: Warehouse, lines: DataFrame) -> None:
         run.upsert(CURRENT_CUSTOMERS, latest, ["customer_id"])
 
 
-def _not_loaded(run: Run, register: str, feed: str, lines: DataFrame) -> DataFrame:
-    """The lines of those files that the table `register` does not list for the feed."""
-    if not run.has(register):
-        return lines
-    loaded = run.read(register).where(F.col("feed") == feed)
-    return lines.join(loaded, ["file_name", "landed_at"], "left_anti")
+def _register(run: Run, register: str, delivery: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Add the files that the table `register` does not list yet, and return their lines."""
+    files, new = files_of(delivery), dict(delivery)
+    if run.has(register):
+        loaded = run.read(register)
+        files = files.join(loaded, files.columns, "left_anti")
+        for feed, lines in delivery.items():
+            new[feed] = without(lines, loaded.where(F.col("feed") == feed).drop("feed"))
+    run.append(register, files)
+    return new
 
 
 def _touched_by(transactions: DataFrame, arrived: Mapping[str, DataFrame]) -> DataFrame:

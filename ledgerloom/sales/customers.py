@@ -33,7 +33,8 @@ def current_customers(customer_lines: DataFrame, stored: DataFrame | None = None
         F.struct(*ARRIVAL_ORDER).alias("arrival"),
     )
     if stored is not None:
-        versions = versions.unionByName(stored.join(versions, "customer_id", "left_semi"))
+        delivered = versions.select("customer_id").distinct()
+        versions = versions.unionByName(stored.join(delivered, "customer_id", "left_semi"))
     merged = versions.groupBy("customer_id").agg(
         F.max_by(F.struct(*CUSTOMER_DETAILS), "arrival").alias("latest"),
         F.min("first_landed_at").alias("first_landed_at"),

@@ -39,16 +39,12 @@ def fact_sales(transactions: DataFrame, customers: DataFrame, products: DataFram
     )
     countries = customers.groupBy("customer_id", "country").agg(F.count("*").alias("customers"))
     categories = products.groupBy("product_id", "category").agg(F.count("*").alias("products"))
-    return (
-        sold.join(countries, "customer_id")
-        .join(categories, "product_id")
-        .selectExpr(
-            "transaction_date AS sales_date",
-            *FACT_KEY[1:],
-            "CAST(quantity * (customers * products) AS bigint) AS quantity_sold",
-            f"CAST(total * (customers * products) AS {MONEY}) AS total_sales",
-            "transaction_count",
-        )
+    return lookup(sold.join(countries, "customer_id"), categories, "product_id").selectExpr(
+        "transaction_date AS sales_date",
+        *FACT_KEY[1:],
+        "CAST(quantity * (customers * products) AS bigint) AS quantity_sold",
+        f"CAST(total * (customers * products) AS {MONEY}) AS total_sales",
+        "transaction_count",
     )
 
 

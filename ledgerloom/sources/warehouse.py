@@ -140,7 +140,7 @@ class Run:
         return _scan(self._warehouse, table)
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """The table's rows that equal a row of `keys` in all its columns."""
+        """The table's rows that equal one of the distinct `keys` in all its columns."""
         return matching(_narrowed(self.read(name), keys), keys)
 
     def read_appended(self, name: str) -> DataFrame:
@@ -164,7 +164,7 @@ class Run:
         self._change(name, lambda current: _combined(current, added.result()))
 
     def delete(self, name: str, keys: DataFrame) -> None:
-        """Drop the stored rows that equal a row of `keys` in all its columns."""
+        """Drop the stored rows that equal one of the distinct `keys` in all its columns."""
         if self.has(name):
             self._change(name, lambda current: self._without(name, current, keys))
 

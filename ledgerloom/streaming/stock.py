@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.inventory.analysis import FLOW_KEY, hourly_flows, total_flows
 from ledgerloom.inventory.ledger import stock_ledger_quarantine
 from ledgerloom.operators.refusals import LATE, NOT_FOUND
 from ledgerloom.plans.steps import carried_over
@@ -83,21 +84,16 @@ def stock_flow_stream(
 ) -> StreamingQuery:
     """Keep the requested flows per category and hour of event time current.
 
-    There is no watermark: a caller's clock can be weeks behind, and its moves still count.
+    There is no watermark: a caller's clock can be weeks behind, and its moves still count. Each
+    batch is added to the stored hours it touches, so no hour has to stay in stream state for ever.
     """
-    flows = (
-        moves.where("movement_type IN ('IN', 'OUT')")
-        .join(products.select("product_id", "category_id"), "product_id")
-        .withColumn("hour_start", F.window("ts", "1 hour").start)
-        .groupBy("hour_start", "category_id")
-        .agg(
-            F.expr("count(*) AS move_count"),
-            F.expr("nvl(sum(IF(movement_type = 'IN', quantity, 0)), 0) AS units_in"),
-            F.expr("nvl(sum(IF(movement_type = 'OUT', quantity, 0)), 0) AS units_out"),
-        )
-    )
-
-    def apply_batch(run: Run, changed: DataFrame) -> None:
-        run.upsert(HOURLY_FLOWS, changed, ["hour_start", "category_id"])
 
-    return follow(flows, warehouse, "stock_flows", apply_batch, every, output_mode="update")
+    def apply_batch(run: Run, batch: DataFrame) -> None:
+        flows = hourly_flows(products, batch)
+        if run.has(HOURLY_FLOWS):
+            flows = materialize(flows)
+            so_far = run.read_matching(HOURLY_FLOWS, flows.select(*FLOW_KEY))
+            flows = total_flows(flows.unionByName(so_far))
+        run.upsert(HOURLY_FLOWS, flows, FLOW_KEY)
+
+    return follow(moves, warehouse, "stock_flows", apply_batch, every)
