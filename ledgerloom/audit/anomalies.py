@@ -92,11 +92,19 @@ def unusual_changes(changes: DataFrame, min_score: float = 7.0) -> DataFrame:
 def _with_size(changes: DataFrame) -> DataFrame:
     """Add `size`: relative for salaries, absolute for marks, and for stock against the product."""
     stepped = changes.selectExpr("*", "double(new_value - old_value) AS step").selectExpr(
-        "*", "log1p(abs(step)) AS bulk", "struct(trail, record_id, step > 0 AS rises) AS habit"
+        "*", "log1p(abs(step)) AS bulk"
     )
-    habits = stepped.where("trail = 'stock'").groupBy("habit").agg(F.avg("bulk").alias("usual"))
-    return lookup(stepped, habits, "habit", "left").selectExpr(
+    habits = (
+        stepped.where("trail = 'stock'")
+        .groupBy("record_id")
+        .agg(
+            F.expr("avg(bulk) FILTER (WHERE step > 0) AS usual_rise"),
+            F.expr("avg(bulk) FILTER (WHERE step <= 0) AS usual_fall"),
+        )
+    )
+    return lookup(stepped, materialize(habits), "record_id", "left").selectExpr(
         *changes.columns,
         """round(CASE trail WHEN 'salary' THEN asinh(new_value) - asinh(old_value)
-                            WHEN 'stock' THEN bulk - usual ELSE step END, 3) AS size""",
+                            WHEN 'stock' THEN bulk - IF(step > 0, usual_rise, usual_fall)
+                            ELSE step END, 3) AS size""",
     )

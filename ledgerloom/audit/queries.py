@@ -44,7 +44,8 @@ def audit_activity(spark: SparkSession, folder: str) -> DataFrame:
     table = partial(read_table, spark, folder)
     subjects, students, exam_log = exam_inputs(spark, folder)
     raises = salaries.salary_changes(table("payroll_requests"))
-    entries = ledger.stock_ledger_quarantine(table("stock_products"), table("stock_moves"))
+    products, moves = table("stock_products"), table("stock_moves")
+    entries = ledger.stock_ledger_quarantine(products, moves, carry=["ts", "actor"])
     recorded = results.new_results(subjects, students, exam_log)
     changes = trails.all_changes(
         salaries.salary_audit(table("employees"), raises),
@@ -57,7 +58,8 @@ def audit_activity(spark: SparkSession, folder: str) -> DataFrame:
 def audit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Unusual salary, stock and marks changes, ranked, with the standing of their authors."""
     audits = (partial(audit, spark, folder) for audit in (salary_audit, stock_audit, grade_audit))
-    return anomalies.unusual_changes(trails.all_changes(*together(spark, *audits)))
+    changes = trails.all_changes(*together(spark, *audits))
+    return anomalies.unusual_changes(changes.drop("direction"))
 
 
 def repeated_calls(spark: SparkSession, folder: str) -> DataFrame:

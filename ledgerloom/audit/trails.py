@@ -10,7 +10,7 @@ from ledgerloom.operators.summaries import labelled
 
 
 def all_changes(salary: DataFrame, stock: DataFrame, marks: DataFrame) -> DataFrame:
-    """`trail, record_id, old_value, new_value, change_date, changed_by`, and any `audit_id`."""
+    """The rows of all three trails. `direction` is the sign of a change, and null if a value is."""
 
     def shaped(audit: DataFrame, record: str, value: str) -> DataFrame:
         return audit.selectExpr(
@@ -18,6 +18,7 @@ def all_changes(salary: DataFrame, stock: DataFrame, marks: DataFrame) -> DataFr
             f"{record} AS record_id",
             f"CAST(old_{value} AS decimal(21,2)) AS old_value",
             f"CAST(new_{value} AS decimal(21,2)) AS new_value",
+            f"sign(new_{value} - old_{value}) AS direction",
             "change_date",
             "changed_by",
         )
@@ -36,8 +37,8 @@ def audit_activity(changes: DataFrame) -> DataFrame:
     return changes.groupBy("trail", "changed_by", month).agg(
         F.expr("count(*) AS change_count"),
         F.expr("count(DISTINCT record_id) AS records_touched"),
-        F.expr("count_if(new_value > old_value) AS raised"),
-        F.expr("count_if(new_value < old_value) AS lowered"),
-        F.expr("count_if(new_value = old_value) AS unchanged"),
-        F.expr("count_if(new_value IS NULL OR old_value IS NULL) AS with_null"),
+        F.expr("count_if(direction > 0) AS raised"),
+        F.expr("count_if(direction < 0) AS lowered"),
+        F.expr("count_if(direction = 0) AS unchanged"),
+        F.expr("count_if(direction IS NULL) AS with_null"),
     )

@@ -43,7 +43,8 @@ def with_document(lines: DataFrame, unless: str = "false") -> DataFrame:
     closing brace ends the line. Any other line is parsed as the head of an array that ends in the
     line's own hash, which comes second only if nothing else does.
     """
-    is_flat = "raw_data LIKE '{%}' AND NOT contains(left(raw_data, length(raw_data) - 1), '}')"
+    before_brace = "octet_length(substring_index(raw_data, '}', 1))"
+    is_flat = f"startswith(raw_data, '{{') AND {before_brace} + 1 = octet_length(raw_data)"
     sealed = "concat('[', raw_data, ',', _seal, ']')"
     return (
         lines.selectExpr("*", f"IF({unless} OR {is_flat}, NULL, xxhash64(raw_data)) AS _seal")
@@ -75,7 +76,8 @@ def regular_texts(fields: Mapping[str, str], pieces: str) -> dict[str, str]:
             place += 4
         else:
             end = "}" if len(texts) == len(fields) - 1 else ","
-            texts[key] = f"substring_index(substr(get({pieces}, {place + 2}), 2), '{end}', 1)"
+            after_colon = f"substring_index(get({pieces}, {place + 2}), ':', -1)"
+            texts[key] = f"substring_index({after_colon}, '{end}', 1)"
             place += 2
     return texts
 

@@ -6,6 +6,8 @@ one reverses the direction, and a null one passes and leaves the balance null fo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,23 +40,24 @@ def stock_status(products: DataFrame, low_level: int = LOW_STOCK_LEVEL) -> DataF
     return products.selectExpr("product_id", "quantity", f"{status} AS stock_status")
 
 
-def stock_ledger_quarantine(products: DataFrame, moves: DataFrame) -> DataFrame:
+def stock_ledger_quarantine(
+    products: DataFrame, moves: DataFrame, carry: Sequence[str] | None = None
+) -> DataFrame:
     """Every move with `old_quantity`, `new_quantity` and `error_code`, each judged on its own.
 
-    A refused move leaves the balance as it was for the next one.
+    A refused move leaves the balance as it was for the next one. Spark cannot prune columns through
+    that fold, so `carry` may name the only ones to keep besides `seq` and `product_id`.
     """
+    kept = moves.columns if carry is None else ["seq", "product_id", *carry]
     balances = guarded_balances(
-        moves.selectExpr("*", f"{_SIGNED} AS amount"),
+        moves.selectExpr(*kept, f"{_SIGNED} AS amount", f"{_BAD_TYPE} AS has_bad_type"),
         products.selectExpr("product_id", "quantity AS amount"),
         "product_id",
     )
-    judged = balances.selectExpr(
-        "*",
-        f"{_SIGNED} AS amount",
-        _error_code("has_account", "(balance < 0 AND amount < 0) OR balance + amount < 0"),
-    )
+    overdrawn = "(balance < 0 AND amount < 0) OR balance + amount < 0"
+    judged = balances.selectExpr("*", _error_code("has_account", "has_bad_type", overdrawn))
     return judged.selectExpr(
-        *moves.columns,
+        *kept,
         "balance AS old_quantity",
         "IF(error_code IS NULL, balance + amount, balance) AS new_quantity",
         "error_code",
@@ -73,6 +76,8 @@ def failed_blocks(products: DataFrame, moves: DataFrame) -> DataFrame:
     """Each product whose moves cannot all be posted, with the first one that is refused."""
     return (
         refused(_trial_balance(products, moves))
+        .groupBy("product_id", "error_code")
+        .agg(F.min("seq").alias("seq"))
         .groupBy("product_id")
         .agg(F.min("seq").alias("seq"), F.min_by("error_code", "seq").alias("error_code"))
     )
@@ -100,7 +105,7 @@ def _trial_balance(products: DataFrame, moves: DataFrame, how: str = "left") ->
         *moves.columns,
         "IF(nulls = int(amount IS NULL), opening + net - nvl(amount, 0), NULL) AS old_quantity",
         "IF(nulls = 0, opening + net, NULL) AS new_quantity",
-        _error_code("known IS NOT NULL", "new_quantity < 0"),
+        _error_code("known IS NOT NULL", _BAD_TYPE, "new_quantity < 0"),
     )
 
 
@@ -110,9 +115,9 @@ def _posted(trial: DataFrame, products: DataFrame, moves: DataFrame) -> DataFram
     return trial.select(*moves.columns, *balances)
 
 
-def _error_code(known: str, overdrawn: str) -> str:
+def _error_code(known: str, bad_type: str, overdrawn: str) -> str:
     return f"""CASE WHEN NOT ({known}) THEN '{NOT_FOUND}'
-                    WHEN {_BAD_TYPE} THEN '{BAD_MOVEMENT_TYPE}'
+                    WHEN {bad_type} THEN '{BAD_MOVEMENT_TYPE}'
                     WHEN {overdrawn} THEN '{INSUFFICIENT_STOCK}' END AS error_code"""
 
 

@@ -16,6 +16,8 @@ from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.warehouse import Warehouse, stored
 
+_AS_REQUESTED = ("ts", "movement_type", "quantity")
+
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "stock_products"), read_table(spark, folder, "stock_moves")
@@ -25,10 +27,8 @@ def _categories(spark: SparkSession, folder: str) -> DataFrame:
     return tables.categories(read_table(spark, folder, "code_lists"))
 
 
-def _ledger(spark: SparkSession, folder: str, *unused: str) -> DataFrame:
-    """Spark cannot prune columns through the fold, so `unused` ones are dropped before it."""
-    products, moves = _inputs(spark, folder)
-    return ledger.stock_ledger_quarantine(products, moves.drop(*unused))
+def _ledger(spark: SparkSession, folder: str, *carry: str) -> DataFrame:
+    return ledger.stock_ledger_quarantine(*_inputs(spark, folder), carry)
 
 
 def stock_posting(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,19 +53,21 @@ def stock_ledger_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_ledger_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every move with its balances, and its error code if it was refused."""
-    return stored_outcomes(_ledger(spark, folder, "actor"), "inventory.ledger", job.QUARANTINE)
+    products, moves = _inputs(spark, folder)
+    entries = ledger.stock_ledger_quarantine(products, moves.drop("actor"))
+    return stored_outcomes(entries, "inventory.ledger", job.QUARANTINE)
 
 
 def closing_stock(spark: SparkSession, folder: str) -> DataFrame:
     """The products after all moves."""
     products = read_table(spark, folder, "stock_products")
-    return ledger.closing_stock(products, _ledger(spark, folder, "ts", "actor"))
+    return ledger.closing_stock(products, _ledger(spark, folder))
 
 
 def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered journal of accepted moves."""
     moves = read_table(spark, folder, "stock_moves")
-    entries = _ledger(spark, folder, "actor").drop("old_quantity", "new_quantity")
+    entries = _ledger(spark, folder, *_AS_REQUESTED).drop("old_quantity", "new_quantity")
     warehouse = Warehouse.temporary(spark)
     with warehouse.run() as run:
         run.append(job.JOURNAL, ledger.stock_movements(ledger.number_postings(entries, moves)))
@@ -76,14 +78,14 @@ def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The old and new quantity, time and author of every accepted move."""
-    entries = _ledger(spark, folder).drop("movement_type", "quantity")
+    entries = _ledger(spark, folder, "ts", "actor")
     postings = ledger.number_postings(entries, read_table(spark, folder, "stock_moves"))
     return stored(job.STOCK_AUDIT, ledger.stock_audit(postings))
 
 
 def low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted move that ends under the low-stock level."""
-    return ledger.low_stock_alerts(_ledger(spark, folder, "actor"))
+    return ledger.low_stock_alerts(_ledger(spark, folder, "ts"))
 
 
 def category_stock_report(
@@ -105,17 +107,18 @@ def category_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly flows and month-end value per category."""
-    return analysis.stock_value_by_month(*_inputs(spark, folder), _ledger(spark, folder, "actor"))
+    entries = _ledger(spark, folder, *_AS_REQUESTED)
+    return analysis.stock_value_by_month(*_inputs(spark, folder), entries)
 
 
 def low_stock_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Every stretch in which a product stayed low."""
-    return analysis.low_stock_spells(_ledger(spark, folder, "actor"))
+    return analysis.low_stock_spells(_ledger(spark, folder, "ts"))
 
 
 def reorder_list(spark: SparkSession, folder: str) -> DataFrame:
     """What to order so that no product runs low in the next thirty days."""
-    return analysis.reorder_list(_ledger(spark, folder, "actor"), REPORTING_TIME)
+    return analysis.reorder_list(_ledger(spark, folder, *_AS_REQUESTED), REPORTING_TIME)
 
 
 def busiest_products_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,13 +46,13 @@ def guarded_balances(
 
     `changes` has a signed `amount`; `accounts` has one `amount` per key, its opening balance.
     Amounts are integers or decimals of up to 18 digits. A null amount makes the balance null for
-    good. Changes without an account get a null balance.
+    good. Changes without an account get a null balance. `order` must not be null.
     """
     ordering = Ordering.fit(changes, [order], key)
-    openings = accounts.select(key, "amount", F.lit(True).alias("_opens"))
-    entries = changes.withColumn("_opens", F.lit(False)).unionByName(
-        openings, allowMissingColumns=True
-    )
+    # An opening is an entry without a position, so it sorts ahead of the changes in its slice.
+    position = F.coalesce(order, F.raise_error(f"A change has no {order}."))
+    placed = changes.withColumn(order, position)
+    entries = placed.unionByName(accounts.select(key, "amount"), allowMissingColumns=True)
     amount_type = entries.schema["amount"].dataType
     unit = 10 ** getattr(amount_type, "scale", 0)
     entries = entries.withColumn("amount", (F.col("amount") * unit).cast("long"))
@@ -61,22 +61,21 @@ def guarded_balances(
         restarts = _slice_openings(entries, ordering, order)
         sliced = sliced.unionByName(restarts, allowMissingColumns=True)
 
-    # An opening has no position, so it sorts ahead of the changes in its slice.
     arranged = sliced.repartition(key, SLICE).sortWithinPartitions(key, SLICE, order).drop(SLICE)
-    result = arranged.drop("amount", "_opens").selectExpr(
+    result = arranged.selectExpr(
         "*", "CAST(NULL AS boolean) AS has_account", "CAST(NULL AS bigint) AS balance"
     )
-    folded = arranged.mapInArrow(partial(_fold, key), result.schema)
+    folded = arranged.mapInArrow(partial(_fold, key, order), result.schema)
     if unit == 1:
         return folded
     balance = F.col("balance").cast("decimal(19,0)") / unit
     return folded.withColumn("balance", balance.cast(f"decimal(19,{amount_type.scale})"))
 
 
-def _fold(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fold(key: str, order: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     balance, account = None, None
     for batch in batches:
-        opens = batch["_opens"]
+        opens = batch[order].is_null()
         accounts = pc.fill_null_forward(pc.if_else(opens, batch[key], None)).fill_null(account)
         account = accounts[-1]
         has_account = pc.equal(accounts, batch[key]).fill_null(False)
@@ -89,8 +88,7 @@ def _fold(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             elif balance is not None and balance + amount >= 0:
                 balance += amount
         yield (
-            batch.drop_columns(["amount", "_opens"])
-            .append_column("has_account", has_account)
+            batch.append_column("has_account", has_account)
             .append_column("balance", pc.if_else(has_account, pa.array(before, pa.int64()), None))
             .filter(pc.invert(opens))
         )
@@ -149,7 +147,7 @@ def _slice_openings(entries: DataFrame, ordering: Ordering, order: str) -> DataF
     """One opening entry for every slice that follows a cut."""
     key = ordering.key
     cut = ordering.sliced(entries.where(ordering.is_cut()))
-    first_openings = dict(cut.where("_opens").select(key, "amount").collect())
+    first_openings = dict(cut.where(F.isnull(order)).select(key, "amount").collect())
     chains: dict[object, list[_Slice]] = {account: [] for account in first_openings}
     for number, account in enumerate(ordering.cut_keys):
         if account in chains:
@@ -157,7 +155,7 @@ def _slice_openings(entries: DataFrame, ordering: Ordering, order: str) -> DataF
 
     precedes_cut = F.get(ordering.cuts, F.col(SLICE))["key"] == F.col(key)
     amounts = (
-        cut.where(precedes_cut & ~F.col("_opens"))
+        cut.where(precedes_cut & F.isnotnull(order))
         .repartitionById(len(ordering.cut_keys), SLICE)
         .sortWithinPartitions(SLICE, order)
         .select(SLICE, "amount")
@@ -176,7 +174,7 @@ def _slice_openings(entries: DataFrame, ordering: Ordering, order: str) -> DataF
     finally:
         amounts.unpersist()
     schema = cut.select(key, SLICE, "amount").schema.toNullable()
-    return entries.sparkSession.createDataFrame(openings, schema).withColumn("_opens", F.lit(True))
+    return entries.sparkSession.createDataFrame(openings, schema)
 
 
 def _follow_chains(

@@ -17,7 +17,7 @@ from ledgerloom.functions import json_values
 from ledgerloom.functions.amounts import MONEY
 from ledgerloom.functions.dates import wall_clock
 from ledgerloom.operators.barrier import opaque
-from ledgerloom.operators.summaries import labelled, null_key_count, row_counts
+from ledgerloom.operators.summaries import labelled, row_counts
 
 BLANK = "BLANK"
 MALFORMED = "MALFORMED"
@@ -174,12 +174,14 @@ def rejected_lines(typed: Mapping[str, DataFrame]) -> DataFrame:
 
 def staging_checks(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per staging table, and transactions without a customer. The checks block nothing."""
-    anonymous = null_key_count(staged[TRANSACTIONS.name], "customer_id")
-    checks = {
-        "row_count": row_counts(staged),
-        "null_customer_id": labelled({TRANSACTIONS.name: anonymous}, "table_name"),
-    }
-    return labelled(checks, "check_name")
+    # Both checks of the largest table come from one pass over it.
+    on_transactions = staged[TRANSACTIONS.name].selectExpr(
+        f"'{TRANSACTIONS.name}' AS table_name",
+        """stack(2, 'row_count', count(*), 'null_customer_id', count_if(customer_id IS NULL))
+           AS (check_name, row_count)""",
+    )
+    others = {name: rows for name, rows in staged.items() if name != TRANSACTIONS.name}
+    return labelled({"row_count": row_counts(others)}, "check_name").unionByName(on_transactions)
 
 
 def key_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from ledgerloom.operators.ordering import Ordering
 from ledgerloom.sources.scratch import materialize
 
 _PARTS_PREFIX = "file_name="
+_BINARY_BYTES_PER_TASK = 32 * 2**20
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,4 +58,8 @@ def _unescaped(sql: str) -> str:
 def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
     """One `file_name, content` row per non-empty file directly inside `folder`."""
     files = spark.read.format("binaryFile").load(folder).where("length > 0")
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    # Spark gives a task a few dozen files however small, and each task would write a tiny part.
+    size = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, size // _BINARY_BYTES_PER_TASK)
+    named = files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    return named.coalesce(tasks)

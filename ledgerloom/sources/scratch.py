@@ -61,9 +61,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and return them as a scan, in `spark` if another session is given."""
-    spark = spark or rows.sparkSession
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and return them as a scan."""
+    spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

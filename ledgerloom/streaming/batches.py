@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.sources.scratch import materialize, scratch_scope
+from ledgerloom.sources.scratch import scratch_scope
 from ledgerloom.sources.warehouse import Run, Warehouse
 
 
@@ -28,11 +28,12 @@ def follow(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark), warehouse.run() as run:
-            # Even a repeated batch is computed, because that is what commits Spark's own state.
-            rows = materialize(batch, spark)
             if batch_id > run.counters.get(counter, -1):
-                apply_batch(run, rows)
+                apply_batch(run, batch)
                 run.counters[counter] = batch_id
+            else:
+                # Even a repeated batch is computed, because that commits Spark's own state.
+                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

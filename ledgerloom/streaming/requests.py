@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.operators.refusals import LATE
 from ledgerloom.plans import exam_processing, payroll_cycle
 from ledgerloom.plans.steps import is_pending
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Run, Warehouse
 from ledgerloom.streaming.batches import follow
 
@@ -25,7 +26,7 @@ def payroll_stream(
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
         _quarantine_late(run, batch, payroll_cycle.LOG, payroll_cycle.QUARANTINE)
-        payroll_cycle.post_payroll(run, employees, batch, "quarantine")
+        payroll_cycle.post_payroll(run, employees, materialize(batch), "quarantine")
 
     return follow(requests, warehouse, "payroll", apply_batch, every)
 
@@ -41,7 +42,7 @@ def exam_results_stream(
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
         _quarantine_late(run, batch, exam_processing.LOG, exam_processing.QUARANTINE)
-        exam_processing.post_exams(run, subjects, students, batch, "quarantine")
+        exam_processing.post_exams(run, subjects, students, materialize(batch), "quarantine")
 
     return follow(requests, warehouse, "exam_results", apply_batch, every)
 

@@ -28,7 +28,8 @@ def load_json_stream(warehouse: Warehouse, source: str, every: str | None = None
     """Append each file that arrives in a feed's folder under `source` to its raw table, once."""
     feeds = {feed.name: stream_lines(warehouse.spark, f"{source}/{feed.name}") for feed in FEEDS}
 
-    def apply_batch(run: Run, lines: DataFrame) -> None:
+    def apply_batch(run: Run, batch: DataFrame) -> None:
+        lines = materialize(batch)
         for feed in FEEDS:
             store_raw(run, feed, lines.where(F.col("feed") == feed.name).drop("feed"), append=True)
 
@@ -48,7 +49,8 @@ def daily_sales_stream(
     which day, of which a batch consults only the days it touches.
     """
 
-    def apply_batch(run: Run, typed: DataFrame) -> None:
+    def apply_batch(run: Run, batch: DataFrame) -> None:
+        typed = materialize(batch)
         run.append(DAILY_SALES_QUARANTINE, _rejected(typed))
         sales = typed.where("rejected IS NULL")
         visits = materialize(
@@ -99,7 +101,7 @@ def transaction_dedup_stream(
     )
 
     def apply_batch(run: Run, touched: DataFrame) -> None:
-        new = touched.where("is_new")
+        new = materialize(touched.where("is_new"))
         total = staging.transaction_total().alias("transaction_total")
         good = new.where("rejected IS NULL")
         run.append(UNIQUE_TRANSACTIONS, good.select(*TRANSACTIONS.fields, total, "first_landed_at"))
