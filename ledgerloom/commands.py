@@ -14,7 +14,6 @@ from ledgerloom.plans.access_setup import run_access_setup
 from ledgerloom.plans.exam_processing import run_exam_processing
 from ledgerloom.plans.payroll_cycle import run_payroll_cycle
 from ledgerloom.plans.stock_posting import run_stock_posting
-from ledgerloom.sales.staging import FEEDS
 from ledgerloom.sources import files
 from ledgerloom.sources.tables import InputFolder, stream_table
 from ledgerloom.sources.warehouse import Warehouse
@@ -26,11 +25,9 @@ def refresh_sales(source: str, warehouse: Warehouse, run_time: datetime | None)
     sales_refresh.refresh_sales(warehouse.spark, source, warehouse.root, run_time).show()
 
 
-def merge_sales(source: str, warehouse: Warehouse, run_time: datetime | None) -> None:
+def merge_sales(source: str, warehouse: Warehouse, every: str | None) -> None:
     """Merge feed files that are not loaded yet into the sales fact table."""
-    folders = {feed.name: f"{source}/{feed.name}" for feed in FEEDS}
-    delivery = {name: files.read_lines(warehouse.spark, path) for name, path in folders.items()}
-    sales_deliveries.merge_delivery(warehouse, delivery, run_time)
+    sales.sales_merge_stream(warehouse, source, every).awaitTermination()
 
 
 def upsert_customers(source: str, warehouse: Warehouse) -> None:

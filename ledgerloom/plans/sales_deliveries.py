@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import NULL_KEY
-from ledgerloom.operators.joins import lookup, without
+from ledgerloom.operators.joins import lookup, matching, within_range, without
 from ledgerloom.plans.sales_refresh import (
     FACT_SALES,
     LOADED_FILES,
+    by_day,
     files_of,
     read_staged,
     store_staged,
@@ -35,24 +36,27 @@ CUSTOMER_QUARANTINE = "quarantine.current_customers"
 def merge_delivery(
     warehouse: Warehouse, delivery: Mapping[str, DataFrame], now: datetime | None = None
 ) -> None:
+    """Publish one delivery, which maps each feed's name to its lines."""
+    with warehouse.run() as run:
+        post_delivery(run, delivery, now)
+
+
+def post_delivery(run: Run, delivery: Mapping[str, DataFrame], now: datetime | None) -> None:
     """Append each feed's lines to staging and bring the stored fact table up to date.
 
     Only the facts that the delivery touches are recomputed. They are rebuilt from all their staged
     transactions, which keeps distinct counts exact and lets a late customer or product row bring
     in sales that had no match before.
     """
-    with warehouse.run() as run:
-        new = _register(run, LOADED_FILES, delivery)
-        for feed in FEEDS:
-            store_staged(run, feed, new[feed.name], now, append=True)
+    new = _register(run, LOADED_FILES, delivery)
+    for feed in FEEDS:
+        store_staged(run, feed, new[feed.name], now, append=True)
 
-        staged = read_staged(run)
-        transactions = staged["transactions"]
-        if run.has(FACT_SALES):
-            arrived = {name: run.read_appended(f"staging.{name}") for name in staged}
-            transactions = _touched_by(transactions, arrived)
-        facts = marts.fact_sales(transactions, staged["customers"], staged["products"])
-        run.upsert(FACT_SALES, facts, marts.FACT_KEY)
+    staged = read_staged(run)
+    if run.has(FACT_SALES):
+        arrived = {name: run.read_appended(f"staging.{name}") for name in staged}
+        staged["transactions"] = _touched_by(staged["transactions"], arrived)
+    run.upsert(FACT_SALES, by_day(marts.fact_sales(**staged)), marts.FACT_KEY)
 
 
 def upsert_customers(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -83,15 +87,15 @@ def _register(run: Run, register: str, delivery: Mapping[str, DataFrame]) -> dic
 
 
 def _touched_by(transactions: DataFrame, arrived: Mapping[str, DataFrame]) -> DataFrame:
-    """The transactions that share a fact with a new sale, or have a new customer or product row."""
-    sale = F.struct("transaction_date", "customer_id", "product_id").alias("sale")
-    news = {
-        "sale": arrived["transactions"].select(sale),
-        "customer_id": arrived["customers"].select("customer_id"),
-        "product_id": arrived["products"].select("product_id"),
-    }
-    flagged = transactions.select("*", sale)
-    for key, keys in news.items():
-        flags = keys.distinct().withColumn(f"new_{key}", F.lit(True))
-        flagged = lookup(flagged, flags, key, "left")
-    return flagged.where(" OR ".join(f"new_{key}" for key in news)).select(*transactions.columns)
+    """The transactions that have a new customer or product row, or share a fact with a new sale.
+
+    New sales are many, so they are only compared with the stretch of days that they fall in.
+    """
+    flagged = transactions
+    for feed, key in (("customers", "customer_id"), ("products", "product_id")):
+        ids = arrived[feed].selectExpr(key, f"true AS new_{feed}").distinct()
+        flagged = lookup(flagged, ids, key, "left")
+    has_new_master = F.expr("coalesce(new_customers, new_products, false)")
+    sales = arrived["transactions"].select("transaction_date", "customer_id", "product_id")
+    sold_again = matching(within_range(flagged.where(~has_new_master), sales), sales.distinct())
+    return flagged.where(has_new_master).union(sold_again).select(*transactions.columns)

@@ -47,8 +47,8 @@ def refresh_sales(
 
         staged = read_staged(run)
         built = production_tables(staged)
-        for name, rows in built.items():
-            run.replace(f"production.{name}", rows)
+        run.replace(FACT_SALES, by_day(built["fact_sales"]))
+        run.replace(DIM_CUSTOMERS, built["dim_customers"])
         run.replace(STAGING_CHECKS, staging.staging_checks(staged))
 
         production = {name: run.read(f"production.{name}") for name in built}
@@ -118,6 +118,14 @@ def production_tables(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def by_day(facts: DataFrame) -> DataFrame:
+    """Lay facts out so that reading or changing a few days touches few files.
+
+    Unlike a plain repartition, rebalancing splits a very large day over several tasks.
+    """
+    return facts.hint("rebalance", "sales_date").sortWithinPartitions("sales_date")
+
+
 def raw_load_report(warehouse: Warehouse) -> DataFrame:
     """Per feed and file, how many lines were loaded, malformed and blank."""
     prefixes = {

@@ -42,8 +42,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """Stream the Parquet files that arrive in `inbox` as rows of the table `name`."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(inbox)
+    """Stream the Parquet files that arrive under `inbox` as rows of the table `name`."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.amounts import money_sum
 from ledgerloom.operators.joins import without
 from ledgerloom.operators.summaries import labelled
+from ledgerloom.plans.sales_deliveries import post_delivery
 from ledgerloom.plans.sales_refresh import store_raw
 from ledgerloom.sales import marts, staging
 from ledgerloom.sales.staging import FEEDS, TRANSACTIONS
@@ -26,14 +29,24 @@ DEDUP_QUARANTINE = "quarantine.unique_transactions"
 
 def load_json_stream(warehouse: Warehouse, source: str, every: str | None = None) -> StreamingQuery:
     """Append each file that arrives in a feed's folder under `source` to its raw table, once."""
-    feeds = {feed.name: stream_lines(warehouse.spark, f"{source}/{feed.name}") for feed in FEEDS}
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
-        lines = materialize(batch)
+        delivery = _by_feed(batch)
         for feed in FEEDS:
-            store_raw(run, feed, lines.where(F.col("feed") == feed.name).drop("feed"), append=True)
+            store_raw(run, feed, delivery[feed.name], append=True)
+
+    return follow(_all_feeds(warehouse.spark, source), warehouse, "raw_load", apply_batch, every)
+
 
-    return follow(labelled(feeds, "feed"), warehouse, "raw_load", apply_batch, every)
+def sales_merge_stream(
+    warehouse: Warehouse, source: str, every: str | None = None
+) -> StreamingQuery:
+    """Merge each file that arrives under `source` into staging and the fact table, once."""
+
+    def apply_batch(run: Run, batch: DataFrame) -> None:
+        post_delivery(run, _by_feed(batch), datetime.now())
+
+    return follow(_all_feeds(warehouse.spark, source), warehouse, "sales_merge", apply_batch, every)
 
 
 def daily_sales_stream(
@@ -110,6 +123,16 @@ def transaction_dedup_stream(
     return follow(seen, warehouse, "transaction_dedup", apply_batch, every, output_mode="update")
 
 
+def _all_feeds(spark: SparkSession, source: str) -> DataFrame:
+    feeds = {feed.name: stream_lines(spark, f"{source}/{feed.name}") for feed in FEEDS}
+    return labelled(feeds, "feed")
+
+
+def _by_feed(batch: DataFrame) -> dict[str, DataFrame]:
+    lines = materialize(batch)
+    return {feed.name: lines.where(F.col("feed") == feed.name).drop("feed") for feed in FEEDS}
+
+
 def _typed(lines: DataFrame) -> DataFrame:
     """Typed transaction lines. A bad one carries its original columns in `rejected`."""
     evidence = F.when(staging.is_rejected(), F.struct(*lines.columns, "reason", "bad_key"))

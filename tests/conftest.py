@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.operators.ordering import MIN_SLICE_ROWS_SETTING
 from ledgerloom.session import build_session
 from ledgerloom.sources.warehouse import Warehouse
+from tests.support import tiny_slices
 
 
 @pytest.fixture(scope="session")
@@ -23,10 +23,8 @@ def data_dir() -> Path:
 
 @pytest.fixture
 def small_slices(spark):
-    """Cut even tiny groups into slices, as happens to large groups in production."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "2")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    with tiny_slices(spark):
+        yield
 
 
 @pytest.fixture

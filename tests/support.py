@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.operators.ordering import MIN_SLICE_ROWS_SETTING
 from ledgerloom.sources.filesystem import FileSystem
 from ledgerloom.sources.tables import SCHEMAS
 
@@ -73,6 +75,27 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
     assert bag(found) == bag(expected)
 
 
+def run_ahead(request, check) -> dict:
+    """Call `check(name)` for each selected test that uses the requesting fixture, several at once.
+
+    Small queries mostly wait on each other's stages. A test takes its outcome by `result()`.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = [t.callspec.params["name"] for t in tests if request.fixturename in t.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@contextmanager
+def tiny_slices(spark: SparkSession):
+    """Cut even tiny groups into slices, as happens to large groups in production."""
+    spark.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    try:
+        yield
+    finally:
+        spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+
+
 @contextmanager
 def stopped_before_publishing():
     """Expect the block to fail at the last moment: after its writes, before its manifest."""

@@ -60,6 +60,24 @@ def test_each_feed_file_is_loaded_once(warehouse, tmp_path):
     ]
 
 
+def test_a_late_customer_file_brings_earlier_sales_into_the_facts(warehouse, tmp_path):
+    sale = {"customer_id": 1, "product_id": 2, "transaction_id": 3, "quantity": 4}
+    deliveries = [
+        {"products": {"product_id": 2}, "transactions": sale, "customers": {}},
+        {"customers": {"customer_id": 1}},
+        {"transactions": sale},
+    ]
+    facts = []
+    for number, delivery in enumerate(deliveries):
+        for feed, document in delivery.items():
+            (tmp_path / feed).mkdir(exist_ok=True)
+            (tmp_path / feed / f"{number}.json").write_text(json.dumps(document))
+        sales.sales_merge_stream(warehouse, str(tmp_path)).awaitTermination()
+        fact = warehouse.read(sales_refresh.FACT_SALES)
+        facts.append(rows(fact, "quantity_sold", "transaction_count"))
+    assert facts == [[], [(4, 1)], [(8, 1)]]
+
+
 def test_the_streamed_ledger_equals_the_batch_ledger(warehouse, deliver, small_slices):
     products = table("stock_products")
     for batch in halves("stock_moves"):
