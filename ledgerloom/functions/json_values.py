@@ -58,20 +58,31 @@ def with_document(lines: DataFrame, unless: str = "false") -> DataFrame:
     )
 
 
-def regular_pieces(fields: Mapping[str, str]) -> str:
-    """A regular line split at its quotes, and null for any other line."""
+def is_regular(fields: Mapping[str, str]) -> str:
+    """Whether the line is an object of exactly these keys, in order, with plain values."""
     members = ", ?".join(
         f'"{re.escape(key)}": ?{_REGULAR_VALUE[sql_type.partition("(")[0]]}'
         for key, sql_type in fields.items()
     )
-    return rf"""IF(raw_data RLIKE r'^\{{{members}\}}\z', split(raw_data, '"'), NULL)"""
+    return rf"raw_data RLIKE r'^\{{{members}\}}\z'"
+
+
+def regular_type(sql_type: str) -> str:
+    """The JSON type in which a regular line writes a column."""
+    return "string" if sql_type in ("string", *_TIME_TYPES) else "number"
+
+
+def regular_pieces(fields: Mapping[str, str]) -> str:
+    """A regular line split at its quotes, and null for any other line."""
+    return f"""IF({is_regular(fields)}, split(raw_data, '"'), NULL)"""
 
 
 def regular_texts(fields: Mapping[str, str], pieces: str) -> dict[str, str]:
     """Each key's `field_text` in a regular line. `pieces` names its `regular_pieces`."""
+    # `{"a":1,"b":"x"}` splits into `{`, `a`, `:1,`, `b`, `:`, `x` and `}`.
     texts, place = {}, 0
     for key, sql_type in fields.items():
-        if sql_type in ("string", *_TIME_TYPES):
+        if regular_type(sql_type) == "string":
             texts[key] = f"get({pieces}, {place + 3})"
             place += 4
         else:
@@ -96,13 +107,11 @@ def typed_value(key: str, text: str, sql_type: str) -> str:
     return _as_number(key, text, sql_type)
 
 
-def json_type(variant_type: str) -> str:
-    """`string`, `number`, `boolean`, `null`, `array` or `object`, from a `schema_of_variant`."""
-    return f"""CASE WHEN {variant_type} IN ('STRING', 'BOOLEAN') THEN lower({variant_type})
-                    WHEN {variant_type} = 'VOID' THEN 'null'
-                    WHEN {variant_type} LIKE 'ARRAY%' THEN 'array'
-                    WHEN {variant_type} LIKE 'OBJECT%' THEN 'object'
-                    ELSE 'number' END"""
+def json_type(variant: str) -> str:
+    """`string`, `number`, `boolean`, `null`, `array` or `object`, for the column `variant`."""
+    names = """map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null',
+                   'ARRAY', 'array', 'OBJECT', 'object')"""
+    return f"coalesce({names}[substring_index(schema_of_variant({variant}), '<', 1)], 'number')"
 
 
 def _as_string(key: str, text: str) -> str:

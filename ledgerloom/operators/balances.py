@@ -10,6 +10,7 @@ guess also reveals the whole range of openings that lead to the same decisions,
 range the closing balance is known exactly. Slices whose opening falls in no known range are tried
 again from a better guess. Balances forget their past when they run dry and merely shift when they
 do not, so two passes usually settle everything. At worst a pass settles one slice per account.
+Only five figures per slice leave the cluster, and the number of slices has a fixed bound.
 """
 
 from __future__ import annotations
@@ -68,8 +69,9 @@ def guarded_balances(
     folded = arranged.mapInArrow(partial(_fold, key, order), result.schema)
     if unit == 1:
         return folded
-    balance = F.col("balance").cast("decimal(19,0)") / unit
-    return folded.withColumn("balance", balance.cast(f"decimal(19,{amount_type.scale})"))
+    exact = f"decimal(19,{amount_type.scale})"
+    scaled = {name: F.col(name).cast("decimal(19,0)") / unit for name in ("amount", "balance")}
+    return folded.withColumns({name: value.cast(exact) for name, value in scaled.items()})
 
 
 def _fold(key: str, order: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

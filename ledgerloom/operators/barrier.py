@@ -11,6 +11,7 @@ def opaque(rows: DataFrame, *names: str) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it. That
     would parse a JSON line once per mention of any of its fields. Nothing is pushed past a
     generator's output, so the value is computed once, still inside whole-stage code generation.
+    The planner also forgets that the rows are partitioned by such a column, which `joins` uses.
     """
     fields = ", ".join(f"`{name}` AS `_opaque_{name}`" for name in names)
     restored = (f"`_opaque_{c}` AS `{c}`" if c in names else f"`{c}`" for c in rows.columns)

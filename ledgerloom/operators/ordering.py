@@ -9,7 +9,7 @@ Where the cuts fall affects only the balance of the work, never the result.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.ledgerloom.minSliceRows"
 
 _MIN_SLICE_ROWS = 100_000
+_MAX_ROWS_PER_TASK = 10_000_000
 # Slices of groups are hashed to tasks, so a task gets several small ones to even out collisions.
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_TASK = 80
@@ -32,7 +33,11 @@ _PLACE_IN_PARTITION = 2**33 - 1
 
 
 class Measure(NamedTuple):
-    """A value that `Ordering.scan` works out for each row from the rows around it."""
+    """A value that `Ordering.scan` works out for each row from the rows around it.
+
+    `accumulate` runs over the rows of a slice, and again over the slices of a group once
+    `summarize` has reduced each to one value. `combine` puts the two results together.
+    """
 
     value: Column
     summarize: Callable[[Column, Column], Column]
@@ -101,28 +106,32 @@ class Ordering:
         uncut = cls(key, tuple(F.col(term) if isinstance(term, str) else term for term in by))
         total = rows.count()
         per_task = 1 if key is None else _SLICES_PER_TASK
-        fair_share = total // _task_count(rows.sparkSession) + 1
+        fair_share = total // _task_count(rows.sparkSession, total) + 1
         floor = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
         slice_rows = max(floor, fair_share // per_task)
         if total < 2 * slice_rows:
             return uncut
 
         step = min(_SAMPLES_PER_TASK // per_task, slice_rows)
-        group_key = F.lit(0) if key is None else F.col(key)
-        points = rows.select(group_key.alias("key"), uncut.position().alias("position"))
-        sample = points.sample(step / slice_rows, seed=0).where("position IS NOT NULL")
-        ranked = opaque(sample, "key").selectExpr(
+        sample = rows.sample(step / slice_rows, seed=0)
+        return uncut._cut_at_every(step, sample, least_size=step * fair_share // slice_rows)
+
+    def _cut_at_every(self, step: int, sample: DataFrame, least_size: int) -> Ordering:
+        """Cut at every `step`-th sampled row of the groups that have `least_size` of them."""
+        key = F.lit(0) if self.key is None else F.col(self.key)
+        points = sample.select(key.alias("key"), self.position().alias("position"))
+        ranked = opaque(points.where("position IS NOT NULL"), "key").selectExpr(
             "struct(key, position) AS point",
             "row_number() OVER (PARTITION BY key ORDER BY position) AS place",
             "count(*) OVER (PARTITION BY key) AS size",
         )
-        is_large = f"size >= {step * fair_share // slice_rows}"
-        chosen = ranked.where(f"{is_large} AND place % {step} = 0 AND size - place > {step // 2}")
-        cuts = chosen.selectExpr("sort_array(collect_set(point)) AS cuts")
+        cuts = ranked.where(
+            f"size >= {least_size} AND place % {step} = 0 AND size - place > {step // 2}"
+        ).selectExpr("sort_array(collect_set(point)) AS cuts")
+        # As JSON, the cuts return to Spark in one literal and with their exact types.
         text, keys = cuts.selectExpr("to_json(cuts)", "cuts.key").first()
-        if not keys:
-            return uncut
-        return cls(key, uncut.by, F.from_json(F.lit(text), cuts.schema[0].dataType), tuple(keys))
+        literal = F.from_json(F.lit(text), cuts.schema[0].dataType)
+        return replace(self, cuts=literal, cut_keys=tuple(keys))
 
     def position(self) -> Column:
         """One value that sorts like `by`."""
@@ -223,6 +232,7 @@ def assign_keys(
         dealt = opaque(dealt, *rows.columns)
 
     order = ordering.by if where is None else [F.when(where, ordering.position()).asc_nulls_last()]
+    # Each partition is one slice in a total order, so a retried task counts the same way.
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
     placed = dealt.sortWithinPartitions(*order).withColumn(name, place)
     key = F.col(name) + start
@@ -233,7 +243,9 @@ def assign_keys(
             .agg(F.count_if(wanted).alias("size"))
             .select(SLICE, F.zeroifnull(F.sum("size").over(earlier_slices)).alias("_offset"))
         )
-        placed, key = placed.join(F.broadcast(offsets), SLICE, "left"), key + F.col("_offset")
+        # One row per slice, so never more than about `_MAX_TASKS`.
+        placed = placed.join(F.broadcast(offsets), SLICE, "left")
+        key += F.col("_offset")
     return placed.select(*rows.columns, F.when(wanted, key).alias(name))
 
 
@@ -251,9 +263,10 @@ def split_at(rows: DataFrame, by: str, cuts: Sequence[Column]) -> list[DataFrame
     return [rows.where(so_far & ~earlier) for earlier, so_far in pairwise(before)]
 
 
-def _task_count(spark: SparkSession) -> int:
+def _task_count(spark: SparkSession, total: int) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, spark.sparkContext.defaultParallelism), _MAX_TASKS)
+    needed = total // _MAX_ROWS_PER_TASK
+    return min(max(partitions, spark.sparkContext.defaultParallelism, needed), _MAX_TASKS)
 
 
 def _numbered(terms: Sequence[Column]) -> list[Column]:

@@ -56,15 +56,15 @@ def load_master_data(
         for name, rows in parents.items():
             run.replace(f"records.{name}", rows)
         parents = {name: run.read(f"records.{name}") for name in parents}
-        checks = (
-            partial(screen, offered[spec.name], spec, _stored(run, spec), parents)
-            for spec in masters
-        )
-        verdicts = {}
+
+        def check(spec: TableSpec) -> DataFrame:
+            checked = screen(offered[spec.name], spec, _stored(run, spec), parents)
+            return enforce(checked, on_error, spec.key)
+
+        checks = (partial(check, spec) for spec in masters)
         for spec, checked in zip(masters, together(run.spark, *checks)):
-            _insert(run, spec, enforce(checked, on_error, spec.key))
-            verdicts[spec.name] = checked.selectExpr(f"{spec.key} AS row_id", "error_code")
-    return labelled(verdicts, "table_name")
+            _insert(run, spec, checked)
+        return labelled({spec.name: _verdicts(run, spec) for spec in masters}, "table_name")
 
 
 def load_roster(warehouse: Warehouse, requests: DataFrame, on_error: OnError = "raise") -> None:
@@ -124,3 +124,10 @@ def _insert(run: Run, spec: TableSpec, checked: DataFrame) -> None:
         quarantine_name(spec): Route(F.isnotnull("error_code"), checked.columns),
     }
     run.route(checked, routes, append=True)
+
+
+def _verdicts(run: Run, spec: TableSpec) -> DataFrame:
+    """The `row_id` and `error_code` of the rows that this run stored or quarantined."""
+    row_id = f"{spec.key} AS row_id"
+    kept = run.read_appended(table_name(spec)).selectExpr(row_id, "string(NULL) AS error_code")
+    return kept.union(run.read_appended(quarantine_name(spec)).selectExpr(row_id, "error_code"))

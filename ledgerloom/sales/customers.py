@@ -8,6 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.concurrency import together
 from ledgerloom.functions.amounts import money_sum
 from ledgerloom.operators.graphs import connected_groups
 from ledgerloom.operators.joins import lookup
@@ -58,9 +59,12 @@ def identity_groups(
     reachable = accounts.where(F.isnotnull("address") & ~F.col("address").isin(*placeholders))
     owners = reachable.groupBy("address").agg(F.min("customer_id").alias("dst"))
     edges = lookup(reachable, owners, "address").selectExpr("customer_id AS src", "dst")
-    roots = connected_groups(edges).withColumnRenamed("node", "customer_id")
-
-    spent = transactions.groupBy("customer_id").agg(F.sum("transaction_total").alias("spent"))
+    totals = transactions.groupBy("customer_id").agg(F.sum("transaction_total").alias("spent"))
+    roots, spent = together(
+        accounts.sparkSession,
+        lambda: connected_groups(edges).withColumnRenamed("node", "customer_id"),
+        lambda: materialize(totals),
+    )
     members = materialize(
         accounts.select("customer_id")
         .distinct()

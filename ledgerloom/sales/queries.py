@@ -22,7 +22,7 @@ from ledgerloom.sources.warehouse import Warehouse, stored
 
 
 def feed_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The landed lines of a feed, ready for parsing."""
+    """The landed lines of a feed. Those of the largest are spread over the cores for parsing."""
     lines = read_table(spark, folder, f"raw_{feed.name}")
     return spread(lines, "line_no") if feed is TRANSACTIONS else lines
 

@@ -102,19 +102,13 @@ def type_lines(lines: DataFrame, feed: Feed, now: datetime | None = None) -> Dat
     `lines` has `raw_data`, and may be a raw table.
     """
     lines = lines.drop("document")
-    regular = "_pieces IS NOT NULL"
-    cut_out = json_values.regular_texts(feed.fields, "_pieces")
-    texts, values, bad_keys = [], [], []
+    values, bad_keys = [], []
     for key, sql_type in feed.fields.items():
         text = f"_text_{key}"
         checked = json_values.typed_value(key, text, sql_type)
-        texts.append(f"IF({regular}, {cut_out[key]}, {json_values.field_text(key)}) AS {text}")
         values.append(f"IF(_regular, try_cast({text} AS {sql_type}), {checked}) AS {key}")
         bad_keys.append(f"WHEN {key} IS NULL AND {text} IS NOT NULL THEN '{key}'")
-
-    split = lines.selectExpr("*", f"{json_values.regular_pieces(feed.fields)} AS _pieces")
-    extracted = _parse(split, unless=regular).selectExpr("*", f"{regular} AS _regular", *texts)
-    typed = opaque(extracted, "_regular").selectExpr("*", *values)
+    typed = _with_texts(lines, feed).selectExpr("*", *values)
     judged = typed.selectExpr(
         *lines.columns, *feed.fields, "reason", f"CASE {' '.join(bad_keys)} END AS bad_key"
     )
@@ -127,6 +121,19 @@ def type_lines(lines: DataFrame, feed: Feed, now: datetime | None = None) -> Dat
     return opaque(judged, *feed.fields, "reason", "bad_key").withColumns(derived)
 
 
+def _with_texts(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add `_text_<key>` for each key: cut out of a `_regular` line, or taken from its document."""
+    regular = "_pieces IS NOT NULL"
+    texts = (
+        f"IF({regular}, {cut_out}, {json_values.field_text(key)}) AS _text_{key}"
+        for key, cut_out in json_values.regular_texts(feed.fields, "_pieces").items()
+    )
+    split = lines.selectExpr("*", f"{json_values.regular_pieces(feed.fields)} AS _pieces")
+    extracted = _parse(split, unless=regular).selectExpr("*", f"{regular} AS _regular", *texts)
+    # This also ends a generated method, which would otherwise grow too long for the JVM to compile.
+    return opaque(extracted, "_regular")
+
+
 def good_lines(lines: DataFrame, feed: Feed, now: datetime | None = None) -> DataFrame:
     """The staged rows, still with the columns that say where each came from."""
     return type_lines(lines, feed, now).where("reason IS NULL")
@@ -186,18 +193,33 @@ def staging_checks(staged: Mapping[str, DataFrame]) -> DataFrame:
 
 def key_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """How often and when each top-level key arrived with each JSON type, to spot schema drift."""
-    entries = parse_lines(labelled(feeds, "feed")).selectExpr(
-        "feed",
-        "landed_at",
-        "explode(try_cast(document AS map<string, variant>)) AS (json_key, json_value)",
-    )
+    profiles = {feed.name: _key_counts(feeds[feed.name], feed) for feed in FEEDS}
     return (
-        entries.selectExpr("*", "schema_of_variant(json_value) AS variant_type")
-        .selectExpr("*", f"{json_values.json_type('variant_type')} AS json_type")
+        labelled(profiles, "feed")
         .groupBy("feed", "json_key", "json_type")
         .agg(
-            F.count("*").alias("line_count"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
+            F.sum("lines").alias("line_count"),
+            F.min("first").alias("first_landed_at"),
+            F.max("last").alias("last_landed_at"),
+        )
+    )
+
+
+def _key_counts(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Partial counts per key and type. Regular lines are all alike, and are counted unparsed."""
+    marked = lines.selectExpr("*", f"{json_values.is_regular(feed.fields)} AS regular")
+    members = "explode_outer(try_cast(document AS map<string, variant>)) AS (key, value)"
+    declared = (f"('{key}', '{json_values.regular_type(t)}')" for key, t in feed.fields.items())
+    entries = f"IF(regular, array({', '.join(declared)}), array((key AS col1, type AS col2)))"
+    return (
+        _parse(marked, unless="regular")
+        .selectExpr("landed_at", "regular", members)
+        .groupBy("regular", "key", F.expr(f"{json_values.json_type('value')} AS type"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("landed_at").alias("first"),
+            F.max("landed_at").alias("last"),
         )
+        .where("regular OR key IS NOT NULL")
+        .selectExpr("lines", "first", "last", f"inline({entries}) AS (json_key, json_type)")
     )

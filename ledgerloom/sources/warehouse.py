@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.concurrency import in_background
 from ledgerloom.operators.joins import matching, within_range, without
 from ledgerloom.sources.filesystem import FileSystem
-from ledgerloom.sources.scratch import scratch_path
+from ledgerloom.sources.scratch import scratch_path, scratch_scope
 
 
 class Route(NamedTuple):
@@ -71,13 +71,17 @@ class Warehouse:
 
     @contextmanager
     def run(self) -> Iterator[Run]:
-        """Collect table changes, and publish them if the block and all its writes succeed."""
+        """Collect table changes, and publish them if the block and all its writes succeed.
+
+        Scratch tables made inside the block are removed when it ends.
+        """
         before = self._manifest()
         run = Run(self, before["tables"], before["counters"])
-        try:
-            yield run
-        finally:
-            run.wait()
+        with scratch_scope(self.spark):
+            try:
+                yield run
+            finally:
+                run.wait()
         written = {name: write.result() for name, write in run.writes.items()}
         if written or run.counters != before["counters"]:
             version = before["version"] + 1

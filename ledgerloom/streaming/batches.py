@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.sources.scratch import scratch_scope
 from ledgerloom.sources.warehouse import Run, Warehouse
 
 
@@ -24,10 +23,10 @@ def follow(
     A batch's number is published together with its tables. Spark offers a batch again if it was
     stopped before its own checkpoint, and that number is how the repeat is recognised.
     """
-    spark, counter = warehouse.spark, f"{name}.last_batch"
+    counter = f"{name}.last_batch"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark), warehouse.run() as run:
+        with warehouse.run() as run:
             if batch_id > run.counters.get(counter, -1):
                 apply_batch(run, batch)
                 run.counters[counter] = batch_id
