@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,11 +39,13 @@ def refresh_sales(
     run_time = run_time or datetime.now()
     warehouse = Warehouse(spark, destination)
     with warehouse.run() as run:
-        for feed in FEEDS:
-            store_raw(run, feed, read_lines(spark, f"{source}/{feed.name}"), append=False)
+
+        def load(feed: Feed) -> None:
+            _copy_feed(run, feed, source)
+            store_staged(run, feed, run.read(f"raw.{feed.name}"), run_time, append=False)
+
+        together(spark, *(partial(load, feed) for feed in FEEDS))
         raw = {feed.name: run.read(f"raw.{feed.name}") for feed in FEEDS}
-        for feed in FEEDS:
-            store_staged(run, feed, raw[feed.name], run_time, append=False)
         run.replace(LOADED_FILES, files_of(raw))
 
         staged = read_staged(run)
@@ -65,13 +68,16 @@ def load_json_raw(spark: SparkSession, source: str, destination: str) -> DataFra
     """Copy the feeds under `source` into raw tables and return the line counts of every file."""
     warehouse = Warehouse(spark, destination)
     with warehouse.run() as run:
-        for feed in FEEDS:
-            store_raw(run, feed, read_lines(spark, f"{source}/{feed.name}"), append=False)
+        together(spark, *(partial(_copy_feed, run, feed, source) for feed in FEEDS))
         samples = {feed.name: preview(run.read(f"raw.{feed.name}")) for feed in FEEDS}
         run.replace("raw.preview", labelled(samples, "feed"))
     return raw_load_report(warehouse)
 
 
+def _copy_feed(run: Run, feed: Feed, source: str) -> None:
+    store_raw(run, feed, read_lines(run.spark, f"{source}/{feed.name}"), append=False)
+
+
 def store_raw(run: Run, feed: Feed, lines: DataFrame, *, append: bool) -> None:
     """Parse lines once into the feed's raw table, setting malformed and blank ones aside.
 

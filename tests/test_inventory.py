@@ -1,8 +1,9 @@
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
-from ledgerloom.inventory import ledger, reports
+from ledgerloom.inventory import analysis, ledger, reports
 from ledgerloom.operators.refusals import Refused
 from ledgerloom.plans import stock_posting as job
 from tests.support import NOW, column, frame, printed_lines, rows, stopped_before_publishing
@@ -130,3 +131,16 @@ def test_a_report_for_one_category(categories, products):
     assert column(report, "product_name", "row_no") == ["Notebook", "Phone"]
     with pytest.raises(Refused, match="NOT_FOUND"):
         reports.category_stock_report(categories, products, category_id=9)
+
+
+def test_an_order_keeps_a_product_just_above_the_low_level(spark):
+    moves = log((1, "OUT", 70), (2, "OUT", 9), (3, "IN", 1))
+    entries = ledger.stock_ledger_quarantine(stocked(100, 33, 0), moves)
+    assert rows(analysis.reorder_list(entries, NOW + timedelta(days=1))) == [(1, 30, 70, 15)]
+    assert rows(analysis.reorder_list(entries, NOW + timedelta(days=91))) == []
+
+
+def test_a_move_without_a_turn_fails_the_ledger(spark):
+    moves = frame("stock_moves", (None, NOW, 1, "IN", 5))
+    with pytest.raises(Exception, match="has no seq"):
+        outcomes(stocked(10), moves)
