@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from datetime import datetime
 from importlib import import_module
 
@@ -19,6 +21,8 @@ from ledgerloom.sources.tables import InputFolder, stream_table
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import alerts, requests, sales, stock
 
+_AREAS = ("sales", "payroll", "inventory", "exams", "records", "access", "audit", "models")
+
 
 def refresh_sales(source: str, warehouse: Warehouse, run_time: datetime | None) -> None:
     """Rebuild the sales warehouse from the JSON feeds."""
@@ -138,15 +142,18 @@ def follow_alerts(inbox: str, tables: InputFolder, warehouse: Warehouse, every:
 
 def query(name: str, tables: InputFolder, output: str | None) -> None:
     """Run a ready-made query such as sales.daily_sales."""
-    area, _, function = name.partition(".")
-    run_query = getattr(import_module(f"ledgerloom.{area}.queries"), function)
-    _deliver(run_query(tables.spark, tables.path), output)
+    _deliver(_query_named(name)(tables.spark, tables.path), output)
+
+
+def list_queries() -> None:
+    """Print the ready-made queries and what each returns."""
+    for name, function in _ready_made().items():
+        print(f"{name:40}{function.__doc__}")
 
 
 def train(name: str, tables: InputFolder, warehouse: Warehouse) -> None:
     """Train a model such as exam_fail_risk, and publish it with its output and quality."""
-    run_model = getattr(import_module("ledgerloom.models.queries"), name)
-    run_model(tables.spark, tables.path, warehouse=warehouse)
+    _query_named(f"models.{name}")(tables.spark, tables.path, warehouse=warehouse)
 
 
 def sql(statement: str, warehouse: Warehouse, output: str | None) -> None:
@@ -167,6 +174,28 @@ def compact(warehouse: Warehouse) -> None:
     print(*warehouse.unused_folders(), sep="\n")
 
 
+def _ready_made() -> dict[str, Callable[..., DataFrame]]:
+    """The functions of each area that need only a session and a folder, as `area.name`."""
+    found = {}
+    for area in _AREAS:
+        module = import_module(f"ledgerloom.{area}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            signature = inspect.signature(function)
+            needs = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            is_query = needs == ["spark", "folder"] and signature.return_annotation == "DataFrame"
+            if is_own and is_query:
+                found[f"{area}.{name}"] = function
+    return found
+
+
+def _query_named(name: str) -> Callable[..., DataFrame]:
+    queries = _ready_made()
+    if name not in queries:
+        raise SystemExit(f"There is no query {name}. The command list-queries names them all.")
+    return queries[name]
+
+
 def _arriving(tables: InputFolder, inbox: str, name: str) -> DataFrame:
     return stream_table(tables.spark, f"{inbox}/{name}", name)
 

@@ -98,7 +98,10 @@ class Warehouse:
         return scattered
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded versions and stopped runs, for an operator to clear out."""
+        """The folders of superseded versions and stopped runs, for an operator to clear out.
+
+        Ask only while no job is running, since its folders are not published yet either.
+        """
         used = {
             "/".join(path.split("/")[:2])
             for table in self._manifest()["tables"].values()

@@ -29,6 +29,13 @@ def test_a_query_is_written_to_a_new_folder(spark, tables, tmp_path):
     assert spark.read.parquet(output).columns == ["employee_id", "basic_salary", "tax"]
 
 
+def test_a_mistyped_query_points_to_the_list(tables, capsys):
+    with pytest.raises(SystemExit, match="list-queries"):
+        main(["query", "--name", "payrol.salary_tax", "--tables", tables])
+    assert main(["list-queries"]) == 0
+    assert "payroll.salary_tax " in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("command", "published"),
     [
