@@ -97,17 +97,23 @@ class Ordering:
     cut_keys: tuple = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, by: Sequence[str | Column], key: str | None = None) -> Ordering:
+    def fit(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str | Column],
+        key: str | None = None,
+        min_slice_rows: int = _MIN_SLICE_ROWS,
+    ) -> Ordering:
         """Choose cuts from a sample of `rows`.
 
         Pass the cheapest frame with the right distribution, such as the stored log. The ordering
-        can then be applied to anything derived from it.
+        can then be applied to anything derived from it. Wide rows call for a low `min_slice_rows`.
         """
         uncut = cls(key, tuple(F.col(term) if isinstance(term, str) else term for term in by))
         total = rows.count()
         per_task = 1 if key is None else _SLICES_PER_TASK
         fair_share = total // _task_count(rows.sparkSession, total) + 1
-        floor = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+        floor = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(min_slice_rows)))
         slice_rows = max(floor, fair_share // per_task)
         if total < 2 * slice_rows:
             return uncut

@@ -13,7 +13,8 @@ from contextvars import ContextVar
 from functools import cache, partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import together
 from ledgerloom.sources.filesystem import OwnedFolder
@@ -69,6 +70,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows that meet `where`, counted as they are written."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.expr(f"count_if({where}) AS rows")))
+    return table, written.get["rows"]
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames concurrently."""
     return together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
