@@ -62,10 +62,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a scan."""
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a scan.
+
+    To have them outlast a scope, pass a `scratch_path` that was taken before it.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = path or scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
