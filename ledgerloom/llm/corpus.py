@@ -28,6 +28,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Tasks work on this much text at a time, which keeps their arrays small enough for the CPU cache.
 _CHUNK_BYTES = 2**20
+_ROW_BYTES = 64
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -103,7 +104,7 @@ def map_column(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, len(keep)):
             *passed, values = chunk.columns
-            made = [pa.array(column).cast(to) for column, to in zip(compute(values), types)]
+            made = [pa.array(column, to) for column, to in zip(compute(values), types)]
             yield pa.record_batch([*passed, *made], names)
 
     return source.mapInArrow(run, result).toDF(*keep, *added.names)
@@ -112,9 +113,15 @@ def map_column(
 def in_chunks(batches: Iterator[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces that have about a megabyte in `column`. Rows are never cut."""
     for batch in batches:
-        values = batch[column]
-        measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-        piece = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
+        piece = np.cumsum(_sizes(batch[column]) + _ROW_BYTES) // _CHUNK_BYTES
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    """The bytes of each string, the length of each list, or the sum of those for each struct."""
+    if pa.types.is_struct(values.type):
+        return sum(map(_sizes, values.flatten()))
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy().astype(np.int64)

@@ -82,7 +82,7 @@ class Mix:
         row = F.col("row").withField("text", F.col("text")).withField("source", F.col("source"))
         if dict(self.docs.dtypes).get("n_chars") in ("int", "bigint"):
             row = row.withField("n_chars", F.expr("IF(cuts IS NULL, row.n_chars, length(text))"))
-        return opaque(used.withColumn("text", text), "text").select(F.inline(F.array(row)))
+        return used.withColumn("text", text).withColumn("row", row).select("row.*")
 
     def blocks(self) -> DataFrame:
         """`shard, position, source, epoch, tokens, doc_ids`: the blocks to train on, in order.

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe, mixing
+from ledgerloom.llm import bpe, mixing, pii, quality, toxicity
 from ledgerloom.llm.corpus import read_corpus
 from ledgerloom.llm.exact_dedup import find_copies
+from ledgerloom.llm.near_dedup import find_near_copies
+from ledgerloom.llm.substring_dedup import remove_repeats
+from ledgerloom.llm.training import held_out
 from ledgerloom.sources.tables import spread
 
+# The grades that the two labels stand for: badly written, well written but toxic, and good.
+GRADES = 3
+GRADE = "CASE WHEN quality = 0 THEN 0 WHEN quality > 0 THEN IF(toxic > 0, 1, 2) END"
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
@@ -25,11 +31,54 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encoded_with_digests(_documents(spark, folder)).drop("ids")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and offending spans, learned from the labels not held out."""
+    tagger = toxicity.train_on_documents(read_corpus(spark, folder), _training_labels(spark, folder))
+    scored = toxicity.score_toxicity(_documents(spark, folder), tagger)
+    return scored.select(*_prediction(), "toxic_share", _listed(F.col("spans")).alias("spans"))
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies, and whether it is the one that stays."""
+    return find_near_copies(_documents(spark, folder)).drop("text_key")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data, with counts and a digest of what the strict rules find."""
+    tagger = pii.train_on_rules(read_corpus(spark, folder))
+    found = pii.find_personal_data(_documents(spark, folder), tagger)
+    ruled = found.withColumn("ruled", F.expr("filter(spans, span -> span.by_rule)"))
+    return ruled.select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(ruled, s -> s.kind = '{k}'))) AS n_{k}") for k in pii.KINDS),
+        F.sha2(_listed(F.col("ruled"), "kind"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind").alias("spans"),
+    )
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected grade and its chance of being well written."""
+    graded = quality.grade_documents(_documents(spark, folder), quality_model(spark, folder))
+    return graded.select(*_prediction(), F.expr("score >= 0.5 AS kept"), "expected_grade")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     return training_mix(_documents(spark, folder)).usage()
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of every document's words lie in repeated passages, and a digest of the others."""
+    cleaned = remove_repeats(_documents(spark, folder))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """The quality model of the folder's documents, learned from the labels not held out."""
+    ratings = _training_labels(spark, folder).selectExpr("doc_id", f"{GRADE} AS grade")
+    return quality.train_quality(read_corpus(spark, folder), ratings, GRADES)
+
+
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """`doc_id, n_tokens, ids_sha256, decoded_sha256, ids` under the default tokenizer."""
     encoded = bpe.encode_documents(docs, bpe.BytePairTokenizer.load(), decode=True)
@@ -49,3 +98,18 @@ def training_mix(docs: DataFrame) -> mixing.Mix:
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_corpus(spark, folder), "doc_id")
+
+
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_corpus(spark, folder, "labels").where(~held_out())
+
+
+def _prediction() -> list[Column]:
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return [F.col("doc_id"), held_out().alias("held_out"), F.col("score"), predicted]
+
+
+def _listed(spans: Column, *labels: str) -> Column:
+    """Spans as `start:end`, after any `labels`, with commas between."""
+    fields = [*labels, "start", "end"]
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ",")
