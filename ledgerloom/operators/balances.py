@@ -1,35 +1,37 @@
 """Running balances in which a change that would end below zero is skipped.
 
 This is not a running sum: each skipped change decides which later ones succeed, and no window
-function can express that. The changes are shuffled once, sorted, and folded in Arrow batches, so
-a task holds one batch and one balance at a time.
+function can express that. The changes are shuffled once, sorted, and folded as arrays, so a task
+holds one batch and one balance at a time.
 
 An account with a large share of the changes is cut into slices that are folded in parallel. That
 needs each slice's opening balance in advance, which is found by trial. Folding a slice from a
-guess also reveals the whole range of openings that lead to the same decisions, and within that
-range the closing balance is known exactly. Slices whose opening falls in no known range are tried
-again from a better guess. Balances forget their past when they run dry and merely shift when they
-do not, so two passes usually settle everything. At worst a pass settles one slice per account.
-Only five figures per slice leave the cluster, and the number of slices has a fixed bound.
+guess reveals the whole range of openings that lead to the same decisions, and if the slice runs
+dry, its closing balance for every low opening is tabulated as well. That usually settles all
+slices in one pass. Those whose opening is still unknown are tried again from a better guess, which
+takes two or three passes for large amounts that run dry or leave in fixed lots. At worst a pass
+settles one slice per account. What leaves the cluster per pass has a fixed bound.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import count, groupby
-from operator import itemgetter
+from itertools import count
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.folds import Figures, balances_after, running_sums, trial
 from ledgerloom.operators.ordering import SLICE, Ordering
 
 # Executors receive the folds with each task and need no installed copy of the package.
@@ -37,19 +39,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # After this many passes, guessing far ahead is not paying off and is scaled back.
 _EAGER_PASSES = 4
-_TRIAL_FIGURES = ("closing", "slack", "shortfall", "net", "dip")
+_ROWS_PER_FOLD = 100_000
+# The closing balances fetched in one pass, for all slices together, at two bytes each.
+_TABLE_ENTRIES = 2**25
+_NUMBERS = Figures._fields[:-1]
 
 
 def guarded_balances(
-    changes: DataFrame, accounts: DataFrame, key: str, order: str = "seq"
+    changes: DataFrame,
+    accounts: DataFrame,
+    key: str,
+    order: str = "seq",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add `has_account` and `balance`, the account's balance just before each change.
 
     `changes` has a signed `amount`; `accounts` has one `amount` per key, its opening balance.
     Amounts are integers or decimals of up to 18 digits. A null amount makes the balance null for
-    good. Changes without an account get a null balance. `order` must not be null.
+    good. Changes without an account get a null balance. `order` must not be null, and `is_tied`
+    marks a change that shares it with the one before. `like` is as for `assign_keys`.
     """
-    ordering = Ordering.fit(changes, [order], key)
+    ordering = Ordering.fit(changes if like is None else like, [order], key)
     # An opening is an entry without a position, so it sorts ahead of the changes in its slice.
     position = F.coalesce(order, F.raise_error(f"A change has no {order}."))
     placed = changes.withColumn(order, position)
@@ -64,7 +74,7 @@ def guarded_balances(
 
     arranged = sliced.repartition(key, SLICE).sortWithinPartitions(key, SLICE, order).drop(SLICE)
     result = arranged.selectExpr(
-        "*", "CAST(NULL AS boolean) AS has_account", "CAST(NULL AS bigint) AS balance"
+        "*", "boolean(NULL) AS has_account", "bigint(NULL) AS balance", "boolean(NULL) AS is_tied"
     )
     folded = arranged.mapInArrow(partial(_fold, key, order), result.schema)
     if unit == 1:
@@ -75,33 +85,41 @@ def guarded_balances(
 
 
 def _fold(key: str, order: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    balance, account = None, None
-    for batch in batches:
+    balance = account = turn = None
+    for batch in _enlarged(batches):
         opens = batch[order].is_null()
         accounts = pc.fill_null_forward(pc.if_else(opens, batch[key], None)).fill_null(account)
-        account = accounts[-1]
         has_account = pc.equal(accounts, batch[key]).fill_null(False)
-        amounts = pc.if_else(has_account, batch["amount"], None)
-        before = []
-        for is_opening, amount in zip(_values(opens), _values(amounts)):
-            before.append(balance)
-            if is_opening or amount is None:
-                balance = amount
-            elif balance is not None and balance + amount >= 0:
-                balance += amount
+        # The balance that the last batch ended with opens this one.
+        amounts = _prepended(balance, pc.if_else(has_account, batch["amount"], None))
+        starts = np.append(0, np.flatnonzero(opens) + 1)
+        is_null = running_sums(np.asarray(amounts.is_null()), starts) > 0
+        after = balances_after(np.where(is_null, 0, amounts.fill_null(0)), starts)
+        balances = pa.array(after.astype(np.int64), mask=is_null)
+        is_tied = pc.equal(_prepended(turn, batch[order])[:-1], batch[order])
+        balance, account, turn = balances[-1], accounts[-1], batch[order][-1]
         yield (
             batch.append_column("has_account", has_account)
-            .append_column("balance", pc.if_else(has_account, pa.array(before, pa.int64()), None))
+            .append_column("balance", pc.if_else(has_account, balances[:-1], None))
+            .append_column("is_tied", pc.and_(has_account, is_tied.fill_null(False)))
             .filter(pc.invert(opens))
         )
 
 
-def _values(array: pa.Array) -> list[int | None]:
-    """Like `to_pylist`, but through numpy, which is many times faster."""
-    values = array.cast(pa.int64()).fill_null(0).to_numpy().tolist()
-    for place in pc.indices_nonzero(array.is_null()).to_numpy().tolist():
-        values[place] = None
-    return values
+def _prepended(first: pa.Scalar | None, values: pa.Array) -> pa.Array:
+    return pa.concat_arrays([pa.array([first], values.type), values])
+
+
+def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that are large enough for many accounts to be folded abreast."""
+    pending, rows = [], 0
+    for batch in batches:
+        pending.append(batch)
+        if (rows := rows + len(batch)) >= _ROWS_PER_FOLD:
+            yield pa.concat_batches(pending)
+            pending, rows = [], 0
+    if rows:
+        yield pa.concat_batches(pending)
 
 
 class _Trial(NamedTuple):
@@ -120,29 +138,41 @@ class _Slice:
     number: int
     trials: list[_Trial] = field(default_factory=list)
     ends_null: bool = False
+    closings: Sequence[int] = ()
+    net: int = 0
+    step: int = 0
 
-    def learn(self, opening: int, figures: dict[str, int | None]) -> None:
-        closing, slack, shortfall, net, dip = itemgetter(*_TRIAL_FIGURES)(figures)
-        self.ends_null = closing is None
+    def learn(self, opening: int, figures: Figures | None) -> None:
+        self.ends_null = figures is None
         if not self.ends_null:
+            closing, slack, shortfall, step, self.net, dip, closings = figures
             low = -math.inf if slack is None else opening - slack
             high = math.inf if shortfall is None else opening + shortfall
-            nothing_skipped = _Trial(-dip, net - dip, -dip, math.inf)
+            nothing_skipped = _Trial(-dip, self.net - dip, -dip, math.inf)
             self.trials += [_Trial(opening, closing, low, high), nothing_skipped]
+            self.closings = array("H", closings) or self.closings
+            self.step = math.gcd(self.step, step)
 
     def closing(self, opening: int | None) -> tuple[int | None, bool]:
-        """The closing balance and whether it is certain rather than interpolated."""
+        """The closing balance and whether it is certain rather than guessed."""
         if opening is None or self.ends_null:
             return None, True
-        for trial in self.trials:
-            if trial.low <= opening < trial.high:
-                return trial.closing + opening - trial.opening, True
-        below = max((trial for trial in self.trials if trial.opening < opening), default=None)
-        above = min((trial for trial in self.trials if trial.opening > opening), default=None)
-        if below is None:
-            return (above.closing if above else 0), False
+        if 0 <= opening < len(self.closings):
+            return self.closings[opening], True
+        for known in self.trials:
+            if known.low <= opening < known.high:
+                return known.closing + opening - known.opening, True
+        return (self._guess(opening) if self.trials else opening), False
+
+    def _guess(self, opening: int) -> int:
+        """Interpolate between trials. Skipping multiples of `step` keeps a balance's remainder."""
+        step = self.step or 1
+        alike = [t for t in self.trials if (t.opening - opening) % step == 0] or self.trials
+        below = max((t for t in alike if t.opening < opening), default=min(alike))
+        above = min((t for t in alike if t.opening > opening), default=below)
         rise, span = above.closing - below.closing, above.opening - below.opening
-        return below.closing + round(rise * (opening - below.opening) / span), False
+        guess = below.closing + round(rise * (opening - below.opening) / (span or 1))
+        return guess + (opening + self.net - guess) % step
 
 
 def _slice_openings(entries: DataFrame, ordering: Ordering, order: str) -> DataFrame:
@@ -187,56 +217,41 @@ def _follow_chains(
     for account, chain in chains.items():
         balance, uncertain = first_openings[account], []
         for piece in chain:
+            if not uncertain and balance is not None and balance >= 2**63:
+                raise OverflowError(f"The balance of {account} is too large.")
             closing, certain = piece.closing(balance)
             if not certain:
-                uncertain.append((piece.number, balance))
+                uncertain.append((piece.number, min(balance, 2**63 - 1)))
             openings.append((account, piece.number + 1, closing))
             balance = closing
         guesses.update(uncertain[:lookahead])
     return openings, guesses
 
 
-def _run_trials(amounts: DataFrame, guesses: dict[int, int]) -> dict[int, dict[str, int | None]]:
-    """Fold the guessed slices on the cluster and fetch one row of figures for each."""
-    schema = "slice int, " + ", ".join(f"{name} decimal(38,0)" for name in _TRIAL_FIGURES)
+def _run_trials(amounts: DataFrame, guesses: dict[int, int]) -> dict[int, Figures | None]:
+    """Fold the guessed slices on the cluster. One with a null amount has no figures."""
+    numbers = ", ".join(f"{name} decimal(38,0)" for name in _NUMBERS)
     wanted = amounts.where(f"{SLICE} IN ({', '.join(map(str, guesses))})")
-    outcomes = {number: _trial(opening, []) for number, opening in guesses.items()}
-    for number, *figures in wanted.mapInArrow(partial(_try_slices, guesses), schema).collect():
+    tried = wanted.mapInArrow(partial(_try_slice, guesses), f"slice int, {numbers}, closings binary")
+    outcomes = {}
+    for number, *figures, closings in tried.collect():
         whole = (None if figure is None else int(figure) for figure in figures)
-        outcomes[number] = dict(zip(_TRIAL_FIGURES, whole))
-    return outcomes
+        outcomes[number] = None if closings is None else Figures(*whole, closings)
+    empty = guesses.keys() - outcomes.keys()
+    return outcomes | {number: trial(guesses[number], np.empty(0, np.int64), 0) for number in empty}
 
 
-def _try_slices(
+def _try_slice(
     guesses: dict[int, int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    figures = [(name, pa.decimal128(38)) for name in _TRIAL_FIGURES]
-    schema = pa.schema([("slice", pa.int32()), *figures])
-    rows = (row for batch in batches for row in zip(*map(_values, batch.columns)))
-    for number, changes in groupby(rows, key=itemgetter(0)):
-        outcome = _trial(guesses[number], map(itemgetter(1), changes))
-        yield pa.RecordBatch.from_pylist([{"slice": number, **outcome}], schema)
-
-
-def _trial(balance: int, amounts: Iterable[int | None]) -> dict[str, int | None]:
-    """Fold one slice and measure how close its decisions were.
-
-    `slack` is the lowest balance an applied change left and `shortfall` the least a skipped one
-    lacked. `net` and `dip` are the last and the lowest running sum, had nothing been skipped.
-    """
-    slack = shortfall = None
-    net = dip = 0
-    for amount in amounts:
-        if amount is None:
-            return dict.fromkeys(_TRIAL_FIGURES)
-        net += amount
-        if net < dip:
-            dip = net
-        after = balance + amount
-        if after >= 0:
-            balance = after
-            if slack is None or after < slack:
-                slack = after
-        elif shortfall is None or -after < shortfall:
-            shortfall = -after
-    return dict(zip(_TRIAL_FIGURES, (balance, slack, shortfall, net, dip)))
+    """Each partition is one slice, of which only the amounts are held."""
+    if not (parts := list(batches)):
+        return
+    slices, amounts = pa.Table.from_batches(parts).columns
+    row = {"slice": slices[0].as_py()}
+    if not amounts.null_count:
+        table_size = _TABLE_ENTRIES // len(guesses)
+        row |= trial(guesses[row["slice"]], amounts.to_numpy(), table_size)._asdict()
+    numbers = [(name, pa.decimal128(38)) for name in _NUMBERS]
+    schema = pa.schema([("slice", pa.int32()), *numbers, ("closings", pa.binary())])
+    yield pa.RecordBatch.from_pylist([row], schema)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.operators.ordering import MIN_SLICE_ROWS_SETTING
 from ledgerloom.sources.filesystem import FileSystem
 from ledgerloom.sources.tables import SCHEMAS
+from tests.result_shapes import SHAPES
 
 NOW = datetime(2024, 3, 5)
 
@@ -35,7 +36,8 @@ def arrow_table(schema: str, records) -> pa.Table:
 
 def frame(schema: str, *records) -> DataFrame:
     ddl = SCHEMAS.get(schema, schema)
-    return SparkSession.active().createDataFrame(arrow_table(schema, records), ddl)
+    # The active session may be the private copy that a stream ran its batches in.
+    return SparkSession.builder.getOrCreate().createDataFrame(arrow_table(schema, records), ddl)
 
 
 def rows(table: DataFrame, *columns: str) -> list[tuple]:
@@ -62,7 +64,9 @@ def database(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, folder: Path, name: str | None = None) -> None:
+    """Compare the rows. The result of a query given by `name` must also have its promised shape."""
+
     def bag(table: pa.Table) -> Counter:
         columns = (values.to_pylist() for values in table.columns)
         return Counter(
@@ -73,6 +77,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
     found, expected = result.toArrow(), database(folder).sql(sql).to_arrow_table()
     assert found.column_names == expected.column_names
     assert bag(found) == bag(expected)
+    if name in SHAPES:
+        columns, key = SHAPES[name]
+        assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+        assert not key or len(bag(found.select(key.split(", ")))) == len(found)
 
 
 def run_ahead(request, check) -> dict:
@@ -87,13 +95,28 @@ def run_ahead(request, check) -> dict:
 
 
 @contextmanager
-def tiny_slices(spark: SparkSession):
-    """Cut even tiny groups into slices, as happens to large groups in production."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+def setting(spark: SparkSession, name: str, value: str | None):
+    """Give a setting another value, or none, inside the block."""
+
+    def put(new: str | None) -> None:
+        spark.conf.unset(name) if new is None else spark.conf.set(name, new)
+
+    before = spark.conf.get(name, None)
+    put(value)
     try:
         yield
     finally:
-        spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+        put(before)
+
+
+def tiny_slices(spark: SparkSession):
+    """Cut even tiny groups into slices, as happens to large groups in production."""
+    return setting(spark, MIN_SLICE_ROWS_SETTING, "2")
+
+
+def many_files(spark: SparkSession):
+    """Write even tiny tables in as many files as large ones."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from ledgerloom.operators import balances
 from ledgerloom.operators.balances import guarded_balances
-from tests.support import frame, rows
+from tests.support import frame, rows, setting
 
 pytestmark = pytest.mark.usefixtures("small_slices")
 
@@ -59,6 +59,19 @@ def test_a_busy_account_settles_in_a_few_parallel_passes(passes, opening, amount
     assert len(passes) <= most_passes
 
 
+@pytest.mark.parametrize("partitions", ["8", "75"])
+@pytest.mark.parametrize(("unit", "most_passes"), [(1, 1), (1000, 3)])
+def test_small_deliveries_and_large_lots_settle_alike_in_few_or_many_slices(
+    spark, passes, partitions, unit, most_passes
+):
+    dice = random.Random(4)
+    changes = [(1, dice.choice([dice.randint(unit, 5 * unit), -100 * unit])) for _ in range(60_000)]
+    with setting(spark, "spark.sql.shuffle.partitions", partitions):
+        assert on_spark({1: 7}, changes) == one_by_one({1: 7}, changes)
+    assert passes[0] > 3 * int(partitions)
+    assert len(passes) <= most_passes
+
+
 def test_balances_that_never_forget_their_past_are_still_exact(passes):
     dice = random.Random(2)
     changes = [(dice.choice([1, n, n]), dice.randrange(-(10**9), 10**8)) for n in range(9000)]
