@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import in_background
 from ledgerloom.operators.joins import lookup
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, materialize_counting
 
 # Leaps are doubled only while the join that doubles them stays within this many rows per edge,
 # or is small in absolute terms. Dense graphs, where it does not, have short paths anyway.
@@ -31,17 +31,17 @@ def reachable(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     parts = [materialize(sources.selectExpr("source", "source AS node", "0 AS hops"))]
     depth = 1
-    for stride, leaps in _leaps(materialize(edges)):
+    for stride, leaps in _leaps(*materialize_counting(edges)):
         # All paths shorter than `depth` are known, so their last `stride` levels lead to the next.
         known = reduce(DataFrame.union, parts)
-        found = materialize(
+        found, news = materialize_counting(
             known.where(f"hops >= {depth - stride}")
             .join(leaps.withColumnRenamed("src", "node"), "node")
             .groupBy("source", F.col("dst").alias("node"))
             .agg((F.min("hops") + stride).alias("hops"))
             .join(known, ["source", "node"], "left_anti")
         )
-        if found.isEmpty():
+        if not news:
             break
         parts = [*parts, found] if len(parts) < _MAX_UNION_PARTS else [materialize(known), found]
         depth += stride
@@ -56,13 +56,13 @@ def cycles(edges: DataFrame) -> DataFrame:
     in no circle and is cut. The search repeats on what is left. Ranks are hashes, which makes the
     pieces shrink geometrically however the nodes are named.
     """
-    edges = materialize(edges)
+    edges, size = materialize_counting(edges)
     circles = [edges.selectExpr("src AS node", "src AS circle").limit(0)]
-    while not edges.isEmpty():
-        labels = _lowest_ahead_and_behind(edges)
+    while size:
+        labels = _lowest_ahead_and_behind(edges, size)
         circles.append(labels.where("ahead = behind").selectExpr("node", "ahead.node AS circle"))
         unsettled = labels.where("ahead != behind").selectExpr("node", "struct(ahead, behind)")
-        edges = materialize(
+        edges, size = materialize_counting(
             edges.join(unsettled.toDF("src", "src_label"), "src")
             .join(unsettled.toDF("dst", "dst_label"), "dst")
             .where("src_label = dst_label")
@@ -103,27 +103,28 @@ def _are_stars(links: DataFrame) -> bool:
     return uses.where("has_root AND uses > 1").isEmpty()
 
 
-def _lowest_ahead_and_behind(edges: DataFrame) -> DataFrame:
+def _lowest_ahead_and_behind(edges: DataFrame, size: int) -> DataFrame:
     """`node, ahead, behind`, leaving out some of the nodes that cannot be on a cycle."""
     rank = "struct(xxhash64(other) AS rank, other AS node)"
     labels = materialize(
         _both_ways(edges).groupBy("node", "forward").agg(F.expr(f"min({rank}) AS label"))
     )
-    for _, leaps in _leaps(edges):
+    for _, leaps in _leaps(edges, size):
         offers = _both_ways(leaps).join(
             labels.selectExpr("node AS other", "forward", "label AS offer"), ["other", "forward"]
         )
         best = offers.groupBy("node", "forward").agg(F.min("offer").alias("offer"))
-        labels = materialize(
+        labels, improved = materialize_counting(
             labels.join(best, ["node", "forward"], "left").selectExpr(
                 "node",
                 "forward",
                 "least(label, offer) AS label",
                 "offer < label AS improved",
                 "offer IS NOT NULL AS can_leap",
-            )
+            ),
+            where="improved",
         )
-        if labels.where("improved").isEmpty():
+        if not improved:
             break
     # A node on a cycle starts and ends walks of every length, so one that cannot leap is on none.
     return (
@@ -140,12 +141,12 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (node, other, forward)")
 
 
-def _leaps(edges: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+def _leaps(edges: DataFrame, size: int) -> Iterator[tuple[int, DataFrame]]:
     """Endless `(stride, leaps)`, where `leaps` links the ends of all walks of `stride` edges.
 
     The next table is prepared while the caller works with the current one.
     """
-    budget = max(_DOUBLING_ROWS_FLOOR, _DOUBLING_ROWS_PER_EDGE * edges.count())
+    budget = max(_DOUBLING_ROWS_FLOOR, _DOUBLING_ROWS_PER_EDGE * size)
     stride, leaps = 1, edges
     while True:
         upcoming = in_background(edges.sparkSession, partial(_doubled, leaps, budget))

@@ -62,9 +62,13 @@ def _count_around_large_baskets(
         .agg(F.ceil(F.count("*") / block_items).alias("blocks"))
     )
     listed = members.join(set_aside, ["item", "basket"], "left_anti")
-    found = materialize(
-        _count_pairs(lookup(listed, block_counts, "basket", "left").fillna({"blocks": 1}))
-    )
+    counts = _count_pairs(lookup(listed, block_counts, "basket", "left").fillna({"blocks": 1}))
+    # A pair is only worth keeping if its items' set-aside baskets could make up what it lacks.
+    spare = set_aside.groupBy("item").count()
+    for item in _PAIR:
+        counts = lookup(counts, spare.toDF(item, f"spare_{item}"), item, "left")
+    at_most = "pair_baskets + nvl(spare_item_a, 0) + nvl(spare_item_b, 0)"
+    found = materialize(counts.where(f"{at_most} >= {support}").select(*_PAIR, "pair_baskets"))
 
     def probe(own: str, other: str) -> DataFrame:
         baskets = found.join(set_aside.withColumnRenamed("item", own), own)
