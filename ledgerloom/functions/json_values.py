@@ -14,7 +14,8 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _TIME_TYPES = ("date", "timestamp_ntz")
 
@@ -23,7 +24,9 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIME_OF_DAY = rf"[T ]{_HOUR_MINUTE}:[0-5]\d"
 _LOCAL_TIME = rf"^({_DATE}(?:\z|{_TIME_OF_DAY}(?:\.\d+)?))(?:Z|[+-]{_HOUR_MINUTE})?\z"
-_STRING_OR_NUMBER_TOKEN = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*)'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER_TOKEN = r"-?\d[\d.eE+-]*"
+_STRING_OR_NUMBER_TOKEN = rf'"({_STRING_BODY})"|({_NUMBER_TOKEN})'
 
 # How a regular line writes a value of each column type. A plain cast reads all of these.
 _INTEGER = r"-?(?:0|[1-9]\d{0,17}+)"
@@ -114,10 +117,22 @@ def json_type(variant: str) -> str:
     return f"coalesce({names}[substring_index(schema_of_variant({variant}), '<', 1)], 'number')"
 
 
+def scalar_tokens() -> Column:
+    """The strings, numbers, booleans and nulls of a valid document as written, without its keys."""
+    pattern = rf'"{_STRING_BODY}"(?:\s*+:)?|[^\s"{{}}\[\],:]++'
+    tokens = F.regexp_extract_all("raw_data", F.lit(pattern), 0)
+    return F.filter(tokens, lambda token: ~token.endswith(":"))
+
+
 def _as_string(key: str, text: str) -> str:
-    """A string as it is. Any other value as compact JSON, with its keys in written order."""
+    """A string as it is. Any other value as compact JSON, with its keys and numbers as written."""
+    # The parser would pass numbers through a double. So they travel as the strings `"<number>~"`,
+    # while every real string begins with that mark, and both are restored afterwards.
+    marked = f"""regexp_replace(raw_data, r'{_STRING_OR_NUMBER_TOKEN}', '"$2~$1"')"""
+    marked_token = rf'"?({_NUMBER_TOKEN})~"?|(")~({_STRING_BODY}")'
+    restored = f"regexp_replace(get_json_object({marked}, '$.~{key}'), r'{marked_token}', '$1$2$3')"
     return f"""CASE WHEN {_variant_type(key)} = 'STRING' THEN {text}
-                    WHEN {text} IS NOT NULL THEN get_json_object(raw_data, '$.{key}') END"""
+                    WHEN {text} IS NOT NULL THEN {restored} END"""
 
 
 def _as_number(key: str, text: str, sql_type: str) -> str:

@@ -133,6 +133,12 @@ def test_text_is_kept_and_other_values_become_json():
     assert_reads(CUSTOMERS, "name", expected)
 
 
+def test_numbers_in_a_text_column_stay_as_written():
+    numbers = ["12345678.5", "0.0001", "12345678901234567890.123", "1e400", "-1.50E-3"]
+    nested = f'{{"~a":[{",".join(numbers)}],"7~":"~1.0\\"2~","b":null}}'
+    assert_reads(CUSTOMERS, "name", {value: value for value in [*numbers, nested]})
+
+
 def test_only_top_level_keys_in_the_right_case_count():
     texts = ['{"QUANTITY": 1}', '{"box": {"quantity": "x"}}', '[{"quantity": 1}]']
     assert column(staging.stage_transactions(lines(*texts)), "quantity") == [None] * 3
