@@ -18,10 +18,25 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The matching path that sorts last by name."""
-        matches = self._hadoop.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def qualified(self, path: str) -> str:
+        """`path` in full, with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def uri(self, path: str) -> str:
+        """`path` in full and with special characters escaped."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._hadoop.globStatus(self._path(pattern)))
+
+    def matches(self, pattern: str) -> dict[str, int | None]:
+        """The matching paths, each with its size, or None if it is a folder."""
+        found = self._hadoop.globStatus(self._path(pattern)) or []
+        return {m.getPath().toString(): m.getLen() if m.isFile() else None for m in found}
 
     def names_in(self, folder: str) -> list[str]:
         """The names of the folder's entries."""

@@ -4,11 +4,16 @@ Spark writes every table change to a new Parquet folder. When all writes of a ru
 one small manifest names the folders that now make up each table, along with the run's counters.
 Readers follow the newest manifest, so a job that stops halfway has changed nothing and can simply
 be started again. Stored files are never modified or removed. One job writes at a time.
+
+A table may be laid out by one column, so that changing a few of its values touches few files. The
+small folders that frequent runs leave are merged now and then, and so a manifest grows with the
+size of its tables but not with their age.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, wait
 from contextlib import contextmanager
@@ -25,6 +30,9 @@ from ledgerloom.operators.joins import matching, within_range, without
 from ledgerloom.sources.filesystem import FileSystem
 from ledgerloom.sources.scratch import scratch_path, scratch_scope
 
+_MOST_RECENT_FOLDERS = 16
+_SMALL_PART_BYTES = 32 * 2**20
+
 
 class Route(NamedTuple):
     """The rows and columns that go to one table of a routed write."""
@@ -34,9 +42,13 @@ class Route(NamedTuple):
 
 
 class _Table(NamedTuple):
+    """`recent` lists the folders written since the small ones were last merged."""
+
     schema: dict
     paths: list[str]
     file_format: str = "parquet"
+    layout: str | None = None
+    recent: Sequence[str] = ()
 
 
 class Warehouse:
@@ -46,6 +58,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        self._latest = {"version": 0, "tables": {}, "counters": {}}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -67,7 +80,7 @@ class Warehouse:
 
     def counters(self) -> dict[str, int]:
         """Next ids and log positions as last published."""
-        return self._manifest()["counters"]
+        return dict(self._manifest()["counters"])
 
     @contextmanager
     def run(self) -> Iterator[Run]:
@@ -80,6 +93,7 @@ class Warehouse:
         with scratch_scope(self.spark):
             try:
                 yield run
+                run.merge_small_parts()
             finally:
                 run.wait()
         written = {name: write.result() for name, write in run.writes.items()}
@@ -87,14 +101,14 @@ class Warehouse:
             version = before["version"] + 1
             tables = before["tables"] | written
             after = {"version": version, "tables": tables, "counters": run.counters}
-            self._files.create_text(f"{self.root}/_manifests/{version:012}.json", json.dumps(after))
+            self._files.create_text(self._manifest_path(version), json.dumps(after))
 
     def compact(self, most_parts: int = 16) -> list[str]:
         """Rewrite the tables that many small runs have left in pieces, and return their names."""
         with self.run() as run:
             scattered = [n for n in self.table_names() if len(self.locations(n)) > most_parts]
             for name in scattered:
-                run.replace(name, run.read(name))
+                run.replace(name, run.read(name), _Table(*self._manifest()["tables"][name]).layout)
         return scattered
 
     def unused_folders(self) -> list[str]:
@@ -116,10 +130,22 @@ class Warehouse:
         )
 
     def _manifest(self) -> dict:
-        newest = self._files.last_match(f"{self.root}/_manifests/*.json")
-        if newest is None:
-            return {"version": 0, "tables": {}, "counters": {}}
-        return json.loads(self._files.read_text(newest))
+        """The newest manifest. They are numbered without gaps, so it is found without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._manifest_path(version))
+
+        latest, ahead = self._latest, 1
+        while not is_missing(latest["version"] + ahead):
+            ahead *= 2
+        if ahead > 1:
+            newer = range(latest["version"] + ahead // 2, latest["version"] + ahead)
+            newest = newer[bisect_left(newer, True, lo=1, key=is_missing) - 1]
+            latest = self._latest = json.loads(self._files.read_text(self._manifest_path(newest)))
+        return latest
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:012}.json"
 
 
 class Run:
@@ -156,18 +182,18 @@ class Run:
         earlier = len(self._published[name].paths) if name in self._published else 0
         return _scan(self._warehouse, table._replace(paths=table.paths[earlier:]))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        written = self._start_write(name, rows)
+    def replace(self, name: str, rows: DataFrame, layout: str | None = None) -> None:
+        """Make `rows` the whole table. Those that agree in the column `layout` share a file."""
+        written = self._start_write(name, rows, layout)
         self._change(name, lambda _: written.result())
 
     def replace_text(self, name: str, lines: DataFrame) -> None:
         """Store one string column as text files. Sorted rows stay sorted across the parts."""
-        self._change(name, lambda _: self._write(name, lines, "text"))
+        self._change(name, lambda _: self._write(name, lines, file_format="text"))
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, layout: str | None = None) -> None:
         """Add `rows` to the table, which need not exist yet."""
-        added = self._start_write(name, rows)
+        added = self._start_write(name, rows, layout)
         self._change(name, lambda current: _combined(current, added.result()))
 
     def delete(self, name: str, keys: DataFrame) -> None:
@@ -175,9 +201,11 @@ class Run:
         if self.has(name):
             self._change(name, lambda current: self._without(name, current, keys))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], layout: str | None = None
+    ) -> None:
         """Insert `rows`, replacing the stored rows that have the same key."""
-        added = self._start_write(name, rows)
+        added = self._start_write(name, rows, layout)
 
         def change(current: _Table | None) -> _Table:
             if current is not None:
@@ -187,29 +215,52 @@ class Run:
 
         self._change(name, change)
 
-    def route(self, rows: DataFrame, routes: Mapping[str, Route], *, append: bool) -> None:
-        """Write each row to the first table whose condition it meets, in one pass over `rows`."""
+    def route(
+        self, rows: DataFrame, routes: Mapping[str, Route], *, append: bool, overlap: bool = False
+    ) -> None:
+        """Write each row to the first table whose condition it meets, in one pass over `rows`.
+
+        With `overlap` it goes to all such tables, which then read their columns from the same files.
+        """
         root, folder = self._warehouse.root, f"{next(iter(routes))}/{uuid4().hex}"
-        numbered = list(enumerate(routes.values()))
-        target = F.coalesce(*(F.when(route.condition, number) for number, route in numbered))
+        flagged = {1 << place: route for place, route in enumerate(routes.values())}
+        flags = [F.when(route.condition, flag) for flag, route in flagged.items()]
+        target = sum(map(F.zeroifnull, flags)) if overlap else F.coalesce(*flags)
         columns = []
         for column in rows.columns:
-            if users := [str(number) for number, route in numbered if column in route.columns]:
-                columns.append(f"IF(route IN ({', '.join(users)}), `{column}`, NULL) AS `{column}`")
-        routed = rows.withColumn("route", target).where("route IS NOT NULL")
+            if users := sum(flag for flag, route in flagged.items() if column in route.columns):
+                columns.append(f"IF(route & {users} > 0, `{column}`, NULL) AS `{column}`")
+        routed = rows.withColumn("route", target).where("route > 0")
         writer = routed.selectExpr(*columns, "route").write.partitionBy("route")
-        write = self._start(lambda: writer.parquet(f"{root}/{folder}"))
-
-        def change(number: int, current: _Table | None) -> _Table:
-            write.result()
-            path = f"{folder}/route={number}"
-            paths = [path] if FileSystem(self.spark, root).exists(f"{root}/{path}") else []
-            schema = StructType([rows.schema[column] for column in numbered[number][1].columns])
-            added = _Table(schema.jsonValue(), paths)
+
+        def write() -> list[int]:
+            writer.parquet(f"{root}/{folder}")
+            parts = FileSystem(self.spark, root).names_in(f"{root}/{folder}")
+            return sorted(int(part.removeprefix("route=")) for part in parts if "route=" in part)
+
+        def change(flag: int, current: _Table | None) -> _Table:
+            paths = [f"{folder}/route={part}" for part in written.result() if part & flag]
+            schema = StructType([rows.schema[column] for column in flagged[flag].columns])
+            added = _Table(schema.jsonValue(), paths, recent=paths)
             return _combined(current, added) if append else added
 
-        for number, name in enumerate(routes):
-            self._change(name, partial(change, number))
+        written = self._start(write)
+        for flag, name in zip(flagged, routes):
+            self._change(name, partial(change, flag))
+
+    def discard(self, name: str) -> None:
+        """Take back all that this run has done to the table."""
+        self.writes.pop(name, None)
+
+    def merge_small_parts(self) -> None:
+        """Merge the small recent parts of the changed tables that have gathered many."""
+        for name in self.writes.keys() & self._published.keys():
+            if len(self._published[name].recent) >= _MOST_RECENT_FOLDERS:
+                self._change(name, partial(self._merged, name))
+
+    def wait_for(self, name: str) -> None:
+        """Return once this run's changes to the table are written, or raise what stopped them."""
+        self.writes[name].result()
 
     def wait(self) -> None:
         """Return once nothing is being written any more, whether or not all writes succeeded."""
@@ -219,8 +270,8 @@ class Run:
         self._started.append(started := in_background(self.spark, action))
         return started
 
-    def _start_write(self, name: str, rows: DataFrame) -> Future[_Table]:
-        return self._start(partial(self._write, name, rows))
+    def _start_write(self, name: str, rows: DataFrame, layout: str | None) -> Future[_Table]:
+        return self._start(partial(self._write, name, rows, layout))
 
     def _change(self, name: str, change: Callable[[_Table | None], _Table]) -> None:
         earlier = self.writes.get(name)
@@ -228,10 +279,26 @@ class Run:
             lambda: change(earlier.result() if earlier else self._published.get(name))
         )
 
-    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> _Table:
+    def _write(
+        self, name: str, rows: DataFrame, layout: str | None = None, file_format: str = "parquet"
+    ) -> _Table:
         path = f"{name}/{uuid4().hex}"
+        if layout:
+            # Unlike a plain repartition, rebalancing splits a very frequent value over several tasks.
+            rows = rows.hint("rebalance", layout).sortWithinPartitions(layout)
         rows.write.format(file_format).save(f"{self._warehouse.root}/{path}")
-        return _Table(rows.schema.jsonValue(), [path], file_format)
+        return _Table(rows.schema.jsonValue(), [path], file_format, layout, [path])
+
+    def _merged(self, name: str, current: _Table) -> _Table:
+        root, files = self._warehouse.root, FileSystem(self.spark, self._warehouse.root)
+        recent = [path for path in current.paths if path.startswith(tuple(current.recent))]
+        small = {path for path in recent if files.size(f"{root}/{path}") < _SMALL_PART_BYTES}
+        if len(small) < 2:
+            return current._replace(recent=list(small))
+        rows = _scan(self._warehouse, current._replace(paths=sorted(small)))
+        merged = self._write(name, rows if current.layout else rows.hint("rebalance"), current.layout)
+        others = [path for path in current.paths if path not in small]
+        return _combined(current._replace(paths=others, recent=()), merged)
 
     def _without(self, name: str, current: _Table, keys: DataFrame) -> _Table:
         """Rewrite only the files that hold one of `keys`."""
@@ -244,7 +311,12 @@ class Run:
         for path in _files_of(current, rows.inputFiles()):
             (stale if path.rpartition("/")[2] in touched else kept).append(path)
         survivors = without(_scan(self._warehouse, current._replace(paths=stale)), keys)
-        return _combined(current._replace(paths=kept), self._write(name, survivors))
+        # A folder stays listed as one path until it loses a file.
+        broken = {path.rpartition("/")[0] for path in stale}
+        paths = [path for path in current.paths if not {path, path.rpartition("/")[0]} & broken]
+        paths += [path for path in kept if path.rpartition("/")[0] in broken]
+        rewritten = self._write(name, survivors, current.layout)
+        return _combined(current._replace(paths=paths), rewritten)
 
 
 def stored(name: str, rows: DataFrame) -> DataFrame:
@@ -282,4 +354,8 @@ def _combined(current: _Table | None, added: _Table) -> _Table:
     expected, given = (StructType.fromJson(t.schema).simpleString() for t in (current, added))
     if expected != given:
         raise ValueError(f"Cannot add rows of {given} to a table of {expected}.")
-    return current._replace(paths=current.paths + added.paths)
+    return current._replace(
+        paths=current.paths + added.paths,
+        layout=added.layout or current.layout,
+        recent=[*current.recent, *added.recent],
+    )

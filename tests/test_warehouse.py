@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.scratch import materialize, scratch_scope, shared_folder
-from ledgerloom.sources.warehouse import Route
+from ledgerloom.sources.warehouse import Route, Warehouse
 from tests.support import column, frame, rows, stopped_before_publishing
 
 SCHEMA = "id int, note string"
@@ -82,6 +82,24 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(warehouse):
     assert all(Path(piece).exists() for piece in pieces)
 
 
+def test_many_small_runs_leave_a_short_manifest(spark, warehouse):
+    for number in range(50):
+        with warehouse.run() as run:
+            run.append("log", spark.range(number, number + 1, numPartitions=1))
+        assert len(warehouse.locations("log")) <= 17
+    assert max(path.stat().st_size for path in Path(warehouse.root).glob("_manifests/*.json")) < 2000
+    assert column(Warehouse(spark, warehouse.root).read("log"), "id") == list(range(50))
+
+
+def test_overlapping_routes_share_their_files(warehouse):
+    routes = {"all": Route(F.lit(True), ["id"]), "odd": Route(F.col("id") % 2 == 1, ["note"])}
+    with warehouse.run() as run:
+        run.route(frame(SCHEMA, (1, "a"), (2, "b"), (None, "c")), routes, append=True, overlap=True)
+        run.delete("all", frame("id int", (1,)))
+    assert rows(warehouse.read("all")) == [(None,), (2,)]
+    assert rows(warehouse.read("odd")) == [("a",)]
+
+
 def test_routed_tables_keep_their_own_columns_and_may_be_empty(warehouse):
     routes = {
         "small": Route(F.col("id") < 3, ["id"]),
