@@ -40,10 +40,11 @@ FROM changes GROUP BY ALL
 
 REPEATED_CALLS = " UNION ALL ".join(
     f"""(
-SELECT '{log}' AS log_name, seq, ts, actor, lag(seq) OVER copies AS earlier_seq,
-       date_sub('second', lag(ts) OVER copies, ts) AS seconds_apart
-FROM {log} WINDOW copies AS (PARTITION BY {contents}, actor ORDER BY seq)
-QUALIFY seconds_apart BETWEEN -600 AND 600
+WITH calls AS (SELECT seq, ts, actor, dense_rank() OVER (ORDER BY {contents}, actor) AS same FROM {log})
+SELECT '{log}' AS log_name, b.seq, b.ts, b.actor, max(a.seq) AS earlier_seq,
+       arg_max(date_sub('second', a.ts, b.ts), a.seq) AS seconds_apart
+FROM calls AS a JOIN calls AS b USING (same)
+WHERE a.seq < b.seq AND abs(date_sub('second', a.ts, b.ts)) <= 600 GROUP BY ALL
 )"""
     for log, contents in [
         ("payroll_requests", "kind, employee_id, hra_pct, bonus, new_salary"),
@@ -51,3 +52,34 @@ QUALIFY seconds_apart BETWEEN -600 AND 600
         ("exam_requests", "kind, student_id, subject_id, marks, target_seq"),
     ]
 )
+
+
+def _receipts(log: str, checked: str, applied: str) -> str:
+    """Two deliveries of a log. `checked` and `applied` see it without the requests that came late."""
+    return f"""(
+WITH offered AS MATERIALIZED (
+    SELECT *, IF(ts < '2023-11-15', 1, 2) AS run_no,
+           run_no = 2 AND seq < (SELECT max(seq) FROM main.{log} WHERE ts < '2023-11-15') AS is_late
+    FROM main.{log}
+), {log} AS (SELECT * EXCLUDE (run_no, is_late) FROM offered WHERE is_late IS NOT TRUE)
+SELECT '{log}' AS log_name, seq, run_no,
+       CASE WHEN is_late OR code IS NOT NULL THEN 'REFUSED'
+            WHEN seq IN ({applied}) THEN 'APPLIED' ELSE 'IGNORED' END AS outcome,
+       IF(is_late, 'LATE', code) AS error_code
+FROM offered LEFT JOIN (SELECT seq, error_code AS code FROM ({checked})) USING (seq)
+)"""
+
+
+_PAID_OR_RAISED = """SELECT seq FROM payroll_requests JOIN employees USING (employee_id)
+    WHERE kind IN ('PAY', 'SET_SALARY')"""
+_RECORDED = f"SELECT seq FROM ({VALIDATE_SUBMISSIONS}) WHERE error_code IS NULL"
+_CORRECTED = f"""SELECT seq FROM exam_requests
+    WHERE kind = 'CORRECT' AND target_seq < seq AND target_seq IN ({_RECORDED})"""
+
+REQUEST_RECEIPTS = " UNION ALL ".join(
+    [
+        _receipts("payroll_requests", RUN_PAYROLL, _PAID_OR_RAISED),
+        _receipts("stock_moves", STOCK_LEDGER_QUARANTINE, "SELECT seq FROM stock_moves"),
+        _receipts("exam_requests", VALIDATE_SUBMISSIONS, f"{_RECORDED} UNION ALL {_CORRECTED}"),
+    ]
+)

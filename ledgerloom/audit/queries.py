@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.audit import anomalies, repeats, trails
 from ledgerloom.concurrency import together
 from ledgerloom.exams import results
 from ledgerloom.exams.queries import exam_inputs, grade_audit
+from ledgerloom.functions.dates import wall_clock
 from ledgerloom.inventory import ledger
 from ledgerloom.inventory.queries import stock_audit
 from ledgerloom.operators.summaries import labelled
 from ledgerloom.payroll import salaries
 from ledgerloom.payroll.queries import salary_audit
 from ledgerloom.plans.batch_gate import run_strictly
-from ledgerloom.plans.exam_processing import post_exams
-from ledgerloom.plans.payroll_cycle import post_payroll
-from ledgerloom.plans.stock_posting import post_stock
-from ledgerloom.sources.tables import read_table
+from ledgerloom.plans.exam_processing import post_exams, run_exam_processing
+from ledgerloom.plans.payroll_cycle import post_payroll, run_payroll_cycle
+from ledgerloom.plans.receipts import receipts_of
+from ledgerloom.plans.stock_posting import post_stock, run_stock_posting
+from ledgerloom.sources.tables import InputFolder, read_table
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -39,6 +43,27 @@ def strict_batch_gate(spark: SparkSession, folder: str) -> DataFrame:
     return labelled(dict(zip(jobs, together(spark, *batches))), "log_name")
 
 
+def request_receipts(
+    spark: SparkSession, folder: str, cut: datetime = datetime(2023, 11, 15)
+) -> DataFrame:
+    """What became of every call, when those made before `cut` are delivered ahead of the log."""
+    inputs = InputFolder(spark, folder)
+    jobs = {
+        "payroll_requests": (run_payroll_cycle, "departments", "employees"),
+        "stock_moves": (run_stock_posting, "categories", "stock_products"),
+        "exam_requests": (run_exam_processing, "subjects", "students"),
+    }
+
+    def deliver_twice(log: str) -> DataFrame:
+        (job, *masters), warehouse = jobs[log], Warehouse.temporary(spark)
+        for requests in (inputs[log].where(F.col("ts") < wall_clock(cut)), inputs[log]):
+            job(warehouse, *inputs.read(*masters), requests, "quarantine")
+        return warehouse.read(receipts_of(log))
+
+    receipts = together(spark, *(partial(deliver_twice, log) for log in jobs))
+    return labelled(dict(zip(jobs, receipts)), "log_name")
+
+
 def audit_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Changes per trail, author and month."""
     table = partial(read_table, spark, folder)

@@ -9,23 +9,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ordering import Ordering, previous
+from ledgerloom.operators.ordering import Ordering, following
 
 
 def repeated_calls(log: DataFrame, within_seconds: int = 600) -> DataFrame:
     """The calls that equal an earlier one in all but `seq` and `ts`, and lie close to it in time.
 
     `earlier_seq` is the last such call before it. Clocks differ, so `seconds_apart` has a sign.
+
+    Time is cut into spans within which all calls are close, and each call visits its own span and
+    both neighbours. There it is offered to one call only: the next by `seq` that is at home in the
+    span. Any later one has that call as a later match. So no flood of copies is ever paired up.
     """
-    contents = F.to_json(F.struct(*log.drop("seq", "ts").columns))
-    calls = log.select("seq", "ts", "actor", contents.alias("contents"))
-    paired = Ordering.fit(calls, ["seq"], "contents").scan(
-        calls, earlier=previous(F.struct("seq", "ts"))
+    elapsed = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', ts)"
+    contents = F.to_json(F.struct(*log.drop("seq", "ts").columns, "span"))
+    visits = (
+        log.withColumn("away", F.explode(F.array(*map(F.lit, (-1, 0, 1)))))
+        .withColumn("span", F.expr(f"{elapsed} DIV {(within_seconds + 1) * 10**6} + away"))
+        .select("seq", "ts", "actor", "away", contents.alias("contents"))
+    )
+    offered = Ordering.fit(visits, ["seq"], "contents").scan(
+        visits, later=following(F.when(F.col("away") == 0, F.struct("seq", "ts")))
+    )
+    return (
+        offered.selectExpr(
+            "later.*", "actor", "seq AS earlier", "timestampdiff(SECOND, ts, later.ts) AS apart"
+        )
+        .where(f"abs(apart) <= {within_seconds}")
+        .groupBy("seq", "ts", "actor")
+        .agg(F.max("earlier").alias("earlier_seq"), F.max_by("apart", "earlier").alias("seconds_apart"))
     )
-    return paired.selectExpr(
-        "seq",
-        "ts",
-        "actor",
-        "earlier.seq AS earlier_seq",
-        "timestampdiff(SECOND, earlier.ts, ts) AS seconds_apart",
-    ).where(f"abs(seconds_apart) <= {within_seconds}")

@@ -26,6 +26,7 @@ MARKS_OUT_OF_RANGE = "-20010"
 NO_PERCENTAGE = "DIV_ZERO"
 
 RESULT_COLUMNS = ("result_id", "student_id", "subject_id", "exam_date", "marks_obtained", "grade")
+NOTICE_COLUMNS = ("seq", "ts", "student_id", "subject_id")
 
 
 def grade_of(marks: str, max_marks: str, scale: Sequence[tuple[int, str]] = GRADE_SCALE) -> str:
@@ -143,7 +144,21 @@ def grade_audit(
 
 def fail_notifications(graded: DataFrame) -> DataFrame:
     """A notice for every submission that was accepted with a failing grade."""
-    return graded.where(F.col("grade") == FAIL).select("seq", "ts", "student_id", "subject_id")
+    return graded.where(F.col("grade") == FAIL).select(*NOTICE_COLUMNS)
+
+
+def request_outcomes(requests: DataFrame, checked: DataFrame, results: DataFrame) -> DataFrame:
+    """Every request of a log with whether it is `applied`, and its `error_code` or `grade`.
+
+    `checked` has the log's validated submissions, and `results` what its corrections can reach.
+    """
+    targets = results.selectExpr("recorded_seq AS target_seq", "true AS has_target")
+    others = lookup(requests.where("kind IS DISTINCT FROM 'RECORD'"), targets, "target_seq", "left")
+    corrects = "kind = 'CORRECT' AND target_seq < seq AND has_target AS applied"
+    grade = f"IF(error_code IS NULL, {grade_of('marks', 'max_marks')}, NULL) AS grade"
+    return checked.selectExpr("*", grade, "error_code IS NULL AS applied").unionByName(
+        others.selectExpr(*requests.columns, corrects), allowMissingColumns=True
+    )
 
 
 def final_results(subjects: DataFrame, students: DataFrame, requests: DataFrame) -> DataFrame:

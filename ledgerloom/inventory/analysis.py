@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import MONEY
 from ledgerloom.functions.dates import month_of, wall_clock
-from ledgerloom.inventory.ledger import INSUFFICIENT_STOCK, LOW_STOCK_LEVEL
-from ledgerloom.operators.ordering import Ordering, following, previous
+from ledgerloom.inventory.ledger import INSUFFICIENT_STOCK, LOW_STOCK_LEVEL, closing_stock
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.ordering import Ordering, following, previous, running_total
 from ledgerloom.operators.refusals import accepted
 from ledgerloom.sources.scratch import materialize
 
@@ -153,31 +154,67 @@ def reorder_list(
 ) -> DataFrame:
     """The products that would run low within `cover_days` at their recent rate of withdrawals.
 
-    `order_units` is the least that keeps a product above `low_level` until then.
+    A withdrawal that was refused for want of stock is demand too, and shows in `units_refused`.
+    `order_units` is the least that keeps a product above `low_level` until then, so every low
+    product with any demand is listed.
     """
     since = wall_clock(now - timedelta(days=history_days))
-    is_demand = (
-        F.expr("movement_type = 'OUT'") & (F.col("ts") >= since) & (F.col("ts") < wall_clock(now))
-    )
-    expected = f"(units_issued * {cover_days} + {history_days - 1}) DIV {history_days}"
+    is_recent = (F.col("ts") >= since) & (F.col("ts") < wall_clock(now))
+    asked = F.when(F.expr("movement_type = 'OUT'") & is_recent, F.col("quantity").cast(_UNITS))
+    demand = "greatest(units_issued, 0) + units_refused"
+    expected = f"(({demand}) * {cover_days} + {history_days - 1}) DIV {history_days}"
     return (
-        accepted(ledger)
+        ledger.where(f"error_code IS NULL OR error_code = '{INSUFFICIENT_STOCK}'")
+        .withColumn("asked", F.zeroifnull(asked))
         .groupBy("product_id")
         .agg(
             F.max_by("new_quantity", "seq").alias("quantity"),
-            F.sum(F.when(is_demand, F.col("quantity").cast(_UNITS))).alias("units_issued"),
+            F.expr("sum(IF(error_code IS NULL, asked, 0)) AS units_issued"),
+            F.expr("sum(IF(error_code IS NULL, 0, greatest(asked, 0))) AS units_refused"),
+            F.expr("bool_or(asked > 0) AS is_wanted"),
         )
-        .where("units_issued > 0")
+        .where("is_wanted")
         .selectExpr(
             "product_id",
             "quantity",
             "bigint(units_issued) AS units_issued",
+            "bigint(units_refused) AS units_refused",
             f"{expected} + {low_level + 1} - quantity AS order_units",
         )
         .where("order_units > 0")
     )
 
 
+def stock_ageing(products: DataFrame, ledger: DataFrame, now: datetime) -> DataFrame:
+    """The stock on hand as lots of the receipts it came from, first in first out.
+
+    A receipt is a positive opening stock, or an accepted move that raises the balance. `lot_no`
+    counts from the oldest receipt with units left, the only one that can be partly used.
+    """
+    posted = materialize(ledger.where("error_code IS NULL"))
+    raised = posted.selectExpr("product_id", "seq", "ts", "new_quantity - old_quantity")
+    receipts = (
+        raised.union(products.selectExpr("product_id", "NULL", "entry_date", "quantity"))
+        .toDF("product_id", "receipt_seq", "received_at", "units_received")
+        .where("units_received > 0")
+    )
+    closing = closing_stock(products, posted).select("product_id", "quantity", "unit_price")
+    newest_first = [F.isnull("receipt_seq"), F.bitwise_not("receipt_seq")]
+    summed = Ordering.fit(receipts, newest_first, "product_id").scan(
+        lookup(receipts, closing.where("quantity > 0"), "product_id"),
+        since=running_total(F.col("units_received").cast(_UNITS)),
+    )
+    left = F.expr("least(units_received, quantity - since + units_received)")
+    lots = materialize(summed.withColumn("units_left", left).where("units_left > 0"))
+    numbered = Ordering.fit(lots, ["receipt_seq"], "product_id").number(lots, "lot_no")
+    return numbered.select(
+        *("product_id", "lot_no", "receipt_seq", "received_at", "units_received"),
+        F.col("units_left").cast("bigint"),
+        F.datediff(wall_clock(now), "received_at").cast("bigint").alias("age_days"),
+        (F.col("units_left") * F.col("unit_price")).cast(MONEY).alias("value_left"),
+    )
+
+
 def busiest_products(moves: DataFrame, share: float = 0.001) -> DataFrame:
     """All products with `share` of the moves, none with under half of it, and estimated counts.
 

@@ -151,11 +151,39 @@ FROM spells
 
 REORDER_LIST = f"""
 WITH {_LEDGER}, recent AS (
-    SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units_issued FROM posted
-    WHERE movement_type = 'OUT' AND ts >= '2023-12-06' AND ts < '2024-03-05' GROUP BY ALL
+    SELECT product_id, CAST(sum(IF(error_code IS NULL, quantity, 0)) AS BIGINT) AS units_issued,
+           CAST(sum(IF(error_code = '-20002' AND quantity > 0, quantity, 0)) AS BIGINT)
+               AS units_refused
+    FROM ledger WHERE known AND movement_type = 'OUT' AND ts >= '2023-12-06' AND ts < '2024-03-05'
+    GROUP BY ALL HAVING max(quantity) > 0
 ), closing AS (
-    SELECT product_id, last(new_quantity ORDER BY seq) AS quantity FROM posted GROUP BY ALL
+    SELECT product_id, last(new_quantity ORDER BY seq) AS quantity FROM ledger GROUP BY ALL
 )
-SELECT *, 21 - (quantity - CAST(ceil(units_issued / 3) AS BIGINT)) AS order_units
-FROM closing JOIN recent USING (product_id) WHERE units_issued > 0 AND order_units > 0
+SELECT *, 21 - quantity + (greatest(units_issued, 0) + units_refused + 2) // 3 AS order_units
+FROM closing JOIN recent USING (product_id) WHERE order_units > 0
+"""
+
+STOCK_LEVEL_LOOKUP = f"""
+SELECT product_id, closing_quantity AS quantity, stock_status,
+       IF(stock_status IS NULL, 'NOT_FOUND', NULL) AS error_code
+FROM (SELECT DISTINCT product_id FROM stock_moves) LEFT JOIN ({STOCK_POSTING}) USING (product_id)
+"""
+
+STOCK_AGEING = f"""
+WITH {_LEDGER}, flows(product_id, receipt_seq, received_at, units_received) AS (
+    SELECT product_id, seq, ts, delta FROM posted
+    UNION ALL SELECT product_id, NULL, entry_date, quantity FROM stock_products
+), lots AS (
+    SELECT *, least(units_received,
+        sum(greatest(units_received, 0)) OVER (product ORDER BY receipt_seq NULLS FIRST)
+        + sum(least(units_received, 0)) OVER product) AS units_left
+    FROM flows WINDOW product AS (PARTITION BY product_id)
+    QUALIFY count(units_received) OVER product = count(*) OVER product
+)
+SELECT product_id,
+       row_number() OVER (PARTITION BY product_id ORDER BY receipt_seq NULLS FIRST) AS lot_no,
+       receipt_seq, received_at, units_received, CAST(units_left AS BIGINT) AS units_left,
+       DATE '2024-03-05' - CAST(received_at AS DATE) AS age_days,
+       CAST(units_left AS DECIMAL(28, 0)) * unit_price AS value_left
+FROM lots JOIN stock_products USING (product_id) WHERE units_left > 0
 """

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.balances import guarded_balances
 from ledgerloom.operators.barrier import opaque
 from ledgerloom.operators.ordering import Ordering, assign_keys, running_total
-from ledgerloom.operators.refusals import NOT_FOUND, accepted, enforce, refused
+from ledgerloom.operators.refusals import NOT_FOUND, accepted, enforce, only, refused
 from ledgerloom.operators.updates import updated_table
 
 # Error codes for a movement type other than IN or OUT, and for a move that would end below zero.
@@ -26,7 +26,10 @@ LOW_STOCK_LEVEL = 20
 
 _SIGNED = "CASE movement_type WHEN 'IN' THEN quantity WHEN 'OUT' THEN -quantity ELSE 0 END"
 _BAD_TYPE = "(movement_type IN ('IN', 'OUT')) IS NOT TRUE"
-_CHANGE = ("product_id", "old_quantity", "new_quantity", "ts AS change_date", "actor AS changed_by")
+
+JOURNAL_COLUMNS = ("movement_id", "product_id", "movement_date", "movement_type", "quantity_changed")
+AUDIT_COLUMNS = ("audit_id", "product_id", "old_quantity", "new_quantity", "change_date", "changed_by")
+ALERT_COLUMNS = ("seq", "ts", "product_id", "new_quantity")
 
 
 def stock_level(quantity: str, low_level: int = LOW_STOCK_LEVEL) -> str:
@@ -34,26 +37,48 @@ def stock_level(quantity: str, low_level: int = LOW_STOCK_LEVEL) -> str:
     return f"IF({quantity} <= {low_level}, 'Low Stock', 'In Stock')"
 
 
-def stock_status(products: DataFrame, low_level: int = LOW_STOCK_LEVEL) -> DataFrame:
-    """Whether each product is low on stock. An unknown quantity counts as in stock."""
-    status = stock_level("quantity", low_level)
-    return products.selectExpr("product_id", "quantity", f"{status} AS stock_status")
+def stock_status(
+    products: DataFrame, low_level: int = LOW_STOCK_LEVEL, product_id: int | None = None
+) -> DataFrame:
+    """Whether each product, or the one asked for, is low on stock.
+
+    An unknown quantity counts as in stock. An unknown `product_id` raises `Refused`.
+    """
+    status = f"{stock_level('quantity', low_level)} AS stock_status"
+    return only(products, "product_id", product_id).selectExpr("product_id", "quantity", status)
+
+
+def stock_level_lookup(
+    products: DataFrame, asked: DataFrame, low_level: int = LOW_STOCK_LEVEL
+) -> DataFrame:
+    """The `stock_status` of each distinct `product_id` in `asked`, or else its `error_code`."""
+    ids = asked.select("product_id").distinct()
+    return ids.join(stock_status(products, low_level), "product_id", "left").selectExpr(
+        "*", f"IF(stock_status IS NULL, '{NOT_FOUND}', NULL) AS error_code"
+    )
 
 
 def stock_ledger_quarantine(
-    products: DataFrame, moves: DataFrame, carry: Sequence[str] | None = None
+    products: DataFrame,
+    moves: DataFrame,
+    carry: Sequence[str] | None = None,
+    watch: Observation | None = None,
 ) -> DataFrame:
     """Every move with `old_quantity`, `new_quantity` and `error_code`, each judged on its own.
 
     A refused move leaves the balance as it was for the next one. Spark cannot prune columns through
-    that fold, so `carry` may name the only ones to keep besides `seq` and `product_id`.
+    that fold, so `carry` may name the only ones to keep besides `seq` and `product_id`. `watch` is
+    told the number of `ties`, the moves that share their product and `seq` with an earlier one.
     """
     kept = moves.columns if carry is None else ["seq", "product_id", *carry]
     balances = guarded_balances(
         moves.selectExpr(*kept, f"{_SIGNED} AS amount", f"{_BAD_TYPE} AS has_bad_type"),
         products.selectExpr("product_id", "quantity AS amount"),
         "product_id",
+        like=moves,
     )
+    if watch is not None:
+        balances = balances.observe(watch, F.count_if("is_tied").alias("ties"))
     overdrawn = "(balance < 0 AND amount < 0) OR balance + amount < 0"
     judged = balances.selectExpr("*", _error_code("has_account", "has_bad_type", overdrawn))
     return judged.selectExpr(
@@ -133,28 +158,44 @@ def number_postings(ledger: DataFrame, moves: DataFrame) -> DataFrame:
     return assign_keys(ledger, "posting_no", ["seq"], where=posted, like=moves, compute_once=True)
 
 
+def journal_entry(first_id: int) -> dict[str, Column]:
+    """The `JOURNAL_COLUMNS` that a numbered ledger has under other names."""
+    return {
+        "movement_id": F.col("posting_no") + (first_id - 1),
+        "movement_date": F.col("ts"),
+        "quantity_changed": F.col("quantity"),
+    }
+
+
+def audit_entry(first_id: int) -> dict[str, Column]:
+    """The `AUDIT_COLUMNS` that a numbered ledger has under other names."""
+    return {"audit_id": F.col("posting_no") + (first_id - 1), **_authorship()}
+
+
+def raises_alert(low_level: int = LOW_STOCK_LEVEL) -> Column:
+    """Whether a ledger entry is an accepted move that ends under `low_level`."""
+    return F.isnull("error_code") & (F.col("new_quantity") < low_level)
+
+
 def stock_movements(postings: DataFrame, first_id: int = 1) -> DataFrame:
     """The journal of the accepted moves in a numbered ledger, with quantities as given."""
-    return accepted(postings).selectExpr(
-        f"posting_no + {first_id - 1} AS movement_id",
-        "product_id",
-        "ts AS movement_date",
-        "movement_type",
-        "quantity AS quantity_changed",
-    )
+    return accepted(postings).withColumns(journal_entry(first_id)).select(*JOURNAL_COLUMNS)
 
 
 def stock_audit(postings: DataFrame, first_id: int = 1) -> DataFrame:
     """The quantity before and after each accepted move in a numbered ledger, and who made it."""
-    return accepted(postings).selectExpr(f"posting_no + {first_id - 1} AS audit_id", *_CHANGE)
+    return accepted(postings).withColumns(audit_entry(first_id)).select(*AUDIT_COLUMNS)
 
 
 def stock_changes(ledger: DataFrame) -> DataFrame:
     """The rows of `stock_audit` without their ids, which saves sorting the ledger."""
-    return accepted(ledger).selectExpr(*_CHANGE)
+    return accepted(ledger).withColumns(_authorship()).select(*AUDIT_COLUMNS[1:])
 
 
 def low_stock_alerts(ledger: DataFrame, low_level: int = LOW_STOCK_LEVEL) -> DataFrame:
     """Every accepted move that ends under `low_level`, even a delivery or a repeat."""
-    alerts = accepted(ledger).where(F.col("new_quantity") < low_level)
-    return alerts.select("seq", "ts", "product_id", "new_quantity")
+    return ledger.where(raises_alert(low_level)).select(*ALERT_COLUMNS)
+
+
+def _authorship() -> dict[str, Column]:
+    return {"change_date": F.col("ts"), "changed_by": F.col("actor")}

@@ -64,6 +64,12 @@ def closing_stock(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.closing_stock(products, _ledger(spark, folder))
 
 
+def stock_level_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The closing stock level of every product that a move names, or that it is unknown."""
+    asked = read_table(spark, folder, "stock_moves")
+    return ledger.stock_level_lookup(closing_stock(spark, folder), asked)
+
+
 def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered journal of accepted moves."""
     moves = read_table(spark, folder, "stock_moves")
@@ -121,6 +127,12 @@ def reorder_list(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.reorder_list(_ledger(spark, folder, *_AS_REQUESTED), REPORTING_TIME)
 
 
+def stock_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """The receipts that the closing stock consists of, with their age and value."""
+    products = read_table(spark, folder, "stock_products")
+    return analysis.stock_ageing(products, _ledger(spark, folder, "ts"), REPORTING_TIME)
+
+
 def busiest_products_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The products with a thousandth or more of all moves."""
     return analysis.busiest_products(read_table(spark, folder, "stock_moves"))

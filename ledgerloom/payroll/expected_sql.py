@@ -57,6 +57,20 @@ FROM employees LEFT JOIN ({_CHANGES}) USING (employee_id)
 GROUP BY 1, 2, 3, 4, 5, employees.basic_salary
 """
 
+PAYSLIP_RECALCULATION = f"""
+SELECT (SELECT count(*) FROM ({_ISSUED})) + row_number() OVER (ORDER BY old_payslip_id)
+           AS payslip_id,
+       old_payslip_id, employee_id, TIMESTAMP '2024-03-05' AS pay_date, basic_salary,
+       CAST(CAST(basic_salary AS DECIMAL(20, 2)) * hra_pct * 0.01 AS DECIMAL(24, 8)) AS hra, bonus,
+       {_TAX} AS tax, CAST(basic_salary + hra + bonus - tax AS DECIMAL(24, 8)) AS net_salary,
+       old_net_salary, CAST(net_salary - old_net_salary AS DECIMAL(24, 8)) AS net_difference
+FROM (
+    SELECT seq, payslip_id AS old_payslip_id, employee_id, bonus, net_salary AS old_net_salary
+    FROM ({_ISSUED}) WHERE reset_seq IS NOT NULL
+) JOIN (SELECT seq, hra_pct FROM payroll_requests) USING (seq)
+JOIN (SELECT employee_id, basic_salary FROM ({APPLY_SALARY_CHANGES})) USING (employee_id)
+"""
+
 _BEFORE_AND_AFTER = f"""
 SELECT *, lag(new_salary, 1, basic_salary) OVER (PARTITION BY employee_id ORDER BY seq)
               AS old_salary

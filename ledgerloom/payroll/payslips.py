@@ -7,12 +7,14 @@ and a null operand gives a payslip with a null amount.
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import wall_clock
 from ledgerloom.operators.joins import lookup, without
 from ledgerloom.operators.ordering import Ordering, assign_keys, following, previous
 from ledgerloom.operators.refusals import NOT_FOUND, OnError, enforce
@@ -53,6 +55,16 @@ def refused_requests(employees: DataFrame, requests: DataFrame) -> DataFrame:
     return unknown.selectExpr(*requests.columns, f"'{NOT_FOUND}' AS error_code")
 
 
+def request_outcomes(employees: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every request with whether it is `applied`, and its `error_code` if it is refused."""
+    known = employees.selectExpr("employee_id", "true AS is_known")
+    return lookup(requests, known, "employee_id", "left").selectExpr(
+        *requests.columns,
+        f"is_known AND kind IN ('{PAY}', '{SET_SALARY}') AS applied",
+        f"IF(kind = '{PAY}' AND is_known IS NULL, '{NOT_FOUND}', NULL) AS error_code",
+    )
+
+
 def amounts_due(
     employees: DataFrame, requests: DataFrame, tax: TaxRule = STANDARD_TAX
 ) -> DataFrame:
@@ -126,6 +138,29 @@ def reset_payslips(payslips: DataFrame, changes: DataFrame) -> DataFrame:
     return without(payslips, changes.select("employee_id").dropna().distinct())
 
 
+def reissue(
+    employees: DataFrame,
+    cancelled: DataFrame,
+    first_id: int,
+    now: datetime | None = None,
+    tax: TaxRule = STANDARD_TAX,
+) -> DataFrame:
+    """A new payslip on the present salary for each cancelled one, in the order of their old ids.
+
+    `cancelled` has `old_payslip_id, old_net_salary` and its request's `seq, employee_id, hra_pct,
+    bonus`.
+    """
+    salaried = lookup(cancelled, employees.select("employee_id", "basic_salary"), "employee_id")
+    numbered = assign_keys(salaried, "payslip_id", ["old_payslip_id"], first_id, like=cancelled)
+    return _priced(numbered.withColumn("ts", wall_clock(now)), tax).selectExpr(
+        *("payslip_id", "old_payslip_id", "employee_id", "pay_date", "basic_salary"),
+        *AMOUNT_COLUMNS,
+        "old_net_salary",
+        f"CAST(net_salary - old_net_salary AS {AMOUNT}) AS net_difference",
+        "seq",
+    )
+
+
 def _pay_requests(requests: DataFrame) -> DataFrame:
     return requests.where(f"kind = '{PAY}'")
 

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.dates import REPORTING_TIME
 from ledgerloom.operators.ordering import consecutive_ranges
 from ledgerloom.payroll import payslips, reports, salaries
 from ledgerloom.plans import payroll_cycle as job
+from ledgerloom.plans.payslip_recalculation import recalculate_payslips
 from ledgerloom.plans.steps import stored_outcomes
 from ledgerloom.sources import tables
 from ledgerloom.sources.tables import read_table
@@ -67,6 +69,15 @@ def reset_payslips(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(job.CANCELLED_PAYSLIPS)
 
 
+def payslip_recalculation(spark: SparkSession, folder: str) -> DataFrame:
+    """The cancelled payslips issued again on the final salaries, with the difference in net pay."""
+    employees, requests = _inputs(spark, folder)
+    warehouse = Warehouse.temporary(spark)
+    with warehouse.run() as run:
+        job.post_payroll(run, employees, requests, "quarantine")
+    return recalculate_payslips(warehouse, employees, requests, REPORTING_TIME)
+
+
 def apply_salary_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The employees after all salary changes."""
     employees, requests = _inputs(spark, folder)

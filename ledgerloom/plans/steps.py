@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.warehouse import Route, Run, Warehouse
 
 
-def is_pending(run: Run, log_name: str) -> Column:
-    """Whether a request comes after the last one that an earlier run applied from its log."""
-    last_seq = run.counters.get(f"{log_name}.last_seq")
-    return F.lit(True) if last_seq is None else F.col("seq") > last_seq
-
-
 def carried_over(run: Run, table: str, given: DataFrame, key: str) -> DataFrame:
     """The stored rows of `table`, and as `is_new` the `given` rows that it does not hold yet."""
     if not run.has(table):
@@ -41,20 +33,10 @@ def use_ids(run: Run, table: str, count: int) -> None:
     run.counters[f"{table}.next_id"] = next_id(run, table) + count
 
 
-def advance(
-    run: Run, log_name: str, requests: DataFrame, takes_id: Mapping[str, str] | None = None
-) -> None:
-    """Mark `requests` as applied.
-
-    `takes_id` maps a table to the SQL condition under which a request used up one of its ids.
-    """
-    takes_id = takes_id or {}
-    tallies = (f"count_if({condition})" for condition in takes_id.values())
-    last_seq, *counts = requests.selectExpr("max(seq)", *tallies).first()
-    if last_seq is not None:
+def advance(run: Run, log_name: str, requests: DataFrame) -> None:
+    """Note the last `seq` of `requests` as the place that their log has reached."""
+    if (last_seq := requests.selectExpr("max(seq)").first()[0]) is not None:
         run.counters[f"{log_name}.last_seq"] = last_seq
-    for table, count in zip(takes_id, counts):
-        use_ids(run, table, count)
 
 
 def append_or_quarantine(run: Run, checked: DataFrame, table: str, quarantine: str) -> None:

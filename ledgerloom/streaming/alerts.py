@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.exams import results
 from ledgerloom.inventory.ledger import low_stock_alerts
 from ledgerloom.operators.summaries import labelled
-from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Run, Warehouse
 from ledgerloom.streaming.batches import follow
 from ledgerloom.streaming.stock import continue_ledger, keep_balances
@@ -49,7 +48,7 @@ def alert_stream(
         moved, requested = (
             batch.where(f"log = '{name}'").select(*log.columns) for name, log in logs.items()
         )
-        ledger = materialize(continue_ledger(run, ALERT_BALANCES, products, moved))
+        ledger = continue_ledger(run, ALERT_BALANCES, products, moved)
         keep_balances(run, ALERT_BALANCES, ledger)
         graded = results.graded_submissions(subjects, students, results.submissions(requested))
         run.append(ALERT_FEED, alert_feed(ledger, graded))

@@ -2,18 +2,15 @@
 
 A micro-batch is one more run of the batch job, so both forms keep the same tables and ids and can
 take over from each other. Order within a batch is free. A request that arrives after a later one
-has been applied is quarantined as `LATE`.
+has been applied is quarantined as `LATE`, unless it already has a receipt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.operators.refusals import LATE
 from ledgerloom.plans import exam_processing, payroll_cycle
-from ledgerloom.plans.steps import is_pending
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Run, Warehouse
 from ledgerloom.streaming.batches import follow
@@ -25,7 +22,6 @@ def payroll_stream(
     """Keep salaries, payslips and the salary audit current as requests arrive."""
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
-        _quarantine_late(run, batch, payroll_cycle.LOG, payroll_cycle.QUARANTINE)
         payroll_cycle.post_payroll(run, employees, materialize(batch), "quarantine")
 
     return follow(requests, warehouse, "payroll", apply_batch, every)
@@ -41,12 +37,6 @@ def exam_results_stream(
     """Record results as they arrive, and merge corrections into those stored earlier."""
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
-        _quarantine_late(run, batch, exam_processing.LOG, exam_processing.QUARANTINE)
         exam_processing.post_exams(run, subjects, students, materialize(batch), "quarantine")
 
     return follow(requests, warehouse, "exam_results", apply_batch, every)
-
-
-def _quarantine_late(run: Run, batch: DataFrame, log_name: str, quarantine: str) -> None:
-    late = batch.where(~is_pending(run, log_name))
-    run.append(quarantine, late.withColumn("error_code", F.lit(LATE)))

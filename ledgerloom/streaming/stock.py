@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,21 +29,46 @@ def stock_ledger_stream(
     """Append arriving moves to the ledger, each with its balances or its error code."""
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
-        run.append(LEDGER, continue_ledger(run, BALANCES, products, batch))
-        keep_balances(run, BALANCES, run.read_appended(LEDGER))
+        def store(entries: DataFrame) -> DataFrame:
+            run.discard(LEDGER)
+            run.append(LEDGER, entries)
+            return run.read_appended(LEDGER)
+
+        keep_balances(run, BALANCES, continue_ledger(run, BALANCES, products, batch, store))
 
     return follow(moves, warehouse, "stock_ledger", apply_batch, every)
 
 
-def continue_ledger(run: Run, balances: str, products: DataFrame, moves: DataFrame) -> DataFrame:
-    """The ledger of one batch of `moves`, starting from the table `balances`.
+def continue_ledger(
+    run: Run,
+    balances: str,
+    products: DataFrame,
+    moves: DataFrame,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """The ledger of one batch of `moves`, starting from the table `balances`, as `store` wrote it.
 
     A move at or before its product's last `seq` can no longer take its turn and is refused as
-    `LATE`. Balances are kept in a table, not in per-key stream state, because that would hand all
-    of a busy product's moves to one task.
+    `LATE`. Copies within a batch are rare, so they are not searched for: the fold notices them,
+    and only then is the ledger stored a second time. Balances are kept in a table, not in per-key
+    stream state, because that would hand all of a busy product's moves to one task.
     """
     openings = products.selectExpr("product_id", "quantity", "bigint(NULL) AS last_seq")
     state = carried_over(run, balances, openings, "product_id")
+    if not (run.has(balances) and _has_passed_turns(moves, run.read(balances))):
+        watch = Observation()
+        entries = store(stock_ledger_quarantine(state, moves, watch=watch))
+        if not watch.get["ties"]:
+            return entries
+    return store(_ledger_with_late_moves(state, moves))
+
+
+def _has_passed_turns(moves: DataFrame, balances: DataFrame) -> bool:
+    firsts = moves.groupBy("product_id").agg(F.min("seq").alias("seq"))
+    return not firsts.join(balances, "product_id").where("seq <= last_seq").isEmpty()
+
+
+def _ledger_with_late_moves(state: DataFrame, moves: DataFrame) -> DataFrame:
     suspect = (
         moves.groupBy(*_TURN)
         .count()
@@ -49,8 +76,6 @@ def continue_ledger(run: Run, balances: str, products: DataFrame, moves: DataFra
         .where("seq <= last_seq OR count > 1")
         .selectExpr(*_TURN, "(seq <= last_seq) IS TRUE AS has_passed")
     )
-    if suspect.isEmpty():
-        return stock_ledger_quarantine(state, moves)
     on_time, late = _split_off_late(moves, materialize(suspect))
     held = state.selectExpr("product_id", "quantity AS old_quantity", "quantity AS new_quantity")
     refusals = late.join(held, "product_id").withColumn("error_code", F.lit(LATE))

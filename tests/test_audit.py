@@ -1,3 +1,4 @@
+import random
 from datetime import timedelta
 
 from ledgerloom.audit.repeats import repeated_calls
@@ -22,6 +23,18 @@ def test_only_an_equal_call_close_in_time_is_a_repeat(spark):
     assert found == [(4, 1, 600), (6, 2, -31)]
 
 
+def test_a_call_with_an_old_clock_does_not_hide_a_repeat(spark):
+    log = frame("stock_moves", move(1, 0), move(2, -14 * 86400), move(3, 30))
+    assert rows(repeated_calls(log), "seq", "earlier_seq", "seconds_apart") == [(3, 1, 30)]
+
+
+def test_scattered_clocks_equal_a_search_of_all_pairs(small_slices):
+    clocks = random.Random(0).choices(range(-20_000, 20_000, 100), k=200)
+    close = ((b, a) for b in range(200) for a in range(b) if abs(clocks[a] - clocks[b]) <= 600)
+    log = frame("stock_moves", *(move(*call) for call in enumerate(clocks)))
+    assert rows(repeated_calls(log), "seq", "earlier_seq") == list(dict(close).items())
+
+
 def test_a_flood_of_copies_forms_one_chain(small_slices):
     log = frame("stock_moves", *(move(seq, seq) for seq in range(200)))
     assert rows(repeated_calls(log), "earlier_seq", "seq") == [(n, n + 1) for n in range(199)]

@@ -136,10 +136,41 @@ def test_a_report_for_one_category(categories, products):
 def test_an_order_keeps_a_product_just_above_the_low_level(spark):
     moves = log((1, "OUT", 70), (2, "OUT", 9), (3, "IN", 1))
     entries = ledger.stock_ledger_quarantine(stocked(100, 33, 0), moves)
-    assert rows(analysis.reorder_list(entries, NOW + timedelta(days=1))) == [(1, 30, 70, 15)]
+    assert rows(analysis.reorder_list(entries, NOW + timedelta(days=1))) == [(1, 30, 70, 0, 15)]
     assert rows(analysis.reorder_list(entries, NOW + timedelta(days=91))) == []
 
 
+def test_an_empty_shelf_with_refused_withdrawals_is_reordered(spark):
+    entries = ledger.stock_ledger_quarantine(stocked(0, 20), log((1, "OUT", 6), (2, "out", 6)))
+    assert rows(analysis.reorder_list(entries, NOW + timedelta(days=1))) == [(1, 0, 0, 6, 23)]
+
+
+def test_stock_levels_by_id(spark):
+    products = stocked(20, 21, None)
+    asked = frame("product_id bigint", (1,), (1,), (2,), (3,), (9,), (None,))
+    assert rows(ledger.stock_level_lookup(products, asked)) == [
+        (None, None, None, "NOT_FOUND"),
+        (1, 20, "Low Stock", None),
+        (2, 21, "In Stock", None),
+        (3, None, "In Stock", None),
+        (9, None, None, "NOT_FOUND"),
+    ]
+    assert rows(ledger.stock_status(products, product_id=1)) == [(1, 20, "Low Stock")]
+    with pytest.raises(Refused, match="NOT_FOUND"):
+        ledger.stock_status(products, product_id=9)
+
+
+def test_the_oldest_units_leave_first(spark):
+    products = frame("stock_products", (1, "a", 1, None, 10, 2), (2, "b", 1, None, 3, None))
+    moves = log((1, "IN", 5), (1, "OUT", 12), (1, "OUT", -4), (1, "OUT", 99), (2, "OUT", 1))
+    entries = ledger.stock_ledger_quarantine(products, moves)
+    assert rows(analysis.stock_ageing(products, entries, NOW + timedelta(days=2))) == [
+        (1, 1, 1, NOW, 5, 3, 2, 6),
+        (1, 2, 3, NOW, 4, 4, 2, 8),
+        (2, 1, None, None, 3, 2, None, None),
+    ]
+
+
 def test_a_move_without_a_turn_fails_the_ledger(spark):
     moves = frame("stock_moves", (None, NOW, 1, "IN", 5))
     with pytest.raises(Exception, match="has no seq"):

@@ -8,7 +8,16 @@ from ledgerloom.operators.refusals import Refused
 from ledgerloom.payroll import payslips, reports, salaries
 from ledgerloom.plans import payroll_cycle as job
 from ledgerloom.plans.batch_gate import run_strictly
-from tests.support import NOW, column, frame, printed_lines, rows, stopped_before_publishing
+from ledgerloom.plans.payslip_recalculation import recalculate_payslips
+from tests.support import (
+    NOW,
+    column,
+    frame,
+    many_files,
+    printed_lines,
+    rows,
+    stopped_before_publishing,
+)
 
 
 def pay(employee, percent=10, bonus=0):
@@ -130,6 +139,32 @@ def test_later_runs_pay_nobody_twice_and_reuse_no_id(warehouse, employees):
     assert rows(warehouse.read(job.QUARANTINE), "seq", "error_code") == [(4, "NOT_FOUND")]
 
 
+def test_a_raise_leaves_most_payslip_files_alone(spark, warehouse):
+    staff = frame("employees", *((n, None, None, None, NOW, 1000) for n in range(60)))
+    calls, files = [*(pay(n % 60) for n in range(300)), set_salary(7, 1)], []
+    for count in (300, 301):
+        with many_files(spark), warehouse.run() as run:
+            job.post_payroll(run, staff, log(*calls[:count]), "raise")
+        files.append(set(warehouse.read(job.PAYSLIPS).inputFiles()))
+    assert (len(files[0]), len(files[0] - files[1])) == (8, 1)
+    assert warehouse.read(job.PAYSLIPS).count() == 295
+
+
+def test_cancelled_payslips_are_reissued_once_per_change(warehouse, employees):
+    calls = [pay(1), pay(2), set_salary(1, 1000), pay(1, 0, 5), set_salary(1, None)]
+
+    def post_and_recalculate(count):
+        with warehouse.run() as run:
+            job.post_payroll(run, employees, log(*calls[:count]), "raise")
+        reissued = recalculate_payslips(warehouse, employees, log(*calls), NOW)
+        return rows(reissued, "payslip_id", "old_payslip_id", "old_net_salary", "net_difference")
+
+    assert post_and_recalculate(3) == [(3, 1, 54000, -53000)]
+    assert post_and_recalculate(4) == []
+    assert post_and_recalculate(5) == [(5, 3, 1000, None), (6, 4, 905, None)]
+    assert rows(warehouse.read(job.PAYSLIPS), "seq", "payslip_id") == [(1, 5), (2, 2), (4, 6)]
+
+
 def test_an_employee_hired_between_runs_is_paid(warehouse, employees):
     calls = [set_salary(1, 1000), pay(1), pay(2)]
     for staff, count in ((employees.where("employee_id = 1"), 1), (employees, 3)):
