@@ -15,6 +15,7 @@ from ledgerloom.plans import record_loads, sales_deliveries, sales_refresh
 from ledgerloom.plans.access_setup import run_access_setup
 from ledgerloom.plans.exam_processing import run_exam_processing
 from ledgerloom.plans.payroll_cycle import run_payroll_cycle
+from ledgerloom.plans.payslip_recalculation import recalculate_payslips
 from ledgerloom.plans.stock_posting import run_stock_posting
 from ledgerloom.sources import files
 from ledgerloom.sources.tables import InputFolder, stream_table
@@ -29,6 +30,12 @@ def refresh_sales(source: str, warehouse: Warehouse, run_time: datetime | None)
     sales_refresh.refresh_sales(warehouse.spark, source, warehouse.root, run_time).show()
 
 
+def load_documents(source: str, warehouse: Warehouse) -> None:
+    """Replace the raw tables from JSON files of any layout, and count the refused documents."""
+    report = sales_refresh.load_json_documents(warehouse.spark, source, warehouse.root)
+    report.groupBy("feed", "error_code").count().orderBy("feed", "error_code").show()
+
+
 def merge_sales(source: str, warehouse: Warehouse, every: str | None) -> None:
     """Merge feed files that are not loaded yet into the sales fact table."""
     sales.sales_merge_stream(warehouse, source, every).awaitTermination()
@@ -46,6 +53,11 @@ def post_payroll(tables: InputFolder, warehouse: Warehouse, on_error: OnError) -
     run_payroll_cycle(warehouse, *inputs, on_error)
 
 
+def reissue_payslips(tables: InputFolder, warehouse: Warehouse, run_time: datetime | None) -> None:
+    """Issue the payslips that salary changes cancelled again, on the present salaries."""
+    recalculate_payslips(warehouse, *tables.read("employees", "payroll_requests"), run_time)
+
+
 def post_stock(tables: InputFolder, warehouse: Warehouse, on_error: OnError) -> None:
     """Post new stock moves, and print category sheets."""
     inputs = tables.read("categories", "stock_products", "stock_moves")
@@ -63,6 +75,11 @@ def load_masters(tables: InputFolder, warehouse: Warehouse, on_error: OnError) -
     record_loads.load_master_data(warehouse, tables["code_lists"], offered, on_error)
 
 
+def load_code_lists(tables: InputFolder, warehouse: Warehouse, on_error: OnError) -> None:
+    """Add the departments, categories and subjects whose names are new, with the next ids."""
+    record_loads.load_code_lists(warehouse, tables["code_lists"], "code_id", on_error)
+
+
 def load_roster(tables: InputFolder, warehouse: Warehouse, on_error: OnError) -> None:
     """Add students to the roster, and print its listing."""
     record_loads.load_roster(warehouse, tables["roster_requests"], on_error)

@@ -8,20 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import together
-from ledgerloom.operators.constraints import TableSpec, screen
-from ledgerloom.operators.refusals import OnError, enforce
+from ledgerloom.operators.constraints import DUPLICATE_KEY, TableSpec, screen
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.ordering import assign_keys
+from ledgerloom.operators.refusals import OnError, accepted, enforce, refused
 from ledgerloom.operators.summaries import labelled
-from ledgerloom.plans.steps import print_report
+from ledgerloom.plans.steps import next_id, print_report, use_ids
 from ledgerloom.records import documents, roster, specs
 from ledgerloom.sources import tables
+from ledgerloom.sources.scratch import materialize, materialize_counting, scratch_path
 from ledgerloom.sources.warehouse import Route, Run, Warehouse
 
+CODE_LISTS = {"DEPARTMENT": specs.DEPARTMENTS, "CATEGORY": specs.CATEGORIES, "SUBJECT": specs.SUBJECTS}
 MASTERS = (specs.EMPLOYEES, specs.STOCK_PRODUCTS, specs.STUDENTS)
 ROSTER_LISTING = "records.roster_listing"
 
@@ -67,6 +71,49 @@ def load_master_data(
         return labelled({spec.name: _verdicts(run, spec) for spec in masters}, "table_name")
 
 
+def load_code_lists(
+    warehouse: Warehouse, offers: DataFrame, order: str, on_error: OnError = "raise"
+) -> DataFrame:
+    """Insert `list_name, code_name, max_marks` offers as departments, categories and subjects.
+
+    A name must be present, fit its column and be new to its list. Accepted names get the list's
+    next ids in the order of the column `order`. Returns the offers to these three lists with
+    `stored_id` and `error_code`; a duplicate shows the id that its name already has.
+    """
+    outcomes = scratch_path(warehouse.spark, "outcomes")
+    with warehouse.run() as run:
+
+        def load(name: str) -> DataFrame:
+            offered = offers.where(F.col("list_name") == name)
+            return _load_names(run, CODE_LISTS[name], offered, order, on_error)
+
+        loaded = together(run.spark, *(partial(load, name) for name in CODE_LISTS))
+        return materialize(reduce(DataFrame.unionByName, loaded), outcomes)
+
+
+def _load_names(
+    run: Run, spec: TableSpec, offers: DataFrame, order: str, on_error: OnError
+) -> DataFrame:
+    (name,), table, held = spec.unique, table_name(spec), _stored(run, spec)
+    # Ids are only given to accepted rows, so the name is the key that offers compete for.
+    by_name = TableSpec(spec.name, spec.fields[1:])
+    checked = screen(offers.withColumn(name, F.col("code_name")), by_name, held, order=order)
+    checked, added = materialize_counting(checked, where="error_code IS NULL")
+    enforce(checked, on_error, order)
+
+    highest = 0 if held is None else held.agg(F.max(spec.key)).first()[0] or 0
+    use_ids(run, table, max(0, highest + 1 - next_id(run, table)))
+    numbered = assign_keys(accepted(checked), spec.key, [order], next_id(run, table))
+    use_ids(run, table, added)
+    run.append(table, numbered.select(*spec.columns))
+    run.append(quarantine_name(spec), refused(checked).select(*offers.columns, "error_code"))
+    return lookup(checked, run.read(table).select(name, spec.key), name, "left").selectExpr(
+        *offers.columns,
+        f"IF(error_code != '{DUPLICATE_KEY}', NULL, {spec.key}) AS stored_id",
+        "error_code",
+    )
+
+
 def load_roster(warehouse: Warehouse, requests: DataFrame, on_error: OnError = "raise") -> None:
     """Add students to the roster and print its listing."""
     with warehouse.run() as run:
@@ -91,24 +138,27 @@ def load_binary_documents(
     manifest: DataFrame,
     on_error: OnError = "raise",
     now: datetime | None = None,
-) -> None:
-    """Store the files in `folder` that the `doc_id, doc_name` manifest lists, byte for byte."""
+) -> DataFrame:
+    """Store the files in `folder` that the `doc_id, doc_name` manifest lists, byte for byte.
+
+    Returns a row per manifest row: the stored file's size and digest, or the error code.
+    """
     with warehouse.run() as run:
         held = _stored(run, specs.DOCUMENTS)
         checked = documents.load_binary_documents(run.spark, held, folder, manifest, now)
         _insert(run, specs.DOCUMENTS, enforce(checked, on_error, "doc_id"))
+        return _file_receipts(run)
 
 
-def file_receipts(warehouse: Warehouse) -> DataFrame:
-    """The size and digest of each stored file, and the error code of each refused document."""
-    kept = warehouse.read(table_name(specs.DOCUMENTS)).selectExpr(
+def _file_receipts(run: Run) -> DataFrame:
+    kept = run.read_appended(table_name(specs.DOCUMENTS)).selectExpr(
         "doc_id",
         "doc_name",
         "bigint(length(doc_file)) AS file_bytes",
         "sha2(doc_file, 256) AS file_sha256",
         "created_date",
     )
-    turned_away = warehouse.read(quarantine_name(specs.DOCUMENTS))
+    turned_away = run.read_appended(quarantine_name(specs.DOCUMENTS))
     return kept.unionByName(
         turned_away.select("doc_id", "doc_name", "error_code"), allowMissingColumns=True
     )

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import NULL_KEY
-from ledgerloom.operators.joins import lookup, matching, within_range, without
+from ledgerloom.operators.joins import matching, within_range, without
 from ledgerloom.plans.sales_refresh import (
     FACT_SALES,
     LOADED_FILES,
-    by_day,
+    REPORTS_CURRENT,
     files_of,
     read_staged,
     store_staged,
@@ -46,17 +46,24 @@ def post_delivery(run: Run, delivery: Mapping[str, DataFrame], now: datetime | N
 
     Only the facts that the delivery touches are recomputed. They are rebuilt from all their staged
     transactions, which keeps distinct counts exact and lets a late customer or product row bring
-    in sales that had no match before.
+    in sales that had no match before. Only those that come out different are written, and as facts
+    are laid out by day, the files of other days are left alone.
     """
     new = _register(run, LOADED_FILES, delivery)
     for feed in FEEDS:
         store_staged(run, feed, new[feed.name], now, append=True)
+    run.counters[REPORTS_CURRENT] = 0
 
     staged = read_staged(run)
-    if run.has(FACT_SALES):
-        arrived = {name: run.read_appended(f"staging.{name}") for name in staged}
-        staged["transactions"] = _touched_by(staged["transactions"], arrived)
-    run.upsert(FACT_SALES, by_day(marts.fact_sales(**staged)), marts.FACT_KEY)
+    if not run.has(FACT_SALES):
+        run.replace(FACT_SALES, marts.fact_sales(**staged), layout="sales_date")
+        return
+    arrived = {name: run.read_appended(f"staging.{name}") for name in staged}
+    touched = materialize(_touched_by(staged["transactions"], arrived))
+    staged["transactions"] = matching(within_range(staged["transactions"], touched), touched)
+    before = run.read_matching(FACT_SALES, touched.withColumnRenamed("transaction_date", "sales_date"))
+    changed = without(marts.fact_sales(**staged), before)
+    run.upsert(FACT_SALES, changed, marts.FACT_KEY, layout="sales_date")
 
 
 def upsert_customers(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -87,15 +94,14 @@ def _register(run: Run, register: str, delivery: Mapping[str, DataFrame]) -> dic
 
 
 def _touched_by(transactions: DataFrame, arrived: Mapping[str, DataFrame]) -> DataFrame:
-    """The transactions that have a new customer or product row, or share a fact with a new sale.
+    """Each day, customer and product with a new sale, a new customer row or a new product row.
 
-    New sales are many, so they are only compared with the stretch of days that they fall in.
+    The history's keys are searched only for a feed that has brought master rows.
     """
-    flagged = transactions
-    for feed, key in (("customers", "customer_id"), ("products", "product_id")):
-        ids = arrived[feed].selectExpr(key, f"true AS new_{feed}").distinct()
-        flagged = lookup(flagged, ids, key, "left")
-    has_new_master = F.expr("coalesce(new_customers, new_products, false)")
-    sales = arrived["transactions"].select("transaction_date", "customer_id", "product_id")
-    sold_again = matching(within_range(flagged.where(~has_new_master), sales), sales.distinct())
-    return flagged.where(has_new_master).union(sold_again).select(*transactions.columns)
+    key = ["transaction_date", "customer_id", "product_id"]
+    touched = arrived["transactions"].select(key)
+    for feed, master in (("customers", "customer_id"), ("products", "product_id")):
+        if arrived[feed].inputFiles():
+            sold = transactions.select(key).join(arrived[feed].select(master), master, "left_semi")
+            touched = touched.unionByName(sold)
+    return touched.distinct()

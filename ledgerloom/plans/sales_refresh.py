@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import together
+from ledgerloom.functions.amounts import MONEY
 from ledgerloom.functions.dates import wall_clock
+from ledgerloom.functions.json_values import scalar_tokens
 from ledgerloom.operators.summaries import labelled, preview, row_counts
 from ledgerloom.sales import marts, staging
 from ledgerloom.sales.staging import BLANK, FEEDS, MALFORMED, Feed
-from ledgerloom.sources.files import read_lines
+from ledgerloom.sources import files
+from ledgerloom.sources.json_documents import split_documents
+from ledgerloom.sources.named_tables import publish_names
 from ledgerloom.sources.warehouse import Route, Run, Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,17 +30,53 @@ DIM_CUSTOMERS = "production.dim_customers"
 LOAD_LOG = "production.load_log"
 STAGING_CHECKS = "staging.checks"
 LOADED_FILES = "staging.loaded_files"
+SKIPPED_FILES = "quarantine.skipped_files"
+# A counter that is 1 while the stored reports agree with the stored facts.
+REPORTS_CURRENT = "sales.reports_current"
+
+# The names that a refresh gives in Spark's catalog: tables, and views of the stored reports.
+NAMED_TABLES = {
+    **{name: name for name in (f"{layer}.{f.name}" for layer in ("raw", "staging") for f in FEEDS)},
+    FACT_SALES: FACT_SALES,
+    DIM_CUSTOMERS: DIM_CUSTOMERS,
+    "production.load_audit": LOAD_LOG,
+}
+_REPORT_ORDER = {
+    "daily_sales": "sales_date DESC NULLS FIRST",
+    "top_products": "row_no",
+    "customer_segments": "segment_total_value DESC NULLS FIRST, segment",
+}
+NAMED_VIEWS = {f"production.vw_{r}": (f"reports.{r}", order) for r, order in _REPORT_ORDER.items()}
+
+# How the tables begin that hold a feed's lines, by what became of them.
+_RAW_TABLES = {
+    "rows_loaded": "raw.",
+    "malformed_lines": "quarantine.raw_",
+    "blank_lines": "raw.blank_",
+}
+_RAW_COLUMNS = ("file_name", "landed_at", "raw_data", "position", "document")
+_SALES_COLUMNS = {"transaction_total", "total_sales", "lifetime_value", "daily_total", "segment_total_value"}
 
 
 def refresh_sales(
-    spark: SparkSession, source: str, destination: str, run_time: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    run_time: datetime | None = None,
+    schema_prefix: str | None = "",
 ) -> DataFrame:
     """Rebuild the warehouse at `destination` and return this run's rows of the load log.
 
     `source` has one folder of JSON-lines files per feed: `customers`, `transactions` and
-    `products`. Bad lines are quarantined and do not stop the load.
+    `products`. Bad lines are quarantined with their line number, files that Spark cannot read for
+    their name are listed in `SKIPPED_FILES`, and neither stops the load. A retry with the same
+    `run_time` replaces its rows of the log.
+
+    The result is named in the catalog schemas `raw`, `staging` and `production`, each behind
+    `schema_prefix`. With None, only this session's views are defined.
     """
     run_time = run_time or datetime.now()
+    this_run = F.col("load_timestamp") == wall_clock(run_time)
     warehouse = Warehouse(spark, destination)
     with warehouse.run() as run:
 
@@ -45,25 +85,49 @@ def refresh_sales(
             store_staged(run, feed, run.read(f"raw.{feed.name}"), run_time, append=False)
 
         together(spark, *(partial(load, feed) for feed in FEEDS))
-        raw = {feed.name: run.read(f"raw.{feed.name}") for feed in FEEDS}
-        run.replace(LOADED_FILES, files_of(raw))
-
         staged = read_staged(run)
         built = production_tables(staged)
-        run.replace(FACT_SALES, by_day(built["fact_sales"]))
+        run.replace(FACT_SALES, built["fact_sales"], layout="sales_date")
         run.replace(DIM_CUSTOMERS, built["dim_customers"])
         run.replace(STAGING_CHECKS, staging.staging_checks(staged))
+        run.replace(LOADED_FILES, files_of({f.name: run.read(f"raw.{f.name}") for f in FEEDS}))
+        _number_rejected_lines(run, "quarantine.raw_", "quarantine.")
+        report_skipped_files(run, source)
 
         production = {name: run.read(f"production.{name}") for name in built}
-        run.append(LOAD_LOG, load_audit({"staging": staged, "production": production}, run_time))
-
+        entries = load_audit({"staging": staged, "production": production}, run_time)
+        earlier = run.read(LOAD_LOG).where(~this_run) if run.has(LOAD_LOG) else entries.limit(0)
+        run.replace(LOAD_LOG, earlier.union(entries).coalesce(1))
+        for name, report in _reports(run):
+            run.replace(f"reports.{name}", report)
+        run.counters[REPORTS_CURRENT] = 1
+
+    if schema_prefix is not None:
+        named = ({schema_prefix + n: of for n, of in d.items()} for d in (NAMED_TABLES, NAMED_VIEWS))
+        publish_names(warehouse, *named)
     views = define_views(warehouse)
-    sizes = together(spark, *(spark.table(name).count for name in views))
-    log.info("Refreshed %s; rows per view: %s", destination, dict(zip(views, sizes)))
-    this_run = F.col("load_timestamp") == wall_clock(run_time)
+    leading = together(spark, *(spark.table(name).first for name in views))
+    log.info("Refreshed %s; the views begin with %s", destination, dict(zip(views, leading)))
     return warehouse.read(LOAD_LOG).where(this_run)
 
 
+def catalog_summary(spark: SparkSession, schema_prefix: str = "") -> DataFrame:
+    """The rows and revenue of everything a refresh has named, read by those names alone."""
+
+    def summary(name: str) -> DataFrame:
+        rows, entry = spark.table(name), spark.catalog.getTable(name)
+        (revenue,) = _SALES_COLUMNS.intersection(rows.columns) or ["NULL"]
+        return rows.selectExpr(
+            f"'{entry.database}' AS schema_name",
+            f"'{entry.name}' AS object_name",
+            f"'{'VIEW' if entry.tableType == 'VIEW' else 'TABLE'}' AS object_type",
+            "count(*) AS row_count",
+            f"CAST(sum({revenue}) AS {MONEY}) AS sales_total",
+        )
+
+    return reduce(DataFrame.union, (summary(schema_prefix + n) for n in NAMED_TABLES | NAMED_VIEWS))
+
+
 def load_json_raw(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Copy the feeds under `source` into raw tables and return the line counts of every file."""
     warehouse = Warehouse(spark, destination)
@@ -71,11 +135,73 @@ def load_json_raw(spark: SparkSession, source: str, destination: str) -> DataFra
         together(spark, *(partial(_copy_feed, run, feed, source) for feed in FEEDS))
         samples = {feed.name: preview(run.read(f"raw.{feed.name}")) for feed in FEEDS}
         run.replace("raw.preview", labelled(samples, "feed"))
+        _number_rejected_lines(run, "quarantine.raw_")
+        report_skipped_files(run, source)
     return raw_load_report(warehouse)
 
 
+def load_json_documents(spark: SparkSession, source: str, destination: str) -> DataFrame:
+    """Like `load_json_raw`, for files in which documents span lines or share them.
+
+    Returns a row per document: the number of its values and the length of their strings as stored,
+    or its `error_code`. Those go to `quarantine.documents_<feed>`, with the line they begin on.
+    """
+    warehouse = Warehouse(spark, destination)
+    place = ["file_name", "landed_at", "doc_no", "line_no", "raw_data"]
+    with warehouse.run() as run:
+
+        def load(feed: Feed) -> DataFrame:
+            found = split_documents(files.read_numbered_lines(spark, f"{source}/{feed.name}"))
+            parsed = staging.parse_lines(found.withColumnRenamed("reason", "error_code"))
+            judged = parsed.withColumn("error_code", F.coalesce("error_code", "reason"))
+            routes = {
+                f"raw.{feed.name}": Route(F.isnull("error_code"), [*place, "document"]),
+                f"quarantine.documents_{feed.name}": Route(F.lit(True), [*place, "error_code"]),
+            }
+            run.route(judged, routes, append=False)
+            return _document_report(*map(run.read, routes))
+
+        reports = together(spark, *(partial(load, feed) for feed in FEEDS))
+        report_skipped_files(run, source)
+    return labelled({feed.name: report for feed, report in zip(FEEDS, reports)}, "feed")
+
+
+def _document_report(stored: DataFrame, rejected: DataFrame) -> DataFrame:
+    length = """IF(startswith(token, '"'), length(string(parse_json(token))), 0)"""
+    measured = stored.withColumn("tokens", scalar_tokens()).selectExpr(
+        "file_name",
+        "doc_no",
+        "bigint(size(tokens)) AS value_count",
+        f"aggregate(tokens, 0L, (total, token) -> total + {length}) AS text_length",
+    )
+    codes = rejected.select("file_name", "doc_no", "error_code")
+    return codes.unionByName(measured, allowMissingColumns=True)
+
+
+def report_skipped_files(run: Run, source: str) -> None:
+    """List, and warn of, what lies in the feed folders under a name that keeps it from loading."""
+    folders = {feed.name: f"{source}/{feed.name}" for feed in FEEDS}
+    found = [(f, path) for f in folders for path in files.skipped_paths(run.spark, folders[f])]
+    if found:
+        log.warning("%d paths begin with _ or . and are not loaded: see %s", len(found), SKIPPED_FILES)
+    if found or run.has(SKIPPED_FILES):
+        run.replace(SKIPPED_FILES, run.spark.createDataFrame(found, "feed string, path string"))
+
+
 def _copy_feed(run: Run, feed: Feed, source: str) -> None:
-    store_raw(run, feed, read_lines(run.spark, f"{source}/{feed.name}"), append=False)
+    store_raw(run, feed, files.read_lines(run.spark, f"{source}/{feed.name}"), append=False)
+
+
+def _number_rejected_lines(run: Run, *prefixes: str) -> None:
+    """Fill in `line_no` in freshly loaded quarantine tables, without reading any text again."""
+    lines = (
+        run.read(prefix + feed.name).select(F.lit(feed.name).alias("feed"), "file_name", "position")
+        for prefix, feed in product(_RAW_TABLES.values(), FEEDS)
+    )
+    offsets = files.split_offsets(reduce(DataFrame.union, lines), "feed")
+    rejected = {p + feed.name: run.read(p + feed.name) for p, feed in product(prefixes, FEEDS)}
+    routes = {name: Route(F.col("origin") == name, rows.columns) for name, rows in rejected.items()}
+    run.route(files.with_line_numbers(labelled(rejected, "origin"), offsets), routes, append=False)
 
 
 def store_raw(run: Run, feed: Feed, lines: DataFrame, *, append: bool) -> None:
@@ -84,26 +210,31 @@ def store_raw(run: Run, feed: Feed, lines: DataFrame, *, append: bool) -> None:
     A raw row keeps the text as received next to its variant, which normalises numbers and key
     order. No schema is applied, so keys that staging ignores are kept too.
     """
-    reason = F.col("reason")
+    reason, evidence = F.col("reason"), [*staging.QUARANTINE_COLUMNS[:-1], "position"]
     routes = {
-        f"raw.{feed.name}": Route(reason.isNull(), [*lines.columns, "document"]),
-        f"quarantine.raw_{feed.name}": Route(reason == MALFORMED, [*lines.columns, "reason"]),
-        f"raw.blank_{feed.name}": Route(reason == BLANK, ["file_name"]),
+        f"raw.{feed.name}": Route(reason.isNull(), _RAW_COLUMNS),
+        f"quarantine.raw_{feed.name}": Route(reason == MALFORMED, evidence),
+        f"raw.blank_{feed.name}": Route(reason == BLANK, ["file_name", "position"]),
     }
-    run.route(staging.parse_lines(lines), routes, append=append)
+    run.route(staging.parse_lines(_located(lines)), routes, append=append)
 
 
 def store_staged(
     run: Run, feed: Feed, lines: DataFrame, now: datetime | None, *, append: bool
 ) -> None:
     """Type lines or raw rows into the feed's staging table and quarantine the rest, in one pass."""
-    if "line_no" not in lines.columns:
-        lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
+    evidence = [*staging.QUARANTINE_COLUMNS, "position"]
     routes = {
         f"staging.{feed.name}": Route(F.isnull("reason"), feed.columns),
-        f"quarantine.{feed.name}": Route(staging.is_rejected(), staging.QUARANTINE_COLUMNS),
+        f"quarantine.{feed.name}": Route(staging.is_rejected(), evidence),
     }
-    run.route(staging.type_lines(lines, feed, now), routes, append=append)
+    run.route(staging.type_lines(_located(lines), feed, now), routes, append=append)
+
+
+def _located(lines: DataFrame) -> DataFrame:
+    """Landed lines have a `line_no` and lines from files a `position`; the other one is null."""
+    missing = {n: t for n, t in (("line_no", "bigint"), ("position", files.POSITION)) if n not in lines.columns}
+    return lines.withColumns({name: F.lit(None).cast(to) for name, to in missing.items()})
 
 
 def files_of(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -124,42 +255,38 @@ def production_tables(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def by_day(facts: DataFrame) -> DataFrame:
-    """Lay facts out so that reading or changing a few days touches few files.
-
-    Unlike a plain repartition, rebalancing splits a very large day over several tasks.
-    """
-    return facts.hint("rebalance", "sales_date").sortWithinPartitions("sales_date")
-
-
 def raw_load_report(warehouse: Warehouse) -> DataFrame:
     """Per feed and file, how many lines were loaded, malformed and blank."""
-    prefixes = {
-        "rows_loaded": "raw.",
-        "malformed_lines": "quarantine.raw_",
-        "blank_lines": "raw.blank_",
-    }
     published = warehouse.table_names()
     lines = warehouse.spark.range(0).selectExpr("'' AS feed", "'' AS file_name", "'' AS outcome")
-    for feed, (outcome, prefix) in product(FEEDS, prefixes.items()):
+    for feed, (outcome, prefix) in product(FEEDS, _RAW_TABLES.items()):
         if prefix + feed.name in published:
             table = warehouse.read(prefix + feed.name)
             lines = lines.union(table.select(F.lit(feed.name), "file_name", F.lit(outcome)))
-    counts = (F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in prefixes)
+    counts = (F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in _RAW_TABLES)
     return lines.groupBy("feed", "file_name").agg(*counts)
 
 
 def define_views(warehouse: Warehouse) -> list[str]:
-    """Make the three sales reports available to SQL in this session, and return their names."""
-    fact = warehouse.read(FACT_SALES)
-    views = {
-        "vw_daily_sales": marts.daily_sales(fact),
-        "vw_top_products": marts.product_sales(fact).orderBy(*marts.best_sellers_first()),
-        "vw_customer_segments": marts.customer_segments(warehouse.read(DIM_CUSTOMERS)),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return list(views)
+    """Make the three sales reports available to SQL in this session, and return their names.
+
+    They show what the last refresh stored, or are worked out anew if deliveries have followed it.
+    """
+    if warehouse.counters().get(REPORTS_CURRENT):
+        reports = ((name, warehouse.read(f"reports.{name}")) for name in _REPORT_ORDER)
+    else:
+        reports = _reports(warehouse)
+    for name, report in reports:
+        ordered = f"SELECT * FROM {{report}} ORDER BY {_REPORT_ORDER[name]}"
+        warehouse.spark.sql(ordered, report=report).createOrReplaceTempView(f"vw_{name}")
+    return [f"vw_{name}" for name in _REPORT_ORDER]
+
+
+def _reports(tables: Run | Warehouse) -> Iterator[tuple[str, DataFrame]]:
+    fact = tables.read(FACT_SALES)
+    yield "daily_sales", marts.with_order_value(marts.daily_totals(fact))
+    yield "customer_segments", marts.customer_segments(tables.read(DIM_CUSTOMERS))
+    yield "top_products", marts.top_products(fact)
 
 
 def load_audit(layers: Mapping[str, Mapping[str, DataFrame]], now: datetime | None) -> DataFrame:

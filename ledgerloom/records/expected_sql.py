@@ -94,3 +94,22 @@ FROM ({rows}) AS checked GROUP BY {key} HAVING {key} IS NULL OR count(*) > 1"""
         ("products", "product_id", STAGE_PRODUCTS),
     ]
 )
+
+CODE_LIST_LOAD = """
+WITH offers AS (
+    SELECT 'code_lists' AS table_name, code_id AS row_id, list_name, code_name FROM code_lists
+    WHERE list_name IN ('DEPARTMENT', 'CATEGORY', 'SUBJECT')
+    UNION ALL SELECT 'roster_requests', seq, 'DEPARTMENT', stu_dept FROM roster_requests
+), judged AS (
+    SELECT *, CASE WHEN length(code_name) > 50 THEN 'TOO_LONG' WHEN code_name IS NULL THEN 'NULL_KEY'
+        WHEN row_number() OVER (PARTITION BY list_name, code_name ORDER BY table_name, row_id) > 1
+        THEN 'DUPLICATE_KEY' END AS error_code
+    FROM offers
+)
+SELECT table_name, row_id, list_name, code_name, stored_id, error_code
+FROM judged LEFT JOIN (
+    SELECT list_name, code_name,
+           row_number() OVER (PARTITION BY list_name ORDER BY table_name, row_id) AS stored_id
+    FROM judged WHERE error_code IS NULL
+) USING (list_name, code_name)
+"""

@@ -38,6 +38,18 @@ def master_data_load(spark: SparkSession, folder: str) -> DataFrame:
     return record_loads.load_master_data(warehouse, code_lists, offered, "quarantine")
 
 
+def code_list_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of inserting every listed name, and then every department on the roster."""
+    listed = read_table(spark, folder, "code_lists").withColumnRenamed("code_id", "row_id")
+    enrolled = read_table(spark, folder, "roster_requests").selectExpr(
+        "seq AS row_id", "'DEPARTMENT' AS list_name", "stu_dept AS code_name"
+    )
+    offers = labelled({"code_lists": listed, "roster_requests": enrolled}, "table_name")
+    in_turn = offers.selectExpr("*", "struct(table_name, row_id) AS turn")
+    loaded = record_loads.load_code_lists(Warehouse.temporary(spark), in_turn, "turn", "quarantine")
+    return loaded.drop("max_marks", "turn")
+
+
 def _loaded_roster(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     record_loads.load_roster(warehouse, read_table(spark, folder, "roster_requests"), "quarantine")

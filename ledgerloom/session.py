@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
+    # A stream's state may outgrow the heap. Each batch then uploads only what it changed.
+    f"{_STATE_STORE}.providerClass": _ROCKSDB,
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # An amount that does not fit its column must fail the job instead of wrapping or vanishing.
     "spark.sql.ansi.enabled": "true",
     # Joins carry no hints: Spark broadcasts a side it has sized and splits skewed partitions.
@@ -36,3 +43,29 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have streams started in the block use RocksDB, unless the session has chosen a store."""
+    return _by_default(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each query in the block free its shuffle files when it ends.
+
+    They otherwise stay until the next garbage collection, which only pays if a query is run again.
+    One that has written a table never is.
+    """
+    return _by_default(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+@contextmanager
+def _by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    if spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

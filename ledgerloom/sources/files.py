@@ -2,38 +2,86 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import re
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ledgerloom.operators.ordering import Ordering
+from ledgerloom.sources.filesystem import FileSystem
 from ledgerloom.sources.scratch import materialize
 
+# Where a line was read: its file, the first byte of its split, and a count that runs through that.
+POSITION = "struct<part: string, split: bigint, place: bigint>"
+
+_SPLIT = "struct(_metadata.file_path AS part, _metadata.file_block_start AS split) AS position"
 _PARTS_PREFIX = "file_name="
 _BINARY_BYTES_PER_TASK = 32 * 2**20
+# What writers leave beside their data.
+_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging.*|\..*\.crc")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One `file_name, landed_at, raw_data` row per line of the files under `folder`.
+    """One `file_name, landed_at, raw_data, position` row per line of the files under `folder`.
 
     `landed_at` is the file's modification time. A delivery too large for one file may come as
     parts in a subfolder called `file_name=<name>`, which is what Spark's `partitionBy` writes.
+    Names that begin with `_` or `.` are passed over; `skipped_paths` lists them.
     """
-    return _lines(spark.read, folder)
+    return with_places(_lines(spark.read, folder, _SPLIT))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_lines` with `line_no`, from 1 in each file. Unlike plain reading, this shuffles."""
-    split = "_metadata.file_path, _metadata.file_block_start"
-    position = f"struct({split}, monotonically_increasing_id())"
-    lines = materialize(_lines(spark.read, folder, f"{position} AS position"))
-    numbered = Ordering.fit(lines, ["position"], "file_name").number(lines, "line_no")
+    """`read_lines` with `line_no`, from 1 in each file. This writes the lines to scratch first."""
+    lines = materialize(read_lines(spark, folder))
+    numbered = with_line_numbers(lines, materialize(split_offsets(lines)))
     return numbered.select("file_name", "line_no", "landed_at", "raw_data")
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_lines` for files that keep arriving."""
-    return _lines(spark.readStream, folder)
+def stream_lines(spark: SparkSession, folder: str, positions: bool = False) -> DataFrame:
+    """`read_lines` for files that keep arriving. `positions` need `with_places` in each batch."""
+    return _lines(spark.readStream, folder, *([_SPLIT] if positions else []))
+
+
+def with_places(lines: DataFrame) -> DataFrame:
+    """Complete the `position` of lines that are still in the order in which they were read."""
+    place = F.monotonically_increasing_id().alias("place")
+    return lines.withColumn("position", F.struct("position.part", "position.split", place))
+
+
+def split_offsets(lines: DataFrame, *within: str) -> DataFrame:
+    """For each split of all the stored `lines` of some files, what turns a place into a line number.
+
+    `within` names the columns that tell files of the same name apart.
+    """
+    splits = lines.groupBy(*within, "file_name", "position.part", "position.split").agg(
+        F.count("*").alias("lines"), F.max("position.place").alias("last")
+    )
+    so_far = F.sum("lines").over(Window.partitionBy(*within, "file_name").orderBy("part", "split"))
+    return splits.select("part", "split", (so_far - F.col("last")).alias("offset"))
+
+
+def with_line_numbers(lines: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Set `line_no` in any of the lines whose `split_offsets` are given."""
+    placed = lines.join(offsets, F.expr("position.part = part AND position.split = split"), "left")
+    return placed.withColumn("line_no", F.expr("position.place + offset")).drop(*offsets.columns)
+
+
+def skipped_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders under `folder` that Spark does not read, other than writers' markers."""
+    files, found = FileSystem(spark, folder), []
+    while files.has_match(f"{folder}/*"):
+        found += [path for path, size in _hidden(files, folder).items() if size != 0]
+        folder += "/[^_.]*"
+    return sorted(path for path in found if not _MARKER.fullmatch(path.rpartition("/")[2]))
+
+
+def _hidden(files: FileSystem, folder: str) -> dict[str, int | None]:
+    """The entries that Spark's readers leave out for their name, with the sizes of the files."""
+    found = files.matches(f"{folder}/[_.]*").items()
+    return {path: size for path, size in found if not re.search("/_[^/]*=[^/]*$", path)}
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, folder: str, *extra: str) -> DataFrame:
@@ -62,4 +110,23 @@ def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
     size = files.agg(F.sum("length")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, size // _BINARY_BYTES_PER_TASK)
     named = files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-    return named.coalesce(tasks)
+    hidden = _hidden_binary_files(spark, folder)
+    return named.coalesce(tasks) if hidden is None else named.coalesce(tasks).union(hidden)
+
+
+def _hidden_binary_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The files that Spark's reader refuses even by name. Tasks open them through Arrow instead."""
+    files = FileSystem(spark, folder)
+    names = [(path.rpartition("/")[2],) for path, size in _hidden(files, folder).items() if size]
+    if not names:
+        return None
+    uri = files.uri(folder)
+
+    def read(batches):
+        store, root = fs.FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                yield pa.record_batch({"file_name": [name], "content": [stream.read()]})
+
+    listed = spark.createDataFrame(names, "file_name string")
+    return listed.mapInArrow(read, "file_name string, content binary")

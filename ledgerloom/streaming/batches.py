@@ -16,7 +16,6 @@ def follow(
     name: str,
     apply_batch: Callable[[Run, DataFrame], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start applying `stream`, at intervals of `every` or else until what has arrived is done.
 
@@ -37,7 +36,6 @@ def follow(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

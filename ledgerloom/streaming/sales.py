@@ -12,10 +12,11 @@ from ledgerloom.functions.amounts import money_sum
 from ledgerloom.operators.joins import without
 from ledgerloom.operators.summaries import labelled
 from ledgerloom.plans.sales_deliveries import post_delivery
-from ledgerloom.plans.sales_refresh import store_raw
+from ledgerloom.plans.sales_refresh import report_skipped_files, store_raw
 from ledgerloom.sales import marts, staging
 from ledgerloom.sales.staging import FEEDS, TRANSACTIONS
-from ledgerloom.sources.files import stream_lines
+from ledgerloom.session import state_on_disk
+from ledgerloom.sources import files
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Run, Warehouse
 from ledgerloom.streaming.batches import follow
@@ -34,6 +35,7 @@ def load_json_stream(warehouse: Warehouse, source: str, every: str | None = None
         delivery = _by_feed(batch)
         for feed in FEEDS:
             store_raw(run, feed, delivery[feed.name], append=True)
+        report_skipped_files(run, source)
 
     return follow(_all_feeds(warehouse.spark, source), warehouse, "raw_load", apply_batch, every)
 
@@ -45,6 +47,7 @@ def sales_merge_stream(
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
         post_delivery(run, _by_feed(batch), datetime.now())
+        report_skipped_files(run, source)
 
     return follow(_all_feeds(warehouse.spark, source), warehouse, "sales_merge", apply_batch, every)
 
@@ -100,36 +103,35 @@ def transaction_dedup_stream(
 ) -> StreamingQuery:
     """Stage each distinct transaction line once, however much later its copies land.
 
-    The lines seen so far live in Spark's state store, without expiry, so a batch costs the same
-    however large the table has grown. Use the RocksDB state store for large feeds.
+    The lines seen so far live in Spark's state store, on disk and without expiry, so a batch costs
+    the same however large the table has grown. The store only says which lines are new. Their
+    earliest landing comes from all their copies in that batch.
     """
-    seen = (
-        _typed(lines)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TRANSACTIONS.fields, "rejected")
-        .agg(
-            F.min("landed_at").alias("first_landed_at"),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
-        )
-    )
+    typed, key = _typed(lines), [*TRANSACTIONS.fields, "rejected"]
+    marked = labelled({"new": typed.select(key).dropDuplicates(), "copy": typed}, "sighting")
 
-    def apply_batch(run: Run, touched: DataFrame) -> None:
-        new = materialize(touched.where("is_new"))
+    def apply_batch(run: Run, batch: DataFrame) -> None:
+        distinct = batch.groupBy(key).agg(
+            F.min("landed_at").alias("first_landed_at"), F.expr("bool_or(sighting = 'new') AS is_new")
+        )
+        new = materialize(distinct.where("is_new"))
         total = staging.transaction_total().alias("transaction_total")
         good = new.where("rejected IS NULL")
         run.append(UNIQUE_TRANSACTIONS, good.select(*TRANSACTIONS.fields, total, "first_landed_at"))
         run.append(DEDUP_QUARANTINE, _rejected(new))
 
-    return follow(seen, warehouse, "transaction_dedup", apply_batch, every, output_mode="update")
+    with state_on_disk(warehouse.spark):
+        return follow(marked, warehouse, "transaction_dedup", apply_batch, every)
 
 
 def _all_feeds(spark: SparkSession, source: str) -> DataFrame:
-    feeds = {feed.name: stream_lines(spark, f"{source}/{feed.name}") for feed in FEEDS}
+    feeds = {f.name: files.stream_lines(spark, f"{source}/{f.name}", positions=True) for f in FEEDS}
     return labelled(feeds, "feed")
 
 
 def _by_feed(batch: DataFrame) -> dict[str, DataFrame]:
-    lines = materialize(batch)
+    stored = materialize(files.with_places(batch))
+    lines = files.with_line_numbers(stored, materialize(files.split_offsets(stored, "feed")))
     return {feed.name: lines.where(F.col("feed") == feed.name).drop("feed") for feed in FEEDS}
 
 

@@ -112,14 +112,49 @@ def test_texts_and_files_come_back_byte_for_byte(warehouse, tmp_path):
     texts = frame("doc_id bigint, doc_name string, doc_content string", (1, "notes", text))
 
     loads.load_text_documents(warehouse, texts, now=NOW)
-    loads.load_binary_documents(warehouse, str(folder), manifest, "quarantine", NOW)
+    receipts = loads.load_binary_documents(warehouse, str(folder), manifest, "quarantine", NOW)
     assert rows(warehouse.read("records.documents")) == [
         (1, "notes", text, None, NOW),
         (2, "front page 100%.png", None, content, NOW),
     ]
-    assert rows(loads.file_receipts(warehouse), "doc_id", "error_code", "file_sha256")[1:] == [
+    assert rows(receipts, "doc_id", "error_code", "file_sha256") == [
         (1, "DUPLICATE_KEY", None),
         (2, None, hashlib.sha256(content).hexdigest()),
         (3, "NOT_FOUND", None),
         (4, "NOT_FOUND", None),
     ]
+
+
+def test_hidden_names_load_and_a_second_load_reports_only_itself(warehouse, tmp_path):
+    names = ["_scan 1%.png", ".x.png", "_a=b.png", "plain.png"]
+    (folder := tmp_path / "my scans").mkdir()
+    for size, name in enumerate(names, 1):
+        (folder / name).write_bytes(b"x" * size)
+    manifest = frame("doc_id bigint, doc_name string", *enumerate(names, 1))
+    first, second = (
+        loads.load_binary_documents(warehouse, str(folder), manifest, "quarantine") for _ in range(2)
+    )
+    assert rows(first, "doc_id", "file_bytes") == [(1, 1), (2, 2), (3, 3), (4, 4)]
+    assert column(second, "error_code") == ["DUPLICATE_KEY"] * 4
+
+
+def test_each_list_takes_a_name_once_and_continues_its_ids(warehouse):
+    offers = [
+        (1, "DEPARTMENT", "IT"),
+        (2, "DEPARTMENT", None),
+        (3, "SUBJECT", "IT", 50),
+        (4, "DEPARTMENT", "é" * 51),
+        (5, "DEPARTMENT", "é" * 50),
+        (6, "DEPARTMENT", "IT"),
+    ]
+
+    def load(*records):
+        loaded = loads.load_code_lists(warehouse, frame("code_lists", *records), "code_id", "quarantine")
+        return [row[1:] for row in rows(loaded, "code_id", "stored_id", "error_code")]
+
+    assert load(*offers) == [
+        *[(1, None), (None, "NULL_KEY"), (1, None)],
+        *[(None, "TOO_LONG"), (2, None), (1, "DUPLICATE_KEY")],
+    ]
+    assert load(offers[0], (7, "DEPARTMENT", "it")) == [(1, "DUPLICATE_KEY"), (3, None)]
+    assert rows(warehouse.read("records.subjects")) == [(1, "IT", 50)]

@@ -11,7 +11,8 @@ from ledgerloom.plans.sales_refresh import DIM_CUSTOMERS, FACT_SALES, LOAD_LOG
 from ledgerloom.sales import marts, staging
 from ledgerloom.sales.staging import FEEDS, TRANSACTIONS
 from ledgerloom.sources.files import read_lines, read_numbered_lines
-from tests.support import NOW, column, frame, rows, stopped_before_publishing
+from ledgerloom.sources.named_tables import publish_names
+from tests.support import NOW, column, frame, many_files, rows, setting, stopped_before_publishing
 
 SALES = [
     (100, 1, 10, 12, 500, "2024-01-01"),
@@ -95,6 +96,94 @@ def test_a_refresh_after_a_stop_replaces_tables_and_extends_the_log(spark, sourc
     assert [row.row_change for row in history] == [0, 1, 0, 1, 0] + [None] * 5
 
 
+def test_a_new_session_finds_the_latest_refresh_by_name(spark, source, warehouse):
+    def refresh():
+        log = sales_refresh.refresh_sales(spark, str(source), warehouse.root, NOW)
+        assert log.count() == warehouse.read(LOAD_LOG).count() == 5
+        return spark.newSession().sql("SELECT * FROM production.vw_top_products").collect()
+
+    ranked = [(1, 10, "Furniture", 30, 15000), (2, 20, "Office", 401, Decimal("1001.01"))]
+    assert refresh() == ranked
+    (source / "products" / "late.json").write_text('{"product_id": 99}')
+    assert refresh() == [*ranked, (3, 99, None, 1, 10)]
+    summary = rows(sales_refresh.catalog_summary(spark.newSession()))
+    assert ("raw", "products", "TABLE", 3, None) in summary
+    assert ("production", "vw_daily_sales", "VIEW", 3, Decimal("16011.01")) in summary
+
+
+def test_a_name_that_someone_else_has_is_not_taken_over(spark, warehouse, tmp_path):
+    spark.sql(f"CREATE SCHEMA theirs LOCATION '{tmp_path}/theirs'")
+    spark.range(3).write.saveAsTable("theirs.numbers")
+    with warehouse.run() as run:
+        run.replace("numbers", spark.range(1))
+    with pytest.raises(ValueError, match="is taken"):
+        publish_names(warehouse, {"theirs.numbers": "numbers"}, {})
+    assert spark.table("theirs.numbers").count() == 3
+
+
+def test_rejected_lines_and_skipped_files_can_be_located(spark, source, warehouse):
+    feed = source / "transactions"
+    lines = {700: "{", 1999: '{"quantity": "x"}', 5: ""}
+    (feed / "large.json").write_text("\n".join(lines.get(n, "{}") for n in range(1, 2001)))
+    (feed / "week 2").mkdir()
+    for name in ("_b.json", "week 2/.c.json", "_SUCCESS"):
+        (feed / name).write_text("{}")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        sales_refresh.refresh_sales(spark, str(source), warehouse.root, NOW, schema_prefix=None)
+
+    place = "file_name", "line_no"
+    assert rows(warehouse.read("quarantine.transactions"), *place) == [("large.json", 1999)]
+    assert rows(warehouse.read("quarantine.raw_transactions"), *place) == [
+        ("large.json", 700),
+        ("week 1+%.json", 9),
+        ("week 1+%.json", 10),
+    ]
+    skipped = column(warehouse.read(sales_refresh.SKIPPED_FILES), "path")
+    assert skipped == [f"file:{feed}/_b.json", f"file:{feed}/week 2/.c.json"]
+
+
+def test_documents_may_span_or_share_lines(spark, tmp_path, warehouse, small_slices):
+    files = {
+        "customers/a": '{\n "n": "}\\"é",\r\n\n "m": [1, {"k": null}]\n} 7 "x y"\n{"a":1,"a":2}[]',
+        "products/cut": '{"ok": true}\n{"a": [\n{"b": 1}',
+        "transactions/odd": 'junk {} }\n{"a": {"b": 1}}',
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(text)
+    report = sales_refresh.load_json_documents(spark, str(tmp_path), warehouse.root)
+    assert rows(report.drop("feed")) == [
+        ("a", 1, None, 3, 3),
+        ("a", 2, None, 1, 0),
+        ("a", 3, None, 1, 3),
+        ("a", 4, "MALFORMED", None, None),
+        ("a", 5, None, 0, 0),
+        ("cut", 1, None, 1, 0),
+        ("cut", 2, "UNBALANCED", None, None),
+        ("odd", 1, "MALFORMED", None, None),
+        ("odd", 2, None, 0, 0),
+        ("odd", 3, "UNBALANCED", None, None),
+    ]
+    refused = warehouse.read("quarantine.documents_customers")
+    assert rows(refused, "line_no", "raw_data") == [(6, '{"a":1,"a":2}')]
+
+
+def test_a_small_delivery_leaves_most_fact_files_alone(spark, warehouse):
+    def sale(day, customer=1):
+        return dict(zip(TRANSACTIONS.fields, (day, customer, 10, 1, 1, f"2024-01-{day:02}")))
+
+    history = DOCUMENTS | {"transactions": [*map(sale, range(1, 31)), sale(3, customer=77)]}
+    news = {"customers": [{"customer_id": 77}], "products": [], "transactions": [sale(9), sale(31)]}
+    files = []
+    for name, delivery in (("a", history), ("b", news)):
+        with many_files(spark):
+            lines = {feed: landed(documents, name) for feed, documents in delivery.items()}
+            sales_deliveries.merge_delivery(warehouse, lines, NOW)
+        files.append(set(warehouse.read(FACT_SALES).inputFiles()))
+    assert (len(files[0]), len(files[0] - files[1])) == (8, 1)
+    assert column(warehouse.read(FACT_SALES), "quantity_sold") == [1] * 31 + [2]
+
+
 def test_the_raw_load_accounts_for_every_line_and_keeps_unknown_keys(spark, source, warehouse):
     report = sales_refresh.load_json_raw(spark, str(source), warehouse.root)
     assert rows(report) == [

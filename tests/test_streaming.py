@@ -17,7 +17,7 @@ from ledgerloom.sources.filesystem import FileSystem
 from ledgerloom.sources.tables import stream_table, subjects
 from ledgerloom.streaming import alerts, requests, sales, stock
 from tests.awkward_tables import awkward_tables
-from tests.support import NOW, column, frame, rows, stopped_before_publishing
+from tests.support import NOW, column, frame, rows, setting, stopped_before_publishing
 
 TABLES = awkward_tables(seed=2)
 
@@ -58,6 +58,7 @@ def test_each_feed_file_is_loaded_once(warehouse, tmp_path):
         ("customers", "a", 2, 1, 1),
         ("customers", "b", 1, 0, 0),
     ]
+    assert rows(warehouse.read("quarantine.raw_customers"), "file_name", "line_no") == [("a", 4)]
 
 
 def test_a_late_customer_file_brings_earlier_sales_into_the_facts(warehouse, tmp_path):
@@ -194,11 +195,14 @@ def test_streamed_daily_sales_equal_the_report(warehouse, deliver):
     assert warehouse.read(sales.DAILY_SALES_QUARANTINE).count() == rejected.count()
 
 
-def test_copies_of_a_line_are_recognised_after_a_restart(warehouse, deliver):
+def test_copies_of_a_line_are_recognised_after_a_restart(spark, warehouse, deliver):
     def post(landed_at, *documents):
         lines = (("f", n, landed_at, json.dumps(d)) for n, d in enumerate(documents))
         stream = deliver("raw_transactions", frame("raw_transactions", *lines))
-        sales.transaction_dedup_stream(warehouse, stream).awaitTermination()
+        with setting(spark, "spark.sql.streaming.stateStore.providerClass", None):
+            query = sales.transaction_dedup_stream(warehouse, stream)
+        query.awaitTermination()
+        assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
 
     first = datetime(2020, 1, 1)
     line = {"quantity": 2, "unit_price": 1.5, "transaction_date": "2020-01-01"}
