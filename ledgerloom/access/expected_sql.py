@@ -101,3 +101,19 @@ LEFT JOIN reach AS back ON back.origin = own.role_name AND back.role_name = othe
 WHERE back.origin IS NULL OR other.role_name < own.role_name
 GROUP BY ALL
 """
+
+ROLE_LISTING = """
+WITH given AS (FROM access_statements WHERE verb = 'GRANT_ROLE')
+SELECT *,
+    (SELECT count(DISTINCT grantee_name) FROM given
+     WHERE object_name = role_name AND grantee_kind = 'USER') AS assigned_to_users,
+    (SELECT count(DISTINCT grantee_name) FROM given
+     WHERE object_name = role_name AND grantee_kind = 'ROLE') AS granted_to_roles,
+    (SELECT count(DISTINCT object_name) FROM given
+     WHERE grantee_name = role_name AND grantee_kind = 'ROLE') AS granted_roles,
+    regexp_full_match(role_name, '(?s).+[aA][dD][mM][iI][nN]') AS matches_pattern
+FROM (
+    SELECT object_name AS role_name, arg_min(ts, seq) AS created_at FROM access_statements
+    WHERE verb = 'CREATE' AND object_kind = 'ROLE' GROUP BY ALL
+)
+"""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.summaries import labelled
 
 
 def objects(statements: DataFrame) -> DataFrame:
@@ -61,6 +64,32 @@ def user_grants(
     return direct
 
 
+def role_listing(statements: DataFrame, like: str = "%", only_matching: bool = False) -> DataFrame:
+    """Every created role, held or not, with its direct grants and whether it fits a LIKE pattern.
+
+    The pattern disregards the case of A to Z.
+    """
+    roles = (
+        statements.where("verb = 'CREATE' AND object_kind = 'ROLE'")
+        .groupBy(F.col("object_name").alias("role_name"))
+        .agg(F.min_by("ts", "seq").alias("created_at"))
+    )
+    edges = role_edges(statements)
+    mentions = {
+        "assigned_to_users": user_roles(statements).select("role_name"),
+        "granted_to_roles": edges.selectExpr("inherits AS role_name"),
+        "granted_roles": edges.select("role_name"),
+    }
+    tallies = (F.count_if(F.col("mention") == name).alias(name) for name in mentions)
+    counts = labelled(mentions, "mention").groupBy("role_name").agg(*tallies)
+    name, pattern = (
+        F.translate(text, ascii_uppercase, ascii_lowercase) for text in ("role_name", F.lit(like))
+    )
+    listing = roles.join(counts, "role_name", "left").fillna(0, list(mentions))
+    listing = listing.withColumn("matches_pattern", F.like(name, pattern))
+    return listing.where("matches_pattern") if only_matching else listing
+
+
 def dangling_grants(statements: DataFrame) -> DataFrame:
     """Each object or grantee that did not exist when a grant named it: a typo or a wrong order.
 

@@ -35,6 +35,13 @@ def user_grants(
     return grants.user_grants(grants.user_roles(_statements(spark, folder)), user, role_like)
 
 
+def role_listing(
+    spark: SparkSession, folder: str, like: str = "%_admin", only_matching: bool = False
+) -> DataFrame:
+    """Every role with its direct grants, and whether its name fits a pattern."""
+    return grants.role_listing(_statements(spark, folder), like, only_matching)
+
+
 def role_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Every role each user holds, directly or by inheritance."""
     log = _statements(spark, folder)

@@ -110,7 +110,8 @@ def table_readers(closure: DataFrame, grants: DataFrame, objects: DataFrame) ->
         role_privileges(relevant, objects),
         named("TABLE", "table_name", "schema_name").join(schemas, "schema_name", "left"),
     )
-    rights = materialize(_stand_ins(held).join(covered, "role_name").drop("role_name").distinct())
+    granted = fan_out(_stand_ins(held), covered, "role_name")
+    rights = materialize(granted.drop("role_name").distinct())
 
     def holders(kind: str) -> DataFrame:
         return rights.where(F.col("object_kind") == kind.upper()).selectExpr(

@@ -98,3 +98,20 @@ def test_one_grant_of_a_circle_is_never_redundant(spark):
     direct = frame("user_name string, role_name string", *zip("uuuv", "ABCC"))
     edges = frame("role_name string, inherits string", ("A", "B"), ("B", "A"), ("B", "C"))
     assert rows(rights.redundant_role_grants(direct, edges)) == [("u", "B", "A"), ("u", "C", "A")]
+
+
+def test_roles_are_listed_whether_or_not_anyone_holds_them(spark):
+    statements = log(
+        *(create("ROLE", name) for name in ("DB_Admin", "admin", "idle", "idle")),
+        *[give("DB_Admin", "USER", "ana")] * 2,
+        give("admin", "ROLE", "DB_Admin"),
+        give("admin", "ROLE", "admin"),
+        give("ghost", "USER", "ana"),
+        give("idle", "USER", None),
+    )
+    assert rows(grants.role_listing(statements, "%_admin").drop("created_at")) == [
+        ("DB_Admin", 1, 0, 1, True),
+        ("admin", 0, 2, 1, False),
+        ("idle", 0, 0, 0, False),
+    ]
+    assert rows(grants.role_listing(statements, "I%", only_matching=True), "role_name") == [("idle",)]
