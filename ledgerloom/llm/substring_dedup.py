@@ -24,16 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import PhraseHasher, Words, lists, offsets_of, owners, ranges, runs
-from ledgerloom.llm.corpus import in_chunks, map_column, text_key, whole_text
+from ledgerloom.llm.corpus import in_chunks, map_column, whole_text
 from ledgerloom.llm.fm_index import FMIndex
 from ledgerloom.operators.barrier import opaque
 from ledgerloom.operators.joins import lookup
+from ledgerloom.session import short_lived_shuffles
 from ledgerloom.sources.scratch import materialize, scratch_path, scratch_scope
 
 _ANCHOR_WORDS = 8
 # Crowded anchors are looked for in a sample that has about this many passages of the least of them.
 _SAMPLED_PER_CROWD = 64
 _MAX_CROWDED_ANCHORS = 1_000_000
+# Two plain numbers name a row, since every passage carries them through the shuffles.
+_ROW = ["row_id", "row_hash"]
 _PASSAGE = "anchor long, content long"
 _RESULT = "n_words long, n_removed long, text string, removed array<struct<start: long, end: long>>"
 
@@ -50,12 +53,15 @@ def remove_repeats(docs: DataFrame, window: int = 35, crowd: int = 8192) -> Data
     Other columns are ignored, and an empty table gives an empty result. `crowd`, the number of
     different passages from which an anchor is split up, never bears on the result.
     """
-    keyed = docs.select(F.struct("doc_id", text_key()).alias("key"), whole_text())
-    suspects = _suspects(keyed, window, crowd)
+    keyed = docs.select("doc_id", whole_text()).selectExpr(
+        "*", "coalesce(bigint(doc_id), 0) AS row_id", "xxhash64(doc_id, text) AS row_hash"
+    )
+    suspects = _suspects(keyed.drop("doc_id"), window, crowd)
 
     # Both joins below see the same columns of this, so Spark shuffles the texts only once.
-    texts = keyed.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("rows"))
-    texts = opaque(texts, "text", "rows")
+    once = (F.first(name).alias(name) for name in ("doc_id", "text"))
+    texts = keyed.groupBy(_ROW).agg(*once, F.count("*").alias("rows"))
+    texts = opaque(texts, "doc_id", "text", "rows")
     intervals = (
         _distinct_passages(suspects, texts)
         .repartition("anchor")
@@ -64,26 +70,31 @@ def remove_repeats(docs: DataFrame, window: int = 35, crowd: int = 8192) -> Data
     )
     spans = (
         suspects.join(intervals, ["anchor", "content"])
-        .groupBy("key")
+        .groupBy(_ROW)
         .agg(F.expr("collect_set((start + first AS start, start + last AS end)) AS spans"))
     )
-    marked = texts.join(spans, "key", "left").select("key.doc_id", "rows", "text", "spans")
+    marked = texts.join(spans, _ROW, "left")
     cut = map_column(marked, F.struct("text", "spans"), _without_spans, _RESULT, ["doc_id", "rows"])
     return _repeated(cut, "rows")
 
 
 def _suspects(keyed: DataFrame, window: int, crowd: int) -> DataFrame:
-    """The `_passages` that share their anchor with another."""
-    path = scratch_path(keyed.sparkSession, "suspects")
-    with scratch_scope(keyed.sparkSession):
+    """The `_passages` whose anchor occurs more than once."""
+    spark = keyed.sparkSession
+    path = scratch_path(spark, "suspects")
+    with scratch_scope(spark), short_lived_shuffles(spark):
         passages = materialize(_passages(keyed, window, _crowded_anchors(keyed, window, crowd)))
-        repeated = passages.groupBy("anchor").count().where("count > 1").select("anchor")
-        return materialize(lookup(passages, repeated, "anchor", "left_semi"), path)
+        uses = passages.groupBy("anchor").agg(F.sum("uses").alias("uses"))
+        repeated = uses.where("uses > 1").select("anchor")
+        return materialize(lookup(passages.drop("uses"), repeated, "anchor", "left_semi"), path)
 
 
 def _passages(keyed: DataFrame, window: int, crowded: np.ndarray) -> DataFrame:
-    """`key, anchor, content, start, length`, where `content` is a hash of the passage's words."""
-    schema = f"key {keyed.schema['key'].dataType.simpleString()}, {_PASSAGE}, start int, length int"
+    """Each passage's row, `anchor`, `start` and `length`, with a hash of its words as `content`.
+
+    `uses` counts the places where its windows have their anchor: several if the text stutters.
+    """
+    schema = f"row_id long, row_hash long, {_PASSAGE}, start int, length int, uses int"
     return keyed.mapInArrow(partial(_find_passages, window, crowded), schema)
 
 
@@ -100,28 +111,37 @@ def _find_passages(
     window: int, crowded: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     width = min(_ANCHOR_WORDS, window)
+    span = window - width + 1
     for chunk in in_chunks(batches, "text"):
         words = Words.split(chunk["text"])
-        starts = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - window + 1, 0))
+        windows = np.maximum(np.diff(words.offsets) - window + 1, 0)
+        starts = ranges(words.offsets[:-1], windows)
         if not len(starts):
             continue
         hasher = PhraseHasher(words)
         phrases = hasher(np.arange(len(words.ids) - width + 1), width).view(np.int64)
-        places = _lowest_places(phrases, window - width + 1)[starts]
-        anchors, begins = phrases[places], np.diff(places, prepend=-1) != 0
+        places = _lowest_places(phrases, span)[starts]
+        anchors = phrases[places]
         if len(crowded):
             split = crowded.take(np.searchsorted(crowded, anchors), mode="clip") == anchors
-            anchors[split], begins[split] = hasher(starts[split], window).view(np.int64), True
-
+            anchors[split] = hasher(starts[split], window).view(np.int64)
+            places[split] = ~starts[split]
+
+        changes = anchors != np.roll(anchors, 1)
+        changes[offsets_of(windows)[:-1][windows > 0]] = True
+        # A stutter keeps one anchor for ever, and is cut into passages of the usual length.
+        since_change = starts - np.maximum.accumulate(np.where(changes, starts, 0))
+        begins = since_change % span == 0
         first = np.flatnonzero(begins)
         start, length = starts[first], np.diff(first, append=len(starts)) + window - 1
         row = np.searchsorted(words.offsets, start, "right") - 1
         columns = {
-            "key": chunk["key"].take(row),
+            **{name: chunk[name].take(row) for name in _ROW},
             "anchor": anchors[first],
             "content": hasher(start, length).view(np.int64),
             "start": (start - words.offsets[row]).astype(np.int32),
             "length": length.astype(np.int32),
+            "uses": np.add.reduceat(begins | (places != np.roll(places, 1)), first, dtype=np.int32),
         }
         yield pa.record_batch(columns)
 
@@ -138,12 +158,13 @@ def _lowest_places(hashes: np.ndarray, span: int) -> np.ndarray:
 def _distinct_passages(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """`anchor, content, has_copies, text`, each cut from the first document that has it."""
     distinct = suspects.groupBy("anchor", "content").agg(
-        (F.count("*") > 1).alias("has_copies"), F.min(F.struct("key", "start", "length")).alias("at")
+        (F.count("*") > 1).alias("has_copies"),
+        F.min(F.struct(*_ROW, "start", "length")).alias("at"),
     )
-    wanted = distinct.groupBy("at.key").agg(
+    wanted = distinct.groupBy("at.row_id", "at.row_hash").agg(
         F.expr("collect_list((anchor, content, has_copies, at.start, at.length)) AS passages")
     )
-    listed = texts.join(wanted, "key").select("text", "passages")
+    listed = texts.join(wanted, _ROW).select("text", "passages")
     return listed.mapInArrow(_cut_passages, f"{_PASSAGE}, has_copies boolean, text string")
 
 
