@@ -1,6 +1,6 @@
 """An FM-index over sequences of word ids (Ferragina and Manzini, FOCS 2000), searched in bulk.
 
-Only the Burrows-Wheeler transform is kept, bit-packed in a wavelet tree; the text and its suffix
+Only the Burrows-Wheeler transform is kept, compressed in a wavelet tree; the text and its suffix
 array are dropped once it is built. Every search works on arrays of patterns at once.
 """
 
@@ -19,7 +19,7 @@ class BitVector:
         self._words = np.pad(packed, (0, 8 - len(packed) % 8)).view("<u8")
         counts = np.bitwise_count(self._words)
         self._before = (np.cumsum(counts) - counts).astype(np.uint32)
-        self.zeros = len(bits) - int(counts.sum())
+        self.size, self.zeros = len(bits), len(bits) - int(counts.sum())
 
     def rank(self, places: np.ndarray) -> np.ndarray:
         """The number of ones before each place."""
@@ -29,25 +29,51 @@ class BitVector:
 
 
 class WaveletTree:
-    """A sequence as one bit vector per level, without pointers between the nodes.
+    """A sequence as one bit vector per level, which take under a bit per symbol over its entropy.
 
-    This is the layout of "The Wavelet Matrix" (SPIRE 2012). Levels go from the lowest bit to the
-    highest, which leaves the symbols sorted at the bottom.
+    Frequent symbols have short codes. The nodes are laid out without pointers, as in "The Wavelet
+    Matrix" (Information Systems, 2015): on each level the zeros of all nodes precede the ones, and
+    the nodes that come last are the leaves.
     """
 
     def __init__(self, symbols: np.ndarray, alphabet: int) -> None:
-        self._levels = []
-        for level in range((alphabet - 1).bit_length()):
-            bits = symbols & (1 << level) != 0
-            self._levels.append(BitVector(bits))
-            symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
+        counts = np.bincount(symbols, minlength=alphabet)
+        weights = np.maximum(counts, 1)
+        self._lengths = np.maximum(np.ceil(np.log2(weights.sum() / weights)), 1).astype(np.int8)
+        self._codes, nodes = np.zeros(alphabet, np.int32), np.zeros(1, np.int32)
+        for level in range(self._lengths.max()):
+            ending = np.flatnonzero(self._lengths == level + 1)
+            nodes = np.concatenate([nodes, nodes | 1 << level])
+            nodes, self._codes[ending] = np.split(nodes, [len(nodes) - len(ending)])
+
+        self.levels, codes = [], self._codes[symbols]
+        for level, size in enumerate(self._reaching(symbols)):
+            bits = (codes := codes[:size]) & (1 << level) != 0
+            self.levels.append(BitVector(bits))
+            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+        leaves = self._descend(np.arange(alphabet), np.zeros((1, alphabet), np.int64))[0]
+        self._shifts = np.cumsum(counts) - counts - leaves
 
     def sorted_place(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The number of smaller symbols in all, plus that of equal ones before each place."""
-        for level, bits in enumerate(self._levels):
-            ones = bits.rank(places)
-            places = np.where(symbols & (1 << level) != 0, ones + bits.zeros, places - ones)
-        return places
+        """The number of smaller symbols in all, plus that of equal ones before each place.
+
+        `places` has a column per symbol.
+        """
+        return self._descend(symbols, places) + self._shifts[symbols]
+
+    def _descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        deepest_first = np.argsort(-self._lengths[symbols], kind="stable")
+        codes, moving = self._codes[symbols[deepest_first]], places.take(deepest_first, axis=1)
+        for level, (bits, size) in enumerate(zip(self.levels, self._reaching(symbols))):
+            ones, is_one = bits.rank(at := moving[:, :size]), codes[:size] & (1 << level) != 0
+            at[:] = np.where(is_one, ones + bits.zeros, at - ones)
+        arrived = np.empty_like(moving)
+        arrived[:, deepest_first] = moving
+        return arrived
+
+    def _reaching(self, symbols: np.ndarray) -> list[int]:
+        """For each level, how many of the symbols have a bit on it."""
+        return (len(symbols) - np.cumsum(np.bincount(self._lengths[symbols])))[:-1].tolist()
 
 
 class FMIndex:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from ledgerloom.llm import expected_sql, queries
 from ledgerloom.llm.arrays import offsets_of
-from ledgerloom.llm.fm_index import FMIndex
+from ledgerloom.llm.fm_index import FMIndex, WaveletTree
 from ledgerloom.llm.substring_dedup import remove_repeats
 from tests.llm.samples import bag, documents, odd_rows, prose, words_of
 from tests.support import assert_matches_sql
@@ -45,12 +45,21 @@ def test_the_index_reports_exactly_the_maximal_matches(indexed, streamed, thresh
         for text, origin in zip(streamed, as_ids(streamed)[1])
         for a in range(len(text))
         for b in range(a + threshold, len(text) + 1)
-        if seen[text[a:b]] >= occurrences > max(seen[f"^{text}"[a : b + 1]], seen[f"{text}$"[a : b + 1]])
+        if seen[text[a:b]] >= occurrences
+        if occurrences > max(seen[f"^{text}"[a : b + 1]], seen[f"{text}$"[a : b + 1]])
     ]
     index = FMIndex(*as_ids(indexed), 3, np.arange(len(indexed)) == 0)
     assert list(zip(*index.matches(*as_ids(streamed), threshold, occurrences))) == expected
 
 
+def test_a_wavelet_tree_ranks_symbols_in_about_the_space_of_their_entropy():
+    symbols = np.random.default_rng(0).zipf(1.5, 20_000) % 5000
+    tree, shares = WaveletTree(symbols, 5000), np.bincount(symbols)[symbols] / len(symbols)
+    assert sum(level.size for level in tree.levels) < (1 - np.log2(shares)).sum()
+    (places,) = tree.sorted_place(symbols, np.arange(len(symbols))[None])
+    assert (np.argsort(places) == np.argsort(symbols, kind="stable")).all()
+
+
 def test_the_sample_matches_sql(spark, data_dir):
     folder = data_dir / "sf0.01"
     found = queries.substring_dedup(spark, str(folder))
