@@ -21,16 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import (
-    SPACE,
-    binaries,
-    characters,
-    marks,
-    offsets_of,
-    owners,
-    ranges,
-    utf8,
-)
+from ledgerloom.llm.arrays import SPACE, binaries, characters, marks, offsets_of, ranges, utf8
 from ledgerloom.llm.corpus import map_column, map_texts
 
 # The endings that form a word of their own together with the apostrophe before them.
@@ -57,7 +48,7 @@ class BytePairTokenizer:
     def load(cls, name: str = "byte_bpe_50k.json", folder: str | None = None) -> BytePairTokenizer:
         """Read a file of the `tokenizers` library from `folder`, by default `$TOKENIZER_DIR`.
 
-        Its truncation and padding are not used. Raises ValueError unless it is plain byte-level BPE.
+        Truncation and padding are not used. Raises ValueError unless it is plain byte-level BPE.
         """
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         spec = json.loads(path.read_text(encoding="utf-8"))

@@ -133,7 +133,8 @@ class CharTagger:
     def gradients(self, windows: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
         """The gradient of the negative log-likelihood of `tags`, by back-propagation in time."""
         trace: list = []
-        by_score, by_transition = _crf_gradients(self.scores(windows, trace), self.transitions, tags)
+        scores = self.scores(windows, trace)
+        by_score, by_transition = _crf_gradients(scores, self.transitions, tags)
         inputs, admit, retain, show, news, earlier, shown = map(np.stack, zip(*trace))
         (length, count), hidden = windows.shape, self.outputs.shape[2]
         by_score = np.stack([by_score, by_score[::-1]], axis=1).astype(self.gates.dtype)
@@ -141,8 +142,8 @@ class CharTagger:
 
         through_cell = show * _slope(shown)
         opened = [(admit, news), (retain, earlier), (show, shown)]
-        local = [*(other * _slope(2 * gate - 1) / 2 for gate, other in opened), admit * _slope(news)]
-        by_gate, by_input = np.stack(local, axis=2), np.empty_like(inputs)
+        local = [other * _slope(2 * gate - 1) / 2 for gate, other in opened]
+        by_gate, by_input = np.stack([*local, admit * _slope(news)], axis=2), np.empty_like(inputs)
         later_state = later_cell = 0
         for step in reversed(range(length)):
             state = by_state[step] + later_state

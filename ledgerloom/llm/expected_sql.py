@@ -17,16 +17,16 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents),
 words AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 phrases AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN md5(string_agg(word, ' ') OVER ahead) END AS phrase
+    SELECT *, IF(count(*) OVER ahead = 35, md5(string_agg(word, ' ') OVER ahead), NULL) AS phrase
     FROM words
     WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
 starts AS (SELECT *, count(phrase) OVER (PARTITION BY phrase) > 1 AS repeats FROM phrases),
 judged AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *, bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 34 PRECEDING) AS gone
     FROM starts),
 remains AS (
     SELECT row_no, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM judged WHERE NOT removed GROUP BY row_no)
+    FROM judged WHERE NOT gone GROUP BY row_no)
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
        sha256(coalesce(text, '')) AS kept_sha256
 FROM texts LEFT JOIN remains USING (row_no)

@@ -22,9 +22,9 @@ _DEVIATIONS = 4.5
 class MinHash:
     """What counts as a near copy, and the sketch that finds one.
 
-    A text's set has its distinct runs of `shingle_words` words, with A to Z in lower case; a shorter
-    text is one shingle. Two sets are linked if they share `percent` of their union. By default a
-    pair that just does so shares no band once in 50,000 times, and one at 80% once in 8 million.
+    A text's set has its distinct runs of `shingle_words` words, with A to Z in lower case; a
+    shorter text is one shingle. Two sets are linked if they share `percent` of their union. By
+    default a pair at 75% shares no band once in 50,000 times, and one at 80% once in 8 million.
     """
 
     shingle_words: int = 5

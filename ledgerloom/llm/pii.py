@@ -200,7 +200,7 @@ def _all_spans(texts: pa.Array, tagger: CharTagger) -> list[list[dict]]:
 
 
 def _is_credible(text: str, kind: str, start: int, end: int) -> bool:
-    """Whether a tagged span has its kind's essentials, and is no number cut out of a longer word."""
+    """Whether a tagged span has its kind's essentials, and is no number cut out of a word."""
     neighbours = text[max(start - 1, 0) : start] + text[end : end + 1]
     stands_alone = kind == "email" or not any(map(str.isalnum, neighbours))
     return stands_alone and bool(re.search(_ESSENTIALS[kind], text[start:end]))

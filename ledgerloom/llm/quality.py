@@ -84,9 +84,10 @@ def train_quality(
 ) -> QualityModel:
     """Fit a model on at most `bound` of the documents per grade in `ratings` (`doc_id, grade`).
 
-    Grades run from 0, the worst, to `grades - 1`. Ratings that are null or out of range are ignored.
+    Grades run from 0, the worst, to `grades - 1`. Any other rating, or a null, is ignored.
     """
-    labels = ratings.selectExpr("doc_id", "grade AS label").where(f"label >= 0 AND label < {grades}")
+    valid = ratings.where(f"grade >= 0 AND grade < {grades}")
+    labels = valid.selectExpr("doc_id", "grade AS label")
     return QualityModel.fit(bound.draw(docs, labels), grades)
 
 
@@ -131,7 +132,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes = np.stack([spelling, shape, scramble(before * np.uint64(3) + shape)])
 
     features = (hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int64)
-    entries, counts = np.unique(owners(words.offsets) << _FEATURE_BITS | features, return_counts=True)
+    entries, counts = np.unique_counts(owners(words.offsets) << _FEATURE_BITS | features)
     row, feature = entries >> _FEATURE_BITS, entries & (2**_FEATURE_BITS - 1)
     return row, feature, np.sqrt(counts / (len(hashes) * np.diff(words.offsets)[row]))
 

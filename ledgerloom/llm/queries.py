@@ -33,7 +33,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity and offending spans, learned from the labels not held out."""
-    tagger = toxicity.train_on_documents(read_corpus(spark, folder), _training_labels(spark, folder))
+    labels = _training_labels(spark, folder)
+    tagger = toxicity.train_on_documents(read_corpus(spark, folder), labels)
     scored = toxicity.score_toxicity(_documents(spark, folder), tagger)
     return scored.select(*_prediction(), "toxic_share", _listed(F.col("spans")).alias("spans"))
 
@@ -112,4 +113,5 @@ def _prediction() -> list[Column]:
 def _listed(spans: Column, *labels: str) -> Column:
     """Spans as `start:end`, after any `labels`, with commas between."""
     fields = [*labels, "start", "end"]
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(written, ",")

@@ -177,7 +177,7 @@ def score_toxicity(
 def blamed_spans(sample: pa.Table, passes: int = 4, least_blame: float = 0.04) -> pa.ChunkedArray:
     """For each `text`, the spans of the words that account for its `label` being true.
 
-    A word is a suspect if it, or its beginning, occurs in several toxic texts and hardly any others.
+    A word is a suspect if it, or its beginning, is in several toxic texts and hardly any others.
     Every toxic text shares one unit of blame among its suspects, in proportion to the blame that
     each has earned per text it occurs in. Repeating this clears the rare words that merely stand
     next to an insult.

@@ -96,7 +96,7 @@ def minimise(
         slope, length = _dot(direction, gradient), 1.0
         if slope > -1e-9:
             break
-        while not (trial := objective(point + length * direction))[0] <= value + length * slope / 1e4:
+        while (trial := objective(point + length * direction))[0] > value + length * slope / 1e4:
             length /= 2
         move, change = length * direction, trial[1] - gradient
         if (curvature := _dot(move, change)) > 1e-12:

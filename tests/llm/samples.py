@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ def prose(seed: int, length: int) -> str:
     """Invented words, which two seeds hardly ever put in the same order."""
     chance = random.Random(seed)
     syllables = ["an", "ble", "co", "der", "é", "fi", "ga", "ho", "ing", "lo", "mü", "re", "the"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(length))
+    words = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(length))
+    return " ".join(map("".join, words))
 
 
 def odd_rows() -> list[tuple]:
@@ -58,9 +61,15 @@ def documents(records, partitions: int = 3) -> DataFrame:
     return frame(DOCUMENTS, *records).repartition(partitions).select("*", *extra)
 
 
+def by_id(path: Path, name: str) -> dict:
+    """One column of a stored table, by `doc_id`."""
+    return {row["doc_id"]: row[name] for row in pq.read_table(path).to_pylist()}
+
+
 def bag(table: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, table.select(*columns).collect()))
 
 
 def runs_python(table: DataFrame) -> bool:
-    return bool(re.search("Python|Arrow|Pandas", table._jdf.queryExecution().sparkPlan().toString()))
+    plan = table._jdf.queryExecution().sparkPlan().toString()
+    return bool(re.search("Python|Arrow|Pandas", plan))

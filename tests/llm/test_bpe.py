@@ -18,6 +18,7 @@ from tests.support import frame, rows
 OURS = bpe.BytePairTokenizer.load()
 LIBRARY = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 TRICKY = [*"' \n\tstmd1.!é世 　\x1c\x85²", "re", "ve", "ll", "'S", "<|endoftext|>", "<|", "aaa"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=14).map("".join)
 
 
 def library_ids(text):
@@ -31,7 +32,7 @@ def assert_encodes_like_the_library(texts):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=14).map("".join) | st.text(), max_size=8))
+@given(st.lists(TRICKY_TEXTS | st.text(), max_size=8))
 def test_any_texts(texts):
     assert_encodes_like_the_library(texts)
 

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerloom.llm.corpus import SCHEMAS, read_corpus
+from ledgerloom.llm.training import held_out
 from ledgerloom.sources.scratch import materialize
 from tests.llm import test_exact_dedup, test_near_dedup
 from tests.llm.samples import documents, odd_rows, sha256, words_of
@@ -23,13 +24,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     def ids(name):
         return Counter(row.doc_id for row in after[name])
 
-    for doc_id, good, _ in read_corpus(spark, folder, "labels").where("crc32(string(doc_id)) % 5 > 0").collect():
+    for doc_id, good, _ in read_corpus(spark, folder, "labels").where(~held_out()).collect():
         assert (doc_id + 1000 in ids("quality")) == good
     for earlier, later, test in (
         ("quality", "exact_dedup", test_exact_dedup),
         ("exact_dedup", "near_dedup", test_near_dedup),
     ):
-        expected = Counter(row[0] for row in test.by_brute_force(after[earlier]).elements() if row[3])
+        verdicts = test.by_brute_force(after[earlier]).elements()
+        expected = Counter(doc_id for doc_id, _, _, kept, *_ in verdicts if kept)
         assert ids(later) == expected != ids(earlier)
     unique, mixed = (sum(len(words_of(r.text)) for r in after[n]) for n in ("near_dedup", "mixing"))
     assert mixed == pytest.approx(1.5 * unique, abs=15)

@@ -47,7 +47,7 @@ def test_overfull_buckets_split_and_copies_spread_over_pages(spark):
 
 
 def test_one_whole_row_of_each_text_stays(spark):
-    docs = documents([(2, "a  b", "x"), (2, "a  b", "x"), (2, "a  b", "y"), (3, "a b"), (None, "c")])
+    docs = documents([*((2, "a  b", source) for source in "xyx"), (3, "a b"), (None, "c")])
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text", "source") == Counter([(2, "a  b", "x"), (None, "c", None)])

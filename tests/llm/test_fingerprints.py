@@ -16,7 +16,8 @@ def of_pairs(measure, *pairs) -> list:
 
 
 def test_the_order_of_paragraphs_does_not_count_but_their_number_does(spark):
-    pairs = [("a\nb\nc", "c\n\na\nb\n"), ("a\nb", "a\nb\nb"), ("a b", "b a"), (None, "\n"), ("", " ")]
+    pairs = [("a\nb\nc", "c\n\na\nb\n"), ("a\nb", "a\nb\nb"), ("a b", "b a")]
+    pairs += [(None, "\n"), ("", " ")]
     assert of_pairs(lambda a, b: a == b, *pairs) == [True, False, False, True, False]
 
 

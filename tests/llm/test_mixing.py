@@ -8,7 +8,8 @@ from ledgerloom.llm import mixing, queries
 from tests.llm.samples import bag, documents, odd_rows, words_of
 
 RECORDS = [
-    (n, "\n".join(f"{n}:{place}" for place in range(n * 7 % 40)), "aaaabbc"[n % 7]) for n in range(140)
+    (n, "\n".join(f"{n}:{place}" for place in range(n * 7 % 40)), "aaaabbc"[n % 7])
+    for n in range(140)
 ]
 
 
@@ -56,7 +57,8 @@ def test_blocks_hold_the_words_that_are_taken(mix):
     shards = defaultdict(list)
     for block in blocks:
         shards[block.shard].append(block)
-    assert all(sorted(b.position for b in shard) == [*range(len(shard))] for shard in shards.values())
+    for shard in shards.values():
+        assert sorted(block.position for block in shard) == list(range(len(shard)))
     assert max(map(len, shards.values())) == 5
     assert len({tuple(sorted(b.source for b in shard)) for shard in shards.values()}) > 5
 

@@ -47,7 +47,8 @@ def test_odd_rows_chains_and_the_threshold(spark):
     chain = [(100 - n, numbered(10 * n, 104)) for n in range(12)]
     exactly = [(200, numbered(1000, 79)), (201, numbered(1000, 104))]
     just_below = [(202, numbered(2000, 78)), (203, numbered(2000, 104))]
-    short = [(300, "Two words"), (301, "two\nWORDS"), (302, "two words too"), (303, "É"), (304, "é")]
+    short = [(300, "Two words"), (301, "two\nWORDS"), (302, "two words too")]
+    short += [(303, "É"), (304, "é")]
     records = [*odd_rows(), *chain, *exactly, *just_below, *short]
     found = bag(find_near_copies(documents(records)), *COLUMNS)
     assert found == by_brute_force(records)

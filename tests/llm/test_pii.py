@@ -7,17 +7,17 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm import char_tagger, pii, queries
 from ledgerloom.llm.char_tagger import CharTagger
-from tests.llm.samples import documents, odd_rows, prose, sha256
+from tests.llm.samples import by_id, documents, odd_rows, prose, sha256
 from tests.support import frame
 
 LAYOUTS = ("jo.##@mail#.example.org", "1#.#.1##.##", "+1 (###) 555-01##", "#" * 16)
+FRAGMENTS = [*"a1.@_+- (", "b.c", "@d.e", "1.2.3", "55"]
 
 
 def with_data(seed: int) -> str:
@@ -45,7 +45,7 @@ def path_scores(scores, transitions) -> dict:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"a1.@_+- (", "b.c", "@d.e", "1.2.3", "55"]), max_size=20).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
 def test_rules_match_like_their_plain_patterns(text):
     for rule in pii.RULES.values():
         expected = [match.span() for match in re.finditer(rule.pattern, text)]
@@ -151,7 +151,7 @@ def test_an_empty_table(spark):
 
 def test_the_sample(spark, data_dir):
     folder = data_dir / "sf0.01"
-    texts = {r["doc_id"]: r["text"] for r in pq.read_table(folder / "documents.parquet").to_pylist()}
+    texts = by_id(folder / "documents.parquet", "text")
     for row in queries.personal_data(spark, str(folder)).collect():
         base = [
             f"{kind}:{match.start()}:{match.end()}"

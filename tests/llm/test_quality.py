@@ -1,11 +1,10 @@
 """The noisy texts here are corrupted on purpose, for the tests."""
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.llm import quality, queries
-from tests.llm.samples import bag, documents, odd_rows, prose
+from tests.llm.samples import bag, by_id, documents, odd_rows, prose
 from tests.support import column, frame
 
 GRADES = 4
@@ -53,7 +52,7 @@ def test_empty_tables(spark):
 
 def test_held_out_accuracy(spark, data_dir):
     folder = data_dir / "sf0.1"
-    labels = {row["doc_id"]: row["quality"] for row in pq.read_table(folder / "labels.parquet").to_pylist()}
+    labels = by_id(folder / "labels.parquet", "quality")
     found = queries.quality_grades(spark, str(folder)).where("held_out").collect()
     for label, least in ((0, 0.95), (1, 0.99)):
         tested = [row for row in found if labels.get(row.doc_id) == label]

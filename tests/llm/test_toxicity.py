@@ -4,11 +4,10 @@ import itertools
 import zlib
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.llm import queries, toxicity
-from tests.llm.samples import documents, odd_rows, prose
+from tests.llm.samples import by_id, documents, odd_rows, prose
 from tests.support import frame
 
 INSULTS = ("zorblat", "Quux snarfle", "vrexnid")
@@ -69,7 +68,7 @@ def test_empty_tables(spark):
 
 def test_held_out_accuracy(spark, data_dir):
     folder = data_dir / "sf0.1"
-    labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(folder / "labels.parquet").to_pylist()}
+    labels = by_id(folder / "labels.parquet", "toxic")
     found = queries.toxicity_scores(spark, str(folder)).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in found)
     for label, least in ((0, 0.98), (1, 0.9)):
