@@ -40,7 +40,7 @@ FROM changes GROUP BY ALL
 
 REPEATED_CALLS = " UNION ALL ".join(
     f"""(
-WITH calls AS (SELECT seq, ts, actor, dense_rank() OVER (ORDER BY {contents}, actor) AS same FROM {log})
+WITH calls AS (SELECT *, dense_rank() OVER (ORDER BY {contents}, actor) AS same FROM {log})
 SELECT '{log}' AS log_name, b.seq, b.ts, b.actor, max(a.seq) AS earlier_seq,
        arg_max(date_sub('second', a.ts, b.ts), a.seq) AS seconds_apart
 FROM calls AS a JOIN calls AS b USING (same)
@@ -55,7 +55,7 @@ WHERE a.seq < b.seq AND abs(date_sub('second', a.ts, b.ts)) <= 600 GROUP BY ALL
 
 
 def _receipts(log: str, checked: str, applied: str) -> str:
-    """Two deliveries of a log. `checked` and `applied` see it without the requests that came late."""
+    """Two deliveries of a log. `checked` and `applied` see it without the late requests."""
     return f"""(
 WITH offered AS MATERIALIZED (
     SELECT *, IF(ts < '2023-11-15', 1, 2) AS run_no,

@@ -37,5 +37,8 @@ def repeated_calls(log: DataFrame, within_seconds: int = 600) -> DataFrame:
         )
         .where(f"abs(apart) <= {within_seconds}")
         .groupBy("seq", "ts", "actor")
-        .agg(F.max("earlier").alias("earlier_seq"), F.max_by("apart", "earlier").alias("seconds_apart"))
+        .agg(
+            F.max("earlier").alias("earlier_seq"),
+            F.max_by("apart", "earlier").alias("seconds_apart"),
+        )
     )

@@ -27,8 +27,21 @@ LOW_STOCK_LEVEL = 20
 _SIGNED = "CASE movement_type WHEN 'IN' THEN quantity WHEN 'OUT' THEN -quantity ELSE 0 END"
 _BAD_TYPE = "(movement_type IN ('IN', 'OUT')) IS NOT TRUE"
 
-JOURNAL_COLUMNS = ("movement_id", "product_id", "movement_date", "movement_type", "quantity_changed")
-AUDIT_COLUMNS = ("audit_id", "product_id", "old_quantity", "new_quantity", "change_date", "changed_by")
+JOURNAL_COLUMNS = (
+    "movement_id",
+    "product_id",
+    "movement_date",
+    "movement_type",
+    "quantity_changed",
+)
+AUDIT_COLUMNS = (
+    "audit_id",
+    "product_id",
+    "old_quantity",
+    "new_quantity",
+    "change_date",
+    "changed_by",
+)
 ALERT_COLUMNS = ("seq", "ts", "product_id", "new_quantity")
 
 

@@ -232,8 +232,8 @@ def _run_trials(amounts: DataFrame, guesses: dict[int, int]) -> dict[int, Figure
     """Fold the guessed slices on the cluster. One with a null amount has no figures."""
     numbers = ", ".join(f"{name} decimal(38,0)" for name in _NUMBERS)
     wanted = amounts.where(f"{SLICE} IN ({', '.join(map(str, guesses))})")
-    tried = wanted.mapInArrow(partial(_try_slice, guesses), f"slice int, {numbers}, closings binary")
-    outcomes = {}
+    schema, outcomes = f"slice int, {numbers}, closings binary", {}
+    tried = wanted.mapInArrow(partial(_try_slice, guesses), schema)
     for number, *figures, closings in tried.collect():
         whole = (None if figure is None else int(figure) for figure in figures)
         outcomes[number] = None if closings is None else Figures(*whole, closings)

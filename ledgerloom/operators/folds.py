@@ -54,7 +54,8 @@ def balances_after(amounts: np.ndarray, starts: np.ndarray) -> np.ndarray:
     sums = running_sums(amounts, starts)
     overdrawn = np.flatnonzero(sums < 0)
     run, first = np.unique(np.searchsorted(starts, overdrawn, "right") - 1, return_index=True)
-    places, ends = np.maximum(overdrawn[first], starts[run] + 1), np.append(starts, len(sums))[run + 1]
+    places = np.maximum(overdrawn[first], starts[run] + 1)
+    ends = np.append(starts, len(sums))[run + 1]
 
     longest_first = np.argsort(places - ends)
     places, ends = places[longest_first], ends[longest_first]
@@ -101,7 +102,8 @@ def closing_table(changes: np.ndarray) -> array:
     deposited = np.append(0, np.cumsum(np.maximum(changes, 0)))
     deposits = np.diff(deposited[np.append(withdrawals, len(changes))], prepend=0)
     table = array("H", reversed(range(_TABLE_BALANCES)))
-    for deposit, withdrawal in zip(deposits[::-1].tolist(), [*changes[withdrawals][::-1].tolist(), 0]):
+    preceding = [0, *changes[withdrawals].tolist()]
+    for deposit, withdrawal in zip(reversed(deposits.tolist()), reversed(preceding)):
         del table[max(len(table) - deposit, 0) :]
         if not table:
             break

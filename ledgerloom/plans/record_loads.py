@@ -25,7 +25,11 @@ from ledgerloom.sources import tables
 from ledgerloom.sources.scratch import materialize, materialize_counting, scratch_path
 from ledgerloom.sources.warehouse import Route, Run, Warehouse
 
-CODE_LISTS = {"DEPARTMENT": specs.DEPARTMENTS, "CATEGORY": specs.CATEGORIES, "SUBJECT": specs.SUBJECTS}
+CODE_LISTS = {
+    "DEPARTMENT": specs.DEPARTMENTS,
+    "CATEGORY": specs.CATEGORIES,
+    "SUBJECT": specs.SUBJECTS,
+}
 MASTERS = (specs.EMPLOYEES, specs.STOCK_PRODUCTS, specs.STUDENTS)
 ROSTER_LISTING = "records.roster_listing"
 

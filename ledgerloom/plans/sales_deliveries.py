@@ -61,7 +61,7 @@ def post_delivery(run: Run, delivery: Mapping[str, DataFrame], now: datetime | N
     arrived = {name: run.read_appended(f"staging.{name}") for name in staged}
     touched = materialize(_touched_by(staged["transactions"], arrived))
     staged["transactions"] = matching(within_range(staged["transactions"], touched), touched)
-    before = run.read_matching(FACT_SALES, touched.withColumnRenamed("transaction_date", "sales_date"))
+    before = run.read_matching(FACT_SALES, touched.toDF(*marts.FACT_KEY[:3]))
     changed = without(marts.fact_sales(**staged), before)
     run.upsert(FACT_SALES, changed, marts.FACT_KEY, layout="sales_date")
 

@@ -55,7 +55,13 @@ _RAW_TABLES = {
     "blank_lines": "raw.blank_",
 }
 _RAW_COLUMNS = ("file_name", "landed_at", "raw_data", "position", "document")
-_SALES_COLUMNS = {"transaction_total", "total_sales", "lifetime_value", "daily_total", "segment_total_value"}
+_SALES_COLUMNS = {
+    "transaction_total",
+    "total_sales",
+    "lifetime_value",
+    "daily_total",
+    "segment_total_value",
+}
 
 
 def refresh_sales(
@@ -103,8 +109,11 @@ def refresh_sales(
         run.counters[REPORTS_CURRENT] = 1
 
     if schema_prefix is not None:
-        named = ({schema_prefix + n: of for n, of in d.items()} for d in (NAMED_TABLES, NAMED_VIEWS))
-        publish_names(warehouse, *named)
+        publish_names(
+            warehouse,
+            {schema_prefix + name: table for name, table in NAMED_TABLES.items()},
+            {schema_prefix + name: view for name, view in NAMED_VIEWS.items()},
+        )
     views = define_views(warehouse)
     leading = together(spark, *(spark.table(name).first for name in views))
     log.info("Refreshed %s; the views begin with %s", destination, dict(zip(views, leading)))
@@ -183,7 +192,7 @@ def report_skipped_files(run: Run, source: str) -> None:
     folders = {feed.name: f"{source}/{feed.name}" for feed in FEEDS}
     found = [(f, path) for f in folders for path in files.skipped_paths(run.spark, folders[f])]
     if found:
-        log.warning("%d paths begin with _ or . and are not loaded: see %s", len(found), SKIPPED_FILES)
+        log.warning("%d hidden paths are not loaded: see %s", len(found), SKIPPED_FILES)
     if found or run.has(SKIPPED_FILES):
         run.replace(SKIPPED_FILES, run.spark.createDataFrame(found, "feed string, path string"))
 
@@ -233,8 +242,10 @@ def store_staged(
 
 def _located(lines: DataFrame) -> DataFrame:
     """Landed lines have a `line_no` and lines from files a `position`; the other one is null."""
-    missing = {n: t for n, t in (("line_no", "bigint"), ("position", files.POSITION)) if n not in lines.columns}
-    return lines.withColumns({name: F.lit(None).cast(to) for name, to in missing.items()})
+    for name, sql_type in (("line_no", "bigint"), ("position", files.POSITION)):
+        if name not in lines.columns:
+            lines = lines.withColumn(name, F.lit(None).cast(sql_type))
+    return lines
 
 
 def files_of(feeds: Mapping[str, DataFrame]) -> DataFrame:

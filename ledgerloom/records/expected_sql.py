@@ -101,7 +101,8 @@ WITH offers AS (
     WHERE list_name IN ('DEPARTMENT', 'CATEGORY', 'SUBJECT')
     UNION ALL SELECT 'roster_requests', seq, 'DEPARTMENT', stu_dept FROM roster_requests
 ), judged AS (
-    SELECT *, CASE WHEN length(code_name) > 50 THEN 'TOO_LONG' WHEN code_name IS NULL THEN 'NULL_KEY'
+    SELECT *, CASE WHEN length(code_name) > 50 THEN 'TOO_LONG'
+        WHEN code_name IS NULL THEN 'NULL_KEY'
         WHEN row_number() OVER (PARTITION BY list_name, code_name ORDER BY table_name, row_id) > 1
         THEN 'DUPLICATE_KEY' END AS error_code
     FROM offers

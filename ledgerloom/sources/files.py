@@ -52,7 +52,7 @@ def with_places(lines: DataFrame) -> DataFrame:
 
 
 def split_offsets(lines: DataFrame, *within: str) -> DataFrame:
-    """For each split of all the stored `lines` of some files, what turns a place into a line number.
+    """What turns a place into a line number in each split, given all stored `lines` of a file.
 
     `within` names the columns that tell files of the same name apart.
     """
@@ -70,7 +70,7 @@ def with_line_numbers(lines: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 def skipped_paths(spark: SparkSession, folder: str) -> list[str]:
-    """The files and folders under `folder` that Spark does not read, other than writers' markers."""
+    """The files and folders under `folder` that Spark passes over, other than mere markers."""
     files, found = FileSystem(spark, folder), []
     while files.has_match(f"{folder}/*"):
         found += [path for path, size in _hidden(files, folder).items() if size != 0]

@@ -42,7 +42,8 @@ def split_documents(lines: DataFrame) -> DataFrame:
         "file_name", "landed_at", "line_no", F.posexplode(found).alias("token_no", "token")
     ).withColumn("step", F.expr(step))
 
-    ordering = Ordering.fit(lines.withColumn("token_no", F.lit(0)), ["line_no", "token_no"], "file_name")
+    line_starts = lines.withColumn("token_no", F.lit(0))
+    ordering = Ordering.fit(line_starts, ["line_no", "token_no"], "file_name")
     placed = ordering.scan(
         ordering.scan(tokens, depth=running_total(F.col("step"))),
         doc_no=running_total(F.expr("int(depth = step)")),

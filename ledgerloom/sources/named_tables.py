@@ -49,8 +49,8 @@ def publish_names(
             if name in existing:
                 spark.sql(f"ALTER TABLE {name} SET {location}")
             else:
-                ddl = warehouse.read(table).schema.toDDL()
-                spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet COMMENT '{_COMMENT}' {location}")
+                definition = f"({warehouse.read(table).schema.toDDL()}) USING parquet"
+                spark.sql(f"CREATE TABLE {name} {definition} COMMENT '{_COMMENT}' {location}")
         for name, (_, order) in views.items():
             rows = f"SELECT * FROM parquet.`{folders[name].replace('`', '``')}` ORDER BY {order}"
             spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_COMMENT}' AS {rows}")

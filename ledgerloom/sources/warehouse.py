@@ -220,7 +220,7 @@ class Run:
     ) -> None:
         """Write each row to the first table whose condition it meets, in one pass over `rows`.
 
-        With `overlap` it goes to all such tables, which then read their columns from the same files.
+        With `overlap` it goes to all such tables, which then share their files.
         """
         root, folder = self._warehouse.root, f"{next(iter(routes))}/{uuid4().hex}"
         flagged = {1 << place: route for place, route in enumerate(routes.values())}
@@ -284,7 +284,7 @@ class Run:
     ) -> _Table:
         path = f"{name}/{uuid4().hex}"
         if layout:
-            # Unlike a plain repartition, rebalancing splits a very frequent value over several tasks.
+            # Unlike a plain repartition, rebalancing splits a frequent value over several tasks.
             rows = rows.hint("rebalance", layout).sortWithinPartitions(layout)
         rows.write.format(file_format).save(f"{self._warehouse.root}/{path}")
         return _Table(rows.schema.jsonValue(), [path], file_format, layout, [path])
@@ -296,7 +296,8 @@ class Run:
         if len(small) < 2:
             return current._replace(recent=list(small))
         rows = _scan(self._warehouse, current._replace(paths=sorted(small)))
-        merged = self._write(name, rows if current.layout else rows.hint("rebalance"), current.layout)
+        gathered = rows if current.layout else rows.hint("rebalance")
+        merged = self._write(name, gathered, current.layout)
         others = [path for path in current.paths if path not in small]
         return _combined(current._replace(paths=others, recent=()), merged)
 

@@ -112,7 +112,8 @@ def transaction_dedup_stream(
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
         distinct = batch.groupBy(key).agg(
-            F.min("landed_at").alias("first_landed_at"), F.expr("bool_or(sighting = 'new') AS is_new")
+            F.min("landed_at").alias("first_landed_at"),
+            F.expr("bool_or(sighting = 'new') AS is_new"),
         )
         new = materialize(distinct.where("is_new"))
         total = staging.transaction_total().alias("transaction_total")

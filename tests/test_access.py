@@ -114,4 +114,5 @@ def test_roles_are_listed_whether_or_not_anyone_holds_them(spark):
         ("admin", 0, 2, 1, False),
         ("idle", 0, 0, 0, False),
     ]
-    assert rows(grants.role_listing(statements, "I%", only_matching=True), "role_name") == [("idle",)]
+    narrowed = grants.role_listing(statements, "I%", only_matching=True)
+    assert rows(narrowed, "role_name") == [("idle",)]

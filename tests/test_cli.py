@@ -42,6 +42,7 @@ def test_a_mistyped_query_points_to_the_list(tables, capsys):
         ("post-payroll --on-error quarantine", "payroll.statements"),
         ("post-stock --on-error quarantine", "inventory.category_sheets"),
         ("post-exams --on-error quarantine", "exams.report_cards"),
+        ("load-code-lists --on-error quarantine", "records.departments"),
         ("load-masters --on-error quarantine", "records.students"),
         ("load-texts --on-error quarantine", "records.documents"),
         ("load-grants", "access.user_roles"),
@@ -92,3 +93,5 @@ def test_feed_files_reach_sql(spark, warehouse, tmp_path, capsys):
         FROM (TABLE vw_daily_sales INTERSECT TABLE production_daily_sales)"""
     assert main(["sql", "--statement", statement, "--warehouse", warehouse.root]) == 0
     assert "12000.00000000 B Low Stock" in capsys.readouterr().out
+    assert main(["load-documents", "--source", str(tmp_path), "--warehouse", warehouse.root]) == 0
+    assert warehouse.read("raw.products").first().doc_no == 1

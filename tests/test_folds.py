@@ -22,7 +22,7 @@ def folded(runs):
 @settings(deadline=None)
 @given(st.lists(st.lists(AMOUNTS, min_size=1, max_size=12), min_size=1), st.sampled_from([1, 40]))
 def test_any_runs_equal_a_plain_loop(runs, copies):
-    assert folded(runs * copies) == [balance for run in runs * copies for balance in plain_loop(run)]
+    assert folded(runs * copies) == [held for run in runs for held in plain_loop(run)] * copies
 
 
 def test_long_runs_among_many_short_ones():

@@ -132,7 +132,8 @@ def test_hidden_names_load_and_a_second_load_reports_only_itself(warehouse, tmp_
         (folder / name).write_bytes(b"x" * size)
     manifest = frame("doc_id bigint, doc_name string", *enumerate(names, 1))
     first, second = (
-        loads.load_binary_documents(warehouse, str(folder), manifest, "quarantine") for _ in range(2)
+        loads.load_binary_documents(warehouse, str(folder), manifest, "quarantine")
+        for _ in range(2)
     )
     assert rows(first, "doc_id", "file_bytes") == [(1, 1), (2, 2), (3, 3), (4, 4)]
     assert column(second, "error_code") == ["DUPLICATE_KEY"] * 4
@@ -149,7 +150,8 @@ def test_each_list_takes_a_name_once_and_continues_its_ids(warehouse):
     ]
 
     def load(*records):
-        loaded = loads.load_code_lists(warehouse, frame("code_lists", *records), "code_id", "quarantine")
+        offered = frame("code_lists", *records)
+        loaded = loads.load_code_lists(warehouse, offered, "code_id", "quarantine")
         return [row[1:] for row in rows(loaded, "code_id", "stored_id", "error_code")]
 
     assert load(*offers) == [

@@ -87,7 +87,8 @@ def test_many_small_runs_leave_a_short_manifest(spark, warehouse):
         with warehouse.run() as run:
             run.append("log", spark.range(number, number + 1, numPartitions=1))
         assert len(warehouse.locations("log")) <= 17
-    assert max(path.stat().st_size for path in Path(warehouse.root).glob("_manifests/*.json")) < 2000
+    manifests = Path(warehouse.root).glob("_manifests/*.json")
+    assert max(path.stat().st_size for path in manifests) < 2000
     assert column(Warehouse(spark, warehouse.root).read("log"), "id") == list(range(50))
 
 
