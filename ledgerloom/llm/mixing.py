@@ -31,6 +31,7 @@ from ledgerloom.sources.scratch import materialize
 # One task draws this many shards from its even share of every source's slots.
 _SHARDS_PER_DRAW = 16
 _FEISTEL_ROUNDS = 4
+_MIN_SLICE_ROWS = 2000
 _SLOTS = "shard long, position long, source_no long, epoch long, block long, allowed long"
 
 
@@ -49,9 +50,9 @@ def cycling_weights(weights: Sequence[float]) -> Column:
 class Mix:
     """A planned mix.
 
-    `sources` has `source_no, source, source_size, target`. `rows` has a `row_no` and `size` for each
-    input row. `placements` says that block `position` of `shard` holds, from its token `offset` on,
-    `length` tokens of a row, starting with that row's token `start`, in the source's `epoch`.
+    `sources` has `source_no, source, source_size, target`. `rows` has a `row_no` and `size` for
+    each input row. `placements` says that block `position` of `shard` holds, from its token
+    `offset` on, `length` tokens of a row from that row's token `start`, in the source's `epoch`.
     """
 
     docs: DataFrame
@@ -102,7 +103,8 @@ class Mix:
         return (
             pieces.groupBy("piece.shard", "piece.position", "piece.source", "piece.epoch")
             .agg(content.alias("content"))
-            .withColumns({"tokens": F.flatten("content.tokens"), "doc_ids": F.col("content.doc_id")})
+            .withColumn("tokens", F.flatten("content.tokens"))
+            .withColumn("doc_ids", F.col("content.doc_id"))
             .drop("content")
         )
 
@@ -142,8 +144,9 @@ def mix_sources(
 
     pieces = _with_source(_packed(rows.where("size > 0"), block_tokens, seed), sources)
     slots = _drawn_slots(sources, block_tokens, shard_blocks, seed)
+    # Spark takes the slots to be as few as the sources they come from, and would broadcast them.
     placements = (
-        pieces.join(slots, ["source_no", "block"])
+        pieces.join(slots.hint("merge"), ["source_no", "block"])
         .withColumn("length", F.expr("least(length, allowed - offset)"))
         .where("length > 0")
         .select(*rows.columns, "epoch", "shard", "position", "offset", "start", "length")
@@ -185,7 +188,8 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFra
 def _packed(rows: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     """Add `block, offset, start, length` for each block that a row reaches into."""
     shuffled = [F.xxhash64(F.lit(seed), "doc_id", "text_key"), "doc_id", "text_key", "row_no"]
-    laid = Ordering.fit(rows, shuffled, "source").scan(rows, stop=running_total(F.col("size")))
+    ordering = Ordering.fit(rows, shuffled, "source", min_slice_rows=_MIN_SLICE_ROWS)
+    laid = ordering.scan(rows, stop=running_total(F.col("size")))
     blocks = f"sequence((stop - size) DIV {block_tokens}, (stop - 1) DIV {block_tokens})"
     return (
         laid.withColumn("block", F.explode(F.expr(blocks)))
@@ -209,17 +213,20 @@ def _drawn_slots(sources: DataFrame, block_tokens: int, shard_blocks: int, seed:
     total = wanted.agg(F.sum("slots")).first()[0] or 0
     draws = max(1, math.ceil(total / (shard_blocks * _SHARDS_PER_DRAW)))
 
-    # Each source's shares are rounded at a phase of its own, so small sources do not flock together.
-    def slots_before(draw: str) -> str:
-        return f"({draw} * slots + pmod(xxhash64(source_no), {draws})) DIV {draws}"
-
-    shares = wanted.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws - 1)))).selectExpr(
-        *("draw", "source_no", "source_size", "tokens"),
-        f"{slots_before('draw')} AS first_slot",
-        f"{slots_before('(draw + 1)')} - {slots_before('draw')} AS quota",
+    # A source is shared evenly among the draws, or among as many as it has slots. Each source
+    # begins at a draw of its own, so that small ones do not flock together.
+    shares = (
+        wanted.withColumn("shares", F.least("slots", F.lit(draws)))
+        .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+        .selectExpr(
+            f"pmod(share * {draws} DIV shares + hash(source_no), {draws}) AS draw",
+            *("source_no", "source_size", "tokens"),
+            "share * slots DIV shares AS first_slot",
+            "(share + 1) * slots DIV shares - share * slots DIV shares AS quota",
+        )
     )
     draw = partial(_draw_shards, draws, block_tokens, shard_blocks, seed)
-    return shares.where("quota > 0").groupBy("draw").applyInArrow(lambda rows: draw(rows), _SLOTS)
+    return shares.groupBy("draw").applyInArrow(lambda rows: draw(rows), _SLOTS)
 
 
 def _draw_shards(
