@@ -24,6 +24,7 @@ from ledgerloom.llm.corpus import kept_rows, map_texts, text_key, whole_text, wi
 from ledgerloom.llm.minhash import SKETCH, MinHash
 from ledgerloom.operators.graphs import connected_groups
 from ledgerloom.operators.joins import lookup
+from ledgerloom.session import short_lived_shuffles
 from ledgerloom.sources.scratch import materialize, materialize_counting
 
 # In a tile, a long text takes the place of one row for every so many shingles.
@@ -47,22 +48,13 @@ def find_near_copies(
     rows = materialize(sketched.withColumn("row_no", F.monotonically_increasing_id()))
 
     first_copy = F.row_number().over(Window.partitionBy("digest").orderBy(_seniority()))
-    nodes = materialize(
-        rows.where("n_shingles > 0")
-        .withColumn("place", first_copy)
-        .where("place = 1")
-        .select(*sketched.columns, F.col("row_no").alias("node"))
-    )
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("weight")
-    entries = nodes.select("node", weight, F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("nodes"), F.sum("weight").alias("size"), F.min("node").alias("pivot")
-    )
-    members = materialize(lookup(entries, buckets.where("nodes > 1"), "bucket"))
-
-    wanted = nodes.drop("buckets").join(members.select("node").distinct(), "node", "left_semi")
-    details = with_verdicts(texts, wanted).select("node", "n_shingles", "signature", "row.text")
-    groups = _Linker(minhash, materialize(details), tile_rows).groups(members)
+    distinct = rows.where("n_shingles > 0").withColumn("place", first_copy).where("place = 1")
+    with short_lived_shuffles(docs.sparkSession):
+        nodes = materialize(distinct.select(*sketched.columns, F.col("row_no").alias("node")))
+        members = materialize(_in_shared_buckets(nodes))
+        wanted = nodes.drop("buckets").join(members.select("node").distinct(), "node", "left_semi")
+        details = with_verdicts(texts, wanted).select("node", "n_shingles", "signature", "row.text")
+        groups = _Linker(minhash, materialize(details), tile_rows).groups(members)
     return _components(rows, nodes, groups)
 
 
@@ -81,7 +73,7 @@ class _Linker:
 
     def groups(self, members: DataFrame) -> DataFrame:
         """`node, root` for the linked nodes among `members`, except the roots."""
-        groups = _groups_of(self._links(self._around_pivots(members.withColumn("root", members.node))))
+        groups = _groups_of(self._links(self._around_pivots(members)))
         # A bucket of two has had its only pair tried.
         members, crowd = self._unsettled(members.where("nodes > 2"), groups)
         if crowd:
@@ -117,7 +109,7 @@ class _Linker:
         )
 
     def _outsiders_against_all(self, members: DataFrame) -> DataFrame:
-        """Each bucket as a grid of tiles: outsiders ask along a row, and all answer down a column."""
+        """Each bucket as a grid of tiles: outsiders ask along a row, all answer down a column."""
         return (
             members.selectExpr(
                 "*",
@@ -183,6 +175,16 @@ class _Linker:
         return members.where("NOT crowded").unionByName(stay)
 
 
+def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
+    """`bucket, node, weight` where a bucket has several `nodes`, with its `size` and `pivot`."""
+    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("weight")
+    entries = nodes.select("node", weight, F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("nodes"), F.sum("weight").alias("size"), F.min("node").alias("pivot")
+    )
+    return lookup(entries, buckets.where("nodes > 1"), "bucket")
+
+
 def _with_root(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
     """Set the column `name` to the root of the group that the column `node` is in."""
     found = lookup(rows, groups.toDF(node, "_root"), node, "left")
@@ -197,7 +199,8 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         links = _with_root(links, groups, end, end)
     joined = _groups_of(links)
-    return materialize(_with_root(groups, joined, "root", "root").unionByName(joined).select("node", "root"))
+    moved = _with_root(groups, joined, "root", "root")
+    return materialize(joined.unionByName(moved))
 
 
 def _groups_of(links: DataFrame) -> DataFrame:
@@ -219,7 +222,7 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _components(rows: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    rooted = _with_root(nodes.select("digest", "node", "doc_id", "text_key"), groups, "node", "root")
+    rooted = _with_root(nodes, groups, "node", "root")
     leaders = rooted.groupBy("root").agg(F.min(_seniority("node")).alias("leader"))
     led = lookup(rooted, leaders, "root").select("digest", "leader")
     return lookup(rows, led, "digest", "left").selectExpr(
