@@ -50,12 +50,11 @@ class HashIndex:
         owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         depth, directory = _grow_directory(keyed, owners, bucket_bytes)
 
-        spare_bits = f"{depth} - local_depth"
         first_owner = f"shiftright(bucket * {owners}, {depth})"
         dealt = (
             keyed.withColumn("slot", _slot(depth))
             .join(F.broadcast(directory), "slot", "left")
-            .withColumn("bucket", F.expr(f"shiftleft(shiftright(slot, {spare_bits}), {spare_bits})"))
+            .withColumn("bucket", F.expr(f"slot & shiftleft(-1L, {depth} - local_depth)"))
             .withColumn("page", F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "pages"))
             .withColumn("owner", F.expr(f"int(({first_owner} + page) % {owners})"))
             .repartitionById(owners, "owner")
@@ -104,28 +103,30 @@ def _slot(depth: int) -> Column:
 
 
 def _grow_directory(keyed: DataFrame, owners: int, bucket_bytes: int) -> tuple[int, DataFrame]:
-    """Double a directory of `slot, local_depth, pages` until all distinct texts fit their buckets."""
+    """Double a directory of `slot, local_depth, pages` until the distinct texts fit its buckets."""
     size = F.octet_length("text").cast("long") + _ENTRY_BYTES
     # One huge text must not make its bucket split for ever, so it counts as half a bucket.
     loads = materialize(
         keyed.groupBy("key").agg(
             F.least(F.max(size), F.lit(bucket_bytes // 2)).alias("once"),
-            F.sum(size).alias("with_copies"),
+            (F.sum(size) - F.max(size)).alias("copies"),
         )
     )
+    # A page holds about as many bytes of copies as an owner gets bytes in all.
+    page_bytes = (loads.selectExpr("sum(once + copies)").first()[0] or 0) // owners + 1
     depth = min((owners * _BUCKETS_PER_OWNER - 1).bit_length(), _MAX_DEPTH) - 1
     directory = keyed.sparkSession.range(2**depth, numPartitions=1).selectExpr(
         "id AS slot", f"{depth} AS local_depth", "1L AS pages", "true AS overfull"
     )
-    pages = f"least(ceil(with_copies / (2 * greatest(once, {bucket_bytes}))), {owners})"
+    pages = f"copies DIV {page_bytes} + 1"
     overfull = True
     while overfull and depth < _MAX_DEPTH:
         depth += 1
         halves = loads.groupBy(_slot(depth).alias("slot")).agg(
-            F.sum("once").alias("once"), F.sum("with_copies").alias("with_copies")
+            F.sum("once").alias("once"), F.sum("copies").alias("copies")
         )
         doubled = directory.withColumn("slot", F.expr("explode(array(2 * slot, 2 * slot + 1))"))
-        split = doubled.join(halves, "slot", "left").fillna(1, ["once", "with_copies"])
+        split = doubled.join(halves, "slot", "left").fillna(0, ["once", "copies"])
         directory, overfull = materialize_counting(
             split.selectExpr(
                 "slot",
