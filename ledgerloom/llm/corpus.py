@@ -25,6 +25,7 @@ SCHEMAS = {
 }
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+ROW_KEY = ["row_id", "row_hash"]
 
 # Tasks work on this much text at a time, which keeps their arrays small enough for the CPU cache.
 _CHUNK_BYTES = 2**20
@@ -46,6 +47,16 @@ def text_key() -> Column:
     return F.xxhash64(whole_text()).alias("text_key")
 
 
+def row_key(hashed_text: Column) -> list[Column]:
+    """The `ROW_KEY` of a row with this `text_key`.
+
+    It is two plain numbers that are never null, because Spark shuffles rows that are partitioned by
+    a struct once more before joining on it.
+    """
+    number = F.coalesce(F.col("doc_id").try_cast("bigint"), F.xxhash64("doc_id"))
+    return [number.alias("row_id"), F.xxhash64("doc_id", hashed_text).alias("row_hash")]
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, dots and all."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -57,15 +68,12 @@ def with_verdicts(docs: DataFrame, verdicts: DataFrame, how: str = "inner") -> D
     Of rows that share id and text, the one whose other columns sort first as text stands for all.
     """
     others = [named(name) for name in docs.columns if name != "text"]
-    key = F.struct("doc_id", "text_key").alias("key")
-    packed = docs.select(
-        F.struct("doc_id", text_key()).alias("key"),
-        F.struct(*others).cast("string").alias("tie"),
-        F.struct("*").alias("row"),
-    )
-    place = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
+    tie = F.struct(*others).cast("string").alias("tie")
+    packed = docs.select(*row_key(text_key()), tie, F.struct("*").alias("row"))
+    place = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy("tie"))
     distinct = packed.withColumn("tie", place).where("tie = 1").drop("tie")
-    return distinct.join(verdicts.select(key, "*").drop("doc_id", "text_key"), "key", how)
+    keyed = verdicts.select(*row_key(F.col("text_key")), "*").drop("doc_id", "text_key")
+    return distinct.join(keyed, ROW_KEY, how)
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import PhraseHasher, Words, lists, offsets_of, owners, ranges, runs
-from ledgerloom.llm.corpus import in_chunks, map_column, whole_text
+from ledgerloom.llm.corpus import ROW_KEY, in_chunks, map_column, row_key, text_key, whole_text
 from ledgerloom.llm.fm_index import FMIndex
 from ledgerloom.operators.barrier import opaque
 from ledgerloom.operators.joins import lookup
@@ -35,8 +35,6 @@ _ANCHOR_WORDS = 8
 # Crowded anchors are looked for in a sample that has about this many passages of the least of them.
 _SAMPLED_PER_CROWD = 64
 _MAX_CROWDED_ANCHORS = 1_000_000
-# Two plain numbers name a row, since every passage carries them through the shuffles.
-_ROW = ["row_id", "row_hash"]
 _PASSAGE = "anchor long, content long"
 _RESULT = "n_words long, n_removed long, text string, removed array<struct<start: long, end: long>>"
 
@@ -53,14 +51,12 @@ def remove_repeats(docs: DataFrame, window: int = 35, crowd: int = 8192) -> Data
     Other columns are ignored, and an empty table gives an empty result. `crowd`, the number of
     different passages from which an anchor is split up, never bears on the result.
     """
-    keyed = docs.select("doc_id", whole_text()).selectExpr(
-        "*", "coalesce(bigint(doc_id), 0) AS row_id", "xxhash64(doc_id, text) AS row_hash"
-    )
+    keyed = docs.select("doc_id", whole_text(), *row_key(text_key()))
     suspects = _suspects(keyed.drop("doc_id"), window, crowd)
 
     # Both joins below see the same columns of this, so Spark shuffles the texts only once.
     once = (F.first(name).alias(name) for name in ("doc_id", "text"))
-    texts = keyed.groupBy(_ROW).agg(*once, F.count("*").alias("rows"))
+    texts = keyed.groupBy(ROW_KEY).agg(*once, F.count("*").alias("rows"))
     texts = opaque(texts, "doc_id", "text", "rows")
     intervals = (
         _distinct_passages(suspects, texts)
@@ -70,10 +66,10 @@ def remove_repeats(docs: DataFrame, window: int = 35, crowd: int = 8192) -> Data
     )
     spans = (
         suspects.join(intervals, ["anchor", "content"])
-        .groupBy(_ROW)
+        .groupBy(ROW_KEY)
         .agg(F.expr("collect_set((start + first AS start, start + last AS end)) AS spans"))
     )
-    marked = texts.join(spans, _ROW, "left")
+    marked = texts.join(spans, ROW_KEY, "left")
     cut = map_column(marked, F.struct("text", "spans"), _without_spans, _RESULT, ["doc_id", "rows"])
     return _repeated(cut, "rows")
 
@@ -136,7 +132,7 @@ def _find_passages(
         start, length = starts[first], np.diff(first, append=len(starts)) + window - 1
         row = np.searchsorted(words.offsets, start, "right") - 1
         columns = {
-            **{name: chunk[name].take(row) for name in _ROW},
+            **{name: chunk[name].take(row) for name in ROW_KEY},
             "anchor": anchors[first],
             "content": hasher(start, length).view(np.int64),
             "start": (start - words.offsets[row]).astype(np.int32),
@@ -159,12 +155,12 @@ def _distinct_passages(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """`anchor, content, has_copies, text`, each cut from the first document that has it."""
     distinct = suspects.groupBy("anchor", "content").agg(
         (F.count("*") > 1).alias("has_copies"),
-        F.min(F.struct(*_ROW, "start", "length")).alias("at"),
+        F.min(F.struct(*ROW_KEY, "start", "length")).alias("at"),
     )
     wanted = distinct.groupBy("at.row_id", "at.row_hash").agg(
         F.expr("collect_list((anchor, content, has_copies, at.start, at.length)) AS passages")
     )
-    listed = texts.join(wanted, _ROW).select("text", "passages")
+    listed = texts.join(wanted, ROW_KEY).select("text", "passages")
     return listed.mapInArrow(_cut_passages, f"{_PASSAGE}, has_copies boolean, text string")
 
 

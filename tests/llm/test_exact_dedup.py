@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from ledgerloom.llm import expected_sql, queries
 from ledgerloom.llm.exact_dedup import HashIndex, drop_copies, find_copies
 from tests.llm.samples import bag, documents, odd_rows, prose, sha256
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, setting
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
@@ -53,5 +53,12 @@ def test_one_whole_row_of_each_text_stays(spark):
     assert bag(kept, "doc_id", "text", "source") == Counter([(2, "a  b", "x"), (None, "c", None)])
 
 
+def test_picking_the_kept_rows_shuffles_the_texts_once(spark):
+    docs = documents([(1, "a")])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = drop_copies(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(row_id") == 2, "one for each side of the join"
+
+
 def test_an_empty_table(spark):
     assert find_copies(documents([])).collect() == []
