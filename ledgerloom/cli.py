@@ -28,6 +28,7 @@ _OPTIONS = {
     "output": {"help": "new folder for the result as Parquet; without it, a preview is printed"},
     "run_time": {"type": datetime.fromisoformat, "help": "time to stamp on rows; default: now"},
     "every": {"help": "keep running at this interval, like '1 minute'; default: catch up and stop"},
+    "schema_prefix": {"default": "", "help": "put before the schemas raw, staging and production"},
     "on_error": {
         "choices": ["raise", "quarantine"],
         "default": "raise",

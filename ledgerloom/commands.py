@@ -25,9 +25,12 @@ from ledgerloom.streaming import alerts, requests, sales, stock
 _AREAS = ("sales", "payroll", "inventory", "exams", "records", "access", "audit", "models")
 
 
-def refresh_sales(source: str, warehouse: Warehouse, run_time: datetime | None) -> None:
-    """Rebuild the sales warehouse from the JSON feeds."""
-    sales_refresh.refresh_sales(warehouse.spark, source, warehouse.root, run_time).show()
+def refresh_sales(
+    source: str, warehouse: Warehouse, run_time: datetime | None, schema_prefix: str
+) -> None:
+    """Rebuild the sales warehouse from the JSON feeds, and name it in Spark's catalog."""
+    spark = warehouse.spark
+    sales_refresh.refresh_sales(spark, source, warehouse.root, run_time, schema_prefix).show()
 
 
 def load_documents(source: str, warehouse: Warehouse) -> None:
