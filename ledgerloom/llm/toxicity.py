@@ -2,8 +2,9 @@
 
 Every word is tagged clean or toxic. A toxic tag scores the word's hashed spelling, beginning and
 ending, and two toxic tags in a row score a coupling on top; with two tags, that is all a table of
-transitions can say. Forward-backward gives each word's chance of being toxic. The highest chance is
-the document's score, so one insult counts as much in a long text as in a short one.
+transitions can say. Forward-backward gives each word's chance of being toxic. A logistic regression
+turns a document's few highest chances into its score, so the labels decide whether one doubtful word
+is enough, and insults count as much in a long text as in a short one.
 
 The field is fitted to labelled spans in a bounded sample. Where only whole documents are labelled,
 `blamed_spans` first works out which words are at fault. Scoring shuffles nothing.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import cycle, islice
 from typing import NamedTuple
 
@@ -37,13 +38,15 @@ from ledgerloom.llm.arrays import (
     utf8,
 )
 from ledgerloom.llm.corpus import in_chunks, map_texts
-from ledgerloom.llm.training import Adam, SampleBound
+from ledgerloom.llm.training import Adam, SampleBound, minimise, sigmoid
 
 SPANS = "array<struct<start: long, end: long>>"
 
 _FEATURE_BITS = 18
 _TEXTS_PER_STEP = 64
 _LEAST_TOXIC_TEXTS = 4
+# A document is judged by this many of its words, none of which is taken to be surer than this.
+_PEAKS, _LEAST_DOUBT = 3, 1e-4
 
 
 class _Tokens(NamedTuple):
@@ -72,7 +75,8 @@ class _Tokens(NamedTuple):
 
     def chain(self) -> _Chain:
         features = (self.hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
-        return _Chain(features, self.words.ids, ~marks(self.words.offsets, len(self.starts) + 1))
+        follows = ~marks(self.words.offsets, len(self.starts) + 1)
+        return _Chain(features, self.words.ids, follows, self.words.offsets)
 
     def spans(self, flags: np.ndarray) -> pa.Array:
         """Each text's runs of flagged tokens, as offsets into that text."""
@@ -99,36 +103,50 @@ class _Chain(NamedTuple):
     features: np.ndarray
     ids: np.ndarray
     follows: np.ndarray
+    offsets: np.ndarray
 
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """A weight per hashed feature, and the `transitions`: a toxic tag's bias and its coupling."""
+    """A weight per hashed feature, and the `transitions`: a toxic tag's bias and its coupling.
+
+    `verdict` weighs the log-odds of a document's likeliest words, and ends with a bias.
+    """
 
     weights: np.ndarray
     transitions: np.ndarray
+    verdict: np.ndarray
 
     @classmethod
     def fit(cls, examples: pa.Table, steps: int = 120) -> ToxicityTagger:
-        """Maximise the likelihood of the tags that the `spans` of each `text` give its words."""
-        tagger = cls(np.zeros(2**_FEATURE_BITS, np.float32), np.array([-6.0, 0.0]))
-        lessons = []
+        """Fit the tags that the `spans` of each `text` give its words, and then its `label`."""
+        by_likeliest_word = np.eye(_PEAKS + 1)[0]
+        weights = np.zeros(2**_FEATURE_BITS, np.float32)
+        tagger, lessons = cls(weights, np.array([-6.0, 0.0]), by_likeliest_word), []
         for batch in examples.to_batches(_TEXTS_PER_STEP):
             tokens = _Tokens.of(batch["text"])
             lessons.append((tokens.chain(), tokens.flags(batch["spans"])))
+        if not lessons:
+            return tagger
         optimiser = Adam([tagger.weights, tagger.transitions], 0.2, steps, damping=0.01)
         for chain, toxic in islice(cycle(lessons), steps):
             optimiser.step(tagger._gradients(chain, toxic))
-        return tagger
+
+        peaks = np.vstack([_peaks(tagger._marginals(c)[0], c.offsets) for c, _ in lessons])
+        verdict = _fitted_verdict(peaks, examples["label"].to_numpy(), by_likeliest_word)
+        return replace(tagger, verdict=verdict)
 
     def tag(self, texts: pa.Array) -> list:
-        """Each text's highest and mean chance that a word is toxic, and its likely toxic spans."""
+        """Each text's score, the expected share of its words that are toxic, and those spans.
+
+        The score is never below the share, so a text that is nothing but one insult is toxic.
+        """
         tokens = _Tokens.of(texts)
-        chances, _ = self._marginals(tokens.chain())
-        text, highest = owners(tokens.words.offsets), np.zeros(len(texts))
-        np.maximum.at(highest, text, chances)
-        mean = np.bincount(text, chances, len(texts)) / np.maximum(np.diff(tokens.words.offsets), 1)
-        return [highest, mean, tokens.spans(chances >= 0.5)]
+        (chances, _), offsets = self._marginals(tokens.chain()), tokens.words.offsets
+        lengths = np.diff(offsets)
+        share = np.bincount(owners(offsets), chances, len(texts)) / np.maximum(lengths, 1)
+        score = sigmoid(_peaks(chances, offsets) @ self.verdict) * (lengths > 0)
+        return [np.maximum(score, share), share, tokens.spans(chances >= 0.5)]
 
     def _marginals(self, chain: _Chain) -> tuple[np.ndarray, np.ndarray]:
         bias, coupling = self.transitions
@@ -227,6 +245,35 @@ def chain_marginals(scores: np.ndarray, couplings: np.ndarray) -> tuple[np.ndarr
     return single / (1 + single), double / (1 + forward[:-1] + backward[1:] + double)
 
 
+def _peaks(chances: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row per text: the log-odds of its highest `chances` in descending order, and a 1."""
+    text, left = owners(offsets), chances.copy()
+    peaks = np.zeros((_PEAKS, len(offsets) - 1))
+    for peak in peaks:
+        np.maximum.at(peak, text, left)
+        tied = np.flatnonzero(left == peak[text])
+        left[tied[np.diff(text[tied], prepend=-1) > 0]] = 0
+    peaks = peaks.clip(_LEAST_DOUBT, 1 - _LEAST_DOUBT)
+    return np.column_stack([*np.log(peaks / (1 - peaks)), np.ones(len(offsets) - 1)])
+
+
+def _fitted_verdict(peaks: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Logistic regression that is drawn towards `prior`.
+
+    All weights but the bias are squares, so that a further insult never lowers a score.
+    """
+    powers = np.append(np.full(_PEAKS, 2), 1)
+
+    def objective(roots: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = roots**powers
+        odds, strayed = (peaks * weights).sum(axis=1), weights - prior
+        loss = (np.logaddexp(0, odds) - toxic * odds).sum() + np.square(strayed).sum() / 2
+        by_weight = (peaks.T * (sigmoid(odds) - toxic)).sum(axis=1) + strayed
+        return loss, by_weight * powers * roots ** (powers - 1)
+
+    return minimise(objective, np.full(_PEAKS + 1, 0.5), steps=100) ** powers
+
+
 def _filtered_odds(odds: np.ndarray, ties: np.ndarray) -> np.ndarray:
     """The odds of a 1 at each place, given the chain up to there.
 

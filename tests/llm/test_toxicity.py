@@ -53,6 +53,19 @@ def test_offending_spans_are_found_anywhere_in_a_text(tagger):
     ]
 
 
+def test_the_labels_decide_whether_one_doubtful_word_is_enough(spark):
+    def text(seed, insults):
+        return " zorblat ".join(prose(10 * seed + part, 15) for part in range(insults + 1))
+
+    counts = {n: 1 if n % 100 == 1 else 0 if n % 4 else 3 for n in range(800)}
+    labels = frame("doc_id bigint, toxic int", *((n, int(c > 1)) for n, c in counts.items()))
+    docs = documents((n, text(n, count)) for n, count in counts.items())
+    unseen = documents(enumerate([text(900, 0), text(901, 1), text(902, 3), "zorblat"]))
+    found = toxicity.score_toxicity(unseen, toxicity.train_on_documents(docs, labels))
+    verdicts = [(row.score >= 0.5, len(row.spans)) for row in found.orderBy("doc_id").collect()]
+    assert verdicts == [(False, 0), (False, 1), (True, 3), (True, 1)]
+
+
 def test_odd_rows_are_clean(tagger):
     found = toxicity.score_toxicity(documents(odd_rows()), tagger).collect()
     assert len(found) == len(odd_rows())
@@ -71,6 +84,6 @@ def test_held_out_accuracy(spark, data_dir):
     labels = by_id(folder / "labels.parquet", "toxic")
     found = queries.toxicity_scores(spark, str(folder)).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in found)
-    for label, least in ((0, 0.98), (1, 0.9)):
+    for label, least in ((0, 0.995), (1, 0.9)):
         tested = [row for row in found if row.held_out and labels.get(row.doc_id) == label]
         assert np.mean([row.predicted == label for row in tested]) >= least
