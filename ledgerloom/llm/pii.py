@@ -2,8 +2,10 @@
 
 Strict rules find what is well formed. A character-level tagger adds what they miss, such as a card
 number with a wrong check digit, a phone number without its country code or an address written with
-`[at]`. The tagger is fitted to labelled spans in a bounded sample. Where there are none, the rules
-label the sample, and their matches are rewritten in looser forms. Detection shuffles nothing.
+`[at]`. A long number with neither a right check digit nor a card network's prefix is left alone.
+
+The tagger is fitted to labelled spans in a bounded sample. Where there are none, the rules label the
+sample, and their matches are rewritten in looser forms. Detection shuffles nothing.
 """
 
 from __future__ import annotations
@@ -27,12 +29,14 @@ from ledgerloom.llm.training import SampleBound
 SPANS = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
 
 _TRAINING_STEPS = 300
+# How the numbers of the major card networks begin.
+_NETWORKS = "2[2-7]|3[04-9]|4[0-9]|5[0-8]|6[02-57]"
 # What a tagged span of each kind must at least contain to be reported.
 _ESSENTIALS = {
     "email": r"\S\s?(@|[\[(]at[\])])\s?\S",
     "ip": r"\d(\D+\d+){3}",
-    "card": r"\d(\D?\d){11}",
-    "phone": r"\d(\D{0,2}\d){6}",
+    "card": rf"(?<!\d)({_NETWORKS})(\D?\d){{11}}",
+    "phone": r"^\D*\d(\D{0,2}\d){6,14}\D*$",
 }
 _CONTEXT = 100
 # Looser ways to write each kind, and numbers that are nobody's data. `#` stands for any digit.

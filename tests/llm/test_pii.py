@@ -116,6 +116,12 @@ def test_the_tagger_adds_what_the_rules_miss(tagger):
     assert spans_in([*texts, harmless], tagger) == [*([span] for span in planted), []]
 
 
+def test_a_long_number_that_no_card_network_issues_is_left_alone(tagger):
+    numbers = ["9807915762804491", "1000 4111 1111 1112", "0000000000000001"]
+    texts = [f"{prose(n, 20)} {number} {prose(-n, 20)}" for n, number in enumerate(numbers)]
+    assert spans_in(texts, tagger) == [[], [], []]
+
+
 def test_a_span_is_whole_wherever_the_windows_are_cut(tagger):
     texts = [f"{prose(0, 200)[:lead]} 4111111111111112 {prose(1, 30)}" for lead in range(400, 470)]
     texts.append(f"{prose(2, 70_000)} 4111111111111112")
