@@ -1,14 +1,14 @@
-"""What the text models share: a held-out fold, a bounded training sample and two optimisers."""
+"""What the text models share: a held-out fold, a bounded sample, two optimisers and storage."""
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import whole_text
@@ -64,6 +64,27 @@ class SampleBound:
         )
 
 
+def save_model(spark: SparkSession, model: object, path: str) -> None:
+    """Write a model's arrays to the new Parquet folder `path`, to score other corpora with later."""
+    rows = [
+        (name, str(array.dtype), list(array.shape), array.ravel().tolist())
+        for name, array in vars(model).items()
+    ]
+    schema = "name string, dtype string, shape array<int>, numbers array<double>"
+    spark.createDataFrame(rows, schema).repartition(1).write.parquet(path)
+
+
+def load_model[Model](spark: SparkSession, kind: type[Model], path: str) -> Model:
+    """The reverse of `save_model`. Raises ValueError if `path` holds a model of another kind."""
+    arrays = {
+        row.name: np.array(row.numbers, row.dtype).reshape(row.shape)
+        for row in spark.read.parquet(path).collect()
+    }
+    if arrays.keys() != {field.name for field in fields(kind)}:
+        raise ValueError(f"{path} holds no {kind.__name__}.")
+    return kind(**arrays)
+
+
 class Adam:
     """Stochastic descent after Kingma and Ba (ICLR 2015), slowing to a halt over `steps` steps."""
 

@@ -3,7 +3,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerloom.llm.training import SampleBound, minimise
+from ledgerloom.llm.char_tagger import CharTagger
+from ledgerloom.llm.training import SampleBound, load_model, minimise, save_model
 from tests.llm.samples import documents, prose
 from tests.support import frame
 
@@ -26,3 +27,11 @@ def test_minimise_finds_the_bottom_of_a_narrow_bowl():
         return (scales * (point - centre) ** 2).sum(), 2 * scales * (point - centre)
 
     assert minimise(bowl, np.zeros(3), steps=50) == pytest.approx(centre, abs=1e-3)
+
+
+def test_a_model_is_read_back_bit_for_bit(spark, tmp_path):
+    model = CharTagger.untrained(5)
+    save_model(spark, model, f"{tmp_path}/model")
+    loaded = load_model(spark, CharTagger, f"{tmp_path}/model")
+    for stored, original in zip(loaded.parameters(), model.parameters()):
+        np.testing.assert_array_equal(stored, original, strict=True)
