@@ -12,12 +12,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.barrier import opaque
+from ledgerloom.sources.scratch import size_of
 
 SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.ledgerloom.minSliceRows"
@@ -32,9 +32,6 @@ _MAX_TASKS = 8_192
 # The low bits of a monotonically increasing id, which count the rows of a partition.
 _PLACE_IN_PARTITION = 2**33 - 1
 
-# A job fits several orderings to the same frame, which is then counted only once.
-_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
-
 
 class Measure(NamedTuple):
     """A value that `Ordering.scan` works out for each row from the rows around it.
@@ -114,8 +111,7 @@ class Ordering:
         can then be applied to anything derived from it. Wide rows call for a low `min_slice_rows`.
         """
         uncut = cls(key, tuple(F.col(term) if isinstance(term, str) else term for term in by))
-        if (total := _row_counts.get(rows)) is None:
-            total = _row_counts[rows] = rows.count()
+        total = size_of(rows)
         per_task = 1 if key is None else _SLICES_PER_TASK
         fair_share = total // _task_count(rows.sparkSession, total) + 1
         floor = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(min_slice_rows)))

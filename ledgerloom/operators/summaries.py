@@ -22,8 +22,14 @@ def preview(rows: DataFrame, n: int = 5, order_by: Sequence[str | Column] = ())
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name, row_count` for every table, empty ones included."""
-    counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}
-    return labelled(counts, "table_name")
+    stacked = labelled({name: rows.select() for name, rows in tables.items()}, "table_name")
+    return stacked.select(F.inline(F.array(*map(count_of, tables))))
+
+
+def count_of(table: str, where: str = "true") -> Column:
+    """`table_name, row_count` as one aggregate over tables that are `labelled` by that name."""
+    counted = F.count_if((F.col("table_name") == table) & F.expr(where))
+    return F.struct(F.lit(table).alias("table_name"), counted.alias("row_count"))
 
 
 def null_key_count(rows: DataFrame, key: str) -> DataFrame:

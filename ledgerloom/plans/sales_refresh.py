@@ -8,7 +8,7 @@ from datetime import datetime
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.concurrency import together
@@ -17,7 +17,8 @@ from ledgerloom.functions.dates import wall_clock
 from ledgerloom.functions.json_values import scalar_tokens
 from ledgerloom.operators.summaries import labelled, preview, row_counts
 from ledgerloom.sales import marts, staging
-from ledgerloom.sales.staging import BLANK, FEEDS, MALFORMED, Feed
+from ledgerloom.sales.staging import BAD_VALUE, BLANK, FEEDS, MALFORMED, Feed
+from ledgerloom.session import listing_by_core
 from ledgerloom.sources import files
 from ledgerloom.sources.json_documents import split_documents
 from ledgerloom.sources.named_tables import publish_names
@@ -82,42 +83,67 @@ def refresh_sales(
     `schema_prefix`. With None, only this session's views are defined.
     """
     run_time = run_time or datetime.now()
-    this_run = F.col("load_timestamp") == wall_clock(run_time)
     warehouse = Warehouse(spark, destination)
     with warehouse.run() as run:
-
-        def load(feed: Feed) -> None:
-            _copy_feed(run, feed, source)
-            store_staged(run, feed, run.read(f"raw.{feed.name}"), run_time, append=False)
-
-        together(spark, *(partial(load, feed) for feed in FEEDS))
-        staged = read_staged(run)
-        built = production_tables(staged)
+        with listing_by_core(spark):
+            together(spark, *(partial(_load_feed, run, feed, source, run_time) for feed in FEEDS))
+        built = production_tables(read_staged(run))
         run.replace(FACT_SALES, built["fact_sales"], layout="sales_date")
         run.replace(DIM_CUSTOMERS, built["dim_customers"])
-        run.replace(STAGING_CHECKS, staging.staging_checks(staged))
-        run.replace(LOADED_FILES, files_of({f.name: run.read(f"raw.{f.name}") for f in FEEDS}))
-        _number_rejected_lines(run, "quarantine.raw_", "quarantine.")
-        report_skipped_files(run, source)
-
-        production = {name: run.read(f"production.{name}") for name in built}
-        entries = load_audit({"staging": staged, "production": production}, run_time)
-        earlier = run.read(LOAD_LOG).where(~this_run) if run.has(LOAD_LOG) else entries.limit(0)
-        run.replace(LOAD_LOG, earlier.union(entries).coalesce(1))
-        for name, report in _reports(run):
-            run.replace(f"reports.{name}", report)
-        run.counters[REPORTS_CURRENT] = 1
-
-    if schema_prefix is not None:
-        publish_names(
-            warehouse,
-            {schema_prefix + name: table for name, table in NAMED_TABLES.items()},
-            {schema_prefix + name: view for name, view in NAMED_VIEWS.items()},
+        together(
+            spark,
+            partial(_account_for_files, run, source),
+            partial(_log_load, run, run_time),
+            partial(_store_reports, run),
         )
-    views = define_views(warehouse)
+    naming = [] if schema_prefix is None else [partial(_name_tables, warehouse, schema_prefix)]
+    together(spark, *naming, partial(_read_back_views, warehouse))
+    return warehouse.read(LOAD_LOG).where(F.col("load_timestamp") == wall_clock(run_time))
+
+
+def _load_feed(run: Run, feed: Feed, source: str, now: datetime) -> None:
+    """Write the feed's raw, staging and quarantine tables in one pass over its files."""
+    lines = _located(files.read_lines(run.spark, f"{source}/{feed.name}"))
+    routes = _raw_routes(feed) | _staging_routes(feed, rejected=F.col("reason") == BAD_VALUE)
+    run.route(staging.parse_and_type_lines(lines, feed, now), routes, append=False, overlap="copy")
+
+
+def _account_for_files(run: Run, source: str) -> None:
+    run.replace(LOADED_FILES, files_of({f.name: run.read(f"raw.{f.name}") for f in FEEDS}))
+    _number_rejected_lines(run, "quarantine.raw_", "quarantine.")
+    report_skipped_files(run, source)
+
+
+def _log_load(run: Run, run_time: datetime) -> None:
+    """Store the staging checks, and log their row counts with those of the production tables."""
+    run.replace(STAGING_CHECKS, staging.staging_checks(read_staged(run)))
+    staged = run.read(STAGING_CHECKS).where("check_name = 'row_count'").drop("check_name")
+    production = {name.partition(".")[2]: run.read(name) for name in (FACT_SALES, DIM_CUSTOMERS)}
+    entries = _log_entries({"staging": staged, "production": row_counts(production)}, run_time)
+    if run.has(LOAD_LOG):
+        other_runs = F.col("load_timestamp") != wall_clock(run_time)
+        entries = run.read(LOAD_LOG).where(other_runs).union(entries)
+    run.replace(LOAD_LOG, entries.coalesce(1))
+
+
+def _store_reports(run: Run) -> None:
+    for name, report in _reports(run):
+        run.replace(f"reports.{name}", report)
+    run.counters[REPORTS_CURRENT] = 1
+
+
+def _name_tables(warehouse: Warehouse, schema_prefix: str) -> None:
+    publish_names(
+        warehouse,
+        {schema_prefix + name: table for name, table in NAMED_TABLES.items()},
+        {schema_prefix + name: view for name, view in NAMED_VIEWS.items()},
+    )
+
+
+def _read_back_views(warehouse: Warehouse) -> None:
+    spark, views = warehouse.spark, define_views(warehouse)
     leading = together(spark, *(spark.table(name).first for name in views))
-    log.info("Refreshed %s; the views begin with %s", destination, dict(zip(views, leading)))
-    return warehouse.read(LOAD_LOG).where(this_run)
+    log.info("Refreshed %s; the views begin with %s", warehouse.root, dict(zip(views, leading)))
 
 
 def catalog_summary(spark: SparkSession, schema_prefix: str = "") -> DataFrame:
@@ -141,7 +167,8 @@ def load_json_raw(spark: SparkSession, source: str, destination: str) -> DataFra
     """Copy the feeds under `source` into raw tables and return the line counts of every file."""
     warehouse = Warehouse(spark, destination)
     with warehouse.run() as run:
-        together(spark, *(partial(_copy_feed, run, feed, source) for feed in FEEDS))
+        with listing_by_core(spark):
+            together(spark, *(partial(_copy_feed, run, feed, source) for feed in FEEDS))
         samples = {feed.name: preview(run.read(f"raw.{feed.name}")) for feed in FEEDS}
         run.replace("raw.preview", labelled(samples, "feed"))
         _number_rejected_lines(run, "quarantine.raw_")
@@ -187,8 +214,10 @@ def _document_report(stored: DataFrame, rejected: DataFrame) -> DataFrame:
     return codes.unionByName(measured, allowMissingColumns=True)
 
 
-def report_skipped_files(run: Run, source: str) -> None:
+def report_skipped_files(run: Run, source: str | None) -> None:
     """List, and warn of, what lies in the feed folders under a name that keeps it from loading."""
+    if source is None:
+        return
     folders = {feed.name: f"{source}/{feed.name}" for feed in FEEDS}
     found = [(f, path) for f in folders for path in files.skipped_paths(run.spark, folders[f])]
     if found:
@@ -219,25 +248,31 @@ def store_raw(run: Run, feed: Feed, lines: DataFrame, *, append: bool) -> None:
     A raw row keeps the text as received next to its variant, which normalises numbers and key
     order. No schema is applied, so keys that staging ignores are kept too.
     """
-    reason, evidence = F.col("reason"), [*staging.QUARANTINE_COLUMNS[:-1], "position"]
-    routes = {
-        f"raw.{feed.name}": Route(reason.isNull(), _RAW_COLUMNS),
-        f"quarantine.raw_{feed.name}": Route(reason == MALFORMED, evidence),
-        f"raw.blank_{feed.name}": Route(reason == BLANK, ["file_name", "position"]),
-    }
-    run.route(staging.parse_lines(_located(lines)), routes, append=append)
+    run.route(staging.parse_lines(_located(lines)), _raw_routes(feed), append=append)
 
 
 def store_staged(
     run: Run, feed: Feed, lines: DataFrame, now: datetime | None, *, append: bool
 ) -> None:
     """Type lines or raw rows into the feed's staging table and quarantine the rest, in one pass."""
-    evidence = [*staging.QUARANTINE_COLUMNS, "position"]
-    routes = {
+    routes = _staging_routes(feed, rejected=staging.is_rejected())
+    run.route(staging.type_lines(_located(lines), feed, now), routes, append=append)
+
+
+def _raw_routes(feed: Feed) -> dict[str, Route]:
+    reason, evidence = F.col("reason"), [*staging.QUARANTINE_COLUMNS[:-1], "position"]
+    return {
+        f"raw.{feed.name}": Route(F.isnotnull("document"), _RAW_COLUMNS),
+        f"quarantine.raw_{feed.name}": Route(reason == MALFORMED, evidence),
+        f"raw.blank_{feed.name}": Route(reason == BLANK, ["file_name", "position"]),
+    }
+
+
+def _staging_routes(feed: Feed, rejected: Column) -> dict[str, Route]:
+    return {
         f"staging.{feed.name}": Route(F.isnull("reason"), feed.columns),
-        f"quarantine.{feed.name}": Route(staging.is_rejected(), evidence),
+        f"quarantine.{feed.name}": Route(rejected, [*staging.QUARANTINE_COLUMNS, "position"]),
     }
-    run.route(staging.type_lines(_located(lines), feed, now), routes, append=append)
 
 
 def _located(lines: DataFrame) -> DataFrame:
@@ -294,16 +329,19 @@ def define_views(warehouse: Warehouse) -> list[str]:
 
 
 def _reports(tables: Run | Warehouse) -> Iterator[tuple[str, DataFrame]]:
+    yield "customer_segments", marts.segment_totals(tables.read(DIM_CUSTOMERS))
     fact = tables.read(FACT_SALES)
     yield "daily_sales", marts.with_order_value(marts.daily_totals(fact))
-    yield "customer_segments", marts.customer_segments(tables.read(DIM_CUSTOMERS))
     yield "top_products", marts.top_products(fact)
 
 
 def load_audit(layers: Mapping[str, Mapping[str, DataFrame]], now: datetime | None) -> DataFrame:
     """One load log row for each table of each layer."""
-    counts = labelled({name: row_counts(tables) for name, tables in layers.items()}, "stage_name")
-    return counts.select(
+    return _log_entries({name: row_counts(tables) for name, tables in layers.items()}, now)
+
+
+def _log_entries(counts: Mapping[str, DataFrame], now: datetime | None) -> DataFrame:
+    return labelled(counts, "stage_name").select(
         wall_clock(now).alias("load_timestamp"), "*", F.lit(True).alias("success_indicator")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import MONEY, money_sum, rounded_mean
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import assign_keys, nulls_last
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize_sized
 
 FACT_KEY = ("sales_date", "customer_id", "product_id", "category", "country")
 
@@ -103,7 +103,7 @@ def best_sellers_first() -> list[Column]:
 
 def top_products(fact: DataFrame) -> DataFrame:
     """All sold products, numbered by revenue."""
-    totals = materialize(product_sales(fact))
+    totals = materialize_sized(product_sales(fact))
     return assign_keys(totals, "row_no", best_sellers_first()).select("row_no", *totals.columns)
 
 
@@ -111,6 +111,15 @@ def customer_segments(
     customer_summary: DataFrame, segments: Sequence[tuple[int, str]] = SEGMENTS
 ) -> DataFrame:
     """Size and value of each segment of buying customers, most valuable first."""
+    totals = segment_totals(customer_summary, segments)
+    # There is one row per segment, too few to be worth a sampling job and a shuffle.
+    return totals.coalesce(1).orderBy(F.desc_nulls_first("segment_total_value"), "segment")
+
+
+def segment_totals(
+    customer_summary: DataFrame, segments: Sequence[tuple[int, str]] = SEGMENTS
+) -> DataFrame:
+    """`customer_segments` in no particular order."""
     totals = (
         customer_summary.where("lifetime_transactions > 0")
         .groupBy(segment_of(F.col("lifetime_value"), segments).alias("segment"))
@@ -127,4 +136,4 @@ def customer_segments(
         "segment_total_value",
         rounded_mean(F.col("segment_total_value"), F.col("valued")).alias("avg_customer_value"),
         "most_recent_purchase",
-    ).orderBy(F.desc_nulls_first("segment_total_value"), "segment")
+    )

@@ -17,7 +17,7 @@ from ledgerloom.functions import json_values
 from ledgerloom.functions.amounts import MONEY
 from ledgerloom.functions.dates import wall_clock
 from ledgerloom.operators.barrier import opaque
-from ledgerloom.operators.summaries import labelled, row_counts
+from ledgerloom.operators.summaries import count_of, labelled
 
 BLANK = "BLANK"
 MALFORMED = "MALFORMED"
@@ -121,6 +121,11 @@ def type_lines(lines: DataFrame, feed: Feed, now: datetime | None = None) -> Dat
     return opaque(judged, *feed.fields, "reason", "bad_key").withColumns(derived)
 
 
+def parse_and_type_lines(lines: DataFrame, feed: Feed, now: datetime | None = None) -> DataFrame:
+    """`type_lines`, and the `document` that a raw table keeps."""
+    return opaque(json_values.with_document(type_lines(lines, feed, now)), "document")
+
+
 def _with_texts(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add `_text_<key>` for each key: cut out of a `_regular` line, or taken from its document."""
     regular = "_pieces IS NOT NULL"
@@ -181,14 +186,14 @@ def rejected_lines(typed: Mapping[str, DataFrame]) -> DataFrame:
 
 def staging_checks(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per staging table, and transactions without a customer. The checks block nothing."""
-    # Both checks of the largest table come from one pass over it.
-    on_transactions = staged[TRANSACTIONS.name].selectExpr(
-        f"'{TRANSACTIONS.name}' AS table_name",
-        """stack(2, 'row_count', count(*), 'null_customer_id', count_if(customer_id IS NULL))
-           AS (check_name, row_count)""",
-    )
-    others = {name: rows for name, rows in staged.items() if name != TRANSACTIONS.name}
-    return labelled({"row_count": row_counts(others)}, "check_name").unionByName(on_transactions)
+    sales = TRANSACTIONS.name
+    read = {name: rows.select() for name, rows in staged.items()}
+    read[sales] = staged[sales].select("customer_id")
+    checks = [("row_count", count_of(name)) for name in staged]
+    checks.append(("null_customer_id", count_of(sales, where="customer_id IS NULL")))
+    named = (count.withField("check_name", F.lit(check)) for check, count in checks)
+    counted = labelled(read, "table_name").select(F.inline(F.array(*named)))
+    return counted.select("check_name", "table_name", "row_count")
 
 
 def key_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:

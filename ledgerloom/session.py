@@ -22,7 +22,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     # Accepted and refused rows go to their files side by side, without being sorted apart first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
     # A stream repeats the same stages in every batch, and more of them than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -59,6 +59,12 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return _by_default(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have readers opened in the block list many folders in one task per core, not per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return _by_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
 @contextmanager
 def _by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     if spark.conf.get(setting, None):

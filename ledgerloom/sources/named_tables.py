@@ -8,8 +8,10 @@ already read a name sees a later version after `REFRESH TABLE`.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from threading import Lock
 
+from ledgerloom.concurrency import together
 from ledgerloom.sources.filesystem import FileSystem
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -44,16 +46,18 @@ def publish_names(
         for schema in {name.partition(".")[0] for name in sources.keys() - existing}:
             home = files.qualified(f"{warehouse.root}/_schemas/{schema}")
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(home)}")
+        statements, comment = [], f"COMMENT '{_COMMENT}'"
         for name, table in tables.items():
             location = f"LOCATION {_literal(folders[name])}"
             if name in existing:
-                spark.sql(f"ALTER TABLE {name} SET {location}")
+                statements.append(f"ALTER TABLE {name} SET {location}")
             else:
                 definition = f"({warehouse.read(table).schema.toDDL()}) USING parquet"
-                spark.sql(f"CREATE TABLE {name} {definition} COMMENT '{_COMMENT}' {location}")
+                statements.append(f"CREATE TABLE {name} {definition} {comment} {location}")
         for name, (_, order) in views.items():
             rows = f"SELECT * FROM parquet.`{folders[name].replace('`', '``')}` ORDER BY {order}"
-            spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_COMMENT}' AS {rows}")
+            statements.append(f"CREATE OR REPLACE VIEW {name} {comment} AS {rows}")
+        together(spark, *(partial(spark.sql, statement) for statement in statements))
 
 
 def _literal(text: str) -> str:

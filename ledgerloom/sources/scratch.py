@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from ledgerloom.concurrency import together
 from ledgerloom.sources.filesystem import OwnedFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,6 +82,20 @@ def materialize_counting(rows: DataFrame, where: str = "true") -> tuple[DataFram
     return table, written.get["rows"]
 
 
+def materialize_sized(rows: DataFrame) -> DataFrame:
+    """`materialize`, after which `size_of` the result costs no job."""
+    table, size = materialize_counting(rows)
+    _row_counts[table] = size
+    return table
+
+
+def size_of(rows: DataFrame) -> int:
+    """The number of rows. A frame is counted once, however often a job asks."""
+    if rows not in _row_counts:
+        _row_counts[rows] = rows.count()
+    return _row_counts[rows]
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames concurrently."""
     return together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))

@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, wait
 from contextlib import contextmanager
 from functools import partial
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -216,16 +216,24 @@ class Run:
         self._change(name, change)
 
     def route(
-        self, rows: DataFrame, routes: Mapping[str, Route], *, append: bool, overlap: bool = False
+        self,
+        rows: DataFrame,
+        routes: Mapping[str, Route],
+        *,
+        append: bool,
+        overlap: Literal["share", "copy"] | None = None,
     ) -> None:
         """Write each row to the first table whose condition it meets, in one pass over `rows`.
 
-        With `overlap` it goes to all such tables, which then share their files.
+        With `overlap` it goes to all such tables, which either share files or each get a copy.
         """
         root, folder = self._warehouse.root, f"{next(iter(routes))}/{uuid4().hex}"
         flagged = {1 << place: route for place, route in enumerate(routes.values())}
         flags = [F.when(route.condition, flag) for flag, route in flagged.items()]
-        target = sum(map(F.zeroifnull, flags)) if overlap else F.coalesce(*flags)
+        if overlap == "copy":
+            target = F.explode(F.array(*flags))
+        else:
+            target = sum(map(F.zeroifnull, flags)) if overlap else F.coalesce(*flags)
         columns = []
         for column in rows.columns:
             if users := sum(flag for flag, route in flagged.items() if column in route.columns):

@@ -95,7 +95,7 @@ def test_many_small_runs_leave_a_short_manifest(spark, warehouse):
 def test_overlapping_routes_share_their_files(warehouse):
     routes = {"all": Route(F.lit(True), ["id"]), "odd": Route(F.col("id") % 2 == 1, ["note"])}
     with warehouse.run() as run:
-        run.route(frame(SCHEMA, (1, "a"), (2, "b"), (None, "c")), routes, append=True, overlap=True)
+        run.route(frame(SCHEMA, (1, "a"), (2, "b"), (None, "c")), routes, append=True, overlap="share")
         run.delete("all", frame("id int", (1,)))
     assert rows(warehouse.read("all")) == [(None,), (2,)]
     assert rows(warehouse.read("odd")) == [("a",)]
@@ -137,3 +137,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_row_copied_to_several_tables_leaves_each_in_a_folder_of_its_own(warehouse):
+    numbers = warehouse.spark.range(3).withColumn("twice", F.col("id") * 2)
+    routes = {"all": Route(F.lit(True), ["id"]), "large": Route(F.col("id") > 0, ["twice"])}
+    with warehouse.run() as run:
+        run.route(numbers, routes, append=False, overlap="copy")
+    assert rows(warehouse.read("all")) == [(0,), (1,), (2,)]
+    assert rows(warehouse.read("large")) == [(2,), (4,)]
+    assert len({*warehouse.locations("all"), *warehouse.locations("large")}) == 2
+    assert len(warehouse.locations("all")) == 1
