@@ -47,7 +47,7 @@ def merge_sales(source: str, warehouse: Warehouse, every: str | None) -> None:
 def upsert_customers(source: str, warehouse: Warehouse) -> None:
     """Bring the table of current customers up to date with the customer feed."""
     lines = files.read_numbered_lines(warehouse.spark, f"{source}/customers")
-    sales_deliveries.upsert_customers(warehouse, lines)
+    sales_deliveries.upsert_customers(warehouse, lines, source)
 
 
 def post_payroll(tables: InputFolder, warehouse: Warehouse, on_error: OnError) -> None:
@@ -118,13 +118,13 @@ def follow_daily_sales(source: str, warehouse: Warehouse, every: str | None) ->
     lines = files.stream_lines(warehouse.spark, f"{source}/transactions")
     staged = sales_refresh.read_staged(warehouse)
     masters = staged["customers"], staged["products"]
-    sales.daily_sales_stream(warehouse, lines, *masters, every).awaitTermination()
+    sales.daily_sales_stream(warehouse, lines, *masters, every, source).awaitTermination()
 
 
 def follow_transactions(source: str, warehouse: Warehouse, every: str | None) -> None:
     """Stage each distinct transaction line once, as it arrives."""
     lines = files.stream_lines(warehouse.spark, f"{source}/transactions")
-    sales.transaction_dedup_stream(warehouse, lines, every).awaitTermination()
+    sales.transaction_dedup_stream(warehouse, lines, every, source).awaitTermination()
 
 
 def follow_stock(inbox: str, tables: InputFolder, warehouse: Warehouse, every: str | None) -> None:

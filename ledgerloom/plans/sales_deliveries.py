@@ -20,6 +20,7 @@ from ledgerloom.plans.sales_refresh import (
     REPORTS_CURRENT,
     files_of,
     read_staged,
+    report_skipped_files,
     store_staged,
 )
 from ledgerloom.sales import marts, staging
@@ -66,9 +67,13 @@ def post_delivery(run: Run, delivery: Mapping[str, DataFrame], now: datetime | N
     run.upsert(FACT_SALES, changed, marts.FACT_KEY, layout="sales_date")
 
 
-def upsert_customers(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Keep one current row per customer. Bad lines and rows without an id are quarantined."""
+def upsert_customers(warehouse: Warehouse, lines: DataFrame, source: str | None = None) -> None:
+    """Keep one current row per customer. Bad lines and rows without an id are quarantined.
+
+    If the lines come from the feed folders in `source`, the files skipped there are reported.
+    """
     with warehouse.run() as run:
+        report_skipped_files(run, source)
         new = _register(run, CUSTOMER_FILES, {CUSTOMERS.name: lines})[CUSTOMERS.name]
         reason = F.expr(f"coalesce(reason, IF(customer_id IS NULL, '{NULL_KEY}', NULL))")
         typed = staging.type_lines(new, CUSTOMERS).withColumn("reason", reason)

@@ -1,4 +1,7 @@
-"""Sales feeds as streams of landed lines."""
+"""Sales feeds as streams of landed lines.
+
+A stream that is given the `source` of its feed folders reports the files skipped there in each batch.
+"""
 
 from __future__ import annotations
 
@@ -58,6 +61,7 @@ def daily_sales_stream(
     customers: DataFrame,
     products: DataFrame,
     every: str | None = None,
+    source: str | None = None,
 ) -> StreamingQuery:
     """Keep the daily sales report current. A late line corrects its own day, however old.
 
@@ -94,12 +98,13 @@ def daily_sales_stream(
             )
         )
         run.upsert(DAILY_SALES, marts.with_order_value(totals), ["sales_date"])
+        report_skipped_files(run, source)
 
     return follow(_typed(lines), warehouse, "daily_sales", apply_batch, every)
 
 
 def transaction_dedup_stream(
-    warehouse: Warehouse, lines: DataFrame, every: str | None = None
+    warehouse: Warehouse, lines: DataFrame, every: str | None = None, source: str | None = None
 ) -> StreamingQuery:
     """Stage each distinct transaction line once, however much later its copies land.
 
@@ -120,6 +125,7 @@ def transaction_dedup_stream(
         good = new.where("rejected IS NULL")
         run.append(UNIQUE_TRANSACTIONS, good.select(*TRANSACTIONS.fields, total, "first_landed_at"))
         run.append(DEDUP_QUARANTINE, _rejected(new))
+        report_skipped_files(run, source)
 
     with state_on_disk(warehouse.spark):
         return follow(marked, warehouse, "transaction_dedup", apply_batch, every)

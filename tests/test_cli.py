@@ -95,3 +95,15 @@ def test_feed_files_reach_sql(spark, warehouse, tmp_path, capsys):
     assert "12000.00000000 B Low Stock" in capsys.readouterr().out
     assert main(["load-documents", "--source", str(tmp_path), "--warehouse", warehouse.root]) == 0
     assert warehouse.read("raw.products").first().doc_no == 1
+
+
+def test_every_reader_of_feed_files_reports_the_hidden_ones(warehouse, tmp_path):
+    for feed in ("customers", "transactions", "products"):
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "a.json").write_text('{"customer_id": 1, "product_id": 1}')
+    commands = ("merge-sales", "upsert-customers", "follow-daily-sales", "follow-transactions")
+    for hidden, command in enumerate(commands, 1):
+        feed = "customers" if command == "upsert-customers" else "transactions"
+        (tmp_path / feed / f"_{command}.json").write_text("{}")
+        assert main([command, "--source", str(tmp_path), "--warehouse", warehouse.root]) == 0
+        assert warehouse.read("quarantine.skipped_files").count() == hidden
