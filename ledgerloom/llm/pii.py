@@ -4,8 +4,8 @@ Strict rules find what is well formed. A character-level tagger adds what they m
 number with a wrong check digit, a phone number without its country code or an address written with
 `[at]`. A long number with neither a right check digit nor a card network's prefix is left alone.
 
-The tagger is fitted to labelled spans in a bounded sample. Where there are none, the rules label the
-sample, and their matches are rewritten in looser forms. Detection shuffles nothing.
+The tagger is fitted to labelled spans in a bounded sample. Where there are none, the rules label
+the sample, and their matches are rewritten in looser forms. Detection shuffles nothing.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ _ESSENTIALS = {
     "card": rf"(?<!\d)({_NETWORKS})(\D?\d){{11}}",
     "phone": r"^\D*\d(\D{0,2}\d){6,14}\D*$",
 }
+_ADDRESS = re.compile(rf"(?<!\S)\S*?{_ESSENTIALS['email']}\S*")
 _CONTEXT = 100
 # Looser ways to write each kind, and numbers that are nobody's data. `#` stands for any digit.
 _EMAIL_SIGNS = (("@", "."), (" [at] ", "."), ("(at)", "."), ("[at]", "[dot]"), (" @ ", "."))
@@ -190,10 +191,11 @@ def _all_spans(texts: pa.Array, tagger: CharTagger) -> list[list[dict]]:
             ruled[origin + start : origin + end] = True
 
     tags = tagger.tag(symbols, offsets)
-    starts, ends = runs(tags, offsets)
+    starts, ends = runs(tags > 0, offsets)
     rows, strings = np.searchsorted(offsets, starts, "right") - 1, texts.to_pylist()
     for row, start, end in zip(rows, starts, ends):
-        span = KINDS[tags[start] - 1], start - offsets[row], end - offsets[row]
+        kind = KINDS[np.bincount(tags[start:end]).argmax() - 1]
+        span = _trimmed(strings[row], kind, start - offsets[row], end - offsets[row])
         if not ruled[start:end].any() and _is_credible(strings[row], *span):
             found[row].append((*span, False))
     fields = ("kind", "start", "end", "by_rule")
@@ -203,6 +205,13 @@ def _all_spans(texts: pa.Array, tagger: CharTagger) -> list[list[dict]]:
     ]
 
 
+def _trimmed(text: str, kind: str, start: int, end: int) -> Span:
+    """A tagged span, less any neighbouring words that an address has taken along."""
+    if kind == "email" and (addresses := list(_ADDRESS.finditer(text[start:end]))):
+        return kind, start + addresses[0].start(), start + addresses[-1].end()
+    return kind, start, end
+
+
 def _is_credible(text: str, kind: str, start: int, end: int) -> bool:
     """Whether a tagged span has its kind's essentials, and is no number cut out of a word."""
     neighbours = text[max(start - 1, 0) : start] + text[end : end + 1]

@@ -110,12 +110,23 @@ def test_the_tagger_adds_what_the_rules_miss(tagger):
         ("card", "4111 1111 1111 1112", False),
         ("phone", "(415) 555-0134", False),
         ("email", "someone@example.org", True),
+        ("email", "kim[at]example[dot]net", False),
     ]
     texts = [f"{prose(n, 20)} {data} {prose(-n, 20)}" for n, (_, data, _) in enumerate(planted)]
     harmless = "re 2019 lo 15% the $120 an 10:30 ga 1.2.3 " + prose(7, 5000)
     assert spans_in([*texts, harmless], tagger) == [*([span] for span in planted), []]
 
 
+def test_an_address_takes_no_neighbouring_words_along():
+    class SeesOneAddress(CharTagger):
+        def tag(self, symbols, offsets):
+            return np.ones(len(symbols), np.uint8)
+
+    texts = ["re lo kim [at] example.net ga", "fi " + "x" * 200_000]
+    found = pii._all_spans(pa.array(texts), SeesOneAddress(None, None, None, None))
+    assert [[(span["start"], span["end"]) for span in spans] for spans in found] == [[(6, 26)], []]
+
+
 def test_a_long_number_that_no_card_network_issues_is_left_alone(tagger):
     numbers = ["9807915762804491", "1000 4111 1111 1112", "0000000000000001"]
     texts = [f"{prose(n, 20)} {number} {prose(-n, 20)}" for n, number in enumerate(numbers)]
