@@ -3,8 +3,8 @@
 Every word is tagged clean or toxic. A toxic tag scores the word's hashed spelling, beginning and
 ending, and two toxic tags in a row score a coupling on top; with two tags, that is all a table of
 transitions can say. Forward-backward gives each word's chance of being toxic. A logistic regression
-turns a document's few highest chances into its score, so the labels decide whether one doubtful word
-is enough, and insults count as much in a long text as in a short one.
+turns a document's few highest chances into its score, so the labels decide whether one doubtful
+word is enough, and insults count as much in a long text as in a short one.
 
 The field is fitted to labelled spans in a bounded sample. Where only whole documents are labelled,
 `blamed_spans` first works out which words are at fault. Scoring shuffles nothing.

@@ -65,7 +65,7 @@ class SampleBound:
 
 
 def save_model(spark: SparkSession, model: object, path: str) -> None:
-    """Write a model's arrays to the new Parquet folder `path`, to score other corpora with later."""
+    """Write a model's arrays to the new Parquet folder `path`, to score other corpora with."""
     rows = [
         (name, str(array.dtype), list(array.shape), array.ravel().tolist())
         for name, array in vars(model).items()
