@@ -1,6 +1,6 @@
 """Sales feeds as streams of landed lines.
 
-A stream that is given the `source` of its feed folders reports the files skipped there in each batch.
+Given the `source` of its feed folders, a stream reports the files skipped there in each batch.
 """
 
 from __future__ import annotations

@@ -95,7 +95,8 @@ def test_many_small_runs_leave_a_short_manifest(spark, warehouse):
 def test_overlapping_routes_share_their_files(warehouse):
     routes = {"all": Route(F.lit(True), ["id"]), "odd": Route(F.col("id") % 2 == 1, ["note"])}
     with warehouse.run() as run:
-        run.route(frame(SCHEMA, (1, "a"), (2, "b"), (None, "c")), routes, append=True, overlap="share")
+        notes = frame(SCHEMA, (1, "a"), (2, "b"), (None, "c"))
+        run.route(notes, routes, append=True, overlap="share")
         run.delete("all", frame("id int", (1,)))
     assert rows(warehouse.read("all")) == [(None,), (2,)]
     assert rows(warehouse.read("odd")) == [("a",)]
