@@ -7,6 +7,7 @@ squash by `x / (1 + |x|)`, which numpy works out five times as fast as `tanh`.
 
 from __future__ import annotations
 
+import math
 import string
 from dataclasses import dataclass
 
@@ -19,7 +20,8 @@ from ledgerloom.llm.training import Adam
 # Each window decides `_CORE` characters, and sees `_MARGIN` more on either side.
 _CORE, _MARGIN = 448, 32
 _WINDOWS_PER_BATCH = 640
-_LESSON_LENGTH, _LESSONS_PER_STEP = 96, 48
+_LESSON_LENGTH, _LESSONS_PER_STEP = 56, 64
+_LEARNING_RATE = 0.04
 
 # The characters that are read as one symbol. Every other ASCII character is a symbol of its own,
 # and those beyond ASCII are read by their class: other, space, letter or number.
@@ -63,19 +65,16 @@ class CharTagger:
     def learn(self, symbols: np.ndarray, tags: np.ndarray, steps: int, seed: int = 0) -> None:
         """Descend, in place, on short windows of one long tagged sequence.
 
-        Half of them are drawn around tagged characters, a quarter around digits and signs that are
-        not tagged, and the rest anywhere.
+        Most of them are drawn around tagged characters, as many for a rare tag as for a common one.
+        The others are drawn around digits and signs that are not tagged, or anywhere.
         """
         random = np.random.default_rng(seed)
         symbols = np.pad(symbols, _LESSON_LENGTH, constant_values=_PADDING)
         tags = np.pad(tags, _LESSON_LENGTH)
-        plain = np.isin(symbols, list(f"{string.ascii_letters} .,".encode()))
-        tagged, odd = np.flatnonzero(tags), np.flatnonzero(~plain & (tags == 0))
-        anywhere = np.arange(_LESSON_LENGTH, len(tags) - _LESSON_LENGTH)
-        pools = [pool for pool in (tagged, tagged, odd, anywhere) if len(pool)]
-        optimiser = Adam(self.parameters(), 0.04, steps)
-        for _ in range(steps if len(tagged) else 0):
-            centres = np.concatenate([random.choice(p, _LESSONS_PER_STEP // 4) for p in pools])
+        pools = _lesson_pools(symbols, tags)
+        optimiser = Adam(self.parameters(), _LEARNING_RATE, steps)
+        for _ in range(steps if tags.any() else 0):
+            centres = np.concatenate([random.choice(pool, lessons) for pool, lessons in pools])
             places = centres + np.arange(_LESSON_LENGTH)[:, None] - _LESSON_LENGTH // 2
             gradients = self.gradients(symbols[places], tags[places])
             norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
@@ -190,6 +189,20 @@ def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return paths
 
 
+def _lesson_pools(symbols: np.ndarray, tags: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """The sorts of places that lessons are centred on, each with its lessons in a step."""
+    digit = symbols == ord("0")
+    plain = np.isin(symbols, list(f"{string.ascii_letters} .,".encode()))
+    kinds = np.unique(tags[tags > 0])
+    shares = [
+        *((np.flatnonzero(tags == kind), 3 / 4 / len(kinds)) for kind in kinds),
+        (np.flatnonzero(digit & (tags == 0)), 1 / 8),
+        (np.flatnonzero(~digit & ~plain & (tags == 0)), 1 / 16),
+        (np.arange(_LESSON_LENGTH, len(tags) - _LESSON_LENGTH), 1 / 16),
+    ]
+    return [(pool, math.ceil(share * _LESSONS_PER_STEP)) for pool, share in shares if len(pool)]
+
+
 def _crf_gradients(
     scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

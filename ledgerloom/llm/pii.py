@@ -28,7 +28,7 @@ from ledgerloom.llm.training import SampleBound
 
 SPANS = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
 
-_TRAINING_STEPS = 300
+_TRAINING_STEPS = 600
 # How the numbers of the major card networks begin.
 _NETWORKS = "2[2-7]|3[04-9]|4[0-9]|5[0-8]|6[02-57]"
 # What a tagged span of each kind must at least contain to be reported.
@@ -36,18 +36,27 @@ _ESSENTIALS = {
     "email": r"\S\s?(@|[\[(]at[\])])\s?\S",
     "ip": r"\d(\D+\d+){3}",
     "card": rf"(?<!\d)({_NETWORKS})(\D?\d){{11}}",
-    "phone": r"^\D*\d(\D{0,2}\d){6,14}\D*$",
+    # More digits than a date has, and no lone check digit at the end as in an ISBN.
+    "phone": r"^\D*\d(\D{0,2}\d){7,13}\d\D*$",
 }
 _ADDRESS = re.compile(rf"(?<!\S)\S*?{_ESSENTIALS['email']}\S*")
 _CONTEXT = 100
 # Looser ways to write each kind, and numbers that are nobody's data. `#` stands for any digit.
 _EMAIL_SIGNS = (("@", "."), (" [at] ", "."), ("(at)", "."), ("[at]", "[dot]"), (" @ ", "."))
 _LAYOUTS = {
-    "ip": ("1##.1##.#.##", "##.#.#.#", "1##[.]##[.]1##[.]##"),
-    "card": ("#### #### #### ####", "####-####-####-####", "#### ###### #####"),
-    "phone": ("(###) ###-####", "###-###-####", "+## ## #### ####", "+###########"),
+    "ip": ("1##.1##.#.##", "##.#.#.#", "1##[.]##[.]1##[.]##", "##[.]1##[.]#[.]1##"),
+    "card": ("#### #### #### ####", "####-####-####-####", "#### ###### #####", "#" * 16),
+    "phone": (
+        *("(###) ###-####", "###-###-####", "###.###.####", "### ### ####"),
+        *("0## #### ####", "+## ## #### ####", "+###########"),
+    ),
 }
-_DECOYS = ("20##", "19##-0#-1#", "##.##", "#,###", "#.#.#", "##:##", "##%", "$###", "#####", "(##)")
+_DECOYS = (
+    *("20##", "19##-20##", "19##-0#-1#", "1#/0#/20##", "1#.0#.20##", "##:##", "20##-0#-1# ##:##"),
+    *("##.##", "#.#########", "#,###", "#,###,###", "##%", "$###", "#####", "########", "(##)"),
+    *("#.#.#", "978-#-###-#####-#"),
+)
+_REWRITTEN_MATCHES = 4000
 
 type Span = tuple[str, int, int]
 
@@ -141,25 +150,28 @@ def fit_tagger(examples: Iterable[tuple[str, list[Span]]], steps: int) -> CharTa
 def rule_examples(texts: pa.Array, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """Excerpts of the texts, labelled by the patterns alone, so with any check digit.
 
-    Most of the matches are rewritten in a looser form, and harmless numbers are strewn in.
+    Matches in looser forms follow, each with a harmless number. Both stand among random words of
+    the sample, so that nothing but their form tells them apart, however few the matches are.
     """
-    chance = random.Random(seed)
+    chance, matches, words = random.Random(seed), [], ["a"]
 
     def plausible(kind: str, found: str) -> bool:
         return 13 <= sum(map(str.isdigit, found)) <= 19 if kind == "card" else _valid(kind, found)
 
+    # Card numbers in a row are one overlong match, and would be taught as nobody's data.
+    texts = pc.replace_substring_regex(texts, "([0-9]{13,19})( [0-9]{13,19})+", r"\1")
     for text, spans in zip(texts.to_pylist(), _rule_spans(texts, plausible)):
-        written, labelled, done = "", [], 0
-        for kind, start, end in sorted(spans, key=lambda span: span[1]):
-            if start >= done:
-                written += _abridged(text[done:start], chance)
-                form = text[start:end]
-                letters = "".join(filter(str.isalpha, written[-_CONTEXT:])) or "a"
-                if chance.random() < 2 / 3:
-                    form = _loosened(kind, form, letters, chance)
-                labelled.append((kind, len(written), len(written) + len(form)))
-                written, done = written + form, end
-        yield written + _abridged(text[done:], chance), labelled
+        yield _excerpt(text, spans)
+        matches += [(kind, text[start:end]) for kind, start, end in spans if end - start < _CONTEXT]
+        words += [word for word in text[:_CONTEXT].split() if not re.search("[0-9@]", word)]
+    for kind, found in chance.choices(matches, k=_REWRITTEN_MATCHES) if matches else ():
+        before, between, after = (" ".join(chance.choices(words, k=5)) for _ in range(3))
+        form = _loosened(kind, found, "".join(filter(str.isalpha, before)) or "a", chance)
+        decoy = _filled(chance.choice(_DECOYS), chance)
+        stop = chance.choice(("", "", "", ".", ","))
+        start = len(before) + 1
+        span = kind, start, start + len(form)
+        yield f"{before} {form}{stop} {between} {decoy}{stop} {after}", [span]
 
 
 def find_personal_data(
@@ -194,8 +206,9 @@ def _all_spans(texts: pa.Array, tagger: CharTagger) -> list[list[dict]]:
     starts, ends = runs(tags > 0, offsets)
     rows, strings = np.searchsorted(offsets, starts, "right") - 1, texts.to_pylist()
     for row, start, end in zip(rows, starts, ends):
-        kind = KINDS[np.bincount(tags[start:end]).argmax() - 1]
-        span = _trimmed(strings[row], kind, start - offsets[row], end - offsets[row])
+        first, after = start - offsets[row], end - offsets[row]
+        kind = _kind_of(strings[row][first:after], tags[start:end])
+        span = _trimmed(strings[row], kind, first, after)
         if not ruled[start:end].any() and _is_credible(strings[row], *span):
             found[row].append((*span, False))
     fields = ("kind", "start", "end", "by_rule")
@@ -205,6 +218,19 @@ def _all_spans(texts: pa.Array, tagger: CharTagger) -> list[list[dict]]:
     ]
 
 
+def _kind_of(found: str, tags: np.ndarray) -> str:
+    """The kind of most of a span's tags, except that its digits tell a card from a phone number.
+
+    The network is too small to count them. A bare run of digits is not made a phone number.
+    """
+    kind, digits = KINDS[np.bincount(tags).argmax() - 1], sum(map(str.isdigit, found))
+    if kind == "phone" and digits > 15:
+        return "card"
+    if kind == "card" and 9 <= digits < 13 and not found.isdigit():
+        return "phone"
+    return kind
+
+
 def _trimmed(text: str, kind: str, start: int, end: int) -> Span:
     """A tagged span, less any neighbouring words that an address has taken along."""
     if kind == "email" and (addresses := list(_ADDRESS.finditer(text[start:end]))):
@@ -242,6 +268,17 @@ def _redacted(text: str, spans: list[dict]) -> str:
     return "".join(pieces) + text[done:]
 
 
+def _excerpt(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """The text with its long stretches between spans cut short, and the spans' new places."""
+    written, labelled, done = "", [], 0
+    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+        if start >= done:
+            written += _abridged(text[done:start])
+            labelled.append((kind, len(written), len(written) + end - start))
+            written, done = written + text[start:end], end
+    return written + _abridged(text[done:]), labelled
+
+
 def _loosened(kind: str, found: str, letters: str, chance: random.Random) -> str:
     if kind != "email":
         return _filled(chance.choice(_LAYOUTS[kind]), chance)
@@ -252,14 +289,13 @@ def _loosened(kind: str, found: str, letters: str, chance: random.Random) -> str
     return address.replace(".", dot).replace("@", at)
 
 
-def _abridged(text: str, chance: random.Random) -> str:
-    """The two ends of a long stretch without matches, every other time with a number between."""
+def _abridged(text: str) -> str:
+    """The two ends of a long stretch without matches, and the first number between them."""
     if len(text) <= 2 * _CONTEXT:
         return text
-    decoy = f" {_filled(chance.choice(_DECOYS), chance)} " if chance.random() < 0.5 else " "
     digit = re.compile("[0-9]").search(text, _CONTEXT, len(text) - _CONTEXT)
     middle = text[digit.start() - _CONTEXT // 2 : digit.start() + _CONTEXT] if digit else ""
-    return text[:_CONTEXT] + decoy + middle + text[-_CONTEXT:]
+    return f"{text[:_CONTEXT]} {middle} {text[-_CONTEXT:]}"
 
 
 def _filled(layout: str, chance: random.Random) -> str:

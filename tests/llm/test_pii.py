@@ -20,10 +20,13 @@ LAYOUTS = ("jo.##@mail#.example.org", "1#.#.1##.##", "+1 (###) 555-01##", "#" *
 FRAGMENTS = [*"a1.@_+- (", "b.c", "@d.e", "1.2.3", "55"]
 
 
-def with_data(seed: int) -> str:
+def filled(layout: str, seed: int) -> str:
     chance = random.Random(seed)
-    data = re.sub("#", lambda _: chance.choice("0123456789"), LAYOUTS[seed % 4])
-    return f"{prose(seed, 50)} {data} {prose(-seed, 50)}"
+    return re.sub("#", lambda _: chance.choice("0123456789"), layout)
+
+
+def with_data(seed: int) -> str:
+    return f"{prose(seed, 50)} {filled(LAYOUTS[seed % 4], seed)} {prose(-seed, 50)}"
 
 
 @pytest.fixture(scope="module")
@@ -117,6 +120,30 @@ def test_the_tagger_adds_what_the_rules_miss(tagger):
     assert spans_in([*texts, harmless], tagger) == [*([span] for span in planted), []]
 
 
+@pytest.mark.parametrize("sample", [range(12), range(100, 160), range(500, 1000)], ids=len)
+def test_loose_forms_are_told_from_harmless_numbers_whatever_the_sample(spark, sample):
+    learned = pii.train_on_rules(documents([(n, with_data(n)) for n in sample]))
+    kinds = {
+        "###-###-####": "phone",
+        "###.###.####": "phone",
+        "0## #### ####": "phone",
+        "51##-####-####-####": "card",
+        "1##[.]##[.]1##[.]##": "ip",
+        "jo.ann [at] example.org": "email",
+        "lee @ example.org": "email",
+        "1#/0#/20##": None,
+        "19##-20##": None,
+        "3.#########": None,
+    }
+    unseen = range(5000, 5040)
+    for layout, kind in kinds.items():
+        values = [filled(layout, n) for n in unseen]
+        texts = [f"{prose(n, 20)} {value} {prose(2 * n, 20)}" for n, value in zip(unseen, values)]
+        found = [[span[:2] for span in spans] for spans in spans_in(texts, learned)]
+        right = [spans == ([(kind, value)] if kind else []) for spans, value in zip(found, values)]
+        assert np.mean(right) >= 0.9, layout
+
+
 def test_an_address_takes_no_neighbouring_words_along():
     class SeesOneAddress(CharTagger):
         def tag(self, symbols, offsets):
