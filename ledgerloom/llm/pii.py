@@ -40,6 +40,8 @@ _ESSENTIALS = {
     "phone": r"^\D*\d(\D{0,2}\d){7,13}\d\D*$",
 }
 _ADDRESS = re.compile(rf"(?<!\S)\S*?{_ESSENTIALS['email']}\S*")
+# What shows that a word or a number goes on beyond a span, read away from it.
+_GOES_ON = re.compile(r"[^\W_]|[.:-]\d")
 _CONTEXT = 100
 # Looser ways to write each kind, and numbers that are nobody's data. `#` stands for any digit.
 _EMAIL_SIGNS = (("@", "."), (" [at] ", "."), ("(at)", "."), ("[at]", "[dot]"), (" @ ", "."))
@@ -239,9 +241,9 @@ def _trimmed(text: str, kind: str, start: int, end: int) -> Span:
 
 
 def _is_credible(text: str, kind: str, start: int, end: int) -> bool:
-    """Whether a tagged span has its kind's essentials, and is no number cut out of a word."""
-    neighbours = text[max(start - 1, 0) : start] + text[end : end + 1]
-    stands_alone = kind == "email" or not any(map(str.isalnum, neighbours))
+    """Whether a tagged span has its kind's essentials, and is not cut out of a word or number."""
+    before, after = text[max(start - 2, 0) : start][::-1], text[end : end + 2]
+    stands_alone = kind == "email" or not any(map(_GOES_ON.match, (before, after)))
     return stands_alone and bool(re.search(_ESSENTIALS[kind], text[start:end]))
 
 

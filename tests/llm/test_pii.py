@@ -154,6 +154,28 @@ def test_an_address_takes_no_neighbouring_words_along():
     assert [[(span["start"], span["end"]) for span in spans] for spans in found] == [[(6, 26)], []]
 
 
+@pytest.mark.parametrize(
+    "text, tags, expected",
+    [
+        ("at 415-555-0134.", "0003333333333330", ["phone"]),
+        ("4111 1111 1111 1112", "4444444444444444444", ["card"]),
+        ("no 4155550134", "0003333333333", []),
+        ("on 2019-01-12", "0004444444444", []),
+        ("2019-01-12 10:30", "4444444444444000", []),
+        ("978-3-161-48410-1", "44444444444444444", []),
+        ("978-3-161-48410-1", "44444444444444400", []),
+        ("3.1415926535", "004444444444", []),
+    ],
+)
+def test_a_tagged_number_is_judged_by_its_digits_and_neighbours(text, tags, expected):
+    class Tags(CharTagger):
+        def tag(self, symbols, offsets):
+            return np.array(list(tags), np.uint8)
+
+    (found,) = pii._all_spans(pa.array([text]), Tags(None, None, None, None))
+    assert [span["kind"] for span in found] == expected
+
+
 def test_a_long_number_that_no_card_network_issues_is_left_alone(tagger):
     numbers = ["9807915762804491", "1000 4111 1111 1112", "0000000000000001"]
     texts = [f"{prose(n, 20)} {number} {prose(-n, 20)}" for n, number in enumerate(numbers)]
