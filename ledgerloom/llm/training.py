@@ -32,6 +32,10 @@ class SampleBound:
     rows: int = 2_000
     characters: int = 6_000_000
 
+    def __post_init__(self) -> None:
+        if min(self.rows, self.characters) < _LOTS:
+            raise ValueError(f"A bound below {_LOTS} rows or characters would draw nothing.")
+
     def draw(self, docs: DataFrame, labels: DataFrame, *extra: str) -> pa.Table:
         """Fetch `text, label` and the `extra` columns of `docs` for a pseudorandom choice of ids.
 

@@ -35,3 +35,8 @@ def test_a_model_is_read_back_bit_for_bit(spark, tmp_path):
     loaded = load_model(spark, CharTagger, f"{tmp_path}/model")
     for stored, original in zip(loaded.parameters(), model.parameters()):
         np.testing.assert_array_equal(stored, original, strict=True)
+
+
+def test_a_bound_too_small_to_draw_anything_is_refused():
+    with pytest.raises(ValueError, match="draw nothing"):
+        SampleBound(rows=10)
