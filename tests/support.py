@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -119,6 +119,24 @@ def many_files(spark: SparkSession):
     return setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+def plan_of(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans():
+    """Gather the physical plan of every table that is written inside the block."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def record(writer, table):
+        plans.append(plan_of(table))
+        open_writer(writer, table)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", record)
+        yield plans
+
+
 @contextmanager
 def stopped_before_publishing():
     """Expect the block to fail at the last moment: after its writes, before its manifest."""
