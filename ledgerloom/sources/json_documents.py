@@ -1,19 +1,28 @@
 """JSON files of any layout: documents may span lines, or share one.
 
 No JSON string holds a line break, so every line can be cut into tokens on its own. A running count
-of brackets then says where documents begin. Large files are sliced for that like any large group,
-and so no task has to hold a file.
+of brackets then says where documents begin. Files are cut into blocks of lines for that, and one
+summary row per block carries the count on. A task holds a few blocks, however large the files are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ordering import Ordering, following, previous, running_total
+from ledgerloom.operators.sizing import deal, rows_per_task, tasks_for
+from ledgerloom.sources.scratch import materialize
 
 UNBALANCED = "UNBALANCED"
 
+_BLOCK = ("block", "file_name")
+# Blocks are hashed to tasks, so a task gets many small ones to even out collisions.
+_BLOCKS_PER_TASK = 64
+# Text is held several times over: as tokens, as a document and parsed.
+_TEXT_BYTES_PER_ROW = 25
+# One number that sorts like a token's line and its place in that line.
+_PLACE = f"CAST(line_no AS decimal(19,0)) * {2**31} + token_no"
+
 _BLANKS = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\n]++|\\.)*+"'
 _NO_BRACKETS = rf'(?:{_STRING}|[^"{{}}\[\]]++)*+'
@@ -42,19 +51,27 @@ def split_documents(lines: DataFrame) -> DataFrame:
         "file_name", "landed_at", "line_no", F.posexplode(found).alias("token_no", "token")
     ).withColumn("step", F.expr(step))
 
-    line_starts = lines.withColumn("token_no", F.lit(0))
-    ordering = Ordering.fit(line_starts, ["line_no", "token_no"], "file_name")
-    placed = ordering.scan(
-        ordering.scan(tokens, depth=running_total(F.col("step"))),
-        doc_no=running_total(F.expr("int(depth = step)")),
-        derailed=previous(F.expr("IF(depth < 0, true, NULL)")),
-        closes_later=following(F.expr("IF(depth = 0, true, NULL)")),
+    tasks, block_lines = _layout(lines)
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no", "token_no")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocked = tokens.withColumn("block", F.expr(f"line_no div {block_lines}"))
+    levelled = deal(blocked, tasks, *_BLOCK).withColumn("level", F.sum("step").over(so_far))
+
+    # A hash join leaves the tokens where and as they are, so one sort serves both windows.
+    blocks = materialize(_block_summaries(levelled)).hint("shuffle_hash")
+    starts = F.sum(F.expr("int(opening + level = step)")).over(so_far)
+    placed = levelled.join(blocks, list(_BLOCK)).withColumns(
+        {"doc_no": F.col("docs_before") + starts, "last_landed": F.lag("landed_at").over(in_block)}
+    )
+    whole = F.expr(f"IF(rest IS NULL OR {_PLACE} < rest, doc_no, NULL)")
+    # An unbalanced rest is reported by its start and landing time, so most of it need not travel.
+    kept = placed.withColumn("whole", whole).where(
+        f"rest IS NULL OR {_PLACE} <= rest OR landed_at IS DISTINCT FROM last_landed"
     )
-    is_whole = "derailed IS NULL AND (depth = 0 OR depth > 0 AND closes_later)"
     pieces = "sort_array(collect_list((line_no, token_no, token)) FILTER (WHERE whole IS NOT NULL))"
     return (
-        placed.withColumn("whole", F.expr(f"IF({is_whole}, doc_no, NULL)"))
-        .groupBy("file_name", "whole")
+        deal(kept, tasks, "whole", "file_name")
+        .groupBy("whole", "file_name")
         .agg(
             *(F.min(name).alias(name) for name in ("landed_at", "doc_no", "line_no")),
             F.expr(f"array_join({pieces}.token, '') AS raw_data"),
@@ -63,3 +80,42 @@ def split_documents(lines: DataFrame) -> DataFrame:
         .withColumn("reason", F.when(F.isnull("whole"), UNBALANCED))
         .drop("whole")
     )
+
+
+def _layout(lines: DataFrame) -> tuple[int | None, int]:
+    """The number of tasks and the lines in a block, from the number and the length of `lines`."""
+    spark = lines.sparkSession
+    count, length = lines.selectExpr("count(*)", "nvl(sum(octet_length(raw_data)), 0)").first()
+    size = count + length // _TEXT_BYTES_PER_ROW + 1
+    return tasks_for(spark, size), count * rows_per_task(spark) // (size * _BLOCKS_PER_TASK) + 1
+
+
+def _block_summaries(levelled: DataFrame) -> DataFrame:
+    """Per block, its `opening` depth, the `docs_before` it and its file's unbalanced `rest`.
+
+    A token's `level` is its depth counted from the start of its block. Documents begin where the
+    level before a token cancels the opening depth, so tokens are tallied by that level.
+    """
+    tallies = materialize(
+        levelled.groupBy(*_BLOCK, F.expr("level - step AS level_before")).agg(
+            F.expr("sum(step) AS net"),
+            F.expr("count(*) AS starts"),
+            F.expr(f"min(IF(step < 0, {_PLACE}, NULL)) AS first_closer"),
+            F.expr(f"max({_PLACE}) AS last_start"),
+        )
+    )
+    in_file = Window.partitionBy("file_name")
+    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opened = (
+        tallies.groupBy(*_BLOCK)
+        .agg(F.sum("net").alias("net"))
+        .withColumn("opening", F.zeroifnull(F.sum("net").over(earlier)))
+        .withColumn("level_before", -F.col("opening"))
+    )
+    unclosed = F.when(F.sum("net").over(in_file) > 0, F.max("last_start").over(in_file))
+    return opened.join(tallies.drop("net"), [*_BLOCK, "level_before"], "left").select(
+        *_BLOCK,
+        "opening",
+        F.zeroifnull(F.sum("starts").over(earlier)).alias("docs_before"),
+        F.coalesce(F.min("first_closer").over(in_file), unclosed).alias("rest"),
+    )
