@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import hashed, lookup
 from ledgerloom.operators.ordering import assign_keys
 from ledgerloom.sources.scratch import materialize, materialize_all
 
@@ -47,8 +47,8 @@ def scored_changes(changes: DataFrame) -> DataFrame:
     # Sizes have heavy tails, so they are measured against Student's t with four degrees of freedom.
     deviation = f"(size - quartiles[1]) / greatest(quartiles[2] - quartiles[0], {_MIN_SPREAD})"
     return (
-        sized.join(usual, "trail")
-        .join(hours, ["trail", "hour"])
+        sized.join(F.broadcast(usual), "trail")
+        .join(F.broadcast(hours), ["trail", "hour"])
         .selectExpr(
             "*",
             f"nvl(2.5 * log1p(pow(1.48 * {deviation}, 2) / 4), 0) AS odd_size",
@@ -102,7 +102,7 @@ def _with_size(changes: DataFrame) -> DataFrame:
             F.expr("avg(bulk) FILTER (WHERE step <= 0) AS usual_fall"),
         )
     )
-    return lookup(stepped, materialize(habits), "record_id", "left").selectExpr(
+    return lookup(stepped, hashed(materialize(habits)), "record_id", "left").selectExpr(
         *changes.columns,
         """round(CASE trail WHEN 'salary' THEN asinh(new_value) - asinh(old_value)
                             WHEN 'stock' THEN bulk - IF(step > 0, usual_rise, usual_fall)

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.folds import Figures, balances_after, running_sums, trial
 from ledgerloom.operators.ordering import SLICE, Ordering
+from ledgerloom.operators.sizing import deal
 
 # Executors receive the folds with each task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,7 +73,8 @@ def guarded_balances(
         restarts = _slice_openings(entries, ordering, order)
         sliced = sliced.unionByName(restarts, allowMissingColumns=True)
 
-    arranged = sliced.repartition(key, SLICE).sortWithinPartitions(key, SLICE, order).drop(SLICE)
+    dealt = deal(sliced, ordering.tasks, key, SLICE)
+    arranged = dealt.sortWithinPartitions(key, SLICE, order).drop(SLICE)
     result = arranged.selectExpr(
         "*", "boolean(NULL) AS has_account", "bigint(NULL) AS balance", "boolean(NULL) AS is_tied"
     )

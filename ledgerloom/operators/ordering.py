@@ -17,18 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.barrier import opaque
+from ledgerloom.operators.sizing import MAX_TASKS, deal, tasks_for
 from ledgerloom.sources.scratch import size_of
 
 SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.ledgerloom.minSliceRows"
 
 _MIN_SLICE_ROWS = 100_000
-_MAX_ROWS_PER_TASK = 10_000_000
 # Slices of groups are hashed to tasks, so a task gets several small ones to even out collisions.
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_TASK = 80
-# Bounds the sample, the cuts and the broadcast slice summaries, whatever the input's size.
-_MAX_TASKS = 8_192
 # The low bits of a monotonically increasing id, which count the rows of a partition.
 _PLACE_IN_PARTITION = 2**33 - 1
 
@@ -89,13 +87,14 @@ class Ordering:
     """An order of rows within each `key`, and the points at which large groups are cut.
 
     `by` is ascending with nulls first, and must tell all rows of a group apart. Without a key the
-    whole table is cut, which serves `assign_keys`.
+    whole table is cut, which serves `assign_keys`. `tasks` is what `tasks_for` gives for the rows.
     """
 
     key: str | None
     by: tuple[Column, ...]
     cuts: Column | None = None
     cut_keys: tuple = ()
+    tasks: int | None = None
 
     @classmethod
     def fit(
@@ -110,8 +109,9 @@ class Ordering:
         Pass the cheapest frame with the right distribution, such as the stored log. The ordering
         can then be applied to anything derived from it. Wide rows call for a low `min_slice_rows`.
         """
-        uncut = cls(key, tuple(F.col(term) if isinstance(term, str) else term for term in by))
+        terms = tuple(F.col(term) if isinstance(term, str) else term for term in by)
         total = size_of(rows)
+        uncut = cls(key, terms, tasks=tasks_for(rows.sparkSession, total))
         per_task = 1 if key is None else _SLICES_PER_TASK
         fair_share = total // _task_count(rows.sparkSession, total) + 1
         floor = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(min_slice_rows)))
@@ -176,7 +176,7 @@ class Ordering:
             for name, measure in measures.items()
         }
         if not self.cut_keys:
-            return rows.withColumns(local)
+            return (deal(rows, self.tasks, *group) if self.tasks else rows).withColumns(local)
 
         carried = self._carried(rows, measures)
         same_slice = " AND ".join(f"`{name}` <=> `_carried_{name}`" for name in group)
@@ -185,8 +185,7 @@ class Ordering:
             for name, measure in measures.items()
         }
         return (
-            self.sliced(rows)
-            .repartition(*group)
+            deal(self.sliced(rows), self.tasks, *group)
             .withColumns(local)
             .join(F.broadcast(carried), F.expr(same_slice), "left")
             .withColumns(combined)
@@ -250,7 +249,7 @@ def assign_keys(
             .agg(F.count_if(wanted).alias("size"))
             .select(SLICE, F.zeroifnull(F.sum("size").over(earlier_slices)).alias("_offset"))
         )
-        # One row per slice, so never more than about `_MAX_TASKS`.
+        # One row per slice, so never more than about `MAX_TASKS`.
         placed = placed.join(F.broadcast(offsets), SLICE, "left")
         key += F.col("_offset")
     return placed.select(*rows.columns, F.when(wanted, key).alias(name))
@@ -272,8 +271,9 @@ def split_at(rows: DataFrame, by: str, cuts: Sequence[Column]) -> list[DataFrame
 
 def _task_count(spark: SparkSession, total: int) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = total // _MAX_ROWS_PER_TASK
-    return min(max(partitions, spark.sparkContext.defaultParallelism, needed), _MAX_TASKS)
+    needed = tasks_for(spark, total) or 0
+    # Bounds the sample, the cuts and the broadcast slice summaries, whatever the input's size.
+    return min(max(partitions, spark.sparkContext.defaultParallelism, needed), MAX_TASKS)
 
 
 def _numbered(terms: Sequence[Column]) -> list[Column]:

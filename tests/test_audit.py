@@ -1,8 +1,15 @@
 import random
 from datetime import timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerloom.audit.anomalies import scored_changes
 from ledgerloom.audit.repeats import repeated_calls
-from tests.support import NOW, frame, rows
+from ledgerloom.inventory import ledger
+from ledgerloom.operators.ordering import MIN_SLICE_ROWS_SETTING, Ordering
+from ledgerloom.operators.sizing import TASK_ROWS_SETTING
+from tests.support import NOW, column, frame, plan_of, rows, setting, written_plans
 
 
 def move(seq, seconds, quantity=5, actor="clerk"):
@@ -38,3 +45,31 @@ def test_scattered_clocks_equal_a_search_of_all_pairs(small_slices):
 def test_a_flood_of_copies_forms_one_chain(small_slices):
     log = frame("stock_moves", *(move(seq, seq) for seq in range(200)))
     assert rows(repeated_calls(log), "earlier_seq", "seq") == [(n, n + 1) for n in range(199)]
+
+
+@pytest.mark.parametrize("busy_moves", [0, 1000])
+def test_a_long_trail_is_sorted_in_more_tasks_instead_of_larger_ones(spark, busy_moves):
+    products = frame("stock_products", *((n, None, None, None, 0) for n in range(1000)))
+    moved = [0 if seq < busy_moves else seq % 1000 for seq in range(4000)]
+    moves = frame("stock_moves", *((seq, NOW, n, "IN", 1, "clerk") for seq, n in enumerate(moved)))
+    with setting(spark, TASK_ROWS_SETTING, "125"), setting(spark, MIN_SLICE_ROWS_SETTING, "2"):
+        entries = ledger.stock_ledger_quarantine(products, moves)
+        postings = ledger.number_postings(entries, moves)
+        counted = Ordering.fit(moves, ["seq"], "product_id").number(moves, "place")
+        for table in (entries, postings, counted):
+            placed = table.withColumn("task", F.spark_partition_id()).toPandas()
+            assert placed["task"].value_counts().max() < 400
+        assert column(postings, "posting_no", "seq") == list(range(1, 4001))
+        assert rows(entries, "seq", "new_quantity") == rows(counted, "seq", "place")
+
+
+def test_changes_are_scored_without_being_sorted(spark):
+    changes = frame(
+        "trail string, record_id long, old_value int, new_value int, change_date timestamp_ntz",
+        *(("stock", n % 3, 0, 5, NOW) for n in range(30)),
+        ("stock", 1, 0, 50_000, NOW),
+    )
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), written_plans() as plans:
+        scored = scored_changes(changes)
+        assert "SortMergeJoin" not in "".join([*plans, plan_of(scored)])
+    assert column(scored, "new_value", "score")[-1] == 50_000
