@@ -10,9 +10,10 @@ from ledgerloom.functions.dates import month_of
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import Ordering, previous
 from ledgerloom.operators.pairs import frequent_pairs
+from ledgerloom.operators.sizing import deal, tasks_for
 from ledgerloom.sales.marts import segment_of
 from ledgerloom.sales.staging import ARRIVAL_ORDER
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, materialize_sized, size_of
 
 
 def reconciliation(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -48,19 +49,32 @@ def rollup(fact: DataFrame) -> DataFrame:
     `total_level` has one bit per summed-over column, which tells a subtotal from a real null.
     """
     axes = ("sales_month", "category", "country")
-    # The cube copies its input eightfold, so products and days are summed away before it.
-    per_customer = (
+    levels = 2 ** len(axes)
+    # Every row is copied once per level, so products and days are summed away first.
+    per_customer = materialize_sized(
         fact.withColumn("sales_month", month_of("sales_date"))
         .groupBy(*axes, "customer_id")
         .agg(F.sum("quantity_sold").alias("units"), F.sum("total_sales").alias("sales"))
     )
-    cube = per_customer.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("total_level"),
-        F.sum("units").alias("units_sold"),
-        money_sum("sales").alias("total_sales"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    tasks = tasks_for(fact.sparkSession, levels * size_of(per_customer))
+    shown = {
+        axis: F.expr(f"IF(total_level & {2**bit} = 0, {axis}, NULL)")
+        for bit, axis in enumerate(reversed(axes))
+    }
+    # A customer's copies are made and merged in one task, so only finished counts are shuffled.
+    return (
+        deal(per_customer, tasks, "customer_id")
+        .withColumn("total_level", F.explode(F.lit(list(range(levels)))))
+        .withColumns(shown)
+        .groupBy("customer_id", "total_level", *axes)
+        .agg(F.sum("units").alias("units"), F.sum("sales").alias("sales"))
+        .groupBy("total_level", *axes)
+        .agg(
+            F.sum("units").alias("units_sold"),
+            money_sum("sales").alias("total_sales"),
+            F.count("customer_id").alias("unique_customers"),
+        )
     )
-    return cube.select("total_level", *axes, "units_sold", "total_sales", "unique_customers")
 
 
 def catalogue_price_variance(transactions: DataFrame, product_lines: DataFrame) -> DataFrame:
